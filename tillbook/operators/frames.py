@@ -1,0 +1,44 @@
+"""Small general DataFrame helpers."""
+
+import operator
+from collections.abc import Iterable
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+
+def record(**fields: Column) -> Column:
+    """A struct with the given named fields."""
+    return F.struct(*[value.alias(name) for name, value in fields.items()])
+
+
+def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
+    """A frame that the optimizer knows to be empty, so joins and unions with it vanish."""
+    nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
+    return spark.range(0).select(*nulls).limit(0)
+
+
+def conform(frame: DataFrame, schema: StructType) -> DataFrame:
+    """Select the columns of ``schema`` by name, in its order and with its types."""
+    return frame.select(*[F.col(field.name).cast(field.dataType) for field in schema])
+
+
+def filled(frame: DataFrame, *columns: str) -> DataFrame:
+    """Keep rows that have all of ``columns``. Unlike ``dropna``, this is pushed into the scan."""
+    return frame.where(reduce(operator.and_, [F.col(name).isNotNull() for name in columns]))
+
+
+def union_all(frames: Iterable[DataFrame]) -> DataFrame:
+    """Stack frames by column name, keeping repeated rows."""
+    return reduce(DataFrame.unionByName, frames)
+
+
+def compute_once(frame: DataFrame, **columns: Column) -> DataFrame:
+    """Add costly columns so that each is evaluated exactly once per row.
+
+    The optimizer copies a plain column's expression into every filter that mentions it. It
+    cannot move a filter below a generator, here one that yields a single row.
+    """
+    return frame.select("*", F.inline(F.array(record(**columns))))
