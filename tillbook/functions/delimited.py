@@ -27,6 +27,12 @@ def after_header(content: Column) -> Column:
     return F.regexp_replace(content, _UP_TO_HEADER_END, "")
 
 
+def split_blocks(text: Column, characters: int) -> Column:
+    """Cut a text into blocks of about that many characters, each ending where a line does."""
+    blocks = F.regexp_extract_all(text, F.lit(rf"(?s).{{1,{characters}}}+[^\r\n]*+"), 0)
+    return F.when(F.octet_length(text) > characters, blocks).otherwise(F.array(text))
+
+
 def split_lines(text: Column) -> Column:
     """Cut a text at LF, CRLF or CR. The result may hold blank lines."""
     return F.split(F.replace(text, F.lit("\r"), F.lit("\n")), "\n")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillbook import schemas
 from tillbook.operators.protect import Cipher
+from tillbook.runtime import use_all_slots
 from tillbook.sources.files import FolderTable
 
 log = logging.getLogger(__name__)
@@ -21,16 +22,18 @@ UNDECRYPTABLE_VALUE = schemas.declare(customer_id=schemas.LONG, column_name=sche
 def protect_contacts(customers: DataFrame, cipher: Cipher, location: str) -> DataFrame:
     """Write each customer's id, encrypted address and encrypted phone, and return that table."""
     table = FolderTable(customers.sparkSession, location, PROTECTED_CUSTOMER)
-    table.write(cipher.encrypt(customers, CONTACT_COLUMNS))
+    contacts = use_all_slots(customers.select("customer_id", *CONTACT_COLUMNS))
+    table.write(cipher.encrypt(contacts, CONTACT_COLUMNS))
     return table.read()
 
 
 def restore_contacts(protected: DataFrame, cipher: Cipher, report_location: str) -> DataFrame:
     """Add the clear address and phone number to a protected table.
 
-    Values that cannot be decrypted come back null and are listed at ``report_location``.
+    Values that cannot be decrypted come back null and are listed at ``report_location``. The
+    clear values themselves are not written anywhere.
     """
-    restored = cipher.decrypt(protected, CONTACT_COLUMNS)
+    restored = cipher.decrypt(use_all_slots(protected), CONTACT_COLUMNS)
     report = FolderTable(protected.sparkSession, report_location, UNDECRYPTABLE_VALUE)
     report.write(restored.select("customer_id", F.explode("undecryptable").alias("column_name")))
     if failures := report.read().count():

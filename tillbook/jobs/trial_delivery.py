@@ -15,7 +15,7 @@ from tillbook.operators.enrich import Dimensions
 from tillbook.operators.generate import MAX_QUANTITY, SalesGenerator
 from tillbook.operators.headers import is_accepted
 from tillbook.operators.joins import broadcast_if_small
-from tillbook.runtime import run_together
+from tillbook.runtime import materialize, run_together
 from tillbook.sources.bucket import INBOX, Bucket, is_csv
 from tillbook.sources.files import FolderTable
 
@@ -54,8 +54,8 @@ def deliver(
 
 def verify(bucket: Bucket, dimensions: Dimensions, products: DataFrame, day: date) -> DataFrame:
     """Read a day's trial delivery back as the load job would, and check each layout's lines."""
-    checked = check_files(bucket, bucket.list_files(f"{INBOX}{day}/").where(is_csv()))
-    files = checked.select(
+    listed = bucket.list_files(f"{INBOX}{day}/").where(is_csv())
+    files = materialize(check_files(bucket, listed), "checked-files").select(
         "path",
         "size_bytes",
         "columns",

@@ -6,16 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook import schemas
-from tillbook.functions.dates import month_label
 from tillbook.operators import ledger
+from tillbook.operators.frames import conform
 from tillbook.operators.joins import join_lookup
 from tillbook.sources.files import FolderTable, Table
-from tillbook.sources.monthly import MonthlyTable
+from tillbook.sources.monthly import Draft, MonthlyTable
 
 CUSTOMER_MART_TABLE = "customers_data_mart"
 SALES_TEAM_MART_TABLE = "sales_team_data_mart"
 
-FILE_MONTH = schemas.declare(source_file=schemas.TEXT, month=schemas.TEXT)
+FILE_MONTH = schemas.declare(source_file=schemas.TEXT, month=schemas.INTEGER)
 
 
 class Ledger:
@@ -43,35 +43,38 @@ class Ledger:
 class StoredSales:
     """All loaded sales by month of sale, with an index of the months that each file has fed.
 
-    The index is written first, so it may name too many months for a file but never too few.
+    The index is written before the commit, so it may name too many months for a file but never too few.
     """
 
     def __init__(self, spark: SparkSession, location: str):
-        month = month_label("sales_date")
-        self.table = MonthlyTable(spark, f"{location}/sales", schemas.STORED_SALE, month)
+        day = F.col("sales_date")
+        self.table = MonthlyTable(spark, f"{location}/sales", schemas.STORED_SALE, day)
         self._index = FolderTable(spark, f"{location}/sales_file_months", FILE_MONTH)
 
-    def add(self, sales: DataFrame) -> set[str]:
+    def add(self, sales: DataFrame) -> set[int]:
         """Store sales as they are, such as the history of another system. Returns their months."""
-        self._add_to_index(sales)
-        return self.table.update(sales)
+        draft = self.table.draft(conform(sales, schemas.STORED_SALE))
+        self._add_to_index(draft)
+        return self.table.commit([draft])
 
-    def replace_files(self, files: DataFrame, sales: DataFrame) -> set[str]:
-        """Make ``sales`` the only stored rows of ``files``. Returns the months that may differ.
+    def replace_files(self, files: DataFrame, draft: Draft) -> set[int]:
+        """Make the draft's sales the only stored rows of ``files``. Returns the months concerned.
 
         Only months with earlier rows of these files are rewritten, so new files just append.
         """
         paths = files.select(F.col("path").alias("source_file"))
         earlier = self._index.read().join(paths, "source_file", "left_semi")
         stale = {month for (month,) in earlier.select("month").distinct().collect()}
-        self._add_to_index(sales)
+        self._add_to_index(draft)
+        drafts = [draft]
         if stale:
-            kept = join_lookup(self.table.read(stale), paths, ["source_file"], "left_anti")
-            sales = sales.unionByName(kept)
-        return self.table.update(sales, replacing=stale)
+            others = join_lookup(self.table.read(stale), paths, ["source_file"], "left_anti")
+            drafts.append(self.table.draft(conform(others, schemas.STORED_SALE)))
+        return self.table.commit(drafts, replacing=stale)
 
-    def _add_to_index(self, sales: DataFrame) -> None:
-        self._index.append(sales.select("source_file", self.table.month.alias("month")).distinct())
+    def _add_to_index(self, draft: Draft) -> None:
+        month = self.table.month.alias("month")
+        self._index.append(draft.rows.select("source_file", month).distinct())
 
 
 class Warehouse:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillbook.operators.cooccurrence import count_pairs
 from tillbook.operators.frames import compute_once, filled, record, union_all
 from tillbook.operators.joins import broadcast_if_small, join_lookup
-from tillbook.runtime import materialize
+from tillbook.runtime import checkpoint, materialize
 
 BASKET = ("customer_id", "store_id", "sales_date")
 
@@ -83,9 +83,7 @@ def frequent_sets(
     baskets = collect_baskets(sales, min_baskets)
     is_frequent = F.col("baskets") >= max(min_baskets, ceil(baskets.count * min_support))
 
-    # There are at most (mean basket size / min_support) frequent products.
-    common = baskets.per_product().where(is_frequent).agg(F.collect_list("code")).scalar()
-    holders = baskets.contents.select(F.array_intersect("products", common).alias("products"))
+    holders = _keep_products(baskets.contents, baskets.per_product().where(is_frequent))
     items = [f"item_{place}" for place in range(1, max_size + 1)]
     levels = []
     for size in range(2, max_size + 1):
@@ -94,7 +92,7 @@ def frequent_sets(
         levels.append(found.select(F.array(*items[:size]).alias("codes"), "baskets"))
         if size == max_size or found.isEmpty():
             break
-        holders = _narrow(holders, found, items[:size])
+        holders = checkpoint(_narrow(holders, found, items[:size]))
 
     named = (
         union_all(levels)
@@ -111,6 +109,13 @@ def frequent_sets(
     )
 
 
+def _keep_products(contents: DataFrame, frequent: DataFrame) -> DataFrame:
+    """Cut baskets down to the frequent products, of which there are at most size / support."""
+    codes = [code for (code,) in frequent.select("code").collect()]
+    kept = compute_once(contents, rest=F.filter("products", lambda code: code.isin(codes)))
+    return kept.where(F.size("rest") > 1).select(F.col("rest").alias("products"))
+
+
 def _narrow(holders: DataFrame, found: DataFrame, items: list[str]) -> DataFrame:
     """One row per basket and stem of the ``found`` sets, with the products that complete the stem.
 

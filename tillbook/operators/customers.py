@@ -124,27 +124,20 @@ def value_ranking(sales: DataFrame) -> DataFrame:
 def profiles(sales: DataFrame, customers: DataFrame) -> DataFrame:
     """One record per account: first and last purchase, spend, and what it favours.
 
-    One scan counts each customer's rows by day, store, product and seller. A favourite is the
-    value on most rows; ties go to the least value.
+    A favourite is the value on most rows; ties go to the least value. Each aggregate keeps one
+    entry per different day, product, store or seller, however many rows the account has.
     """
-    facets = ["sales_date", *FAVOURITES.values()]
-    counts = (
+    habits = (
         filled(sales, "customer_id")
-        .groupingSets([["customer_id", facet] for facet in facets], "customer_id", *facets)
-        .agg(F.count("*").alias("rows"), F.when(F.grouping("store_id") == 0, total()).alias("spend"))
-    )
-
-    def favourite(facet: str) -> Column:
-        candidate = record(rank=-F.col("rows"), value=F.col(facet))
-        return F.min(F.when(F.col(facet).isNotNull(), candidate))["value"]
-
-    habits = counts.groupBy("customer_id").agg(
-        F.min("sales_date").alias("first_sale"),
-        F.max("sales_date").alias("last_sale"),
-        F.count("sales_date").alias("visit_days"),
-        F.count("product_name").alias("products"),
-        total("spend").alias("total_sales"),
-        *[favourite(facet).alias(name) for name, facet in FAVOURITES.items()],
+        .groupBy("customer_id")
+        .agg(
+            F.min("sales_date").alias("first_sale"),
+            F.max("sales_date").alias("last_sale"),
+            F.size(F.collect_set("sales_date")).cast("long").alias("visit_days"),
+            F.size(F.collect_set("product_name")).cast("long").alias("products"),
+            total().alias("total_sales"),
+            *[F.mode(facet, deterministic=True).alias(name) for name, facet in FAVOURITES.items()],
+        )
     )
     return (
         customers.select("customer_id", full_name().alias("full_name"))

@@ -4,19 +4,33 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook import schemas
-from tillbook.functions.delimited import DECIMAL_PATTERN, is_blank, split_lines, strict_value
+from tillbook.functions.delimited import (
+    DECIMAL_PATTERN,
+    is_blank,
+    split_blocks,
+    split_lines,
+    strict_value,
+)
 from tillbook.functions.money import total
 from tillbook.operators.csv_lines import is_valid, parse_text, split_text
 from tillbook.operators.frames import compute_once, record
 from tillbook.operators.headers import delivery_outcome, file_counts, is_accepted
 from tillbook.operators.joins import join_lookup
-from tillbook.runtime import materialize
+from tillbook.runtime import materialize, use_all_slots
 from tillbook.sources.bucket import is_file
 
+BLOCK_CHARACTERS = 128 * 1024
+
+
+def accepted_text(checked: DataFrame) -> DataFrame:
+    """The text of the accepted files in blocks, so that several tasks can parse a huge file."""
+    blocks = F.explode(split_blocks(F.col("text"), BLOCK_CHARACTERS)).alias("text")
+    return use_all_slots(checked.where(is_accepted()).select("path", "columns", blocks))
+
 
 def delivery_summary(checked: DataFrame) -> DataFrame:
     """One row that counts files and lines by outcome and tells whether a run can go on."""
-    lines = parse_text(checked.where(is_accepted())).select(is_valid().alias("valid"))
+    lines = parse_text(accepted_text(checked)).select(is_valid().alias("valid"))
     return (
         checked.select("verdict")
         .unionByName(lines, allowMissingColumns=True)
@@ -52,7 +66,7 @@ def column_types(checked: DataFrame) -> DataFrame:
     """
     accepted = checked.where(is_accepted())
     values = (
-        split_text(accepted)
+        split_text(accepted_text(checked))
         .where(F.size("fields") == F.size("columns"))
         .select("path", F.posexplode("fields").alias("at", "value"))
         .where(F.col("value") != "")
@@ -86,7 +100,7 @@ def column_types(checked: DataFrame) -> DataFrame:
 
 def extra_values(checked: DataFrame) -> DataFrame:
     """Sales by the name and value of each extra column, which folding would lose."""
-    lines = parse_text(checked.where(is_accepted() & (F.size("extra") > 0))).where(is_valid())
+    lines = parse_text(accepted_text(checked.where(F.size("extra") > 0))).where(is_valid())
     per_file = (
         lines.withColumn("at", F.explode("extra_positions"))
         .groupBy(

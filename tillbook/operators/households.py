@@ -8,7 +8,7 @@ from tillbook.functions.text import ascii_lower
 from tillbook.operators.frames import filled
 from tillbook.operators.graphs import connected_components
 from tillbook.operators.joins import join_lookup
-from tillbook.runtime import materialize
+from tillbook.runtime import materialize, use_all_slots
 
 MIN_PHONE_DIGITS = 7
 HOME_COLUMNS = ("last_name", "address", "pincode")
@@ -35,7 +35,8 @@ def households(customers: DataFrame, sales: DataFrame) -> DataFrame:
 
 def account_links(customers: DataFrame) -> DataFrame:
     """Link each account to the least one with its phone or home: n links for n sharers, not n²."""
-    traits = customers.select("customer_id", F.explode(F.array(_phone(), _home())).alias("trait"))
+    accounts = use_all_slots(customers.select("customer_id", "phone_number", *HOME_COLUMNS))
+    traits = accounts.select("customer_id", F.explode(F.array(_phone(), _home())).alias("trait"))
     traits = materialize(filled(traits, "trait"), "traits")
     shared = (
         traits.groupBy("trait")

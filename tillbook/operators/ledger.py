@@ -52,21 +52,23 @@ def unfinished_files(files: DataFrame, ledger: DataFrame) -> DataFrame:
     )
 
 
-def files_to_load(checked: DataFrame, ledger: DataFrame) -> DataFrame:
-    """Accepted files that are not finished. ``attempt`` tells a ``new`` one from a ``retry``."""
-    attempt = F.when(F.col("events").isNull(), "new").otherwise("retry")
-    return (
-        checked.where(is_accepted())
-        .join(_states_by_path(ledger), "path", "left")
-        .where(~has_status(FINISHED))
-        .select(*checked.columns, attempt.alias("attempt"))
-    )
+def with_state(files: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Add each file's ``status`` and number of ``events``; both are null for an unknown file."""
+    return files.join(_states_by_path(ledger), "path", "left")
+
+
+def is_pending() -> Column:
+    """Tell whether a checked file with its state still has to be loaded."""
+    return is_accepted() & ~has_status(FINISHED)
 
 
 def load_queue(checked: DataFrame, ledger: DataFrame) -> DataFrame:
-    """The files that the next run must load, numbered from the oldest upload."""
-    waiting = files_to_load(checked, ledger).select(
-        "path", F.col("attempt").alias("reason"), "size_bytes", "modified_at"
+    """The files that the next run must load, ``new`` or a ``retry``, from the oldest upload on."""
+    reason = F.when(F.col("events").isNull(), "new").otherwise("retry")
+    waiting = (
+        with_state(checked, ledger)
+        .where(is_pending())
+        .select("path", reason.alias("reason"), "size_bytes", "modified_at")
     )
     return number_rows(waiting, ["modified_at", "path"], "queue_position").drop("modified_at")
 

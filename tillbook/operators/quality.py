@@ -20,10 +20,17 @@ DIMENSION_KEYS = {"customer": "customer_id", "store": "store_id", "sales_team":
 
 
 def latest_rows(sales: DataFrame, rows: int = 20) -> DataFrame:
-    """The most recently loaded sales, numbered in a repeatable order."""
+    """The most recently loaded sales, numbered in a repeatable order.
+
+    A look at the load times alone finds how far back to go, so that the scan of whole rows can
+    skip nearly all files.
+    """
+    load_times = sales.select("loaded_at").orderBy(F.desc("loaded_at")).limit(rows)
+    (since,) = load_times.agg(F.unix_micros(F.min("loaded_at"))).first()
+    recent = sales.where(F.col("loaded_at") >= F.timestamp_micros(F.lit(since).cast("long")))
     tie_breakers = ["source_file", *schemas.SALE.names]
     order = [F.desc("loaded_at"), *[F.asc_nulls_last(name) for name in tie_breakers]]
-    latest = sales.orderBy(*order).limit(rows)
+    latest = recent.orderBy(*order).limit(rows)
     return latest.select(F.row_number().over(Window.orderBy(*order)).alias("position"), "*")
 
 

@@ -1,7 +1,7 @@
 """Sales over time and across reporting levels.
 
-Every window here runs over rows that are already aggregated by day or month, so the calendar
-bounds its size however many sales a store, product or customer has.
+Every window here runs over rows that are already aggregated by day or month. The calendar
+and the number of stores bound its size, however many sales a store, product or customer has.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -91,26 +91,55 @@ def cube(sales: DataFrame) -> DataFrame:
     ``level`` adds 4, 2 and 1 where store, product and month are summed over, which tells a
     subtotal from a null in the data.
     """
+    by_month = sales.withColumn("month", month_start("sales_date"))
+    each_product = _store_month_subtotals(by_month, ["product_name"])
+    all_products = _store_month_subtotals(by_month, []).withColumn("level", F.col("level") + 2)
+    return each_product.unionByName(all_products, allowMissingColumns=True).select(
+        "level",
+        "store_id",
+        "product_name",
+        month_label("month").alias("sales_month"),
+        "sale_rows",
+        "units",
+        "total_sales",
+        "customers",
+    )
+
+
+def _store_month_subtotals(sales: DataFrame, fixed: list[str]) -> DataFrame:
+    """The cube of store and month within each group of the ``fixed`` columns.
+
+    A distinct count would shuffle every customer's rows once per level. Instead a customer is
+    marked on just one of their rows per level, and the marks add up like any other measure.
+    """
+    cell = [*fixed, "store_id", "month"]
+    bought = sales.groupBy("customer_id", *cell).agg(
+        F.count("*").alias("sale_rows"), F.sum("quantity").alias("units"), total().alias("total_sales")
+    )
+    own_cells = Window.partitionBy("customer_id", *fixed)
+    by_store, by_month = own_cells.orderBy("store_id"), own_cells.orderBy("month")
+    marked = bought.withColumns(
+        {
+            "level_0": F.lit(True),
+            "level_1": F.row_number().over(by_store) == F.rank().over(by_store),
+            "level_4": F.row_number().over(by_month) == F.rank().over(by_month),
+            "level_5": F.row_number().over(by_store) == 1,
+        }
+    )
+    marks = {level: f"level_{level}" for level in (0, 1, 4, 5)}
+    sums = [
+        F.sum("sale_rows").alias("sale_rows"),
+        F.sum("units").alias("units"),
+        total("total_sales").alias("total_sales"),
+    ]
+    counts = [F.count(F.when(F.col(m), F.col("customer_id"))).alias(m) for m in marks.values()]
+    level = F.grouping("store_id") * 4 + F.grouping("month")
+    customers = F.coalesce(*[F.when(level == number, F.sum(m)) for number, m in marks.items()])
     return (
-        sales.withColumn("month", month_start("sales_date"))
-        .cube("store_id", "product_name", "month")
-        .agg(
-            F.grouping_id().cast("int").alias("level"),
-            F.count("*").alias("sale_rows"),
-            F.sum("quantity").alias("units"),
-            total().alias("total_sales"),
-            F.count_distinct("customer_id").alias("customers"),
-        )
-        .select(
-            "level",
-            "store_id",
-            "product_name",
-            month_label("month").alias("sales_month"),
-            "sale_rows",
-            "units",
-            "total_sales",
-            "customers",
-        )
+        marked.groupBy(*cell)
+        .agg(*sums, *counts)
+        .groupingSets([cell, [*fixed, "store_id"], [*fixed, "month"], fixed], *cell)
+        .agg(level.alias("level"), *sums, customers.alias("customers"))
     )
 
 

@@ -18,7 +18,7 @@ def validate_file_headers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_bad_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set aside the lines of accepted files that cannot be loaded, with the reason."""
-    lines = csv_lines.parse_text(_checked_inbox(spark, data_dir).where(headers.is_accepted()))
+    lines = csv_lines.parse_text(deliveries.accepted_text(_checked_inbox(spark, data_dir)))
     quarantine = new_warehouse(spark).rejected_lines
     quarantine.append(csv_lines.rejected_lines(lines))
     return quarantine.read()

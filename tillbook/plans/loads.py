@@ -103,7 +103,7 @@ def resume_failed_run(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     loaded = Load(bucket, warehouse, archive=False).run()
 
-    loaded_files = loaded.select(F.col("path").alias("source_file"), "attempt")
+    loaded_files = loaded.select(F.col("path").alias("source_file"), F.lit(True).alias("loaded_now"))
     states = file_states(warehouse.ledger.read()).withColumnRenamed("file_location", "source_file")
     return (
         warehouse.sales.table.read()
@@ -111,7 +111,7 @@ def resume_failed_run(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.count("*").alias("sale_rows"), total().alias("total_sales"))
         .join(loaded_files, "source_file", "left")
         .join(states, "source_file", "left")
-        .withColumn("loaded_now", F.col("attempt").isNotNull())
+        .fillna({"loaded_now": False})
         .select("source_file", "sale_rows", "total_sales", "loaded_now", "status")
     )
 

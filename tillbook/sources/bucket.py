@@ -153,7 +153,8 @@ class Bucket:
         return files.repartition(task_slots(self.spark), "path")
 
     def _apply(self, files: DataFrame, action: Callable[[Folder, dict], None]) -> None:
-        self._per_row(files, action, schemas.declare(path=schemas.TEXT)).count()
+        done = self._per_row(files, action, schemas.declare(path=schemas.TEXT))
+        done.write.format("noop").mode("append").save()
 
     def _per_row(self, rows: DataFrame, action: Callable, schema: StructType) -> DataFrame:
         return rows.mapInArrow(for_each_row(self.location, action, to_arrow_schema(schema)), schema)

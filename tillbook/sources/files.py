@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tillbook.operators.frames import conform, empty_frame
-from tillbook.runtime import shared_location
+from tillbook.runtime import setting_defaults, shared_location
 from tillbook.sources.storage import Folder
 
 # Spark's defaults would cut timestamps to milliseconds, trim spaces and escape with backslashes.
@@ -27,6 +27,9 @@ WRITE_OPTIONS = {"csv": {**_EXACT_CSV, **_EXACT_TIMESTAMPS}, "json": _EXACT_TIME
 # its null marker is some text that no value equals.
 READ_OPTIONS = {"csv": {**_EXACT_CSV, "multiLine": "true", "nullValue": uuid.uuid4().hex}}
 
+# List nested partitions in one job over the outer folders, not in one job per outer folder.
+_NESTED_LISTING = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "2"}
+
 
 class Table(Protocol):
     """What a job needs of the place that it appends to, be it a folder or a database table."""
@@ -61,7 +64,8 @@ class FolderTable:
         if not self.exists():
             return empty_frame(self.spark, self.schema)
         options = {**READ_OPTIONS.get(self.file_format, {}), **self.options}
-        scan = self.spark.read.load(self.location, self.file_format, self.schema, **options)
+        with setting_defaults(self.spark, _NESTED_LISTING if len(self.partition_by) > 1 else {}):
+            scan = self.spark.read.load(self.location, self.file_format, self.schema, **options)
         return scan.select(*self.schema.names)
 
     def write(self, rows: DataFrame, mode: str = "errorifexists") -> None:

@@ -1,14 +1,16 @@
 """Parquet tables that are updated month by month, all at once or not at all.
 
 Overwriting a partition in place destroys the rows that a stopped job needs for its second
-attempt. Here an update writes new folders and then one small record naming the folders that make
-up the table. Until that record exists readers see the old table, and nothing is ever deleted.
-One job writes to a table at a time.
+attempt. Here Spark writes an update into new folders, and one small record then names the folders
+that make up the table. Until that record exists readers see the old table, and nothing is ever
+deleted. One job writes to a table at a time.
 """
 
 import json
 import uuid
-from collections.abc import Collection
+from collections import Counter
+from collections.abc import Collection, Iterable
+from dataclasses import dataclass
 from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,97 +21,125 @@ from tillbook.operators.frames import conform, empty_frame
 from tillbook.runtime import shared_location
 from tillbook.sources.storage import Folder
 
-UNDATED = "undated"
+UNDATED = 0
+SET_ASIDE = -1
+
+
+@dataclass(frozen=True)
+class Draft:
+    """Rows that are written but not yet part of the table, and the rows that were set aside."""
+
+    folders: list[str]
+    rows: DataFrame
+    set_aside: DataFrame
 
 
 class MonthlyTable:
-    """A table split by ``month``, an expression that gives a row's ``yyyy-MM`` or null."""
+    """A table split by the month of ``day``, a date or a ``yyyy-MM`` text.
 
-    def __init__(self, spark: SparkSession, location: str, schema: StructType, month: Column):
+    Months are numbers such as 202401; rows without a day belong to month 0.
+    """
+
+    def __init__(self, spark: SparkSession, location: str, schema: StructType, day: Column):
         self.spark = spark
         self.location = shared_location(spark, location)
         self.schema = schema
-        self.month = F.coalesce(month, F.lit(UNDATED))
+        day = day.cast("date")
+        self.month = F.coalesce(F.year(day) * 100 + F.month(day), F.lit(UNDATED))
         self._folder = Folder(self.location)
 
-    def read(self, months: Collection[str] | None = None) -> DataFrame:
+    def read(self, months: Collection[int] | None = None) -> DataFrame:
         """Scan the given months, or all. Later updates do not change what the scan returns."""
-        folders = [
-            f"{self.location}/{folder}"
-            for month, folders in self._current_folders().items()
-            if months is None or month in months
-            for folder in folders
-        ]
-        if not folders:
-            return empty_frame(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(*folders)
+        wanted = [f for f in self._current_folders() if months is None or _month_of(f) in months]
+        return self._scan(wanted, self.schema)
 
-    def months(self) -> set[str]:
+    def months(self) -> set[int]:
         """The months that have rows."""
-        return set(self._current_folders())
+        return set(map(_month_of, self._current_folders()))
 
-    def months_of(self, rows: DataFrame) -> set[str]:
+    def months_of(self, rows: DataFrame) -> set[int]:
         """The months that ``rows`` belong to. The calendar bounds how many there can be."""
         return {month for (month,) in rows.select(self.month).distinct().collect()}
 
     def update(
-        self, rows: DataFrame, replacing: Collection[str] = (), label: str | None = None
-    ) -> set[str]:
+        self, rows: DataFrame, replacing: Collection[int] = (), label: str | None = None
+    ) -> set[int]:
         """Drop the months in ``replacing``, add ``rows`` and return the months that changed.
 
         An update with a ``label`` takes effect once, however often it is repeated.
         """
         if label is not None and (changed := self.changed_by(label)) is not None:
             return changed
-        written = self._write_folders(rows)
-        folders = {m: kept for m, kept in self._current_folders().items() if m not in replacing}
-        for month, folder in written.items():
-            folders.setdefault(month, []).append(folder)
-        changed = {*replacing, *written}
-        record = json.dumps({"changed": sorted(changed), "folders": folders}, indent=1)
-        self._folder.write(f"updates/{len(self._records()):010d}{_suffix(label)}", record.encode())
-        return changed
+        by_month = conform(rows, self.schema).withColumn("month", self.month)
+        # Rebalancing gathers each month into few files, yet splits a large one over many tasks.
+        return self._commit(self._write(by_month.hint("rebalance", "month")), replacing, label)
+
+    def draft(self, rows: DataFrame, set_aside: Column | None = None) -> Draft:
+        """Write bulky ``rows`` where they are, without a shuffle, for a later :meth:`commit`.
+
+        Rows that meet ``set_aside`` are written in the same pass but will not join the table.
+        """
+        month = self.month if set_aside is None else F.when(set_aside, SET_ASIDE).otherwise(self.month)
+        written = self._write(rows.withColumn("month", month))
+        kept = [folder for folder in written if _month_of(folder) != SET_ASIDE]
+        others = [folder for folder in written if folder not in kept]
+        return Draft(kept, self._scan(kept, self.schema), self._scan(others, rows.schema))
 
-    def changed_by(self, label: str) -> set[str] | None:
+    def commit(self, drafts: Iterable[Draft], replacing: Collection[int] = ()) -> set[int]:
+        """Drop the months in ``replacing``, add the drafts and return the months that changed."""
+        return self._commit([folder for draft in drafts for folder in draft.folders], replacing)
+
+    def changed_by(self, label: str) -> set[int] | None:
         """The months that the update with this label changed; None if it has not taken effect."""
         for key in self._records():
             if key.endswith(_suffix(label)):
                 return set(json.loads(self._folder.read(key))["changed"])
         return None
 
-    def compact(self, max_folders: int = 1) -> set[str]:
+    def compact(self, max_folders: int = 1) -> set[int]:
         """Rewrite the months that many small updates have spread over too many folders."""
-        scattered = [m for m, found in self._current_folders().items() if len(found) > max_folders]
+        folders = Counter(map(_month_of, self._current_folders()))
+        scattered = [month for month, count in folders.items() if count > max_folders]
         return self.update(self.read(scattered), scattered) if scattered else set()
 
     def unused_folders(self) -> list[str]:
         """Folders of replaced months and stopped updates, for a retention job to expire."""
-        in_use = {folder for folders in self._current_folders().values() for folder in folders}
-        return sorted(
-            f"{self.location}/{folder}"
-            for batch, _ in self._folder.entries("data")
-            for folder in self._month_folders(batch).values()
-            if folder not in in_use
-        )
-
-    def _write_folders(self, rows: DataFrame) -> dict[str, str]:
+        batches = [key for key, _ in self._folder.entries("data")]
+        written = {folder for batch in batches for folder in self._month_folders(batch)}
+        return [f"{self.location}/{folder}" for folder in sorted(written - {*self._current_folders()})]
+
+    def _write(self, rows: DataFrame) -> list[str]:
         batch = f"data/{uuid.uuid4().hex}"
-        by_month = conform(rows, self.schema).withColumn("month", self.month)
-        # Rebalancing gathers each month into few files, yet splits a large one over many tasks.
-        writer = by_month.hint("rebalance", "month").write.partitionBy("month")
-        writer.parquet(f"{self.location}/{batch}")
+        rows.write.partitionBy("month").parquet(f"{self.location}/{batch}")
         return self._month_folders(batch)
 
-    def _month_folders(self, batch: str) -> dict[str, str]:
-        keys = (key for key, _ in self._folder.entries(batch))
-        return {key.partition("/month=")[2]: key for key in keys if "/month=" in key}
+    def _commit(
+        self, added: list[str], replacing: Collection[int], label: str | None = None
+    ) -> set[int]:
+        kept = [folder for folder in self._current_folders() if _month_of(folder) not in replacing]
+        changed = {*replacing, *map(_month_of, added)}
+        record = json.dumps({"changed": sorted(changed), "folders": kept + added}, indent=1)
+        self._folder.write(f"updates/{len(self._records()):010d}{_suffix(label)}", record.encode())
+        return changed
+
+    def _scan(self, folders: list[str], schema: StructType) -> DataFrame:
+        if not folders:
+            return empty_frame(self.spark, schema)
+        return self.spark.read.schema(schema).parquet(*[f"{self.location}/{f}" for f in folders])
+
+    def _month_folders(self, batch: str) -> list[str]:
+        return sorted(key for key, _ in self._folder.entries(batch) if "/month=" in key)
 
     def _records(self) -> list[str]:
         return sorted(key for key, _ in self._folder.entries("updates") if key.endswith(".json"))
 
-    def _current_folders(self) -> dict[str, list[str]]:
+    def _current_folders(self) -> list[str]:
         records = self._records()
-        return json.loads(self._folder.read(records[-1]))["folders"] if records else {}
+        return json.loads(self._folder.read(records[-1]))["folders"] if records else []
+
+
+def _month_of(folder: str) -> int:
+    return int(folder.rpartition("=")[2])
 
 
 def _suffix(label: str | None) -> str:

@@ -4,7 +4,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook import schemas
-from tillbook.functions.dates import month_label
 from tillbook.functions.money import total
 from tillbook.operators.joins import join_lookup
 from tillbook.runtime import checkpoint, materialize
@@ -13,7 +12,7 @@ from tillbook.sources.monthly import MonthlyTable
 from tillbook.streaming.job import StreamingJob
 
 LOAD = schemas.declare(source_file=schemas.TEXT, loaded_at=schemas.TIMESTAMP)
-LOAD_MONTH = schemas.declare(LOAD, month=schemas.TEXT)
+LOAD_MONTH = schemas.declare(LOAD, month=schemas.INTEGER)
 LOAD_DAY = schemas.declare(LOAD, store_id=schemas.LONG, sales_date=schemas.DATE)
 CONTRIBUTION = schemas.declare(
     LOAD_DAY, sale_rows=schemas.LONG, units=schemas.LONG, total_sales=schemas.TOTAL
@@ -37,10 +36,10 @@ class DailySalesStream(StreamingJob):
 
     def __init__(self, spark: SparkSession, location: str):
         super().__init__(spark, location)
-        month = month_label("sales_date")
+        day = F.col("sales_date")
         self.loads = FolderTable(spark, f"{location}/loads", LOAD_MONTH)
-        self.contributions = MonthlyTable(spark, f"{location}/contributions", CONTRIBUTION, month)
-        self.days = MonthlyTable(spark, f"{location}/store_days", STORE_DAY, month)
+        self.contributions = MonthlyTable(spark, f"{location}/contributions", CONTRIBUTION, day)
+        self.days = MonthlyTable(spark, f"{location}/store_days", STORE_DAY, day)
 
     def store(self, batch: DataFrame, label: str) -> None:
         months = self.contributions.changed_by(label)
@@ -56,7 +55,7 @@ class DailySalesStream(StreamingJob):
     def read(self) -> DataFrame:
         return self.days.read()
 
-    def _merge_contributions(self, batch: DataFrame, label: str) -> set[str]:
+    def _merge_contributions(self, batch: DataFrame, label: str) -> set[int]:
         arrived = checkpoint(
             batch.groupBy(*LOAD_DAY.names).agg(
                 F.count("*").alias("sale_rows"),

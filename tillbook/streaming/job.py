@@ -5,6 +5,16 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tillbook.runtime import setting_defaults
+
+# State without a watermark only grows, so it is kept out of the executors' heap.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 class StreamingJob(ABC):
     """A stream that keeps tables current. Its checkpoint lies with them, below ``location``.
@@ -20,14 +30,15 @@ class StreamingJob(ABC):
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Run a batch ``every`` interval, such as ``"1 minute"``, or else just until caught up."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        return (
+        writer = (
             self.changes(stream)
             .writeStream.outputMode("update")
             .foreachBatch(lambda batch, number: self.store(batch, f"batch-{number}"))
             .option("checkpointLocation", f"{self.location}/checkpoint")
             .trigger(**trigger)
-            .start()
         )
+        with setting_defaults(self.spark, STATE_ON_DISK):
+            return writer.start()
 
     def catch_up(self, stream: DataFrame) -> None:
         """Resume from the checkpoint, work off all that has arrived and stop."""

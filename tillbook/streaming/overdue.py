@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook import schemas
-from tillbook.functions.dates import month_label, utc_date
+from tillbook.functions.dates import utc_date
 from tillbook.operators.frames import filled
 from tillbook.operators.ledger import FINISHED, REGISTERED, has_status
 from tillbook.runtime import checkpoint
@@ -25,8 +25,7 @@ class OverdueFileStream(StreamingJob):
     def __init__(self, spark: SparkSession, location: str, allowed_seconds: int = 3_600):
         super().__init__(spark, location)
         self.allowed_seconds = allowed_seconds
-        month = month_label(utc_date("created_date"))
-        self.alerts = MonthlyTable(spark, f"{location}/alerts", ALERT, month)
+        self.alerts = MonthlyTable(spark, f"{location}/alerts", ALERT, utc_date("created_date"))
 
     def changes(self, stream: DataFrame) -> DataFrame:
         is_finish = has_status(FINISHED) & (F.col("updated_date") >= F.col("created_date"))

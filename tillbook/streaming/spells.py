@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillbook import schemas
-from tillbook.functions.dates import month_label
 from tillbook.functions.money import total_or_zero
 from tillbook.operators.frames import filled
 from tillbook.runtime import checkpoint
@@ -31,7 +30,7 @@ class CustomerSpellStream(StreamingJob):
     def __init__(self, spark: SparkSession, location: str, max_gap: int = 30):
         super().__init__(spark, location)
         self.max_gap = max_gap
-        self.spells = MonthlyTable(spark, f"{location}/spells", SPELL, month_label("last_day"))
+        self.spells = MonthlyTable(spark, f"{location}/spells", SPELL, F.col("last_day"))
 
     def store(self, batch: DataFrame, label: str) -> None:
         visits = (
