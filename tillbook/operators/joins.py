@@ -1,15 +1,16 @@
 """Joins that stay balanced when one key, such as the walk-in account, has much of the data."""
 
-import operator
+from collections import defaultdict
 from collections.abc import Sequence
-from functools import reduce
+from math import ceil, log2
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Any key outside the 256 most frequent ones has at most 1/256 of the rows.
-SPREAD_KEYS = 256
 KEY_SAMPLE_FRACTION = 0.01
+# A key is hot from half a partition's share of the rows on, and is cut into far smaller pieces.
+HOT_KEYS_PER_PARTITION = 2
+PIECES_PER_PARTITION = 16
 
 
 def fits_broadcast(frame: DataFrame) -> bool:
@@ -27,12 +28,7 @@ def join_null_safe(
     left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """Join on equally named columns, with null as a key like any other."""
-    renamed = {name: f"_right_{name}" for name in on}
-    matches = [F.col(name).eqNullSafe(F.col(other)) for name, other in renamed.items()]
-    joined = left.join(right.withColumnsRenamed(renamed), reduce(operator.and_, matches), how)
-    if how == "full":
-        joined = joined.withColumns({name: F.coalesce(name, renamed[name]) for name in on})
-    return joined.drop(*renamed.values())
+    return _join(left, right, on, how, nullable=on)
 
 
 def join_lookup(
@@ -45,28 +41,56 @@ def join_lookup(
 ) -> DataFrame:
     """Join unaggregated, possibly skewed ``facts`` to a ``lookup`` with one row per key.
 
-    A small lookup is broadcast and the facts are not shuffled. With a large one, the facts of
-    the most frequent keys are spread over all shuffle partitions, and only those keys' lookup
-    rows are repeated. The salt is the fact's input partition, which also separates identical
-    rows. A sample picks the keys to spread; it has no bearing on the result.
+    A small lookup is broadcast and the facts are not shuffled. With a large one, the facts of each
+    hot key are dealt out over a run of partitions that grows with the key's share, and only those
+    keys' lookup rows are repeated. The salt is the fact's input partition, which also separates
+    identical rows and is the same when a task is retried. A sample finds the hot keys; it has no
+    bearing on the result.
 
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A {how} join would return repeated lookup rows.")
-    join = join_null_safe if null_safe else type(facts).join
+    nullable = on if null_safe else ()
     if fits_broadcast(lookup):
-        return join(facts, F.broadcast(lookup), list(on), how)
+        return _join(facts, F.broadcast(lookup), on, how, nullable)
+
+    partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    key = F.xxhash64(*on)
+    home = F.pmod(key, F.lit(partitions)).cast("int")
+    salts = _salts(facts.select(*on), key, partitions)
+    salted_facts = facts.withColumn("_target", home + F.spark_partition_id() % salts)
+    salted_lookup = lookup.withColumn("_target", F.explode(F.sequence(home, home + salts - 1)))
+    placed = [side.repartitionById(partitions, "_target") for side in (salted_facts, salted_lookup)]
+    return _join(*placed, [*on, "_target"], how, nullable).drop("_target")
+
+
+def _join(
+    left: DataFrame, right: DataFrame, on: Sequence[str], how: str, nullable: Sequence[str]
+) -> DataFrame:
+    if not nullable:
+        return left.join(right, list(on), how)
+    renamed = {name: f"_right_{name}" for name in on}
+    matches = [
+        F.equal_null(name, other) if name in nullable else F.col(name) == F.col(other)
+        for name, other in renamed.items()
+    ]
+    joined = left.join(right.withColumnsRenamed(renamed), matches, how)
+    if how == "full":
+        joined = joined.withColumns({name: F.coalesce(name, renamed[name]) for name in on})
+    return joined.drop(*renamed.values())
 
-    salts = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    is_frequent = F.xxhash64(*on).isin(_frequent_key_hashes(facts, on))
-    spread = F.when(is_frequent, salts).otherwise(1)
-    salted_facts = facts.withColumn("_salt", F.spark_partition_id() % spread)
-    salted_lookup = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), spread - 1)))
-    return join(salted_facts, salted_lookup, [*on, "_salt"], how).drop("_salt")
 
+def _salts(facts: DataFrame, key: Column, partitions: int) -> Column:
+    """The number of partitions that share a key's facts: 1 unless the key is hot."""
+    sample = facts.sample(fraction=KEY_SAMPLE_FRACTION, seed=0).select(key.alias("key"))
+    counts = sample.rollup("key").count().where(F.col("count") > 1).orderBy(F.desc("count"), "key")
+    frequent = dict(counts.take(partitions * HOT_KEYS_PER_PARTITION + 1))
+    rows_per_partition = frequent.pop(None, 1) / partitions
 
-def _frequent_key_hashes(facts: DataFrame, on: Sequence[str]) -> list[int]:
-    sample = facts.select(*on).sample(fraction=KEY_SAMPLE_FRACTION, seed=0)
-    counts = sample.groupBy(F.xxhash64(*on).alias("key")).count().where(F.col("count") > 1)
-    return [row.key for row in counts.orderBy(F.desc("count"), "key").take(SPREAD_KEYS)]
+    keys_by_salts = defaultdict(list)
+    for hashed, count in frequent.items():
+        if count * HOT_KEYS_PER_PARTITION >= rows_per_partition:
+            pieces = count * PIECES_PER_PARTITION / rows_per_partition
+            keys_by_salts[min(2 ** ceil(log2(pieces)), partitions)].append(hashed)
+    return F.coalesce(*[F.when(key.isin(keys), n) for n, keys in keys_by_salts.items()], F.lit(1))

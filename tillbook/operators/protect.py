@@ -65,7 +65,8 @@ class Cipher:
         key = self._key(rows.sparkSession)
 
         def opened(name: str) -> Column:
-            encrypted = F.concat(F.lit(self._fixed_iv), F.try_to_binary(name, F.lit("base64")))
+            decoded = F.nullif(F.try_to_binary(name, F.lit("base64")), F.lit(b""))
+            encrypted = F.concat(F.lit(self._fixed_iv), decoded)
             return F.try_validate_utf8(F.try_aes_decrypt(encrypted, key, F.lit(self.mode)))
 
         failures = [

@@ -10,15 +10,16 @@ from tillbook import schemas
 from tillbook.functions.dates import month_label, month_start
 from tillbook.functions.money import total_or_zero
 from tillbook.operators.frames import filled, record
-from tillbook.operators.joins import broadcast_if_small
+from tillbook.operators.joins import broadcast_if_small, join_null_safe
 from tillbook.operators.ranking import running_totals
-from tillbook.runtime import materialize, task_slots
+from tillbook.runtime import checkpoint, materialize, task_slots
 
 # 2^14 registers give a standard error of 0.8% in at most 16 KB.
 CUSTOMER_SKETCH_BITS = 14
 # 2^17 registers give 0.3%, which leaves room for the three estimates behind an overlap.
 OVERLAP_SKETCH_BITS = 17
 QUANTILE_ACCURACY = 2_000
+EXACT_IN_A_DOUBLE = 1e13
 
 CUSTOMER_SKETCH = schemas.declare(
     store_id=schemas.LONG, sales_month=schemas.TEXT, sale_rows=schemas.LONG, sketch=schemas.BYTES
@@ -67,24 +68,32 @@ def basket_quantiles(
     """
     basket = ("customer_id", "store_id", "sales_date")
     shares = [percentile / 100 for percentile in percentiles]
-    return (
-        filled(sales, *basket)
-        .groupBy(*basket)
-        .agg(total_or_zero().alias("value"))
-        .rollup("store_id")
+    values = filled(sales, *basket).groupBy(*basket).agg(total_or_zero().alias("value"))
+    as_double = F.col("value").cast("double")
+    quantiles = checkpoint(
+        values.rollup("store_id")
         .agg(
             F.count("*").alias("baskets"),
-            F.percentile_approx("value", shares, QUANTILE_ACCURACY).alias("values"),
-        )
-        .select("*", F.posexplode("values").alias("at", "basket_value"))
-        .select(
-            "store_id",
-            F.get(F.lit(list(percentiles)), "at").alias("percentile"),
-            "baskets",
-            "basket_value",
+            F.percentile_approx(as_double, shares, QUANTILE_ACCURACY).alias("estimates"),
         )
+        .select("store_id", "baskets", F.posexplode("estimates").alias("at", "estimate"))
     )
 
+    # The sketch holds doubles. If one is too large to tell cents apart, its basket is looked up.
+    basket_value = F.col("estimate").cast(schemas.TOTAL)
+    if not quantiles.where(F.abs("estimate") >= EXACT_IN_A_DOUBLE).isEmpty():
+        key = ["store_id", "estimate"]
+        originals = (
+            values.where(F.abs(as_double) >= EXACT_IN_A_DOUBLE)
+            .withColumn("estimate", as_double)
+            .groupingSets([key, ["estimate"]], *key)
+            .agg(F.min("value").alias("original"))
+        )
+        quantiles = join_null_safe(quantiles, originals, key, "left")
+        basket_value = F.coalesce("original", basket_value)
+    percentile = F.get(F.lit(list(percentiles)), "at").alias("percentile")
+    return quantiles.select("store_id", percentile, "baskets", basket_value.alias("basket_value"))
+
 
 def heavy_hitters(sales: DataFrame, share: float = 0.005, tolerance: float = 0.0005) -> DataFrame:
     """The customers, products and sellers that are on at least ``share`` of all rows.

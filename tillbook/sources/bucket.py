@@ -83,13 +83,13 @@ class Bucket:
     def read_headers(self, files: DataFrame) -> DataFrame:
         """Add each CSV file's ``header`` and the ``text_offset`` at which its data lines start.
 
-        Files that have left since they were listed are passed over.
+        Files that have left since they were listed are passed over, and sizes are taken afresh.
         """
 
         def read(folder: Folder, file: dict) -> Iterable[dict]:
-            if folder.exists(file["path"]):
+            if (size := folder.size(file["path"])) is not None:
                 header, offset = folder.header(file["path"]) if file["is_csv"] else (None, 0)
-                yield {**file, "header": header, "text_offset": offset}
+                yield {**file, "size_bytes": size, "header": header, "text_offset": offset}
 
         schema = schemas.declare(files.schema, header=schemas.TEXT, text_offset=schemas.LONG)
         return self._per_row(self._spread(files.withColumn("is_csv", is_csv())), read, schema)

@@ -35,6 +35,10 @@ class Folder:
         """Tell whether there is a file or folder at ``key``."""
         return self._store.get_file_info(self._path(key)).type != fs.FileType.NotFound
 
+    def size(self, key: str) -> int | None:
+        """The length of a file in bytes; None if there is no such file."""
+        return self._store.get_file_info(self._path(key)).size
+
     def entries(self, key: str = "", recursive: bool = False) -> Iterator[tuple[str, fs.FileInfo]]:
         """Yield the key and details of everything in a subfolder; nothing if it is absent."""
         selector = fs.FileSelector(self._path(key), allow_not_found=True, recursive=recursive)

@@ -37,7 +37,7 @@ class LandingStream(StreamingJob):
         return self.spark.readStream.schema(schemas.LISTED_FILE).parquet(self.notices.location)
 
     def store(self, batch: DataFrame, label: str) -> None:
-        self.load.run(batch)
+        self.load.run(batch.dropDuplicates(["path"]))
 
     def read(self) -> DataFrame:
         return self.load.warehouse.sales.table.read()
