@@ -14,8 +14,9 @@ LEAST_ID, GREATEST_ID = -(2**63), 2**63 - 1
 CUSTOMERS = [*range(1, 13), LEAST_ID, GREATEST_ID]
 STORES = [10, 20, -3]
 SELLERS = [100, 101, 102, 103, 104, 105, 106, 107]
-PRODUCTS = ["tea", "Tea", "tea ", "", 'rice, "long"', "é", "é", "Ａ", "\U0001f600", "a\nb"]
-EXTRAS = [None, "", " CASH ", "x, uPi,card", "cash\n", "\tcard", "cards", "a\r\nb", '""', "\\N", " "]
+PRODUCTS = ["tea", "Tea", "tea ", "", 'rice, "long"', "é", "e\u0301", "Ａ", "\U0001f600", "a\nb"]
+EXTRAS = [None, "", " CASH ", "x, uPi,card", "cash\n", "\tcard", "cards"]
+EXTRAS += ["a\r\nb", '""', "\\N", " "]
 LOAD_TIMES = [
     "1969-12-31 23:59:59.5",
     "2023-12-31 23:59:59.999999",
@@ -37,9 +38,9 @@ ODD_LINES = [
     csv_line(customer_id=GREATEST_ID, quantity=-(2**31), total_cost="9999999999999999.994"),
     csv_line(product_name='"rice, ""long"""', sales_date="0001-01-01"),
     csv_line(product_name='"back\\"', sales_date="1582-10-10", customer_id=2),
-    csv_line(product_name=" a b\x85c\x0cd ", sales_date="2024-02-29", sales_person_id=101),
+    csv_line(product_name=" a\u2028b\x85c\x0cd ", sales_date="2024-02-29", sales_person_id=101),
     csv_line(product_name="$1\\n", store_id='"20"', sales_date=""),
-    *[csv_line(customer_id=text) for text in (2**63, "+1", " 1", "1.0", "١", "-", "1 ")],
+    *[csv_line(customer_id=text) for text in (2**63, "+1", " 1", "1.0", "١", "-", "1\u2028")],
     *[csv_line(quantity=text) for text in (2**31, "two", "1e1")],
     *[csv_line(price=text) for text in ("1.", ".5", "NaN", "9999999999999999.995", "1" * 50)],
     *[csv_line(sales_date=text) for text in ("2023-02-29", "0000-01-01", "2024-1-5", "2024-01")],
@@ -81,13 +82,13 @@ JSON_LINES = [
 FILES = {
     "sales_data/": "",
     "sales_data/odd.csv": csv_file(*ODD_LINES),
-    "sales_data/odd.json": "﻿" + "\r\n \r\n".join(JSON_LINES),
+    "sales_data/odd.json": "\ufeff" + "\r\n \r\n".join(JSON_LINES),
     "sales_data/empty.json": "",
     "sales_data/a.csv": "customer_id,note\n1,x\n",
     "sales_data/data.csv": csv_file(csv_line(sales_person_id=101)),
     "sales_data/x/data.csv": csv_file(csv_line(sales_person_id=101)),
     "sales_data/x/_SUCCESS": "",
-    "sales_data/_hidden/.dot.csv": f"﻿ \t\r\n\r{HEADER}\r{csv_line()}\r\t\r{csv_line()}",
+    "sales_data/_hidden/.dot.csv": f"\ufeff \t\r\n\r{HEADER}\r{csv_line()}\r\t\r{csv_line()}",
     "sales_data/w=1/[a]{b}*?:100% it's 茶+.csv": csv_file(csv_line(store_id=20)),
     "sales_data/a/b/c/d/deep%20name.csv": f"n.1,{HEADER},n.2\n007,{csv_line()},\n,{csv_line()},\n",
     "sales_data/reversed.csv": "\n".join(
@@ -95,7 +96,7 @@ FILES = {
     ),
     "sales_data/types.csv": f'{HEADER},"big, name",\n{csv_line()},{2**63},2024-01-01\n',
     "sales_data/header_only.csv": HEADER,
-    "sales_data/blank.csv": "﻿ \n\t",
+    "sales_data/blank.csv": "\ufeff \n\t",
     "sales_data/zero.csv": "",
     "sales_data/twice.csv": f"{HEADER},Éa,éA,price\n",
     "sales_data/padded.csv": HEADER.replace(",", ", "),
@@ -162,7 +163,9 @@ def tables(seed: int = 1) -> dict[str, list[dict]]:
     names = ["Ada", "", " Vale", "vale ", "VALE", "Ünal", "ünal", "\U0001f600" * 49, "n" * 51]
     places = ["1 Elm Row", " 1 ELM ROW", '"Oak"\nHouse', " ", "r" * 200, "r" * 200 + " "]
     phones = ["555-0100", "(555) 0100", "555 0101", "0000000", "555010", "", "5" * 20 + "1"]
-    team = keyed("id", SELLERS, first_name=names, last_name=names, address=places, joining_date=days)
+    team = keyed(
+        "id", SELLERS, first_name=names, last_name=names, address=places, joining_date=days
+    )
     for member, manager in zip(team, [100, 100, 103, 104, 102, 104, 999, None], strict=True):
         member["manager_id"] = manager
     return {

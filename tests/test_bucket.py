@@ -33,7 +33,7 @@ def test_blocks_tile_a_file_without_cutting_a_line(tmp_path_factory, text, size)
 
 
 def test_a_header_is_read_whole_after_any_number_of_blank_lines(tmp_path):
-    opening, header = "﻿" + " \r\n" * PROBE_BYTES, f" {HEADER}," + "é" * PROBE_BYTES
+    opening, header = "\ufeff" + " \r\n" * PROBE_BYTES, f" {HEADER}," + "é" * PROBE_BYTES
     folder = Folder(write_files(tmp_path, {"f": f"{opening}{header}\nrest"}))
     assert folder.header("f") == (header, len((opening + header).encode()))
 

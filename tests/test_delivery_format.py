@@ -76,7 +76,7 @@ def test_values_must_be_well_formed(spark, data_type, good, bad):
 
 def test_verdicts(spark):
     files = {
-        "a.csv": f"﻿\n \t\nnote,{HEADER}",
+        "a.csv": f"\ufeff\n \t\nnote,{HEADER}",
         "b.CSV": HEADER,
         "c.csv": "",
         "d.csv": HEADER.replace("store_id", "Store_Id"),

@@ -247,7 +247,8 @@ def test_the_demand_forecast_beats_repeating_the_last_week(spark, medium_dir):
     assert quality[0] < quality[1]
     assert quality[2] == pytest.approx(1, abs=0.2)
     units = demand.daily_units(data.sales(), FIRST_DAY, 28)
-    assert list(demand.held_out_error(forecast, units, FIRST_DAY).values()) == pytest.approx(quality)
+    reported = demand.held_out_error(forecast, units, FIRST_DAY)
+    assert list(reported.values()) == pytest.approx(quality)
 
     earlier_units = units.where(F.col("sales_date") < FIRST_DAY)
     blind = demand.demand_forecast(earlier_units, data.stores(), FIRST_DAY, 28)

@@ -63,7 +63,8 @@ def test_generated_sales_depend_on_the_seed_but_not_on_partitioning(spark, small
 
 
 def test_invented_customers(spark, awkward_dir):
-    assert rows_of(generate_customers(spark, awkward_dir)) == rows_of(invent_customers(spark, 14, 0))
+    as_many_as_real = generate_customers(spark, awkward_dir)
+    assert rows_of(as_many_as_real) == rows_of(invent_customers(spark, 14, seed=0))
     customers = invent_customers(spark, 10_000, seed=3)
     well_formed = customers.dropna().where(F.col("phone_number").rlike(r"^91\d{8}$"))
     assert rows_of(well_formed, "customer_id") == [(key,) for key in range(1, 10_001)]

@@ -139,7 +139,8 @@ def test_ingest_quarantines_before_it_gives_up(spark, job, tmp_path):
 def test_registration_appends_one_row_per_valid_file(spark, awkward_dir):
     added = loads.ledger_register(spark, awkward_dir)
     valid = f"WITH {CHECKED_FILES} SELECT path FROM checked WHERE verdict = 'accepted' ORDER BY 1"
-    assert rows_of(added, "file_location", "file_name", "created_date", "updated_date", "status") == [
+    columns = ("file_location", "file_name", "created_date", "updated_date", "status")
+    assert rows_of(added, *columns) == [
         (path, path.rpartition("/")[2], moment("2025-02-10 06:00"), None, "A")
         for (path,) in query(awkward_dir, valid)
     ]

@@ -94,7 +94,8 @@ def test_rows_at_the_database_limits_fit_and_longer_ones_are_quarantined(spark,
         {"phone_number": "1" * 20 + " "},
         {"total_sales": "-100000000"},
     ]
-    mart = frame(spark, schemas.CUSTOMER_MART, [{"customer_id": n, **r} for n, r in enumerate(rows)])
+    numbered = [{"customer_id": key, **row} for key, row in enumerate(rows)]
+    mart = frame(spark, schemas.CUSTOMER_MART, numbered)
     table = DatabaseTable(spark, embedded_database(spark), "mart")
     quarantine = FolderTable(spark, str(tmp_path), publish.RELATIONAL_MART)
     publish.append_mart_to_database(mart, table, quarantine)

@@ -32,13 +32,15 @@ def test_a_spread_join_equals_a_plain_one(spark, as_if_large, how, null_safe):
     key = F.expr("CASE id % 4 WHEN 0 THEN 2 WHEN 1 THEN NULL WHEN 2 THEN -1 ELSE id DIV 4 END")
     facts = spark.range(4_000).select(key.alias("key"), "id")
     lookup = pairs_frame(spark, ["key", "value"], [(None, 0), *((n, -n) for n in range(500))])
-    plain = join_null_safe(facts, lookup, ["key"], how) if null_safe else facts.join(lookup, "key", how)
+    plain_join = join_null_safe if null_safe else type(facts).join
+    plain = plain_join(facts, lookup, ["key"], how)
     assert rows_of(join_lookup(facts, lookup, ["key"], how, null_safe=null_safe)) == rows_of(plain)
 
 
 def test_identical_rows_of_a_hot_key_are_spread_over_all_tasks(spark, as_if_large):
     key = F.when(F.col("id") % 2 == 0, F.col("id")).otherwise(1).alias("key")
-    facts, lookup = spark.range(40_000, numPartitions=8).select(key), spark.range(40_000).toDF("key")
+    facts = spark.range(40_000, numPartitions=8).select(key)
+    lookup = spark.range(40_000).toDF("key")
     joined = join_lookup(facts, lookup, ["key"])
     assert "Broadcast" not in plan_of(joined)
     assert max(rows_of(joined.groupBy(F.spark_partition_id()).count(), "count")) < (11_000,)

@@ -1,6 +1,7 @@
 """Tables in folders and in a database."""
 
 from datetime import date
+from itertools import cycle
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -98,7 +99,7 @@ def test_compaction_keeps_the_rows_and_frees_their_old_folders(spark, monthly):
 
 def test_key_ranges_are_even_and_complete_despite_outliers(spark, relational):
     keys = [None, -(2**63), 2**63 - 1, *range(400)]
-    rows = notes(spark, *[(key, "2024-01-05", TEXTS[at % len(TEXTS)]) for at, key in enumerate(keys)])
+    rows = notes(spark, *zip(keys, cycle(["2024-01-05"]), cycle(TEXTS)))
     relational.append(rows)
     scan = relational.read(split_by="id")
     assert rows_of(scan) == rows_of(rows)

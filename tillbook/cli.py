@@ -10,7 +10,6 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from tillbook import schemas
 from tillbook.jobs import ingest, protection, publish
 from tillbook.jobs.load import Load, utc_now
 from tillbook.jobs.warehouse import CUSTOMER_MART_TABLE, SALES_TEAM_MART_TABLE, Warehouse

@@ -1,6 +1,6 @@
 """A stored customer mart that takes in new sales without reading the earlier ones again."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook import schemas
@@ -47,14 +47,16 @@ class IncrementalCustomerMart:
         months = self.table.months_of(additions)
         packed = additions.select(*KEY, F.struct(*DETAILS, "total_sales").alias("new"))
 
-        is_touched = F.col("new").isNotNull()
+        def if_touched(name: str, value: Column) -> Column:
+            return F.when(F.col("new").isNotNull(), value).otherwise(F.col(name))
+
         stored_total, new_total = F.col("total_sales"), F.col("new.total_sales")
-        fresh = {**{name: F.col("new")[name] for name in DETAILS}, "last_increment": F.lit(increment)}
         merged = join_null_safe(self.table.read(months), packed, KEY, "full").withColumns(
             {
+                **{name: if_touched(name, F.col("new")[name]) for name in DETAILS},
                 "total_sales": F.coalesce(stored_total + new_total, stored_total, new_total),
                 "first_increment": F.coalesce("first_increment", F.lit(increment)),
-                **{name: F.when(is_touched, new).otherwise(F.col(name)) for name, new in fresh.items()},
+                "last_increment": if_touched("last_increment", F.lit(increment)),
             }
         )
         self.table.update(merged, replacing=months, label=increment)

@@ -4,6 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillbook import schemas
 from tillbook.operators import ledger
@@ -43,7 +44,7 @@ class Ledger:
 class StoredSales:
     """All loaded sales by month of sale, with an index of the months that each file has fed.
 
-    The index is written before the commit, so it may name too many months for a file but never too few.
+    The index is written before the commit, so it may name too many months but never too few.
     """
 
     def __init__(self, spark: SparkSession, location: str):
@@ -84,12 +85,13 @@ class Warehouse:
     """
 
     def __init__(self, spark: SparkSession, location: str, ledger_table: Table | None = None):
+        def log(name: str, schema: StructType) -> FolderTable:
+            return FolderTable(spark, f"{location}/{name}", schema)
+
         self.spark = spark
-        self.ledger = Ledger(
-            ledger_table or FolderTable(spark, f"{location}/file_ledger", schemas.LEDGER)
-        )
-        self.rejected_files = FolderTable(spark, f"{location}/rejected_files", schemas.REJECTED_FILE)
-        self.rejected_lines = FolderTable(spark, f"{location}/rejected_lines", schemas.REJECTED_LINE)
+        self.ledger = Ledger(ledger_table or log("file_ledger", schemas.LEDGER))
+        self.rejected_files = log("rejected_files", schemas.REJECTED_FILE)
+        self.rejected_lines = log("rejected_lines", schemas.REJECTED_LINE)
         self.sales = StoredSales(spark, location)
         self.customer_mart = MonthlyTable(
             spark,

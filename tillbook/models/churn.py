@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.money import ratio
 from tillbook.models import features
-from tillbook.runtime import materialize
 
 SCORE_STEPS = 10_000
 
@@ -22,8 +21,8 @@ def churn_scores(sales: DataFrame, cutoff: date) -> DataFrame:
     visits = features.visits_around(sales, cutoff)
     earlier = features.months_later(cutoff, -features.QUARTER)
     labelled = _examples(visits, earlier).withColumn("label", F.col("churned").cast("double"))
-    training = materialize(
-        features.with_features(labelled, _signals()).select("features", "label"), "churn-training"
+    training = features.in_fixed_order(
+        features.with_features(labelled, _signals()).select("customer_id", "features", "label")
     )
     examples, churners = training.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
 

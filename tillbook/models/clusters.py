@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.money import total, total_or_zero
-from tillbook.models.features import with_features
+from tillbook.models.features import in_fixed_order, with_features
 from tillbook.operators.customers import sales_through
-from tillbook.runtime import cached, materialize, run_together
+from tillbook.runtime import cached, run_together
 
 MEASURES = ("recency_days", "visit_days", "total_sales")
 
@@ -23,7 +23,7 @@ def customer_clusters(
 
     K-means can settle in a poor optimum, so the tightest of several ``starts`` is kept.
     """
-    customers = materialize(
+    customers = in_fixed_order(
         sales_through(sales, as_of)
         .groupBy("customer_id", "sales_date")
         .agg(total().alias("spend"))
@@ -32,8 +32,7 @@ def customer_clusters(
             F.datediff(F.lit(as_of), F.max("sales_date")).alias("recency_days"),
             F.count("*").alias("visit_days"),
             total_or_zero("spend").alias("total_sales"),
-        ),
-        "customer-measures",
+        )
     )
     if customers.isEmpty():
         return customers.withColumn("cluster", F.lit(0))
@@ -41,11 +40,9 @@ def customer_clusters(
     logged = with_features(customers, [F.log1p(F.greatest(name, F.lit(0))) for name in MEASURES])
     scaler = StandardScaler(withMean=True, inputCol="features", outputCol="point")
     points = scaler.fit(logged).transform(logged)
-    learners = [
-        KMeans(k=clusters, featuresCol="point", predictionCol="cluster", tol=0.01, seed=seed + start)
-        for start in range(starts)
-    ]
+    learner = KMeans(k=clusters, featuresCol="point", predictionCol="cluster", tol=0.01)
     with cached(points.select("point")) as training:
-        fits = [partial(learner.fit, training) for learner in learners]
-        best = min(run_together(sales.sparkSession, *fits), key=lambda fit: fit.summary.trainingCost)
+        fits = [partial(learner.fit, training, {learner.seed: seed + n}) for n in range(starts)]
+        models = run_together(sales.sparkSession, *fits)
+    best = min(models, key=lambda model: model.summary.trainingCost)
     return best.transform(points).select(*customers.columns, "cluster")

@@ -1,25 +1,30 @@
 """Each store's daily units for the coming weeks.
 
-The model multiplies a store's level by the chain's weekday pattern. Both are fitted by
-aggregation, for all stores at once. Pooling the pattern steadies it for small stores.
+A forecast is the store's share of the chain times the chain's usual units on that weekday. The
+share cancels seasons, which move all stores alike, and the chain's figures steady the forecast of
+a small store. All stores are fitted at once, by aggregation.
 """
 
 from datetime import date, timedelta
+from itertools import accumulate
+from statistics import median
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.money import ratio
 from tillbook.operators.frames import filled
 from tillbook.runtime import materialize
 
-HISTORY_WEEKS = 52
-LEVEL_HALF_LIFE_DAYS = 42
+HISTORY_DAYS = 26 * 7
+SHARE_HALF_LIFE_DAYS = 90
+# A pause of this many times a store's median gap between selling days counts as a closure.
+CLOSURE_GAPS = 7
 
 
 def daily_units(sales: DataFrame, first_day: date, days: int) -> DataFrame:
-    """Units per store and day, for the year before ``first_day`` and the forecast's ``days``."""
-    start, end = first_day - timedelta(weeks=HISTORY_WEEKS), first_day + timedelta(days - 1)
+    """Units per store and day, for the history before ``first_day`` and the forecast's ``days``."""
+    start, end = first_day - timedelta(HISTORY_DAYS), first_day + timedelta(days - 1)
     recent = filled(sales, "store_id", "quantity").where(F.col("sales_date").between(start, end))
     totals = recent.groupBy("store_id", "sales_date").agg(F.sum("quantity").alias("units"))
     return materialize(totals, "daily-units")
@@ -27,32 +32,26 @@ def daily_units(sales: DataFrame, first_day: date, days: int) -> DataFrame:
 
 def demand_forecast(units: DataFrame, stores: DataFrame, first_day: date, days: int) -> DataFrame:
     """Forecast every store's ``days`` from ``first_day`` on, using earlier days only."""
-    past = units.where(F.col("sales_date") < first_day)
-    pattern = F.get(F.lit(_weekday_pattern(past)), F.weekday("sales_date"))
-
-    # An exponentially weighted mean since the store's first sale; days without sales count as 0.
-    fade = 0.5 ** (1 / LEVEL_HALF_LIFE_DAYS)
-    age = F.datediff(F.lit(first_day), "sales_date")
-    all_weight = (1 - F.pow(F.lit(fade), F.max(age))) / (1 - fade)
-    level = F.sum(F.col("units") * F.pow(F.lit(fade), age - 1)) / all_weight
-    levels = past.groupBy("store_id").agg(level.alias("level"))
+    past = units.withColumn("age", F.datediff(F.lit(first_day), "sales_date")).where("age > 0")
+    chain = dict(past.groupBy("age").sum("units").collect())
+    usual_units = F.get(F.lit(_usual_week(chain, first_day)), F.weekday("sales_date"))
 
     horizon = F.sequence(F.lit(first_day), F.lit(first_day + timedelta(days - 1)))
     return (
         stores.select(F.col("id").alias("store_id"))
-        .join(levels, "store_id", "left")
+        .join(_store_shares(past, chain), "store_id", "left")
         .withColumn("sales_date", F.explode(horizon))
         .join(units, ["store_id", "sales_date"], "left")
         .select(
             "store_id",
             "sales_date",
             F.coalesce("units", F.lit(0)).alias("actual_units"),
-            (F.greatest("level", F.lit(0.0)) * pattern).alias("predicted_units"),
+            (F.greatest("share", F.lit(0.0)) * usual_units).alias("predicted_units"),
         )
     )
 
 
-def held_out_error(forecast: DataFrame, units: DataFrame, first_day: date) -> dict[str, float | None]:
+def held_out_error(forecast: DataFrame, units: DataFrame, first_day: date) -> dict[str, float]:
     """The forecast's summed squared error, beside that of repeating the last known week."""
     weekday, actual = F.weekday("sales_date").alias("weekday"), F.col("actual_units")
     last_week = units.where(F.datediff(F.lit(first_day), "sales_date").between(1, 7))
@@ -68,8 +67,34 @@ def held_out_error(forecast: DataFrame, units: DataFrame, first_day: date) -> di
     return summary.first().asDict()
 
 
-def _weekday_pattern(past: DataFrame) -> list[float]:
-    """The chain's units from Monday to Sunday, relative to an average day."""
-    totals = dict(past.groupBy(F.weekday("sales_date")).sum("units").collect())
-    week = [max(totals.get(weekday, 0), 0) for weekday in range(7)]
-    return [7 * units / sum(week) if any(week) else 1.0 for units in week]
+def _usual_week(chain: dict[int, int], first_day: date) -> list[float]:
+    """The chain's median units from Monday to Sunday. A festival's peak leaves medians alone."""
+    by_weekday = [[] for _ in range(7)]
+    for age in range(1, max([7, *chain]) + 1):
+        by_weekday[(first_day.weekday() - age) % 7].append(max(chain.get(age, 0), 0))
+    return [float(median(units)) for units in by_weekday]
+
+
+def _store_shares(past: DataFrame, chain: dict[int, int]) -> DataFrame:
+    """Each open store's units relative to the chain's while it traded, recent days weighing more.
+
+    A selling day stands for itself and the quiet days up to the next one, unless those were a
+    closure. A store whose closure is still going on gets no share.
+    """
+    fade = 0.5 ** (1 / SHARE_HALF_LIFE_DAYS)
+    weighted = (max(chain.get(age, 0), 0) * fade**age for age in range(HISTORY_DAYS + 1))
+    chain_since = F.lit(list(accumulate(weighted)))
+
+    age, gap, store = F.col("age"), F.col("gap"), Window.partitionBy("store_id")
+    covered = F.when(F.col("is_closure"), 1).otherwise(gap)
+    chain_units = F.get(chain_since, age) - F.get(chain_since, age - covered)
+    return (
+        past.withColumn("gap", age - F.lag(age, default=0).over(store.orderBy(age)))
+        .withColumn("is_closure", gap > CLOSURE_GAPS * F.median(gap).over(store))
+        .groupBy("store_id")
+        .agg(
+            ratio(F.sum(F.col("units") * fade**age), F.sum(chain_units)).alias("share"),
+            F.min_by("is_closure", age).alias("is_closed"),
+        )
+        .where(~F.col("is_closed"))
+    )

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.money import total_or_zero
 from tillbook.operators.customers import sales_through
-from tillbook.runtime import materialize
+from tillbook.runtime import checkpoint, materialize, task_slots
 
 QUARTER = 3
 LOOKBACK_MONTHS = (1, 3, 6, 12)
@@ -74,6 +74,15 @@ def with_features(rows: DataFrame, features: Sequence[Column]) -> DataFrame:
     return assembler.transform(rows.withColumns(columns)).drop(*columns)
 
 
+def in_fixed_order(customers: DataFrame) -> DataFrame:
+    """Spread examples over all tasks in an order that only their ids decide, and checkpoint them.
+
+    Seeded learners sample by position, so this makes a fit independent of the input's layout.
+    """
+    spread = customers.repartition(task_slots(customers.sparkSession), "customer_id")
+    return checkpoint(spread.sortWithinPartitions("customer_id"))
+
+
 def linear_score(model: Model, features: Sequence[Column]) -> Column:
     """A fitted linear model as a plain expression, so that scoring stays in generated code."""
     terms = zip(features, model.coefficients, strict=True)

@@ -13,8 +13,9 @@ from pyspark.ml.feature import IDF, HashingTF, Normalizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillbook.models.features import in_fixed_order
 from tillbook.operators.frames import filled
-from tillbook.operators.joins import broadcast_if_small, join_lookup
+from tillbook.operators.joins import join_lookup
 from tillbook.runtime import materialize, run_together
 
 HASHED_PRODUCTS = 2**14
@@ -55,7 +56,7 @@ def held_out_hits(sales: DataFrame, cutoff: date, **offers: DataFrame) -> dict[s
     """For each named set of offers, how many of them were bought after ``cutoff``."""
     key = ["customer_id", "product_name"]
     later = _purchases(sales).where(F.col("sales_date") > cutoff).select(*key).distinct()
-    counts = [rows.join(broadcast_if_small(later), key, "left_semi").count for rows in offers.values()]
+    counts = [rows.join(later, key, "left_semi").count for rows in offers.values()]
     return dict(zip(offers, run_together(sales.sparkSession, *counts), strict=True))
 
 
@@ -66,9 +67,8 @@ def _purchases(sales: DataFrame) -> DataFrame:
 def _taste_groups(histories: DataFrame, groups: int, seed: int) -> DataFrame:
     """Cluster the customers' TF-IDF vectors of products, in which repeats count logarithmically."""
     mentions = F.array_repeat(F.hash("product_name"), F.floor(F.log2("times")).cast("int") + 1)
-    documents = materialize(
-        histories.groupBy("customer_id").agg(F.flatten(F.collect_list(mentions)).alias("terms")),
-        "taste-documents",
+    documents = in_fixed_order(
+        histories.groupBy("customer_id").agg(F.flatten(F.collect_list(mentions)).alias("terms"))
     )
     if documents.isEmpty():
         return documents.select("customer_id", F.lit(0).alias("taste"))
@@ -89,12 +89,13 @@ def _best_new_products(owned: DataFrame, scores: DataFrame, offers: int) -> Data
         scores.select("taste", "product_name", "score", F.row_number().over(ranked).alias("rank")),
         "product-ranking",
     )
-    free_ranks = F.array_except(F.sequence(F.lit(1), F.size("taken") + offers), "taken")
+    enough_ranks = F.sequence(F.lit(1), F.size("taken") + offers)
+    free_ranks = F.slice(F.array_except(enough_ranks, "taken"), 1, offers)
     wanted = (
         join_lookup(owned, ranking, ["taste", "product_name"])
         .groupBy("customer_id", "taste")
         .agg(F.collect_list("rank").alias("taken"))
-        .select("customer_id", "taste", F.posexplode(F.slice(free_ranks, 1, offers)).alias("at", "rank"))
+        .select("customer_id", "taste", F.posexplode(free_ranks).alias("at", "rank"))
     )
     return join_lookup(wanted, ranking, ["taste", "rank"]).select(
         "customer_id", (F.col("at") + 1).alias("position"), "product_name", "score"

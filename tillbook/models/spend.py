@@ -45,7 +45,9 @@ def spend_forecast(sales: DataFrame, cutoff: date) -> DataFrame:
     if training.count() >= MIN_EXAMPLES:
         learner = LinearRegression(weightCol="run_rate", regParam=0.01, solver="normal")
         factor = features.linear_score(learner.fit(training), _signals())
-    predicted = _examples(known, cutoff).select("customer_id", (run_rate * factor).alias("predicted"))
+    predicted = _examples(known, cutoff).select(
+        "customer_id", (run_rate * factor).alias("predicted")
+    )
     return (
         features.customers_at(visits, cutoff)
         .join(predicted, "customer_id", "left")

@@ -33,9 +33,8 @@ def collect_baskets(sales: DataFrame, min_baskets: int) -> Baskets:
     """Gather the purchases. Products too rare to reach ``min_baskets`` get no code."""
     purchases = filled(sales, *BASKET, "product_name").where(F.col("quantity") > 0)
     common = purchases.groupBy("product_name").count().where(F.col("count") >= min_baskets)
-    names = materialize(
-        common.select("product_name", F.monotonically_increasing_id().alias("code")), "product-codes"
-    )
+    coded = common.select("product_name", F.monotonically_increasing_id().alias("code"))
+    names = materialize(coded, "product-codes")
     # A set of codes is bounded by the catalogue, however many rows the basket has.
     contents = materialize(
         join_lookup(purchases, names, ["product_name"], "left")
@@ -56,7 +55,7 @@ def pair_affinity(sales: DataFrame, min_baskets: int = 5) -> DataFrame:
 
     pairs = count_pairs(baskets.contents, "code_1", "code_2").where(shared >= min_baskets)
     for side in (1, 2):
-        details = products.select(F.col("code").alias(f"code_{side}"), product.alias(f"item_{side}"))
+        details = products.select("code", product).toDF(f"code_{side}", f"item_{side}")
         pairs = pairs.join(broadcast_if_small(details), f"code_{side}")
     a, b = F.least("item_1", "item_2"), F.greatest("item_1", "item_2")
     return pairs.select(

@@ -51,7 +51,9 @@ def segments(
         "frequency_score": [F.col("sale_rows") >= bound for bound in thresholds.sale_rows],
         "spend_score": [F.col("total_sales") >= bound for bound in thresholds.total_sales],
     }
-    scores = {name: F.when(top, 3).when(mid, 2).otherwise(1) for name, (top, mid) in reached.items()}
+    scores = {
+        name: F.when(top, 3).when(middle, 2).otherwise(1) for name, (top, middle) in reached.items()
+    }
     return (
         sales_through(sales, as_of)
         .groupBy("customer_id")
@@ -188,7 +190,8 @@ def lifecycle(sales: DataFrame) -> DataFrame:
         filled(sales, "customer_id", "store_id", "sales_date")
         .select("store_id", "customer_id", month_start("sales_date").alias("month"))
         .distinct()
-        .withColumns({"stage": stage, "lapses": ~F.lead(month).over(history).eqNullSafe(next_month)})
+        .withColumn("stage", stage)
+        .withColumn("lapses", ~F.lead(month).over(history).eqNullSafe(next_month))
         .select("store_id", F.inline(F.array(F.struct(month, "stage"), lapse)))
         .where(month.isNotNull())
         .groupBy("store_id", month.alias("sales_month"))

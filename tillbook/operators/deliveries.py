@@ -11,7 +11,7 @@ from tillbook.functions.delimited import (
     split_lines,
     strict_value,
 )
-from tillbook.functions.money import total
+from tillbook.functions.money import or_zero, total, total_or_zero
 from tillbook.operators.csv_lines import is_valid, parse_text, split_text
 from tillbook.operators.frames import compute_once, record
 from tillbook.operators.headers import delivery_outcome, file_counts, is_accepted
@@ -117,6 +117,38 @@ def extra_values(checked: DataFrame) -> DataFrame:
     )
 
 
+def load_completeness(checked: DataFrame, sales: DataFrame) -> DataFrame:
+    """Compare each accepted file's valid lines with the rows of its latest load.
+
+    The ledger cannot tell that a load stored only half of a file; the file itself can.
+    """
+    delivered = (
+        parse_text(accepted_text(checked))
+        .where(is_valid())
+        .groupBy("path")
+        .agg(F.count("*").alias("valid_lines"), total_or_zero().alias("delivered_total"))
+    )
+    stored = (
+        sales.groupBy(F.col("source_file").alias("path"), "loaded_at")
+        .agg(record(rows=F.count("*"), amount=total()).alias("load"))
+        .groupBy("path")
+        .agg(F.max_by("load", "loaded_at").alias("load"))
+    )
+    rows, amount = F.coalesce("load.rows", F.lit(0)), or_zero("load.amount")
+    finding = (
+        F.when(rows == 0, "not_stored")
+        .when(rows < F.col("valid_lines"), "partly_stored")
+        .when((rows > F.col("valid_lines")) | (amount != F.col("delivered_total")), "differs")
+        .otherwise("complete")
+    )
+    return delivered.join(stored, "path", "left").select(
+        *delivered.columns,
+        rows.alias("stored_rows"),
+        amount.alias("stored_total"),
+        finding.alias("finding"),
+    )
+
+
 def duplicate_files(objects: DataFrame) -> DataFrame:
     """Files whose bytes repeat those of an earlier file, anywhere in a bucket snapshot.
 

@@ -53,7 +53,9 @@ class SalesGenerator:
     With a sales ``history``, a seller appears only in the stores where it shows them at work.
     """
 
-    def __init__(self, dimensions: Dimensions, products: DataFrame, history: DataFrame | None = None):
+    def __init__(
+        self, dimensions: Dimensions, products: DataFrame, history: DataFrame | None = None
+    ):
         self._spark = products.sparkSession
         self._staff = None if history is None else _staff(history, dimensions)
         sources = {

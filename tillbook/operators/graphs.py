@@ -23,7 +23,7 @@ def ancestors(parents: DataFrame) -> DataFrame:
     )
     reach = 1
     while longest == reach:
-        onward = paths.select(node.alias("via"), "ancestor", (F.col("steps") + reach).alias("steps"))
+        onward = paths.withColumnRenamed("node", "via").withColumn("steps", F.col("steps") + reach)
         extended = (
             paths.where(F.col("steps") == reach)
             .select(node, F.col("ancestor").alias("via"))

@@ -27,7 +27,7 @@ def manifest(files: DataFrame) -> DataFrame:
 
 
 def check_headers(files: DataFrame, required: StructType = schemas.DELIVERED_SALE) -> DataFrame:
-    """Judge each file by its ``path`` and ``header``; data lines have no say.
+    """Check each file by its ``path`` and ``header``; data lines have no say.
 
     Adds the header's ``columns``, the ``missing`` and ``extra`` names, and a ``verdict``:
     ``not_csv``, ``missing_columns``, ``repeated_columns`` or ``accepted``. Required names must
@@ -46,7 +46,8 @@ def check_headers(files: DataFrame, required: StructType = schemas.DELIVERED_SAL
         .otherwise(ACCEPTED)
     )
     extra = F.filter(columns, lambda name: ~name.isin(names))
-    return named.drop("header").withColumns({"missing": missing, "extra": extra, "verdict": verdict})
+    findings = {"missing": missing, "extra": extra, "verdict": verdict}
+    return named.drop("header").withColumns(findings)
 
 
 def header_report(checked: DataFrame) -> DataFrame:

@@ -57,7 +57,8 @@ def _object_members(line: Column) -> Column:
 
 
 def _sent_field(field: StructField) -> StructField:
-    return field if isinstance(field.dataType, NumericType) else StructField(field.name, schemas.TEXT)
+    is_number = isinstance(field.dataType, NumericType)
+    return field if is_number else StructField(field.name, schemas.TEXT)
 
 
 def _typed_value(field: StructField) -> Column:

@@ -46,9 +46,8 @@ def unfinished_files(files: DataFrame, ledger: DataFrame) -> DataFrame:
         )
         .where(has_status(REGISTERED))
         .join(files.where(is_csv()).select("path"), "path", "left_semi")
-        .select(
-            "path", base_name("path").alias("file_name"), "attempts", "first_started", "last_started"
-        )
+        .withColumn("file_name", base_name("path"))
+        .select("path", "file_name", "attempts", "first_started", "last_started")
     )
 
 

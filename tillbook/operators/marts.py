@@ -58,6 +58,17 @@ def customer_mart(sales: DataFrame, dimensions: Dimensions) -> DataFrame:
     )
 
 
+def customer_mart_of_enriched(enriched: DataFrame) -> DataFrame:
+    """The same mart for a caller who already holds enriched sales: one row per customer-month."""
+    details = [full_name().alias("full_name"), "address", "phone_number"]
+    return (
+        enriched.groupBy("customer_id", *details, month_start("sales_date").alias("month"))
+        .agg(total().alias("total_sales"))
+        .withColumn("sales_date_month", month_label("month"))
+        .select(*schemas.CUSTOMER_MART.names)
+    )
+
+
 def seller_totals(sales: DataFrame, dimensions: Dimensions) -> DataFrame:
     """Each seller's sales per store and month, with their name."""
     totals = per_seller_month(sales, dimensions, total().alias("total_sales"))

@@ -1,12 +1,14 @@
 """Product reports. Their windows run over totals, so the catalogue or the calendar bounds them."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook import schemas
 from tillbook.functions.dates import month_label, month_start
 from tillbook.functions.money import ratio, total, total_or_zero
+from tillbook.functions.text import ascii_lower
 from tillbook.operators.frames import filled
+from tillbook.operators.periods import prevailing_periods
 
 
 def best_sellers(sales: DataFrame, places: int = 5) -> DataFrame:
@@ -69,25 +71,29 @@ def abc_classes(sales: DataFrame, a_percent: int = 80, b_percent: int = 95) -> D
 
 def price_periods(sales: DataFrame) -> DataFrame:
     """Each product's price history: the periods in which one price was the day's most common."""
-    day_prices = (
-        filled(sales, "product_name", "sales_date", "price")
-        .groupBy("product_name", "sales_date", "price")
-        .count()
-        .groupBy("product_name", "sales_date")
-        .agg(F.max(F.struct("count", "price"))["price"].alias("price"))
-    )
-    calendar = Window.partitionBy("product_name").orderBy("sales_date")
-    is_change = ~F.lag("price").over(calendar).eqNullSafe(F.col("price"))
-    periods = (
-        day_prices.withColumn("is_change", is_change)
-        .withColumn("period", F.count_if("is_change").over(calendar))
-        .groupBy("product_name", "period", "price")
-        .agg(F.min("sales_date").alias("valid_from"), F.count("*").alias("selling_days"))
+    return prevailing_periods(sales, "product_name", "price")
+
+
+def name_repairs(sales: DataFrame, products: DataFrame) -> DataFrame:
+    """The product names in sales that the catalogue lacks, with the entry that was likely meant.
+
+    That is the latest entry which differs only in the case of A to Z and in spacing, if any.
+    """
+
+    def spelling(name: str) -> Column:
+        return ascii_lower(F.trim(F.regexp_replace(name, "[ \t]+", " "))).alias("spelling")
+
+    unlisted = (
+        filled(sales, "product_name")
+        .groupBy("product_name")
+        .agg(F.count("*").alias("sale_rows"), total().alias("total_sales"))
+        .select("*", spelling("product_name"))
+        .join(products.select(F.col("name").alias("product_name")), "product_name", "left_anti")
     )
-    next_start = F.lead("valid_from").over(Window.partitionBy("product_name").orderBy("period"))
-    return periods.select(
-        "product_name", "valid_from", next_start.alias("valid_until"), "price", "selling_days"
+    entries = products.groupBy(spelling("name")).agg(
+        F.max("id").alias("product_id"), F.max_by("name", "id").alias("catalogue_name")
     )
+    return unlisted.join(entries, "spelling", "left").drop("spelling")
 
 
 def price_elasticities(sales: DataFrame, min_rows: int = 30) -> DataFrame:

@@ -181,6 +181,35 @@ def audit_rules(sales: DataFrame, dimensions: Dimensions) -> DataFrame:
     )
 
 
+def unbacked_returns(sales: DataFrame) -> DataFrame:
+    """Days on which a customer has returned more of a product than they had bought by then.
+
+    They point to refunds without a receipt, or to a purchase whose file never arrived. Only the
+    few customers and products with any return are followed, one row per day.
+    """
+    key, quantity = ["customer_id", "product_name"], F.col("quantity")
+    moves = filled(sales, *key, "sales_date", "quantity")
+    with_returns = materialize(moves.where(quantity < 0).select(*key).distinct(), "returned")
+    history = Window.partitionBy(*key).orderBy("sales_date")
+    return (
+        join_lookup(moves, with_returns, key, "left_semi")
+        .groupBy(*key, "sales_date")
+        .agg(
+            F.sum(quantity).alias("net_units"),
+            (-F.sum(F.when(quantity < 0, quantity))).alias("returned_units"),
+            F.max(F.when(quantity > 0, F.col("sales_date"))).alias("last_purchase"),
+        )
+        .select(
+            *key,
+            "sales_date",
+            "returned_units",
+            (-F.sum("net_units").over(history)).alias("excess_units"),
+            F.max("last_purchase").over(history).alias("last_purchase"),
+        )
+        .where((F.col("returned_units") > 0) & (F.col("excess_units") > 0))
+    )
+
+
 def unusual_store_days(sales: DataFrame, deviations: int = 6, min_peers: int = 8) -> DataFrame:
     """Days whose takings lie many median deviations from the store's median for that weekday.
 
@@ -252,14 +281,13 @@ def profile_table(name: str, rows: DataFrame) -> DataFrame:
 
 def control_totals(sales: DataFrame) -> DataFrame:
     """Figures per store that change if a copy of the sales loses or alters anything."""
-    lengths = [F.coalesce(F.char_length(n), F.lit(0)) for n in ("product_name", "additional_column")]
     extras = F.col("additional_column")
     return sales.groupBy("store_id").agg(
         F.count("*").alias("sale_rows"),
         F.sum("quantity").alias("units"),
         total().alias("total_sales"),
         F.max("sales_date").alias("last_sale"),
-        F.sum(lengths[0] + lengths[1]).alias("text_length"),
+        F.sum(F.char_length(F.concat_ws("", "product_name", extras))).alias("text_length"),
         F.count_if(extras.isNull()).alias("null_extras"),
         F.count_if(extras == "").alias("empty_extras"),
     )

@@ -67,7 +67,9 @@ def _candidates(rows: DataFrame, strata: DataFrame, seed: int) -> DataFrame:
     def ticket(copy: Column) -> Column:
         return Draws(seed, "identity", copy.cast("long")).fraction("ticket")
 
-    counted = rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"), identity.alias("identity"))
+    counted = rows.groupBy(*rows.columns).agg(
+        F.count("*").alias("copies"), identity.alias("identity")
+    )
     last_copy = F.least(first_copy + COPIES_PER_CHUNK - 1, copies)
     return (
         join_lookup(counted, materialize(strata, "strata"), STRATUM, null_safe=True)

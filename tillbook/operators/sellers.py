@@ -9,6 +9,7 @@ from tillbook.operators.enrich import with_product
 from tillbook.operators.frames import filled
 from tillbook.operators.graphs import ancestors
 from tillbook.operators.joins import broadcast_if_small
+from tillbook.operators.periods import prevailing_periods
 
 
 def discounts(sales: DataFrame, products: DataFrame) -> DataFrame:
@@ -76,9 +77,14 @@ def scorecard(sales: DataFrame, sales_team: DataFrame) -> DataFrame:
     )
 
 
+def store_periods(sales: DataFrame) -> DataFrame:
+    """Where each seller worked and when they transferred, which the team table does not record."""
+    return prevailing_periods(sales, "sales_person_id", "store_id")
+
+
 def team_rollup(sales: DataFrame, sales_team: DataFrame) -> DataFrame:
     """Each person's monthly sales together with those of everyone below them, at any depth."""
-    reporting_lines = sales_team.select(F.col("id").alias("node"), F.col("manager_id").alias("parent"))
+    reporting_lines = sales_team.select("id", "manager_id").toDF("node", "parent")
     teams = ancestors(reporting_lines).toDF("sales_person_id", "person_id")
     sizes = teams.groupBy("person_id").agg(F.count("*").alias("team_size"))
     own = F.when(F.col("sales_person_id") == F.col("person_id"), F.col("amount"))

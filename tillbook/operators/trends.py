@@ -114,7 +114,9 @@ def _store_month_subtotals(sales: DataFrame, fixed: list[str]) -> DataFrame:
     """
     cell = [*fixed, "store_id", "month"]
     bought = sales.groupBy("customer_id", *cell).agg(
-        F.count("*").alias("sale_rows"), F.sum("quantity").alias("units"), total().alias("total_sales")
+        F.count("*").alias("sale_rows"),
+        F.sum("quantity").alias("units"),
+        total().alias("total_sales"),
     )
     own_cells = Window.partitionBy("customer_id", *fixed)
     by_store, by_month = own_cells.orderBy("store_id"), own_cells.orderBy("month")
@@ -199,12 +201,12 @@ def payment_mix(sales: DataFrame) -> DataFrame:
     ).agg(F.count("*").alias("rows"), total().alias("amount"))
 
     written = F.col("written")
-    mode = F.when(written.isNull(), "not_sent").when(written == "", "unknown")
+    mode = F.when(written.isNull(), "not_sent").when(written == "", "unknown").otherwise(written)
     month_rows = F.sum("sale_rows").over(Window.partitionBy("store_id", "sales_month"))
     return (
         as_written.withColumn("sales_month", month_label("month"))
         .repartition("store_id", "sales_month")
-        .groupBy("store_id", "sales_month", mode.otherwise(ascii_lower(written)).alias("payment_mode"))
+        .groupBy("store_id", "sales_month", ascii_lower(mode).alias("payment_mode"))
         .agg(F.sum("rows").alias("sale_rows"), total("amount").alias("total_sales"))
         .withColumn("row_share", ratio(F.col("sale_rows"), month_rows))
     )

@@ -1,6 +1,6 @@
 """The reports on customers in DuckDB SQL."""
 
-from tillbook.plans.shared_sql import SALES
+from tillbook.plans.shared_sql import SALES, ascii_lower
 
 CUSTOMER_SEGMENTS = f"""
 WITH {SALES}
@@ -116,13 +116,12 @@ SELECT customer_id, count(*) AS visit_days, avg(gap) AS mean_gap, median(gap) AS
 FROM visits GROUP BY customer_id HAVING count(*) >= 2
 """
 
-CUSTOMER_HOUSEHOLDS = """
+CUSTOMER_HOUSEHOLDS = f"""
 WITH RECURSIVE
 accounts AS (
     SELECT customer_id, regexp_replace(phone_number, '[^0-9]', '', 'g') AS digits,
-           list_transform([last_name, address, pincode], lambda part: translate(
-               nullif(trim(part, ' '), ''),
-               'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')) AS home
+           list_transform([last_name, address, pincode],
+               lambda part: {ascii_lower("nullif(trim(part, ' '), '')")}) AS home
     FROM dim_customer
 ),
 links AS MATERIALIZED (

@@ -16,11 +16,15 @@ def validate_file_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     return headers.header_report(checked)
 
 
+def union_sales_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show the sales that a load would yield from all layouts, as a dry run that stores nothing."""
+    return csv_lines.valid_sales(_parsed_lines(spark, data_dir))
+
+
 def quarantine_bad_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set aside the lines of accepted files that cannot be loaded, with the reason."""
-    lines = csv_lines.parse_text(deliveries.accepted_text(_checked_inbox(spark, data_dir)))
     quarantine = new_warehouse(spark).rejected_lines
-    quarantine.append(csv_lines.rejected_lines(lines))
+    quarantine.append(csv_lines.rejected_lines(_parsed_lines(spark, data_dir)))
     return quarantine.read()
 
 
@@ -49,6 +53,12 @@ def duplicate_file_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.duplicate_files(Dataset(spark, data_dir).objects())
 
 
+def load_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check the stored rows of each accepted inbox file against the file itself."""
+    sales = Dataset(spark, data_dir).sales()
+    return deliveries.load_completeness(_checked_inbox(spark, data_dir), sales)
+
+
 def pending_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the files that the next run must load, oldest first."""
     return ledger.load_queue(_checked_inbox(spark, data_dir), Dataset(spark, data_dir).ledger())
@@ -73,3 +83,7 @@ def ledger_fact_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _checked_inbox(spark: SparkSession, data_dir: str) -> DataFrame:
     return headers.check_headers(snapshot_inbox(Dataset(spark, data_dir).objects()))
+
+
+def _parsed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return csv_lines.parse_text(deliveries.accepted_text(_checked_inbox(spark, data_dir)))

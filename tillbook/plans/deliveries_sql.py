@@ -18,6 +18,8 @@ SELECT path, verdict,
 FROM checked
 """
 
+UNION_SALES_FILES = f"WITH {DELIVERED_SALES} SELECT * FROM delivered"
+
 QUARANTINE_BAD_ROWS = f"""
 WITH {DELIVERED_SALES}
 SELECT path, raw_line, reason FROM parsed WHERE reason IS NOT NULL
@@ -87,6 +89,24 @@ WHERE NOT ends_with(path, '/') AND content <> ''
 QUALIFY path <> original_path
 """
 
+LOAD_COMPLETENESS = f"""
+WITH {DELIVERED_SALES},
+both_sides AS (
+    SELECT source_file, coalesce(total_cost, 0) AS amount, true AS in_file FROM delivered
+    UNION ALL
+    SELECT source_file, coalesce(total_cost, 0), false FROM sales_history
+    QUALIFY loaded_at = max(loaded_at) OVER (PARTITION BY source_file)
+)
+SELECT source_file AS path, count(*) FILTER (in_file) AS valid_lines,
+       sum(if(in_file, amount, 0))::DECIMAL(28,2) AS delivered_total,
+       count(*) FILTER (NOT in_file) AS stored_rows,
+       sum(if(in_file, 0, amount))::DECIMAL(28,2) AS stored_total,
+       CASE WHEN (stored_rows, stored_total) = (valid_lines, delivered_total) THEN 'complete'
+            WHEN stored_rows >= valid_lines THEN 'differs'
+            WHEN stored_rows > 0 THEN 'partly_stored' ELSE 'not_stored' END AS finding
+FROM both_sides GROUP BY source_file HAVING valid_lines > 0
+"""
+
 PENDING_FILES = f"""
 WITH {CHECKED_FILES}, {FILE_STATES}
 SELECT path, if(id IS NULL, 'new', 'retry') AS reason, size_bytes,

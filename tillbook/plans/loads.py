@@ -48,6 +48,22 @@ def file_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     return manifest(copy_inbox(Dataset(spark, data_dir)).list_files())
 
 
+def csv_headers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the column names of every CSV file in the inbox, reading no further than its header."""
+    bucket = copy_inbox(Dataset(spark, data_dir))
+    checked = ingest.check_files(bucket, bucket.list_files())
+    names = checked.select("path", F.posexplode("columns").alias("position", "column_name"))
+    return names.withColumn("position", F.col("position") + 1)
+
+
+def quarantine_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Send the files that cannot be loaded to the error folder, and return the recorded reasons."""
+    bucket, warehouse = copy_inbox(Dataset(spark, data_dir)), new_warehouse(spark)
+    delivery = ingest.inspect_delivery(bucket, warehouse, bucket.list_files())
+    ingest.quarantine_files(bucket, warehouse, delivery)
+    return warehouse.rejected_files.read().drop("modified_at")
+
+
 def ingest_sales(
     spark: SparkSession, data_dir: str, started_at: datetime = RUN_STARTED_AT
 ) -> DataFrame:
@@ -103,7 +119,7 @@ def resume_failed_run(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     loaded = Load(bucket, warehouse, archive=False).run()
 
-    loaded_files = loaded.select(F.col("path").alias("source_file"), F.lit(True).alias("loaded_now"))
+    loaded_files = loaded.select("path", F.lit(True)).toDF("source_file", "loaded_now")
     states = file_states(warehouse.ledger.read()).withColumnRenamed("file_location", "source_file")
     return (
         warehouse.sales.table.read()

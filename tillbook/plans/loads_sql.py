@@ -18,6 +18,19 @@ SELECT path, string_split(path, '/')[-1] AS file_name, size_bytes, ends_with(pat
 FROM inbox
 """
 
+CSV_HEADERS = f"""
+WITH {CHECKED_FILES}
+SELECT path, generate_subscripts(names, 1)::INTEGER AS position, unnest(names) AS column_name
+FROM checked WHERE verdict <> 'not_csv'
+"""
+
+QUARANTINE_FILES = f"""
+WITH {CHECKED_FILES}
+SELECT path, size_bytes, verdict AS reason,
+       if(verdict = 'not_csv', NULL, coalesce(array_to_string(missing, '|'), '')) AS missing_columns
+FROM checked WHERE verdict <> 'accepted'
+"""
+
 INGEST_SALES = f"WITH {DELIVERED_SALES} SELECT * FROM delivered"
 
 INGEST_JSON_SALES = f"""

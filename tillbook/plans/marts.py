@@ -20,6 +20,24 @@ EARLIER_SNAPSHOT_AT = datetime(2024, 7, 1, 0, 0, 0, 750_000, UTC)
 LATEST_SNAPSHOT_AT = datetime(2025, 3, 1, 0, 0, 0, 250_000, UTC)
 
 
+def join_customer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Attach just the customer's details to every sale with a known customer."""
+    data = Dataset(spark, data_dir)
+    return enrich.join_customer(data.sales().select(*enrich.SALE_COLUMNS), data.customers())
+
+
+def join_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Attach just the store's details to every sale with a known store."""
+    data = Dataset(spark, data_dir)
+    return enrich.join_store(data.sales().select(*enrich.SALE_COLUMNS), data.stores())
+
+
+def join_sales_team(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Attach just the seller's details to every sale with a known seller."""
+    data = Dataset(spark, data_dir)
+    return enrich.join_sales_team(data.sales().select(*enrich.SALE_COLUMNS), data.sales_team())
+
+
 def enrich_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attach customer, store and seller details to every sale."""
     data = Dataset(spark, data_dir)
@@ -46,6 +64,11 @@ def customer_monthly_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     return _append(marts.customer_mart(data.sales(), data.dimensions()), CUSTOMER_MART_TABLE)
 
 
+def distinct_mart_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reduce enriched sales to the rows of the customer mart, without writing them."""
+    return marts.customer_mart_of_enriched(enrich_sales(spark, data_dir))
+
+
 def sales_team_monthly_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write each seller's monthly sales and incentive to the sales-team mart."""
     data = Dataset(spark, data_dir)

@@ -2,6 +2,26 @@
 
 from tillbook.plans.shared_sql import MARTS, SALES
 
+JOIN_CUSTOMER = """
+SELECT customer_id, store_id, sales_date, sales_person_id, total_cost,
+       first_name, last_name, address, pincode, phone_number
+FROM sales_history JOIN dim_customer USING (customer_id)
+"""
+
+JOIN_STORE = """
+SELECT store_id, customer_id, sales_date, sales_person_id, total_cost,
+       address AS store_address, store_manager_name
+FROM sales_history JOIN dim_store ON id = store_id
+"""
+
+JOIN_SALES_TEAM = """
+SELECT sales_person_id, customer_id, store_id, sales_date, total_cost,
+       manager_id, is_manager, joining_date,
+       first_name AS sales_person_first_name, last_name AS sales_person_last_name,
+       address AS sales_person_address, pincode AS sales_person_pincode
+FROM sales_history JOIN dim_sales_team ON id = sales_person_id
+"""
+
 ENRICH_SALES = """
 SELECT customer_id, store_id, sales_date, sales_person_id, total_cost,
        c.first_name, c.last_name, c.address, c.pincode, c.phone_number,
@@ -32,6 +52,8 @@ FROM sales
 
 CUSTOMER_MONTHLY_MART = f"WITH {MARTS} SELECT * FROM customer_mart"
 
+DISTINCT_MART_ROWS = CUSTOMER_MONTHLY_MART
+
 SALES_TEAM_MONTHLY_MART = f"WITH {MARTS} SELECT * FROM sales_team_mart"
 
 INCENTIVE_RESTATEMENT = f"""

@@ -6,7 +6,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook import schemas
-from tillbook.operators import quality, sampling
+from tillbook.operators import products, quality, sampling
 from tillbook.runtime import scratch_folder
 from tillbook.sources.dataset import Dataset
 from tillbook.sources.files import FolderTable
@@ -58,6 +58,17 @@ def sales_rule_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.audit_rules(data.sales(), data.dimensions())
 
 
+def unbacked_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find returns that exceed what the customer had bought of the product by that day."""
+    return quality.unbacked_returns(Dataset(spark, data_dir).sales())
+
+
+def product_name_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the product names that match no catalogue entry, with the entry likely meant."""
+    data = Dataset(spark, data_dir)
+    return products.name_repairs(data.sales(), data.products())
+
+
 def sales_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile every sales column per month of loading, to show drift."""
     return quality.profile_by_load_month(Dataset(spark, data_dir).sales())

@@ -1,7 +1,7 @@
 """The checks and repairs of stored sales in DuckDB SQL."""
 
 from tillbook import schemas
-from tillbook.plans.shared_sql import SALES
+from tillbook.plans.shared_sql import SALES, ascii_lower
 
 PREVIEW_ROWS = f"""
 SELECT (row_number() OVER (
@@ -99,6 +99,35 @@ LEFT JOIN dim_sales_team t ON t.id = sales_person_id
 GROUP BY source_file
 """
 
+UNBACKED_RETURNS = """
+WITH refunds AS (
+    SELECT customer_id, product_name, sales_date, -sum(quantity)::BIGINT AS returned_units
+    FROM sales_history WHERE quantity < 0 GROUP BY ALL
+)
+SELECT r.*, -sum(quantity)::BIGINT AS excess_units,
+       max(s.sales_date) FILTER (quantity > 0) AS last_purchase
+FROM refunds r
+JOIN sales_history s ON s.customer_id = r.customer_id AND s.product_name = r.product_name
+                    AND s.sales_date <= r.sales_date
+GROUP BY ALL HAVING excess_units > 0
+"""
+
+
+def _spelling(name: str) -> str:
+    return ascii_lower(rf"trim(regexp_replace({name}, '[ \t]+', ' ', 'g'), ' ')")
+
+
+PRODUCT_NAME_REPAIRS = f"""
+WITH unlisted AS (
+    SELECT product_name, count(*) AS sale_rows, sum(total_cost)::DECIMAL(28,2) AS total_sales
+    FROM sales_history ANTI JOIN dim_product ON name = product_name
+    WHERE product_name IS NOT NULL GROUP BY ALL
+)
+SELECT unlisted.*, id AS product_id, name AS catalogue_name
+FROM unlisted LEFT JOIN dim_product ON {_spelling("name")} = {_spelling("product_name")}
+QUALIFY row_number() OVER (PARTITION BY product_name ORDER BY id DESC) = 1
+"""
+
 SALES_COLUMN_PROFILE = f"WITH {SALES}" + "UNION ALL".join(
     f"""
     SELECT load_month, '{name}' AS column_name, sum(n)::BIGINT AS row_count,

@@ -74,6 +74,11 @@ def seller_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     return sellers.scorecard(data.sales(), data.sales_team())
 
 
+def seller_store_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild from their sales where each seller worked, and when they transferred."""
+    return sellers.store_periods(Dataset(spark, data_dir).sales())
+
+
 def manager_sales_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Roll monthly sales up the reporting lines, to any depth."""
     data = Dataset(spark, data_dir)

@@ -1,6 +1,6 @@
 """The reports on stores, products and sellers in DuckDB SQL."""
 
-from tillbook.plans.shared_sql import SALES
+from tillbook.plans.shared_sql import SALES, ascii_lower
 
 PERIOD_OVER_PERIOD = f"""
 WITH {SALES},
@@ -72,8 +72,8 @@ PAYMENT_MODE_MIX = f"""
 WITH {SALES},
 modes AS (
     SELECT *, list_filter(
-        list_transform(string_split(additional_column, ','), lambda piece: translate(
-            trim(piece, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')),
+        list_transform(string_split(additional_column, ','),
+                       lambda piece: {ascii_lower("trim(piece, ' ')")}),
         lambda piece: piece IN ('cash', 'card', 'wallet', 'voucher', 'upi'))[1] AS named
     FROM sales
 )
@@ -120,27 +120,33 @@ SELECT store_id, product_name, total_sales, so_far / whole AS cumulative_share,
 FROM running
 """
 
-PRODUCT_PRICE_PERIODS = """
+
+def _periods(owner: str, attribute: str) -> str:
+    return f"""
 WITH days AS (
-    SELECT product_name, sales_date, price
+    SELECT {owner}, sales_date, {attribute}
     FROM sales_history
-    WHERE product_name IS NOT NULL AND sales_date IS NOT NULL AND price IS NOT NULL
-    GROUP BY product_name, sales_date, price
+    WHERE {owner} IS NOT NULL AND sales_date IS NOT NULL AND {attribute} IS NOT NULL
+    GROUP BY {owner}, sales_date, {attribute}
     QUALIFY row_number() OVER (
-        PARTITION BY product_name, sales_date ORDER BY count(*) DESC, price DESC) = 1
+        PARTITION BY {owner}, sales_date ORDER BY count(*) DESC, {attribute} DESC) = 1
 ),
 runs AS (
-    SELECT *, row_number() OVER (PARTITION BY product_name ORDER BY sales_date)
-            - row_number() OVER (PARTITION BY product_name, price ORDER BY sales_date) AS run
+    SELECT *, row_number() OVER (PARTITION BY {owner} ORDER BY sales_date)
+            - row_number() OVER (PARTITION BY {owner}, {attribute} ORDER BY sales_date) AS run
     FROM days
 )
-SELECT product_name, min(sales_date) AS valid_from,
-       lead(min(sales_date)) OVER (PARTITION BY product_name ORDER BY min(sales_date))
-           AS valid_until,
-       price, count(*) AS selling_days
-FROM runs GROUP BY product_name, price, run
+SELECT {owner}, min(sales_date) AS valid_from,
+       lead(min(sales_date)) OVER (PARTITION BY {owner} ORDER BY min(sales_date)) AS valid_until,
+       {attribute}, count(*) AS selling_days
+FROM runs GROUP BY {owner}, {attribute}, run
 """
 
+
+PRODUCT_PRICE_PERIODS = _periods("product_name", "price")
+
+SELLER_STORE_PERIODS = _periods("sales_person_id", "store_id")
+
 PRICE_ELASTICITY = """
 SELECT product_name, count(*) AS sale_rows, regr_slope(ln(quantity), ln(price)) AS elasticity,
        regr_intercept(ln(quantity), ln(price)) AS intercept,

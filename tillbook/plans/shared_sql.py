@@ -1,5 +1,7 @@
 """Common table expressions that several of the DuckDB statements build on."""
 
+import string
+
 REQUIRED_NAMES = """
 ['customer_id', 'store_id', 'product_name', 'sales_date', 'sales_person_id', 'price', 'quantity',
  'total_cost']
@@ -30,6 +32,11 @@ def real_date(text: str) -> str:
     return f"if({shaped}, TRY_CAST({text} AS DATE), NULL)"
 
 
+def ascii_lower(text: str) -> str:
+    """SQL for a text with only the letters A to Z lower-cased."""
+    return f"translate({text}, '{string.ascii_uppercase}', '{string.ascii_lowercase}')"
+
+
 def _sent(name: str) -> str:
     return f"nullif(fields[list_position(names, '{name}')], '')"
 

@@ -1,7 +1,6 @@
 """Replays of the tables through the streaming jobs, with a stop and a restart per delivery."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillbook import schemas
 from tillbook.jobs.load import Load
@@ -15,18 +14,17 @@ from tillbook.streaming.ingest import LandingStream
 from tillbook.streaming.job import StreamingJob
 from tillbook.streaming.marts import CustomerMartStream, IncentiveBoardStream
 from tillbook.streaming.overdue import OverdueFileStream
-from tillbook.streaming.replay import delivery_number, replay
+from tillbook.streaming.replay import in_deliveries, replay
 from tillbook.streaming.spells import CustomerSpellStream
 
 
 def stream_ingest(spark: SparkSession, data_dir: str, deliveries: int = 3) -> DataFrame:
     """Load the inbox files in the order in which they landed, each exactly once."""
     objects = Dataset(spark, data_dir).objects().where(is_inbox_file())
-    delivery = delivery_number(objects, F.col("modified_at"), deliveries)
     bucket = new_bucket(spark)
     job = LandingStream(Load(bucket, new_warehouse(spark)), scratch_folder(spark, "landing"))
-    for number in range(1, deliveries + 1):
-        bucket.restore(objects.where(delivery == number))
+    for delivery in in_deliveries(objects, "modified_at", deliveries):
+        bucket.restore(delivery)
         job.poll()
     return job.read().select(*schemas.INGESTED_SALE.names)
 
@@ -60,9 +58,9 @@ def stream_customer_spells(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_overdue_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raise an alert for each registered file that was not finished within an hour."""
     job = OverdueFileStream(spark, scratch_folder(spark, "overdue-files"))
-    return replay(job, Dataset(spark, data_dir).ledger(), F.col("id"))
+    return replay(job, Dataset(spark, data_dir).ledger(), "id")
 
 
 def _replay_sales(job: StreamingJob, data: Dataset, *columns: str) -> DataFrame:
     sales = data.sales().select(*dict.fromkeys([*columns, "loaded_at"]))
-    return replay(job, sales, F.col("loaded_at"))
+    return replay(job, sales, "loaded_at")

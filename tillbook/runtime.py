@@ -6,12 +6,17 @@ import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import Any
 from urllib.parse import urlsplit
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from tillbook.sources.storage import Folder
+
+_temporary_root: ContextVar[str | None] = ContextVar("temporary_root", default=None)
+
 
 def is_local(spark: SparkSession) -> bool:
     """Tell whether all tasks run inside the application's own process."""
@@ -34,7 +39,18 @@ def shared_location(spark: SparkSession, location: str) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Name a new folder in the shared scratch space, which every executor can reach."""
-    return f"{_checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex}"
+    return f"{_temporary_root.get() or _checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def temporary_scratch(spark: SparkSession) -> Iterator[None]:
+    """Let the scratch folders of a block end with it, so that a stream does not pile them up."""
+    with Folder(_checkpoint_root(spark)).temporary_subfolder() as root:
+        outer = _temporary_root.set(root)
+        try:
+            yield
+        finally:
+            _temporary_root.reset(outer)
 
 
 def checkpoint(frame: DataFrame) -> DataFrame:
@@ -91,8 +107,9 @@ def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
 
     All steps end before the first failure is raised, so none is left running behind the caller.
     """
+    as_caller = inheritable_thread_target(spark)
     with ThreadPoolExecutor(max_workers=max(len(steps), 1)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        futures = [pool.submit(copy_context().run, as_caller(step)) for step in steps]
     return [future.result() for future in futures]
 
 

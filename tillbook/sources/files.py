@@ -5,7 +5,8 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from tillbook.operators.frames import conform, empty_frame
@@ -63,10 +64,12 @@ class FolderTable:
         """Scan the table; it is empty until it is first written."""
         if not self.exists():
             return empty_frame(self.spark, self.schema)
-        options = {**READ_OPTIONS.get(self.file_format, {}), **self.options}
         with setting_defaults(self.spark, _NESTED_LISTING if len(self.partition_by) > 1 else {}):
-            scan = self.spark.read.load(self.location, self.file_format, self.schema, **options)
-        return scan.select(*self.schema.names)
+            return self._load(self.spark.read)
+
+    def read_stream(self) -> DataFrame:
+        """The rows of an existing table that is only appended to, as a stream."""
+        return self._load(self.spark.readStream)
 
     def write(self, rows: DataFrame, mode: str = "errorifexists") -> None:
         """Write in one of Spark's save modes. ``overwrite`` spares partitions without new rows."""
@@ -90,6 +93,11 @@ class FolderTable:
             rows = rows.exceptAll(related.select(*self.schema.names))
         self.append(rows)
 
+    def _load(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
+        options = {**READ_OPTIONS.get(self.file_format, {}), **self.options}
+        scan = reader.load(self.location, self.file_format, self.schema, **options)
+        return scan.select(*self.schema.names)
+
 
 def read_csv(spark: SparkSession, location: str, infer_types: bool = True) -> DataFrame:
     """Read CSV files of one layout with Spark's own reader, for a look outside the load job.

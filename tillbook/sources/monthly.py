@@ -7,6 +7,7 @@ deleted. One job writes to a table at a time.
 """
 
 import json
+import re
 import uuid
 from collections import Counter
 from collections.abc import Collection, Iterable
@@ -74,12 +75,12 @@ class MonthlyTable:
         # Rebalancing gathers each month into few files, yet splits a large one over many tasks.
         return self._commit(self._write(by_month.hint("rebalance", "month")), replacing, label)
 
-    def draft(self, rows: DataFrame, set_aside: Column | None = None) -> Draft:
+    def draft(self, rows: DataFrame, set_aside: Column | bool = False) -> Draft:
         """Write bulky ``rows`` where they are, without a shuffle, for a later :meth:`commit`.
 
         Rows that meet ``set_aside`` are written in the same pass but will not join the table.
         """
-        month = self.month if set_aside is None else F.when(set_aside, SET_ASIDE).otherwise(self.month)
+        month = F.when(F.lit(set_aside), SET_ASIDE).otherwise(self.month)
         written = self._write(rows.withColumn("month", month))
         kept = [folder for folder in written if _month_of(folder) != SET_ASIDE]
         others = [folder for folder in written if folder not in kept]
@@ -106,7 +107,8 @@ class MonthlyTable:
         """Folders of replaced months and stopped updates, for a retention job to expire."""
         batches = [key for key, _ in self._folder.entries("data")]
         written = {folder for batch in batches for folder in self._month_folders(batch)}
-        return [f"{self.location}/{folder}" for folder in sorted(written - {*self._current_folders()})]
+        unused = written.difference(self._current_folders())
+        return sorted(f"{self.location}/{folder}" for folder in unused)
 
     def _write(self, rows: DataFrame) -> list[str]:
         batch = f"data/{uuid.uuid4().hex}"
@@ -119,7 +121,8 @@ class MonthlyTable:
         kept = [folder for folder in self._current_folders() if _month_of(folder) not in replacing]
         changed = {*replacing, *map(_month_of, added)}
         record = json.dumps({"changed": sorted(changed), "folders": kept + added}, indent=1)
-        self._folder.write(f"updates/{len(self._records()):010d}{_suffix(label)}", record.encode())
+        number = max((int(re.search(r"\d+", key)[0]) for key in self._records()), default=0) + 1
+        self._folder.write(f"updates/{number:010d}{_suffix(label)}", record.encode())
         return changed
 
     def _scan(self, folders: list[str], schema: StructType) -> DataFrame:

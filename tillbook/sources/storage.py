@@ -9,6 +9,7 @@ import re
 import sys
 import uuid
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from functools import cached_property
 
 from pyarrow import NativeFile, RecordBatch, Schema, fs
@@ -67,6 +68,16 @@ class Folder:
             if self.exists(key) or not self.exists(new_key):
                 raise
 
+    @contextmanager
+    def temporary_subfolder(self) -> Iterator[str]:
+        """Make a new, uniquely named folder, yield its location and remove it afterwards."""
+        key = f"temporary-{uuid.uuid4().hex}"
+        self._store.create_dir(self._path(key))
+        try:
+            yield f"{self.location}/{key}"
+        finally:
+            self._store.delete_dir(self._path(key))
+
     def header(self, key: str) -> tuple[str, int]:
         """A file's first non-blank line, however long, and the offset at which it ends."""
         with self._store.open_input_file(self._path(key)) as file:

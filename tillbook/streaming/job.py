@@ -5,7 +5,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tillbook.runtime import setting_defaults
+from tillbook.runtime import setting_defaults, temporary_scratch
 
 # State without a watermark only grows, so it is kept out of the executors' heap.
 STATE_ON_DISK = {
@@ -33,7 +33,7 @@ class StreamingJob(ABC):
         writer = (
             self.changes(stream)
             .writeStream.outputMode("update")
-            .foreachBatch(lambda batch, number: self.store(batch, f"batch-{number}"))
+            .foreachBatch(self._run_batch)
             .option("checkpointLocation", f"{self.location}/checkpoint")
             .trigger(**trigger)
         )
@@ -55,3 +55,7 @@ class StreamingJob(ABC):
     @abstractmethod
     def read(self) -> DataFrame:
         """The stored result as of the last batch."""
+
+    def _run_batch(self, batch: DataFrame, number: int) -> None:
+        with temporary_scratch(self.spark):
+            self.store(batch, f"batch-{number}")

@@ -71,8 +71,10 @@ class IncentiveBoardStream(StreamingJob):
         )
         months = self.standings.update(summed, replacing=months, label=label)
 
-        ranked = self.standings.read(months).withColumns(
-            {"leads": self.scheme.wins("total_sales"), "incentive": self.scheme.payout("total_sales")}
+        ranked = self.standings.read(months).select(
+            "*",
+            self.scheme.wins("total_sales").alias("leads"),
+            self.scheme.payout("total_sales").alias("incentive"),
         )
         self.board.update(ranked.where("leads"), replacing=months, label=label)
 

@@ -1,34 +1,36 @@
 """Feed a stored table to a streaming job, to backfill it or to rehearse it."""
 
-from pyspark.sql import Column, DataFrame
+from itertools import pairwise
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.runtime import scratch_folder
-from tillbook.sources.storage import Folder
+from tillbook.sources.files import FolderTable
 from tillbook.streaming.job import StreamingJob
 
 
-def delivery_number(rows: DataFrame, arrival: Column, deliveries: int) -> Column:
-    """Number, from 1, the equal spans of the time or id ``arrival`` that the rows cover."""
-    moment = arrival.cast("double")
-    first, last = rows.agg(F.min(moment), F.max(moment)).first()
-    span = F.width_bucket(moment, F.lit(first), F.lit(last), deliveries)
-    return F.least(span, F.lit(deliveries))
+def in_deliveries(rows: DataFrame, arrival: str, deliveries: int) -> list[DataFrame]:
+    """Split all rows into equal spans of ``arrival``, a time or id column without nulls."""
+    moment = F.col(arrival)
+    first, last = rows.agg(F.min(moment).cast("long"), F.max(moment).cast("long")).first()
+    if first == last or deliveries == 1:
+        return [rows]
+    cuts = [
+        F.lit(first + (last - first) * step // deliveries).cast(rows.schema[arrival].dataType)
+        for step in range(1, deliveries)
+    ]
+    middle = [(moment >= low) & (moment < high) for low, high in pairwise(cuts)]
+    return [rows.where(span) for span in (moment < cuts[0], *middle, moment >= cuts[-1])]
 
 
-def replay(job: StreamingJob, rows: DataFrame, arrival: Column, deliveries: int = 3) -> DataFrame:
+def replay(job: StreamingJob, rows: DataFrame, arrival: str, deliveries: int = 3) -> DataFrame:
     """Deliver ``rows`` unchanged in the order of their ``arrival``, and return the job's result.
 
     The job is stopped after each delivery and resumed from its checkpoint for the next.
     """
-    spark = rows.sparkSession
-    folder = Folder(scratch_folder(spark, "replay"))
-    numbered = rows.withColumn("delivery", delivery_number(rows, arrival, deliveries))
-    numbered.write.partitionBy("delivery").parquet(f"{folder.location}/waiting")
-
-    reader = spark.readStream.schema(rows.schema).option("recursiveFileLookup", True)
-    for number in range(1, deliveries + 1):
-        if folder.exists(f"waiting/delivery={number}"):
-            folder.move(f"waiting/delivery={number}", f"arrived/{number}")
-            job.catch_up(reader.parquet(f"{folder.location}/arrived"))
+    feed = FolderTable(job.spark, scratch_folder(job.spark, "replay"), rows.schema)
+    for delivery in in_deliveries(rows, arrival, deliveries):
+        feed.append(delivery)
+        job.catch_up(feed.read_stream())
     return job.read()
