@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests import awkward
-from tests.support import frame, session_settings, write_dataset
+from tests.support import AS_IF_LARGE, frame, session_settings, write_dataset
 from tillbook import schemas
 from tillbook.operators.enrich import Dimensions
 from tillbook.session import open_session
@@ -23,6 +23,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         f"-Dderby.stream.error.file={scratch}/derby.log"
     )
     settings = {
+        "spark.default.parallelism": "4",
         "spark.driver.extraJavaOptions": java_options,
         "spark.driver.memory": "4g",
         "spark.log.level": "ERROR",
@@ -30,7 +31,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         "spark.sql.shuffle.partitions": "4",
         "spark.ui.showConsoleProgress": "false",
     }
-    return open_session("local[4,2]", settings)
+    return open_session("local[8,2]", settings)
 
 
 @pytest.fixture(scope="session")
@@ -74,10 +75,5 @@ def dimensions(spark: SparkSession) -> Dimensions:
 
 @pytest.fixture
 def as_if_large(spark: SparkSession) -> Iterator[None]:
-    """Make small data take the paths of large data: no broadcasts and no merged partitions."""
-    settings = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
-    with session_settings(spark, settings):
+    with session_settings(spark, AS_IF_LARGE):
         yield

@@ -17,6 +17,11 @@ from pyspark.sql.types import DateType, DecimalType, StructField, StructType, Ti
 from tillbook import schemas
 from tillbook.sources.dataset import TABLE_SCHEMAS
 
+# Make small data take the paths of large data: no broadcasts and no merged partitions.
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
 HEADER = ",".join(schemas.DELIVERED_SALE.names)
 USUAL_SALE = {
     "customer_id": 1,
@@ -105,11 +110,10 @@ def query(data_dir: str, sql: str, **results: DataFrame) -> list[tuple]:
         return connection.sql(sql).fetchall()
 
 
-def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> int:
-    """Compare names, types and rows in any order, all but floats exactly. Returns the row count."""
+def assert_matches_sql(actual: pa.Table, sql: str, data_dir: str) -> None:
+    """Compare names, types and rows in any order. Only floating-point values may differ at all."""
     with duckdb_over(data_dir) as connection:
         expected = connection.sql(sql).to_arrow_table()
-    actual = result.toArrow()
     assert [(f.name, f.type) for f in actual.schema] == [(f.name, f.type) for f in expected.schema]
 
     def loosened(value: object) -> object:
@@ -117,7 +121,6 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> int:
 
     wanted = [tuple(map(loosened, row)) for row in sorted(_tuples(expected), key=_sort_key)]
     assert sorted(_tuples(actual), key=_sort_key) == wanted
-    return len(wanted)
 
 
 @contextmanager

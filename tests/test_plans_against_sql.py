@@ -1,8 +1,12 @@
 """Every plan whose result SQL can state gives that result in DuckDB too."""
 
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+
 import pytest
+from pyspark import inheritable_thread_target
 
-from tests.support import assert_matches_sql, plan_of, session_settings
+from tests.support import AS_IF_LARGE, assert_matches_sql, plan_of, session_settings
 from tillbook.plans import (
     customers_sql,
     deliveries_sql,
@@ -33,25 +37,71 @@ STATEMENTS = {
 }
 
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_on_the_sample_chain(spark, small_dir, name):
-    result = PLANS[name](spark, small_dir)
-    assert_matches_sql(result, STATEMENTS[name], small_dir)
+@contextmanager
+def running_plans(request, spark, data_dir):
+    """Start a class's selected plans side by side, since each alone leaves most cores idle.
+
+    Yields a function that waits for a plan's rows and physical plan, or raises its error.
+    """
+
+    @inheritable_thread_target(spark)
+    def run(name):
+        result = PLANS[name](spark, data_dir)
+        return result.toArrow(), plan_of(result)
+
+    selected = (item for item in request.session.items if item.cls is request.cls)
+    names = dict.fromkeys(item.callspec.params["name"] for item in selected)
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        runs = {name: pool.submit(run, name) for name in names}
+        yield lambda name: runs[name].result()
+        pool.shutdown(cancel_futures=True)
+
+
+class TestOnTheSampleChain:
+    @pytest.fixture(scope="class")
+    @staticmethod
+    def outcome(request, spark, small_dir):
+        with running_plans(request, spark, small_dir) as outcome:
+            yield outcome
+
+    @pytest.mark.parametrize("name", STATEMENTS)
+    def test_rows(self, outcome, small_dir, name):
+        rows, _ = outcome(name)
+        assert_matches_sql(rows, STATEMENTS[name], small_dir)
+
+
+class TestOnAwkwardRowsFarFromUtcWithoutBroadcasts:
+    @pytest.fixture(scope="class")
+    @staticmethod
+    def outcome(request, spark, awkward_dir):
+        settings = {**AS_IF_LARGE, "spark.sql.session.timeZone": "America/Los_Angeles"}
+        with session_settings(spark, settings), running_plans(request, spark, awkward_dir) as runs:
+            yield runs
+
+    @pytest.mark.parametrize("name", STATEMENTS)
+    def test_rows(self, outcome, awkward_dir, name):
+        rows, _ = outcome(name)
+        assert len(rows) > 0
+        assert_matches_sql(rows, STATEMENTS[name], awkward_dir)
 
+    @pytest.mark.parametrize("name", PLANS)
+    def test_no_cross_join_or_python_per_row(self, outcome, name):
+        _, plan = outcome(name)
+        for slow_step in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
+            assert slow_step not in plan
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_on_awkward_rows_far_from_utc_without_broadcasts(spark, awkward_dir, as_if_large, name):
-    with session_settings(spark, {"spark.sql.session.timeZone": "America/Los_Angeles"}):
-        result = PLANS[name](spark, awkward_dir)
-        assert assert_matches_sql(result, STATEMENTS[name], awkward_dir) > 0
-    for slow_step in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
-        assert slow_step not in plan_of(result)
 
+class TestOnEmptyTables:
+    @pytest.fixture(scope="class")
+    @staticmethod
+    def outcome(request, spark, empty_dir):
+        with running_plans(request, spark, empty_dir) as outcome:
+            yield outcome
 
-@pytest.mark.parametrize("name", PLANS)
-def test_on_empty_tables(spark, empty_dir, name):
-    result = PLANS[name](spark, empty_dir)
-    if name in STATEMENTS:
-        assert_matches_sql(result, STATEMENTS[name], empty_dir)
-    else:
-        assert result.collect() == []
+    @pytest.mark.parametrize("name", PLANS)
+    def test_rows(self, outcome, empty_dir, name):
+        rows, _ = outcome(name)
+        if name in STATEMENTS:
+            assert_matches_sql(rows, STATEMENTS[name], empty_dir)
+        else:
+            assert len(rows) == 0

@@ -70,7 +70,7 @@ def test_shuffled_batches_and_a_stop_after_a_write(spark, awkward_dir, tmp_path,
     feed.deliver(rows[0::3])
     with stopping_after(MonthlyTable, "update"):
         feed.deliver(rows[1::3])
-    assert_matches_sql(feed.deliver(rows[2::3]), sql, awkward_dir)
+    assert_matches_sql(feed.deliver(rows[2::3]).toArrow(), sql, awkward_dir)
 
 
 def test_a_return_hands_the_lead_to_an_idle_seller(spark, tmp_path, dimensions):

@@ -13,7 +13,7 @@ from tillbook.operators import enrich, marts
 from tillbook.runtime import run_together, scratch_folder
 from tillbook.sources.database import Database, DatabaseTable, embedded_database
 from tillbook.sources.dataset import Dataset
-from tillbook.sources.files import FolderTable
+from tillbook.sources.files import FolderTable, Table
 
 NEW_SALES_SINCE = datetime(2024, 12, 1, tzinfo=UTC)
 EARLIER_SNAPSHOT_AT = datetime(2024, 7, 1, 0, 0, 0, 750_000, UTC)
@@ -58,10 +58,13 @@ def customer_month_window(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def customer_monthly_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_monthly_mart(
+    spark: SparkSession, data_dir: str, table: Table | None = None
+) -> DataFrame:
     """Write each customer's spend per month to the customer mart."""
     data = Dataset(spark, data_dir)
-    return _append(marts.customer_mart(data.sales(), data.dimensions()), CUSTOMER_MART_TABLE)
+    mart = marts.customer_mart(data.sales(), data.dimensions())
+    return _append(mart, table, CUSTOMER_MART_TABLE)
 
 
 def distinct_mart_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,10 +72,13 @@ def distinct_mart_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return marts.customer_mart_of_enriched(enrich_sales(spark, data_dir))
 
 
-def sales_team_monthly_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+def sales_team_monthly_mart(
+    spark: SparkSession, data_dir: str, table: Table | None = None
+) -> DataFrame:
     """Write each seller's monthly sales and incentive to the sales-team mart."""
     data = Dataset(spark, data_dir)
-    return _append(marts.sales_team_mart(data.sales(), data.dimensions()), SALES_TEAM_MART_TABLE)
+    mart = marts.sales_team_mart(data.sales(), data.dimensions())
+    return _append(mart, table, SALES_TEAM_MART_TABLE)
 
 
 def incentive_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,8 +145,10 @@ def database_mart_append(
     return stored.unionByName(quarantine.read().withColumn("outcome", F.lit("rejected")))
 
 
-def _append(mart: DataFrame, table_name: str) -> DataFrame:
-    spark = mart.sparkSession
-    table = FolderTable(spark, f"{scratch_folder(spark, 'marts')}/{table_name}", mart.schema)
+def _append(mart: DataFrame, table: Table | None, name: str) -> DataFrame:
+    """Append to the caller's folder or database table, or else to a new scratch table."""
+    if table is None:
+        spark = mart.sparkSession
+        table = FolderTable(spark, f"{scratch_folder(spark, 'marts')}/{name}", mart.schema)
     table.append(mart)
     return table.read()

@@ -20,8 +20,9 @@ INBOX = "sales_data/"
 PROCESSED = "sales_data_processed/"
 REJECTED = "sales_data_error/"
 
-BLOCK_BYTES = 1024 * 1024
-TASK_BYTES = 128 * 1024 * 1024
+MIN_BLOCK_BYTES = 128 * 1024
+MAX_BLOCK_BYTES = 8 * 1024 * 1024
+BLOCKS_PER_TASK = 16
 
 
 def is_file() -> Column:
@@ -62,7 +63,7 @@ def snapshot_inbox(objects: DataFrame) -> DataFrame:
 class Bucket:
     """The files below ``location``, named by their path from there."""
 
-    def __init__(self, spark: SparkSession, location: str, block_bytes: int = BLOCK_BYTES):
+    def __init__(self, spark: SparkSession, location: str, block_bytes: int = MAX_BLOCK_BYTES):
         self.spark = spark
         self.location = shared_location(spark, location)
         self.block_bytes = block_bytes
@@ -101,18 +102,20 @@ class Bucket:
         the byte ranges are shuffled. The other columns of ``files`` travel with each block, which
         spares a join to find a line's header.
         """
-        block_bytes = self.block_bytes
+        all_bytes = files.agg(F.sum("size_bytes")).first()[0] or 0
+        tasks = max(task_slots(self.spark), all_bytes // (BLOCKS_PER_TASK * MAX_BLOCK_BYTES))
+        even_share = all_bytes // (BLOCKS_PER_TASK * tasks)
+        block_bytes = min(max(even_share, MIN_BLOCK_BYTES), self.block_bytes)
 
         def read(folder: Folder, block: dict) -> Iterable[dict]:
             start = block["start"]
             yield {**block, "text": folder.block(block["path"], start, start + block_bytes)}
 
-        all_bytes = files.agg(F.sum("size_bytes")).first()[0] or 0
         starts = F.sequence(offset.cast("long"), F.col("size_bytes") - 1, F.lit(block_bytes))
         ranges = (
             files.where(F.col("size_bytes") > offset)
             .withColumn("start", F.explode(starts))
-            .repartition(max(task_slots(self.spark), all_bytes // TASK_BYTES), "path", "start")
+            .repartition(tasks, "path", "start")
         )
         blocks = self._per_row(ranges, read, schemas.declare(files.schema, text=schemas.BYTES))
         return blocks.withColumn("text", F.col("text").cast("string"))

@@ -53,9 +53,9 @@ class Folder:
             return file.read()
 
     def write(self, key: str, content: bytes) -> None:
-        """Create a file that appears whole or not at all, also if two attempts overlap."""
+        """Create a file that appears whole or not at all. A retry reuses a stopped draft."""
         target = self._prepare(key)
-        draft = f"{target.rpartition('/')[0]}/.draft-{uuid.uuid4().hex}"
+        draft = f"{target.rpartition('/')[0]}/.draft-{uuid.uuid5(uuid.NAMESPACE_URL, key).hex}"
         with self._store.open_output_stream(draft, compression=None) as file:
             file.write(content)
         self._store.move(draft, target)
@@ -89,8 +89,11 @@ class Folder:
     def block(self, key: str, start: int, stop: int) -> bytes:
         """A byte range with both ends moved on to a line end, so that blocks tile the file."""
         with self._store.open_input_file(self._path(key)) as file:
-            first = _next_line_end(file, start) if start else 0
-            block = file.read_at(_next_line_end(file, stop) - first, first)
+            size = file.size()
+            first = _next_line_end(file, start, min(stop, size)) if start else 0
+            if first >= stop:
+                return b""
+            block = file.read_at(_next_line_end(file, stop, size) - first, first)
         return block if start else block.removeprefix(BYTE_ORDER_MARK)
 
     @cached_property
@@ -136,10 +139,8 @@ def for_each_row(
     return run
 
 
-def _next_line_end(file: NativeFile, offset: int) -> int:
-    size = file.size()
-    while offset < size:
-        if found := LINE_END.search(file.read_at(min(PROBE_BYTES, size - offset), offset)):
+def _next_line_end(file: NativeFile, start: int, limit: int) -> int:
+    for offset in range(start, limit, PROBE_BYTES):
+        if found := LINE_END.search(file.read_at(min(PROBE_BYTES, limit - offset), offset)):
             return offset + found.start()
-        offset += PROBE_BYTES
-    return size
+    return limit

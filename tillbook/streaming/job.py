@@ -5,7 +5,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tillbook.runtime import setting_defaults, temporary_scratch
+from tillbook.runtime import setting_defaults, task_slots, temporary_scratch
 
 # State without a watermark only grows, so it is kept out of the executors' heap.
 STATE_ON_DISK = {
@@ -37,7 +37,9 @@ class StreamingJob(ABC):
             .option("checkpointLocation", f"{self.location}/checkpoint")
             .trigger(**trigger)
         )
-        with setting_defaults(self.spark, STATE_ON_DISK):
+        # Spark cannot adapt the number of state partitions later, so it is fitted to the cluster.
+        partitions = {"spark.sql.shuffle.partitions": str(task_slots(self.spark))}
+        with setting_defaults(self.spark, {**STATE_ON_DISK, **partitions}):
             return writer.start()
 
     def catch_up(self, stream: DataFrame) -> None:
