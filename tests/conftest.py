@@ -56,7 +56,7 @@ def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 
 @pytest.fixture(scope="session")
 def dimensions(spark: SparkSession) -> Dimensions:
-    """Customers 1 and 2, stores 10 and 20, and sellers 100, 101 and 102."""
+    """Customers 1 and 2, stores 10 and 20, and sellers 100 to 102, all made up for the tests."""
     customers = [
         {"customer_id": 1, "first_name": "Ada", "last_name": "Vale", "address": "Home Lane"},
         {"customer_id": 2, "first_name": "Bo"},

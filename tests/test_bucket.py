@@ -16,9 +16,9 @@ from tillbook.sources.storage import PROBE_BYTES, Folder
 FILES = {path: text for path, text in awkward.FILES.items() if not path.endswith("/")}
 
 
-@pytest.mark.parametrize("spread_levels", [0, 1, 3])
-def test_listing_finds_hidden_empty_and_nested_files(spark, tmp_path, spread_levels):
-    listed = Bucket(spark, write_files(tmp_path, FILES)).list_files(INBOX, spread_levels)
+@pytest.mark.parametrize("folders_per_walk", [1, 3, 64])
+def test_listing_finds_hidden_empty_and_nested_files(spark, tmp_path, folders_per_walk):
+    listed = Bucket(spark, write_files(tmp_path, FILES)).list_files(INBOX, folders_per_walk)
     inbox = [(path, len(text.encode())) for path, text in FILES.items() if path.startswith(INBOX)]
     assert rows_of(listed, "path", "size_bytes") == sorted(inbox)
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tests.support import query, rows_of, sales_frame
 from tillbook.models import churn, clusters, demand, features, recommend, spend
 from tillbook.operators import sketches
+from tillbook.operators.frames import union_all
 from tillbook.plans import estimates
 from tillbook.sources.dataset import Dataset
 
@@ -257,6 +258,22 @@ def test_the_demand_forecast_beats_repeating_the_last_week(spark, medium_dir):
     )
 
 
+def test_the_demand_forecast_sees_through_closures_and_late_openings(spark):
+    open_at = {1: "true", 2: "age NOT BETWEEN 20 AND 60", 3: "age > 14", 4: "age < 30", 5: "false"}
+    days = spark.range(1, 183).selectExpr("int(id) AS age")
+    units = union_all(
+        days.where(condition).selectExpr(
+            f"{store}L AS store_id",
+            f"date_sub(DATE '{FIRST_DAY}', age) AS sales_date",
+            f"{10_000 if store == 1 else 100}L AS units",
+        )
+        for store, condition in open_at.items()
+    )
+    forecast = demand.demand_forecast(units, spark.range(1, 6), FIRST_DAY, 1)
+    _, predicted = columns_of(forecast, "store_id", "predicted_units")
+    assert predicted == pytest.approx([10_000, 100, 0, 100, 0], rel=0.02)
+
+
 @pytest.mark.parametrize(
     ("day", "months", "expected"),
     [

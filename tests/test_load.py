@@ -27,6 +27,7 @@ from tillbook.sources.database import DatabaseTable, embedded_database
 from tillbook.sources.monthly import MonthlyTable
 
 NOW = moment("2024-03-01 06:00:00.6")
+# The damaged lines are made up for the tests.
 DELIVERY = {
     "sales_data/a.csv": csv_file(csv_line(), csv_line(), "cut off", "cut off"),
     "sales_data/x/a.csv": csv_file(csv_line(sales_date="2024-02-01", total_cost=700)),

@@ -44,7 +44,6 @@ def running_plans(request, spark, data_dir):
     Yields a function that waits for a plan's rows and physical plan, or raises its error.
     """
 
-    @inheritable_thread_target(spark)
     def run(name):
         result = PLANS[name](spark, data_dir)
         return result.toArrow(), plan_of(result)
@@ -52,7 +51,7 @@ def running_plans(request, spark, data_dir):
     selected = (item for item in request.session.items if item.cls is request.cls)
     names = dict.fromkeys(item.callspec.params["name"] for item in selected)
     with ThreadPoolExecutor(max_workers=6) as pool:
-        runs = {name: pool.submit(run, name) for name in names}
+        runs = {name: pool.submit(inheritable_thread_target(spark)(run), name) for name in names}
         yield lambda name: runs[name].result()
         pool.shutdown(cancel_futures=True)
 

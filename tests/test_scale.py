@@ -5,6 +5,7 @@ from collections import Counter
 from decimal import Decimal
 from fractions import Fraction
 from itertools import accumulate, combinations
+from threading import Barrier
 from types import SimpleNamespace
 
 import pytest
@@ -19,6 +20,7 @@ from tillbook.operators.ranking import running_totals
 from tillbook.plans.catalogue import PLANS
 from tillbook.sources.dataset import Dataset
 from tillbook.sources.monthly import MonthlyTable
+from tillbook.sources.storage import Folder
 
 
 def pairs_frame(spark, names, pairs):
@@ -137,3 +139,24 @@ def test_a_cluster_never_falls_back_on_local_folders():
 
 def test_scratch_folders_lie_below_the_configured_checkpoint_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir", "") in runtime.scratch_folder(spark, "work")
+
+
+def test_temporary_scratch_ends_with_its_block_and_spares_other_tables(spark):
+    kept = runtime.materialize(spark.range(3), "kept")
+    with runtime.temporary_scratch(spark):
+        (table,) = runtime.run_together(spark, lambda: runtime.materialize(kept, "temporary"))
+        files = [Folder(name) for name in table.inputFiles()]
+        assert all(file.exists() for file in files)
+    assert not any(file.exists() for file in files)
+    assert kept.count() == 3
+
+
+def test_overlapping_steps_do_not_share_job_properties(spark):
+    both_set = Barrier(2)
+
+    def describe(text):
+        spark.sparkContext.setLocalProperty("step", text)
+        both_set.wait()
+        return spark.sparkContext.getLocalProperty("step")
+
+    assert runtime.run_together(spark, lambda: describe("a"), lambda: describe("b")) == ["a", "b"]

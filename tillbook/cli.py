@@ -80,11 +80,12 @@ def _publish(options: argparse.Namespace) -> None:
     spark = open_session()
     warehouse = Warehouse(spark, options.warehouse)
     publish.append_mart_to_database(
-        warehouse.customer_mart.read(),
+        warehouse.customer_mart.read(options.months),
         DatabaseTable(spark, database, CUSTOMER_MART_TABLE),
         FolderTable(spark, options.report, publish.RELATIONAL_MART),
     )
-    DatabaseTable(spark, database, SALES_TEAM_MART_TABLE).append(warehouse.sales_team_mart.read())
+    sellers = warehouse.sales_team_mart.read(options.months)
+    DatabaseTable(spark, database, SALES_TEAM_MART_TABLE).append(sellers)
 
 
 def _protect(options: argparse.Namespace) -> None:
@@ -153,13 +154,14 @@ def _parser() -> argparse.ArgumentParser:
     loading = add("load", _load, "bucket", "warehouse", "data")
     watching = add("watch", _watch, "bucket", "warehouse", "data")
     add("archive", _archive, "bucket")
-    add("publish", _publish, "warehouse", "report")
+    publishing = add("publish", _publish, "warehouse", "report")
     protecting = add("protect", _protect, "data", "output")
     restoring = add("restore", _restore, "table", "report")
     running = add("run", _run, "data")
     add("plans", _plans)
 
     running.add_argument("plan", choices=PLANS, metavar="PLAN")
+    publishing.add_argument("--months", type=int, nargs="+", metavar="YYYYMM", help="default: all")
     watching.add_argument("--every", type=float, help="seconds between looks; default: look once")
     for sub in (ingesting, loading):
         sub.add_argument("--run-time", type=datetime.fromisoformat, help="with zone; default: now")

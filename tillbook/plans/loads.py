@@ -87,7 +87,7 @@ def archive_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
     bucket = new_bucket(spark).restore(Dataset(spark, data_dir).objects())
     moves = ingest.archive_inbox(bucket)
     return (
-        bucket.list_files("", spread_levels=2)
+        bucket.list_files(prefix="")
         .join(moves, "path", "left")
         .select("path", F.coalesce("former_path", "path").alias("former_path"), "size_bytes")
     )

@@ -107,9 +107,10 @@ def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
 
     All steps end before the first failure is raised, so none is left running behind the caller.
     """
-    as_caller = inheritable_thread_target(spark)
+    # Each step needs its own copy of the caller's job properties, which Spark changes as it runs.
+    targets = [inheritable_thread_target(spark)(step) for step in steps]
     with ThreadPoolExecutor(max_workers=max(len(steps), 1)) as pool:
-        futures = [pool.submit(copy_context().run, as_caller(step)) for step in steps]
+        futures = [pool.submit(copy_context().run, target) for target in targets]
     return [future.result() for future in futures]
 
 

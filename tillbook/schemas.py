@@ -2,7 +2,6 @@
 
 from pyspark.sql.types import (
     BinaryType,
-    BooleanType,
     DataType,
     DateType,
     DecimalType,
@@ -14,7 +13,6 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
-FLAG = BooleanType()
 LONG = LongType()
 INTEGER = IntegerType()
 TEXT = StringType()

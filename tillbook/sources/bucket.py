@@ -1,10 +1,11 @@
 """The delivery bucket: a folder tree that Spark tasks list, read and rearrange.
 
 The list of files is itself a DataFrame and is never collected. Filtering or joining it decides
-which files are opened, so rejected and finished files cost nothing to skip.
+which files are read, so nothing below the header of a rejected or finished file is touched.
 """
 
 from collections.abc import Callable, Iterable
+from itertools import islice
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +14,8 @@ from pyspark.sql.types import StructType
 
 from tillbook import schemas
 from tillbook.functions.delimited import after_header, header_line
-from tillbook.runtime import shared_location, task_slots
+from tillbook.operators.frames import union_all
+from tillbook.runtime import materialize, shared_location, task_slots
 from tillbook.sources.storage import Folder, for_each_row
 
 INBOX = "sales_data/"
@@ -68,18 +70,31 @@ class Bucket:
         self.location = shared_location(spark, location)
         self.block_bytes = block_bytes
 
-    def list_files(self, prefix: str = INBOX, spread_levels: int = 1) -> DataFrame:
-        """The path, size and upload time of every file below ``prefix``, at any depth.
+    def list_files(self, prefix: str = INBOX, folders_per_walk: int = 64) -> DataFrame:
+        """The path, size and upload time of every file that now lies below ``prefix``.
 
-        The subfolders of the first ``spread_levels`` levels are dealt out to tasks. Raise it if
-        a single sender has much of the inbox, in many subfolders.
+        A task walks a limited number of folders and hands the rest back to be dealt out again, so
+        a sender with much of the inbox is listed by many tasks.
         """
-        entries = self.spark.range(1, numPartitions=1).select(
-            F.lit(prefix).alias("path"), F.lit(False).alias("is_file")
-        )
-        for _ in range(spread_levels):
-            entries = self._spread(self._open_folders(entries, recursive=False))
-        return self._open_folders(entries, recursive=True).where("is_file").drop("is_file")
+
+        def walk(folder: Folder, start: dict) -> Iterable[dict]:
+            found = [start["path"]]
+            for parent in islice(found, folders_per_walk):
+                for key, info in folder.entries(parent):
+                    if info.is_file:
+                        yield {"path": key, "size_bytes": info.size, "modified_at": info.mtime}
+                    else:
+                        found.append(f"{key}/")
+            yield from ({"path": unopened} for unopened in found[folders_per_walk:])
+
+        folders = self.spark.range(1, numPartitions=1).select(F.lit(prefix).alias("path"))
+        passes = []
+        while True:
+            passes.append(materialize(self._per_row(folders, walk, schemas.LISTED_FILE), "listing"))
+            folders = passes[-1].where(~is_file())
+            if folders.isEmpty():
+                return union_all(passes).where(is_file())
+            folders = self._spread(folders)
 
     def read_headers(self, files: DataFrame) -> DataFrame:
         """Add each CSV file's ``header`` and the ``text_offset`` at which its data lines start.
@@ -138,20 +153,6 @@ class Bucket:
         self._apply(files, write)
         return self
 
-    def _open_folders(self, entries: DataFrame, recursive: bool) -> DataFrame:
-        """Replace each folder among ``entries`` with its content; files pass through."""
-
-        def expand(folder: Folder, entry: dict) -> Iterable[dict]:
-            if entry["is_file"]:
-                yield entry
-                return
-            for key, info in folder.entries(entry["path"], recursive):
-                details = {"size_bytes": info.size, "modified_at": info.mtime}
-                yield {"path": key, "is_file": info.is_file, **details}
-
-        schema = schemas.declare(schemas.LISTED_FILE, is_file=schemas.FLAG)
-        return self._per_row(entries, expand, schema)
-
     def _spread(self, files: DataFrame) -> DataFrame:
         return files.repartition(task_slots(self.spark), "path")
 

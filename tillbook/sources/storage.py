@@ -40,9 +40,9 @@ class Folder:
         """The length of a file in bytes; None if there is no such file."""
         return self._store.get_file_info(self._path(key)).size
 
-    def entries(self, key: str = "", recursive: bool = False) -> Iterator[tuple[str, fs.FileInfo]]:
-        """Yield the key and details of everything in a subfolder; nothing if it is absent."""
-        selector = fs.FileSelector(self._path(key), allow_not_found=True, recursive=recursive)
+    def entries(self, key: str) -> Iterator[tuple[str, fs.FileInfo]]:
+        """Yield the key and details of each entry of a subfolder; nothing if it is absent."""
+        selector = fs.FileSelector(self._path(key), allow_not_found=True)
         key_start = len(self._path("")) + 1
         for info in self._store.get_file_info(selector):
             yield info.path[key_start:], info

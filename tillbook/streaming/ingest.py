@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from tillbook import schemas
 from tillbook.jobs.load import Load
-from tillbook.runtime import checkpoint
+from tillbook.runtime import temporary_scratch
 from tillbook.sources.files import FolderTable
 from tillbook.streaming.job import StreamingJob
 
@@ -29,10 +29,11 @@ class LandingStream(StreamingJob):
 
     def notice_arrivals(self) -> None:
         """Add a notice for each inbox file that has none. A file sent again arrives again."""
-        listed = self.load.bucket.list_files()
-        unseen = checkpoint(listed.join(self.notices.read(), listed.columns, "left_anti"))
-        if not (self.notices.exists() and unseen.isEmpty()):
-            self.notices.append(unseen.hint("rebalance"))
+        with temporary_scratch(self.spark):
+            listed = self.load.bucket.list_files()
+            unseen = listed.join(self.notices.read(), listed.columns, "left_anti")
+            if not (self.notices.exists() and unseen.isEmpty()):
+                self.notices.append(unseen.hint("rebalance"))
 
     def arrivals(self) -> DataFrame:
         """The stream of arrived files."""

@@ -40,6 +40,14 @@ class CustomerSpellStream(StreamingJob):
             .withColumn("last_day", F.col("first_day"))
         )
         arrived = checkpoint(merge_spells(visits, self.max_gap))
+        months = self._months_within_reach(arrived)
+        merged = merge_spells(arrived.unionByName(self.spells.read(months)), self.max_gap)
+        self.spells.update(merged, replacing=months, label=label)
+
+    def read(self) -> DataFrame:
+        return self.spells.read()
+
+    def _months_within_reach(self, arrived: DataFrame) -> set[int]:
         reach = arrived.groupBy(F.col("customer_id").alias("visitor")).agg(
             F.date_sub(F.min("first_day"), self.max_gap).alias("since"),
             F.date_add(F.max("last_day"), self.max_gap).alias("until"),
@@ -49,12 +57,10 @@ class CustomerSpellStream(StreamingJob):
             & (F.col("last_day") >= F.col("since"))
             & (F.col("first_day") <= F.col("until"))
         )
-        months = self.spells.months_of(self.spells.read().join(reach, is_reached, "left_semi"))
-        merged = merge_spells(arrived.unionByName(self.spells.read(months)), self.max_gap)
-        self.spells.update(merged, replacing=months, label=label)
-
-    def read(self) -> DataFrame:
-        return self.spells.read()
+        earliest_end = reach.agg(F.min("since").alias("last_day"))
+        (earliest_month,) = self.spells.months_of(earliest_end)
+        recent = self.spells.read([m for m in self.spells.months() if m >= earliest_month])
+        return self.spells.months_of(recent.join(reach, is_reached, "left_semi"))
 
 
 def merge_spells(spells: DataFrame, max_gap: int) -> DataFrame:
