@@ -6,11 +6,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import query, rows_of, sales_frame
+from tests.support import assert_matches_sql, query, rows_of, sales_frame
 from tillbook.models import churn, clusters, demand, features, recommend, spend
 from tillbook.operators import sketches
 from tillbook.operators.frames import union_all
 from tillbook.plans import estimates
+from tillbook.plans.shared_sql import SALES
 from tillbook.sources.dataset import Dataset
 
 CUTOFF = estimates.TRAINING_CUTOFF
@@ -120,6 +121,43 @@ def test_sketches_hold_their_bounds_once_they_are_full(spark):
     assert same[2:] == pytest.approx((495_001, 495_001), rel=0.02)
 
 
+@pytest.mark.parametrize(
+    ("plan", "as_of", "facts"),
+    [
+        (
+            estimates.customer_clusters,
+            "2024-12-31",
+            """(as_of - max(sales_date))::INTEGER AS recency_days,
+               count(DISTINCT sales_date) AS visit_days,
+               sum(amount)::DECIMAL(28,2) AS total_sales""",
+        ),
+        (
+            estimates.customer_churn_scores,
+            CUTOFF,
+            """(as_of - max(sales_date) FILTER (sales_date <= as_of))::INTEGER AS recency_days,
+               max(sales_date) <= as_of AS churned""",
+        ),
+        (
+            estimates.customer_spend_forecast,
+            CUTOFF,
+            """sum(if(sales_date BETWEEN '2024-07-01' AND as_of, amount, 0))::DECIMAL(28,2)
+                   AS previous_spend,
+               sum(if(sales_date > as_of, amount, 0))::DECIMAL(28,2) AS actual_spend""",
+        ),
+    ],
+    ids=["clusters", "churn", "spend"],
+)
+def test_the_facts_beside_each_estimate_are_exact(spark, awkward_dir, plan, as_of, facts):
+    sql = f"""
+        WITH {SALES}
+        SELECT customer_id, {facts} FROM (SELECT *, DATE '{as_of}' AS as_of FROM sales)
+        WHERE customer_id IS NOT NULL AND sales_date <= '2024-12-31'
+        GROUP BY customer_id, as_of HAVING min(sales_date) <= as_of
+    """
+    result = plan(spark, awkward_dir)
+    assert_matches_sql(result.drop(result.columns[-1]).toArrow(), sql, awkward_dir)
+
+
 def test_clusters_are_nearly_as_tight_as_the_best_of_many_starts(spark, medium_dir):
     *measures, labels = columns_of(
         estimates.customer_clusters(spark, medium_dir), *clusters.MEASURES, "cluster"
@@ -150,6 +188,12 @@ def test_equal_customers_share_a_cluster_even_if_there_are_few(spark):
     assert labels[1] == labels[2] != labels[3]
 
 
+def test_a_single_customer_is_enough_for_clusters_and_offers(spark):
+    sales = sales_frame(spark, {})
+    assert rows_of(clusters.customer_clusters(sales, CUTOFF), "cluster") == [(0,)]
+    assert recommend.recommend(recommend.purchase_histories(sales, CUTOFF)).count() == 0
+
+
 def test_churn_scores_beat_recency_and_a_constant(spark, medium_dir):
     scores = estimates.customer_churn_scores(spark, medium_dir)
     recency, churned, probability = columns_of(scores, *scores.columns[1:])

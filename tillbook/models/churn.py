@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -28,7 +28,7 @@ def churn_scores(sales: DataFrame, cutoff: date) -> DataFrame:
 
     customers = _examples(visits, cutoff)
     if 0 < churners < examples:
-        learner = LogisticRegression(regParam=1 / examples, maxIter=30, tol=1e-5)
+        learner = GeneralizedLinearRegression(family="binomial", regParam=1 / examples, tol=1e-3)
         probability = 1 / (1 + F.exp(-features.linear_score(learner.fit(training), _signals())))
     else:
         probability = F.lit((churners + 1) / (examples + 2))

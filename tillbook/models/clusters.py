@@ -3,27 +3,28 @@
 from datetime import date
 from functools import partial
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import StandardScaler
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.money import total, total_or_zero
-from tillbook.models.features import in_fixed_order, with_features
+from tillbook.models.features import k_means, with_features
 from tillbook.operators.customers import sales_through
-from tillbook.runtime import cached, run_together
+from tillbook.runtime import checkpoint, materialize, run_together
 
 MEASURES = ("recency_days", "visit_days", "total_sales")
+CELLS_PER_DEVIATION = 10
 
 
 def customer_clusters(
-    sales: DataFrame, as_of: date, clusters: int = 5, starts: int = 3, seed: int = 0
+    sales: DataFrame, as_of: date, clusters: int = 5, starts: int = 4, seed: int = 0
 ) -> DataFrame:
     """Label each customer with a k-means cluster of the three measures, logged and standardised.
 
-    K-means can settle in a poor optimum, so the tightest of several ``starts`` is kept.
+    All customers are first summed into the cells of a fine grid, so the many passes of k-means
+    cost the same for any number of them. K-means can settle in a poor optimum, so the tightest of
+    several ``starts`` is kept.
     """
-    customers = in_fixed_order(
+    customers = materialize(
         sales_through(sales, as_of)
         .groupBy("customer_id", "sales_date")
         .agg(total().alias("spend"))
@@ -32,17 +33,30 @@ def customer_clusters(
             F.datediff(F.lit(as_of), F.max("sales_date")).alias("recency_days"),
             F.count("*").alias("visit_days"),
             total_or_zero("spend").alias("total_sales"),
-        )
+        ),
+        "customer-measures",
     )
     if customers.isEmpty():
         return customers.withColumn("cluster", F.lit(0))
 
-    logged = with_features(customers, [F.log1p(F.greatest(name, F.lit(0))) for name in MEASURES])
-    scaler = StandardScaler(withMean=True, inputCol="features", outputCol="point")
-    points = scaler.fit(logged).transform(logged)
-    learner = KMeans(k=clusters, featuresCol="point", predictionCol="cluster", tol=0.01)
-    with cached(points.select("point")) as training:
-        fits = [partial(learner.fit, training, {learner.seed: seed + n}) for n in range(starts)]
-        models = run_together(sales.sparkSession, *fits)
-    best = min(models, key=lambda model: model.summary.trainingCost)
-    return best.transform(points).select(*customers.columns, "cluster")
+    axes = _standardised(customers, [F.log1p(F.greatest(name, F.lit(0))) for name in MEASURES])
+    cell = F.struct(*[F.floor(axis * CELLS_PER_DEVIATION) for axis in axes]).alias("cell")
+    cells = customers.groupBy(cell).agg(
+        F.count("*").alias("customers"), F.array(*map(F.avg, axes)).alias("centre")
+    )
+    centres = [F.col("centre")[at] for at in range(len(axes))]
+    training = checkpoint(with_features(cells.orderBy("cell"), centres))
+
+    learners = [k_means(clusters, "cluster", seed + start) for start in range(starts)]
+    fits = [partial(learner.setWeightCol("customers").fit, training) for learner in learners]
+    best = min(run_together(sales.sparkSession, *fits), key=lambda fit: fit.summary.trainingCost)
+    return best.transform(with_features(customers, axes)).select(*customers.columns, "cluster")
+
+
+def _standardised(rows: DataFrame, values: list[Column]) -> list[Column]:
+    """The values shifted and scaled to mean 0 and variance 1; 0 for one that never varies."""
+    moments = rows.agg(*[F.struct(F.avg(value), F.stddev_pop(value)) for value in values]).first()
+    return [
+        (value - mean) / deviation if deviation else F.lit(0.0)
+        for value, (mean, deviation) in zip(values, moments, strict=True)
+    ]

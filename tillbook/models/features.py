@@ -1,10 +1,11 @@
-"""What is known of each customer at a cutoff, and what they did in the quarter after it."""
+"""What the models share: each customer's record at a cutoff, and the way into Spark ML."""
 
 import calendar
 from collections.abc import Sequence
 from datetime import date
 
 from pyspark.ml import Model
+from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -83,6 +84,11 @@ def in_fixed_order(customers: DataFrame) -> DataFrame:
     return checkpoint(spread.sortWithinPartitions("customer_id"))
 
 
+def k_means(clusters: int, label_column: str, seed: int) -> KMeans:
+    """Spark's k-means with the row solver. The block solver fails on too few different points."""
+    return KMeans(k=clusters, predictionCol=label_column, seed=seed, tol=0.01, solver="row")
+
+
 def linear_score(model: Model, features: Sequence[Column]) -> Column:
     """A fitted linear model as a plain expression, so that scoring stays in generated code."""
     terms = zip(features, model.coefficients, strict=True)

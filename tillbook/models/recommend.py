@@ -8,12 +8,11 @@ not with customers times products.
 from datetime import date
 
 from pyspark.ml import Pipeline
-from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import IDF, HashingTF, Normalizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.models.features import in_fixed_order
+from tillbook.models.features import in_fixed_order, k_means
 from tillbook.operators.frames import filled
 from tillbook.operators.joins import join_lookup
 from tillbook.runtime import materialize, run_together
@@ -76,7 +75,7 @@ def _taste_groups(histories: DataFrame, groups: int, seed: int) -> DataFrame:
         HashingTF(inputCol="terms", outputCol="counts", numFeatures=HASHED_PRODUCTS),
         IDF(inputCol="counts", outputCol="weights"),
         Normalizer(inputCol="weights", outputCol="features"),
-        KMeans(k=groups, predictionCol="taste", maxIter=15, tol=0.01, seed=seed),
+        k_means(groups, "taste", seed),
     ]
     grouped = Pipeline(stages=stages).fit(documents).transform(documents)
     return materialize(grouped.select("customer_id", "taste"), "taste-groups")

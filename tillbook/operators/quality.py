@@ -241,9 +241,15 @@ def profile_columns(rows: DataFrame, columns: Sequence[str], by: Sequence[str])
     Gives ``row_count``, ``null_count``, ``distinct_count``, the ``top_count`` of the most frequent
     value and, for text columns, ``max_length``.
     """
-    as_text = rows.select(*by, *[F.col(name).cast("string") for name in columns])
+
+    def as_text(name: str) -> Column:
+        # Two instants can have the same local time when the clocks go back.
+        is_instant = rows.schema[name].dataType == schemas.TIMESTAMP
+        return (F.unix_micros(name) if is_instant else F.col(name)).cast("string").alias(name)
+
     frequencies = (
-        as_text.unpivot(list(by), list(columns), "column_name", "value")
+        rows.select(*by, *map(as_text, columns))
+        .unpivot(list(by), list(columns), "column_name", "value")
         .groupBy(*by, "column_name", "value")
         .count()
     )
