@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 from tests import awkward
 from tests.support import AS_IF_LARGE, frame, session_settings, write_dataset
 from tillbook import schemas
-from tillbook.operators.enrich import Dimensions
+from tillbook.dimensions import Dimensions
 from tillbook.session import open_session
 
 

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from tests import awkward
 from tests.support import HEADER, csv_file, csv_line, frame, read_files, rows_of, write_files
 from tillbook import schemas
+from tillbook.functions.paths import INBOX, PROCESSED
 from tillbook.jobs import ingest
-from tillbook.sources.bucket import INBOX, PROCESSED, Bucket
-from tillbook.sources.storage import PROBE_BYTES, Folder
+from tillbook.sources.bucket import Bucket
+from tillbook.storage import PROBE_BYTES, Folder
 
 FILES = {path: text for path, text in awkward.FILES.items() if not path.endswith("/")}
 
@@ -58,6 +59,14 @@ def test_moves_can_be_repeated_after_a_stop(spark, tmp_path):
     }
 
 
+def test_keys_stay_relative_in_a_store_named_by_uri():
+    folder = Folder("mock:///bucket/prefix/")
+    folder.write("a/b c.csv", b"text")
+    folder.move("a/b c.csv", "d/e.csv")
+    assert [key for key, _ in folder.entries("d/")] == ["d/e.csv"]
+    assert (folder.size("a/b c.csv"), folder.read("d/e.csv")) == (None, b"text")
+
+
 def test_moving_a_file_that_is_nowhere_fails(tmp_path):
     with pytest.raises(OSError):
         Folder(str(tmp_path)).move("a", "b")

@@ -2,7 +2,7 @@
 
 import pytest
 
-from tests.support import csv_file, csv_line, moment, read_files, rows_of, write_files
+from tests.support import csv_file, csv_line, moment, read_files, rows_of, sales_frame, write_files
 from tillbook.cli import main
 from tillbook.jobs.warehouse import CUSTOMER_MART_TABLE, SALES_TEAM_MART_TABLE, Warehouse
 from tillbook.plans.catalogue import PLANS
@@ -42,6 +42,14 @@ def test_load_then_publish(spark, places, awkward_dir, tmp_path, monkeypatch):
         assert rows_of(DatabaseTable(spark, database, name).read(), "total_sales") == [(10,)]
 
 
+def test_compact_lists_the_folders_that_it_has_merged(spark, places, capsys):
+    stored = Warehouse(spark, places["warehouse"]).sales
+    for _ in range(2):
+        stored.add(sales_frame(spark, {}))
+    assert run("compact", warehouse=places["warehouse"], max_folders=1) == 0
+    assert capsys.readouterr().out.count("month=202401") == stored.table.read().count() == 2
+
+
 def test_watch_looks_once_unless_told_how_often(places, awkward_dir):
     assert run("watch", **places, data=awkward_dir) == 0
     assert list(read_files(places["bucket"])) == ["sales_data_processed/a.csv"]

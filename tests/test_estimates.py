@@ -7,9 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_matches_sql, query, rows_of, sales_frame
+from tillbook.frames import union_all
 from tillbook.models import churn, clusters, demand, features, recommend, spend
 from tillbook.operators import sketches
-from tillbook.operators.frames import union_all
 from tillbook.plans import estimates
 from tillbook.plans.shared_sql import SALES
 from tillbook.sources.dataset import Dataset

@@ -38,14 +38,14 @@ STATEMENTS = {
 
 
 @contextmanager
-def running_plans(request, spark, data_dir):
+def running_plans(request, spark, data_dir, plans=PLANS):
     """Start a class's selected plans side by side, since each alone leaves most cores idle.
 
     Yields a function that waits for a plan's rows and physical plan, or raises its error.
     """
 
     def run(name):
-        result = PLANS[name](spark, data_dir)
+        result = plans[name](spark, data_dir)
         return result.toArrow(), plan_of(result)
 
     selected = (item for item in request.session.items if item.cls is request.cls)

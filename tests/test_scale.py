@@ -20,7 +20,7 @@ from tillbook.operators.ranking import running_totals
 from tillbook.plans.catalogue import PLANS
 from tillbook.sources.dataset import Dataset
 from tillbook.sources.monthly import MonthlyTable
-from tillbook.sources.storage import Folder
+from tillbook.storage import Folder
 
 
 def pairs_frame(spark, names, pairs):

@@ -73,6 +73,15 @@ def _archive(options: argparse.Namespace) -> None:
     ingest.archive_inbox(Bucket(open_session(), options.bucket))
 
 
+def _compact(options: argparse.Namespace) -> None:
+    """Merge the small folders of the stored sales, and list the folders that are out of use."""
+    warehouse = Warehouse(open_session(), options.warehouse)
+    warehouse.sales.table.compact(options.max_folders)
+    for table in (warehouse.sales.table, warehouse.customer_mart, warehouse.sales_team_mart):
+        for folder in table.unused_folders():
+            print(folder)
+
+
 def _publish(options: argparse.Namespace) -> None:
     """Append both marts to the database that TILLBOOK_JDBC_URL names."""
     login = {key: _secret(f"JDBC_{key.upper()}") for key in ("user", "password")}
@@ -154,6 +163,7 @@ def _parser() -> argparse.ArgumentParser:
     loading = add("load", _load, "bucket", "warehouse", "data")
     watching = add("watch", _watch, "bucket", "warehouse", "data")
     add("archive", _archive, "bucket")
+    compacting = add("compact", _compact, "warehouse")
     publishing = add("publish", _publish, "warehouse", "report")
     protecting = add("protect", _protect, "data", "output")
     restoring = add("restore", _restore, "table", "report")
@@ -161,6 +171,7 @@ def _parser() -> argparse.ArgumentParser:
     add("plans", _plans)
 
     running.add_argument("plan", choices=PLANS, metavar="PLAN")
+    compacting.add_argument("--max-folders", type=int, default=32, help="allowed per month")
     publishing.add_argument("--months", type=int, nargs="+", metavar="YYYYMM", help="default: all")
     watching.add_argument("--every", type=float, help="seconds between looks; default: look once")
     for sub in (ingesting, loading):

@@ -1,5 +1,6 @@
 """Calendar expressions. Timestamps are read in UTC, whatever the session's time zone."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column
@@ -23,6 +24,22 @@ def month_number(day: Column | str) -> Column:
     return F.year(day) * 12 + F.month(day)
 
 
+def in_months(day: str, starts: Sequence[int | None]) -> Column:
+    """Tell whether a date lies in one of the months, each given as the Unix day that starts it.
+
+    None stands for null dates. Unlike a test on ``month_start``, these ranges let a scan skip the
+    files of other months.
+    """
+    if not starts:
+        return F.lit(False)
+    if middle := len(starts) // 2:
+        return in_months(day, starts[:middle]) | in_months(day, starts[middle:])
+    if starts[0] is None:
+        return F.col(day).isNull()
+    first = F.date_from_unix_date(F.lit(starts[0]))
+    return F.col(day).between(first, F.last_day(first))
+
+
 def utc_date(timestamp: Column | str) -> Column:
     """The date of a timestamp in UTC."""
     days = F.floor(F.unix_seconds(timestamp) / SECONDS_PER_DAY)

@@ -1,4 +1,4 @@
-"""Expressions on names and paths."""
+"""Expressions on names and other text."""
 
 import string
 
@@ -11,11 +11,6 @@ def full_name(first: Column | str = "first_name", last: Column | str = "last_nam
     return F.concat(first, F.lit(" "), last)
 
 
-def base_name(path: Column | str) -> Column:
-    """The text after the last slash of a path."""
-    return F.substring_index(path, "/", -1)
-
-
 def ascii_lower(text: Column | str) -> Column:
     """Lower-case the letters A to Z and leave every other character as it is."""
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)

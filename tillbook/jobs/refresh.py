@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook import schemas
-from tillbook.operators.enrich import Dimensions
+from tillbook.dimensions import Dimensions
 from tillbook.operators.joins import join_null_safe
 from tillbook.operators.marts import customer_mart
 from tillbook.runtime import checkpoint

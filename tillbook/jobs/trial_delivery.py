@@ -8,15 +8,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook import schemas
+from tillbook.dimensions import Dimensions
 from tillbook.functions.draws import Draws
+from tillbook.functions.paths import INBOX, is_csv
 from tillbook.jobs.ingest import check_files
 from tillbook.operators.csv_lines import is_valid, parse_text
-from tillbook.operators.enrich import Dimensions
 from tillbook.operators.generate import MAX_QUANTITY, SalesGenerator
 from tillbook.operators.headers import is_accepted
 from tillbook.operators.joins import broadcast_if_small
 from tillbook.runtime import materialize, run_together
-from tillbook.sources.bucket import INBOX, Bucket, is_csv
+from tillbook.sources.bucket import Bucket
 from tillbook.sources.files import FolderTable
 
 PAYMENT_MODES = ("cash", "UPI")

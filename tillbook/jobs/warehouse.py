@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillbook import schemas
+from tillbook.frames import conform
 from tillbook.operators import ledger
-from tillbook.operators.frames import conform
 from tillbook.operators.joins import join_lookup
 from tillbook.sources.files import FolderTable, Table
 from tillbook.sources.monthly import Draft, MonthlyTable

@@ -12,8 +12,8 @@ from statistics import median
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillbook.frames import filled
 from tillbook.functions.money import ratio
-from tillbook.operators.frames import filled
 from tillbook.runtime import materialize
 
 HISTORY_DAYS = 26 * 7

@@ -12,8 +12,8 @@ from pyspark.ml.feature import IDF, HashingTF, Normalizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillbook.frames import filled
 from tillbook.models.features import in_fixed_order, k_means
-from tillbook.operators.frames import filled
 from tillbook.operators.joins import join_lookup
 from tillbook.runtime import materialize, run_together
 

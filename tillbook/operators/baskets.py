@@ -7,8 +7,8 @@ from math import ceil
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.frames import compute_once, filled, record, union_all
 from tillbook.operators.cooccurrence import count_pairs
-from tillbook.operators.frames import compute_once, filled, record, union_all
 from tillbook.operators.joins import broadcast_if_small, join_lookup
 from tillbook.runtime import checkpoint, materialize
 
@@ -49,7 +49,8 @@ def collect_baskets(sales: DataFrame, min_baskets: int) -> Baskets:
 def pair_affinity(sales: DataFrame, min_baskets: int = 5) -> DataFrame:
     """Pairs of products that share at least ``min_baskets`` baskets, with confidence and lift."""
     baskets = collect_baskets(sales, min_baskets)
-    products = baskets.per_product().join(broadcast_if_small(baskets.names), "code")
+    named = baskets.per_product().join(broadcast_if_small(baskets.names), "code")
+    products = materialize(named, "product-baskets")
     product = record(name=F.col("product_name"), baskets=F.col("baskets"))
     shared = F.col("baskets")
 
@@ -91,7 +92,9 @@ def frequent_sets(
         levels.append(found.select(F.array(*items[:size]).alias("codes"), "baskets"))
         if size == max_size or found.isEmpty():
             break
-        holders = checkpoint(_narrow(holders, found, items[:size]))
+        holders = _narrow(holders, found, items[:size])
+        if size + 1 < max_size:
+            holders = checkpoint(holders)
 
     named = (
         union_all(levels)
@@ -109,7 +112,10 @@ def frequent_sets(
 
 
 def _keep_products(contents: DataFrame, frequent: DataFrame) -> DataFrame:
-    """Cut baskets down to the frequent products, of which there are at most size / support."""
+    """Cut baskets down to the frequent products.
+
+    Their number is at most the mean basket size divided by the least support, a few hundred.
+    """
     codes = [code for (code,) in frequent.select("code").collect()]
     kept = compute_once(contents, rest=F.filter("products", lambda code: code.isin(codes)))
     return kept.where(F.size("rest") > 1).select(F.col("rest").alias("products"))

@@ -11,10 +11,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook import schemas
+from tillbook.frames import filled, record
 from tillbook.functions.dates import month_label, month_number, month_start
 from tillbook.functions.money import or_zero, ratio, total, total_or_zero
 from tillbook.functions.text import full_name
-from tillbook.operators.frames import filled, record
 from tillbook.operators.joins import broadcast_if_small
 from tillbook.operators.ranking import running_totals
 

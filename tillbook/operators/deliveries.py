@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook import schemas
+from tillbook.frames import compute_once, record
 from tillbook.functions.delimited import (
     DECIMAL_PATTERN,
     is_blank,
@@ -12,12 +13,11 @@ from tillbook.functions.delimited import (
     strict_value,
 )
 from tillbook.functions.money import or_zero, total, total_or_zero
+from tillbook.functions.paths import is_file
 from tillbook.operators.csv_lines import is_valid, parse_text, split_text
-from tillbook.operators.frames import compute_once, record
 from tillbook.operators.headers import delivery_outcome, file_counts, is_accepted
 from tillbook.operators.joins import join_lookup
 from tillbook.runtime import materialize, use_all_slots
-from tillbook.sources.bucket import is_file
 
 BLOCK_CHARACTERS = 128 * 1024
 

@@ -1,38 +1,15 @@
 """Attach dimension details to sales."""
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook import schemas
+from tillbook.dimensions import Dimensions
 from tillbook.operators.joins import join_lookup
 
 SALE_COLUMNS = ("customer_id", "store_id", "sales_date", "sales_person_id", "total_cost")
 
 
-@dataclass(frozen=True)
-class Dimensions:
-    """The three dimensions that a sale must match in order to reach the marts."""
-
-    customers: DataFrame
-    stores: DataFrame
-    sales_team: DataFrame
-
-    def keyed(self, sale_column: str) -> DataFrame:
-        """The dimension that ``sale_column`` refers to, with its key under that name."""
-        dimension = {
-            "customer_id": self.customers,
-            "store_id": self.stores,
-            "sales_person_id": self.sales_team,
-        }[sale_column]
-        return dimension.withColumnRenamed("id", sale_column)
-
-    def keys(self, sale_column: str) -> DataFrame:
-        """The known values of ``sale_column``."""
-        return self.keyed(sale_column).select(sale_column)
-
-
 def with_known(sales: DataFrame, dimensions: Dimensions, *sale_columns: str) -> DataFrame:
     """Keep the sales whose given keys all exist in their dimensions."""
     for column in sale_columns:

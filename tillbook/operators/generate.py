@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillbook import schemas
+from tillbook.dimensions import Dimensions
+from tillbook.frames import conform, empty_frame, filled
 from tillbook.functions.draws import Draws
-from tillbook.operators.enrich import Dimensions, with_known
-from tillbook.operators.frames import conform, empty_frame, filled
+from tillbook.operators.enrich import with_known
 from tillbook.operators.joins import broadcast_if_small, join_lookup
 from tillbook.operators.ranking import number_rows
 from tillbook.runtime import materialize, run_together, task_slots

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.operators.frames import record
+from tillbook.frames import record
 from tillbook.operators.joins import join_lookup
 from tillbook.runtime import materialize
 

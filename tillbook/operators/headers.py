@@ -5,10 +5,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillbook import schemas
+from tillbook.frames import compute_once
 from tillbook.functions.delimited import split_fields
-from tillbook.functions.text import base_name
-from tillbook.operators.frames import compute_once
-from tillbook.sources.bucket import is_csv
+from tillbook.functions.paths import base_name, is_csv
 
 ACCEPTED = "accepted"
 READY = "ready"

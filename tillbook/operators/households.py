@@ -3,9 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.frames import filled
 from tillbook.functions.money import total, total_or_zero
 from tillbook.functions.text import ascii_lower
-from tillbook.operators.frames import filled
 from tillbook.operators.graphs import connected_components
 from tillbook.operators.joins import join_lookup
 from tillbook.runtime import materialize, use_all_slots

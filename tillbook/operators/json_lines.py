@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, NumericType, StructField, StructType
 
 from tillbook import schemas
+from tillbook.frames import compute_once
 from tillbook.functions.delimited import strict_value
 from tillbook.operators.csv_lines import EXTRA_SEPARATOR, text_lines
-from tillbook.operators.frames import compute_once
 
 
 def parse_json_text(blocks: DataFrame, required: StructType = schemas.DELIVERED_SALE) -> DataFrame:

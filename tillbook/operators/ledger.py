@@ -7,12 +7,11 @@ from pyspark.sql import functions as F
 
 from tillbook import schemas
 from tillbook.functions.dates import utc_date, whole_seconds
-from tillbook.functions.text import base_name
+from tillbook.functions.paths import base_name, is_csv
 from tillbook.operators.headers import is_accepted
-from tillbook.operators.joins import join_null_safe
+from tillbook.operators.joins import fits_broadcast, join_null_safe
 from tillbook.operators.ranking import number_rows
 from tillbook.runtime import task_slots
-from tillbook.sources.bucket import is_csv
 
 REGISTERED = "A"
 FINISHED = "I"
@@ -33,6 +32,14 @@ def file_states(ledger: DataFrame) -> DataFrame:
     )
 
 
+def events_about(files: DataFrame, ledger: DataFrame) -> DataFrame:
+    """At least the events of ``files``. A run on few files so avoids shuffling the whole ledger."""
+    locations = files.select(F.col("path").alias("file_location"))
+    if not fits_broadcast(locations):
+        return ledger
+    return ledger.join(F.broadcast(locations), "file_location", "left_semi")
+
+
 def unfinished_files(files: DataFrame, ledger: DataFrame) -> DataFrame:
     """CSV files among ``files`` that a run registered and never finished: the sign of a failure."""
     started = F.when(has_status(REGISTERED), F.col("created_date"))

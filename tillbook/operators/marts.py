@@ -12,10 +12,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook import schemas
+from tillbook.dimensions import Dimensions
 from tillbook.functions.dates import month_label, month_start, utc_date
 from tillbook.functions.money import or_zero, total
 from tillbook.functions.text import full_name
-from tillbook.operators.enrich import Dimensions, with_known
+from tillbook.operators.enrich import with_known
 from tillbook.operators.joins import broadcast_if_small, join_lookup
 
 

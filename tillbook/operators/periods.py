@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.operators.frames import filled
+from tillbook.frames import filled
 
 
 def prevailing_periods(sales: DataFrame, owner: str, attribute: str) -> DataFrame:

@@ -4,10 +4,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook import schemas
+from tillbook.frames import filled
 from tillbook.functions.dates import month_label, month_start
 from tillbook.functions.money import ratio, total, total_or_zero
 from tillbook.functions.text import ascii_lower
-from tillbook.operators.frames import filled
 from tillbook.operators.periods import prevailing_periods
 
 

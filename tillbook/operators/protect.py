@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.operators.frames import compute_once
+from tillbook.frames import compute_once
 
 # Key derivation that existing ciphertexts depend on: PBKDF2 digest, iterations and key length.
 KEY_DIGEST = "sha1"

@@ -1,7 +1,6 @@
 """Checks and repairs of stored sales."""
 
 import operator
-from collections.abc import Sequence
 from datetime import date
 from functools import reduce
 
@@ -9,31 +8,16 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillbook import schemas
+from tillbook.dimensions import Dimensions
+from tillbook.frames import filled, union_all
 from tillbook.functions.dates import month_label, month_start, utc_date
 from tillbook.functions.money import total, total_or_zero
-from tillbook.operators.enrich import Dimensions
-from tillbook.operators.frames import filled, union_all
 from tillbook.operators.joins import broadcast_if_small, join_lookup
 from tillbook.runtime import materialize
 
 DIMENSION_KEYS = {"customer": "customer_id", "store": "store_id", "sales_team": "sales_person_id"}
 
 
-def latest_rows(sales: DataFrame, rows: int = 20) -> DataFrame:
-    """The most recently loaded sales, numbered in a repeatable order.
-
-    A look at the load times alone finds how far back to go, so that the scan of whole rows can
-    skip nearly all files.
-    """
-    load_times = sales.select("loaded_at").orderBy(F.desc("loaded_at")).limit(rows)
-    (since,) = load_times.agg(F.unix_micros(F.min("loaded_at"))).first()
-    recent = sales.where(F.col("loaded_at") >= F.timestamp_micros(F.lit(since).cast("long")))
-    tie_breakers = ["source_file", *schemas.SALE.names]
-    order = [F.desc("loaded_at"), *[F.asc_nulls_last(name) for name in tie_breakers]]
-    latest = recent.orderBy(*order).limit(rows)
-    return latest.select(F.row_number().over(Window.orderBy(*order)).alias("position"), "*")
-
-
 def latest_loads(sales: DataFrame) -> DataFrame:
     """Undo double loads by keeping, of each file, only the rows of its latest load.
 
@@ -235,70 +219,6 @@ def unusual_store_days(sales: DataFrame, deviations: int = 6, min_peers: int = 8
     )
 
 
-def profile_columns(rows: DataFrame, columns: Sequence[str], by: Sequence[str]) -> DataFrame:
-    """Exact figures for each of ``columns`` in each group of ``by``, from one scan.
-
-    Gives ``row_count``, ``null_count``, ``distinct_count``, the ``top_count`` of the most frequent
-    value and, for text columns, ``max_length``.
-    """
-
-    def as_text(name: str) -> Column:
-        # Two instants can have the same local time when the clocks go back.
-        is_instant = rows.schema[name].dataType == schemas.TIMESTAMP
-        return (F.unix_micros(name) if is_instant else F.col(name)).cast("string").alias(name)
-
-    frequencies = (
-        rows.select(*by, *map(as_text, columns))
-        .unpivot(list(by), list(columns), "column_name", "value")
-        .groupBy(*by, "column_name", "value")
-        .count()
-    )
-    count, is_null = F.col("count"), F.col("value").isNull()
-    text_columns = [name for name in columns if rows.schema[name].dataType == schemas.TEXT]
-    length = F.when(F.col("column_name").isin(text_columns), F.char_length("value"))
-    return frequencies.groupBy(*by, "column_name").agg(
-        F.sum(count).alias("row_count"),
-        F.sum(F.when(is_null, count).otherwise(0)).alias("null_count"),
-        F.count("value").alias("distinct_count"),
-        F.max(F.when(is_null, 0).otherwise(count)).alias("top_count"),
-        F.max(length).alias("max_length"),
-    )
-
-
-def profile_by_load_month(sales: DataFrame) -> DataFrame:
-    """Nulls, variety and skew of every sales column per month of loading, to show drift."""
-    by_month = sales.withColumn("load_month", month_start(utc_date("loaded_at")))
-    profile = profile_columns(by_month, schemas.SALE.names, ["load_month"])
-    return profile.withColumn("load_month", month_label("load_month")).drop("max_length")
-
-
-def profile_table(name: str, rows: DataFrame) -> DataFrame:
-    """One row of figures per column of a table, even if the table is empty."""
-    names = rows.sparkSession.range(1, numPartitions=1).select(
-        F.lit(name).alias("table_name"), F.explode(F.lit(rows.columns)).alias("column_name")
-    )
-    counts = ["row_count", "null_count", "distinct_count"]
-    return (
-        names.join(profile_columns(rows, rows.columns, []), "column_name", "left")
-        .fillna(0, counts)
-        .select("table_name", "column_name", *counts, "max_length")
-    )
-
-
-def control_totals(sales: DataFrame) -> DataFrame:
-    """Figures per store that change if a copy of the sales loses or alters anything."""
-    extras = F.col("additional_column")
-    return sales.groupBy("store_id").agg(
-        F.count("*").alias("sale_rows"),
-        F.sum("quantity").alias("units"),
-        total().alias("total_sales"),
-        F.max("sales_date").alias("last_sale"),
-        F.sum(F.char_length(F.concat_ws("", "product_name", extras))).alias("text_length"),
-        F.count_if(extras.isNull()).alias("null_extras"),
-        F.count_if(extras == "").alias("empty_extras"),
-    )
-
-
 def _with_lower_median(days: DataFrame, column: str, name: str, peers: WindowSpec) -> DataFrame:
     is_middle = F.row_number().over(peers.orderBy(column)) == F.ceil(F.col("peers") / 2)
     marked = days.withColumn(name, F.when(is_middle, F.col(column)))

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillbook.frames import filled
 from tillbook.functions.dates import month_label, month_start, utc_date
 from tillbook.functions.money import ratio, total, total_or_zero
 from tillbook.operators.enrich import with_product
-from tillbook.operators.frames import filled
 from tillbook.operators.graphs import ancestors
 from tillbook.operators.joins import broadcast_if_small
 from tillbook.operators.periods import prevailing_periods

@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook import schemas
+from tillbook.frames import filled, record
 from tillbook.functions.dates import month_label, month_start
 from tillbook.functions.money import total_or_zero
-from tillbook.operators.frames import filled, record
 from tillbook.operators.joins import broadcast_if_small, join_null_safe
 from tillbook.operators.ranking import running_totals
 from tillbook.runtime import checkpoint, materialize, task_slots

@@ -2,10 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillbook.functions.paths import is_inbox_file
 from tillbook.operators import csv_lines, deliveries, headers, ledger
 from tillbook.plans.loads import new_warehouse
 from tillbook.runtime import materialize
-from tillbook.sources.bucket import is_inbox_file, snapshot_inbox
+from tillbook.sources.bucket import snapshot_inbox
 from tillbook.sources.dataset import Dataset
 
 

@@ -6,15 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook import schemas
+from tillbook.frames import empty_frame
 from tillbook.functions.money import total
+from tillbook.functions.paths import is_inbox_file, is_json
 from tillbook.jobs import ingest
 from tillbook.jobs.load import Load
 from tillbook.jobs.warehouse import Warehouse
-from tillbook.operators.frames import empty_frame
 from tillbook.operators.headers import check_headers, is_accepted, manifest
 from tillbook.operators.ledger import file_states, highest_id
 from tillbook.runtime import run_together, scratch_folder
-from tillbook.sources.bucket import Bucket, is_inbox_file, is_json, snapshot_inbox
+from tillbook.sources.bucket import Bucket, snapshot_inbox
 from tillbook.sources.dataset import Dataset
 
 RUN_STARTED_AT = datetime(2025, 2, 10, 6, 0, 0, 600_000, UTC)

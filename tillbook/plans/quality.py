@@ -6,7 +6,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook import schemas
-from tillbook.operators import products, quality, sampling
+from tillbook.operators import products, profiling, quality, sampling
 from tillbook.runtime import scratch_folder
 from tillbook.sources.dataset import Dataset
 from tillbook.sources.files import FolderTable
@@ -14,7 +14,7 @@ from tillbook.sources.files import FolderTable
 
 def preview_rows(spark: SparkSession, data_dir: str, rows: int = 20) -> DataFrame:
     """Show the most recently loaded sales."""
-    return quality.latest_rows(Dataset(spark, data_dir).sales(), rows)
+    return profiling.latest_rows(Dataset(spark, data_dir).sales(), rows)
 
 
 def remove_reloaded_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,7 +71,7 @@ def product_name_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sales_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile every sales column per month of loading, to show drift."""
-    return quality.profile_by_load_month(Dataset(spark, data_dir).sales())
+    return profiling.profile_by_load_month(Dataset(spark, data_dir).sales())
 
 
 def store_day_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook import schemas
+from tillbook.functions.paths import is_inbox_file
 from tillbook.jobs.load import Load
 from tillbook.operators.enrich import SALE_COLUMNS
 from tillbook.plans.loads import new_bucket, new_warehouse
 from tillbook.runtime import scratch_folder
-from tillbook.sources.bucket import is_inbox_file
 from tillbook.sources.dataset import Dataset
 from tillbook.streaming.daily_sales import LOAD_DAY, DailySalesStream
 from tillbook.streaming.ingest import LandingStream

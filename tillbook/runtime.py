@@ -13,7 +13,7 @@ from urllib.parse import urlsplit
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from tillbook.sources.storage import Folder
+from tillbook.storage import Folder
 
 _temporary_root: ContextVar[str | None] = ContextVar("temporary_root", default=None)
 

@@ -13,40 +13,17 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tillbook import schemas
+from tillbook.frames import union_all
 from tillbook.functions.delimited import after_header, header_line
-from tillbook.operators.frames import union_all
+from tillbook.functions.paths import INBOX, is_csv, is_file, is_inbox_file, moved_path
 from tillbook.runtime import materialize, shared_location, task_slots
-from tillbook.sources.storage import Folder, for_each_row
-
-INBOX = "sales_data/"
-PROCESSED = "sales_data_processed/"
-REJECTED = "sales_data_error/"
+from tillbook.storage import Folder, for_each_row
 
 MIN_BLOCK_BYTES = 128 * 1024
 MAX_BLOCK_BYTES = 8 * 1024 * 1024
 BLOCKS_PER_TASK = 16
 
 
-def is_file() -> Column:
-    """Tell files from the folder markers that object stores keep."""
-    return ~F.col("path").endswith("/")
-
-
-def is_inbox_file() -> Column:
-    """Tell whether a key names a file anywhere below the inbox."""
-    return F.col("path").startswith(INBOX) & is_file()
-
-
-def is_csv() -> Column:
-    """Tell whether a key ends in lower-case ``.csv``."""
-    return F.col("path").endswith(".csv")
-
-
-def is_json() -> Column:
-    """Tell whether a key ends in lower-case ``.json``."""
-    return F.col("path").endswith(".json")
-
-
 def snapshot_inbox(objects: DataFrame) -> DataFrame:
     """The inbox of a bucket snapshot, with the ``header`` and the remaining ``text`` of each file.
 
@@ -162,8 +139,3 @@ class Bucket:
 
     def _per_row(self, rows: DataFrame, action: Callable, schema: StructType) -> DataFrame:
         return rows.mapInArrow(for_each_row(self.location, action, to_arrow_schema(schema)), schema)
-
-
-def moved_path(area: Column) -> Column:
-    """Where an inbox file lies once it is in ``area``."""
-    return F.concat(area, F.substr("path", F.lit(len(INBOX) + 1)))

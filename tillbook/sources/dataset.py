@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook import schemas
-from tillbook.operators.enrich import Dimensions
+from tillbook.dimensions import Dimensions
 
 DIMENSION_SCHEMAS = {
     "dim_customer": schemas.CUSTOMER,

@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
-from tillbook.operators.frames import conform, empty_frame
+from tillbook.frames import conform, empty_frame
 from tillbook.runtime import setting_defaults, shared_location
-from tillbook.sources.storage import Folder
+from tillbook.storage import Folder
 
 # Spark's defaults would cut timestamps to milliseconds, trim spaces and escape with backslashes.
 _EXACT_TIMESTAMPS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}

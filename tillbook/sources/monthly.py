@@ -18,9 +18,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillbook.operators.frames import conform, empty_frame
+from tillbook.frames import conform, empty_frame
 from tillbook.runtime import shared_location
-from tillbook.sources.storage import Folder
+from tillbook.storage import Folder
 
 UNDATED = 0
 SET_ASIDE = -1

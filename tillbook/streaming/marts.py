@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook import schemas
+from tillbook.dimensions import Dimensions
+from tillbook.frames import filled
 from tillbook.functions.money import total
 from tillbook.jobs.refresh import IncrementalCustomerMart
-from tillbook.operators.enrich import Dimensions
-from tillbook.operators.frames import filled
 from tillbook.operators.marts import STANDARD_SCHEME, IncentiveScheme, per_seller_month
 from tillbook.runtime import checkpoint
 from tillbook.sources.monthly import MonthlyTable

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook import schemas
+from tillbook.frames import filled
 from tillbook.functions.dates import utc_date
-from tillbook.operators.frames import filled
 from tillbook.operators.ledger import FINISHED, REGISTERED, has_status
 from tillbook.runtime import checkpoint
 from tillbook.sources.monthly import MonthlyTable

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillbook import schemas
+from tillbook.frames import filled
 from tillbook.functions.money import total_or_zero
-from tillbook.operators.frames import filled
 from tillbook.runtime import checkpoint
 from tillbook.sources.monthly import MonthlyTable
 from tillbook.streaming.job import StreamingJob
