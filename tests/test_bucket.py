@@ -12,7 +12,7 @@ from tillbook import schemas
 from tillbook.functions.paths import INBOX, PROCESSED
 from tillbook.jobs import ingest
 from tillbook.sources.bucket import Bucket
-from tillbook.storage import PROBE_BYTES, Folder
+from tillbook.sources.bucket_files import PROBE_BYTES, BucketFiles
 
 FILES = {path: text for path, text in awkward.FILES.items() if not path.endswith("/")}
 
@@ -27,7 +27,7 @@ def test_listing_finds_hidden_empty_and_nested_files(spark, tmp_path, folders_pe
 @settings(deadline=None, database=None)
 @given(st.text("ab茶\r\n", max_size=40), st.integers(1, 12))
 def test_blocks_tile_a_file_without_cutting_a_line(tmp_path_factory, text, size):
-    folder = Folder(write_files(tmp_path_factory.mktemp("blocks"), {"f": text}))
+    folder = BucketFiles(write_files(tmp_path_factory.mktemp("blocks"), {"f": text}))
     blocks = [folder.block("f", at, at + size) for at in range(0, len(text.encode()), size)]
     assert b"".join(blocks) == text.encode()
     assert [line for block in blocks for line in block.split()] == text.encode().split()
@@ -35,7 +35,7 @@ def test_blocks_tile_a_file_without_cutting_a_line(tmp_path_factory, text, size)
 
 def test_a_header_is_read_whole_after_any_number_of_blank_lines(tmp_path):
     opening, header = "\ufeff" + " \r\n" * PROBE_BYTES, f" {HEADER}," + "é" * PROBE_BYTES
-    folder = Folder(write_files(tmp_path, {"f": f"{opening}{header}\nrest"}))
+    folder = BucketFiles(write_files(tmp_path, {"f": f"{opening}{header}\nrest"}))
     assert folder.header("f") == (header, len((opening + header).encode()))
 
 
@@ -60,16 +60,16 @@ def test_moves_can_be_repeated_after_a_stop(spark, tmp_path):
 
 
 def test_keys_stay_relative_in_a_store_named_by_uri():
-    folder = Folder("mock:///bucket/prefix/")
+    folder = BucketFiles("mock:///bucket/prefix/")
     folder.write("a/b c.csv", b"text")
     folder.move("a/b c.csv", "d/e.csv")
     assert [key for key, _ in folder.entries("d/")] == ["d/e.csv"]
-    assert (folder.size("a/b c.csv"), folder.read("d/e.csv")) == (None, b"text")
+    assert (folder.size("a/b c.csv"), folder.block("d/e.csv", 0, 9)) == (None, b"text")
 
 
 def test_moving_a_file_that_is_nowhere_fails(tmp_path):
     with pytest.raises(OSError):
-        Folder(str(tmp_path)).move("a", "b")
+        BucketFiles(str(tmp_path)).move("a", "b")
 
 
 def test_archiving_matches_whole_paths(spark, tmp_path):

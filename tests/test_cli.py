@@ -74,3 +74,11 @@ def test_plans_are_listed_and_run(small_dir, capsys):
     assert len(capsys.readouterr().out.splitlines()) == len(PLANS)
     assert run("run", "batch_summary", data=small_dir) == 0
     assert "listed_files" in capsys.readouterr().out
+
+
+def test_plans_take_settings(spark, small_dir, tmp_path):
+    output = str(tmp_path / "customers")
+    assert run("run", "generate_customers", data=small_dir, set="rows=3", output=output) == 0
+    assert spark.read.parquet(output).count() == 3
+    with pytest.raises(ValueError, match="no setting colour"):
+        run("run", "generate_customers", data=small_dir, set="colour=red")

@@ -145,7 +145,7 @@ def test_temporary_scratch_ends_with_its_block_and_spares_other_tables(spark):
     kept = runtime.materialize(spark.range(3), "kept")
     with runtime.temporary_scratch(spark):
         (table,) = runtime.run_together(spark, lambda: runtime.materialize(kept, "temporary"))
-        files = [Folder(name) for name in table.inputFiles()]
+        files = [Folder(spark, name) for name in table.inputFiles()]
         assert all(file.exists() for file in files)
     assert not any(file.exists() for file in files)
     assert kept.count() == 3

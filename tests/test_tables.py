@@ -81,6 +81,13 @@ def test_a_labelled_update_takes_effect_once(spark, monthly):
     assert monthly.read([202403]).count() == 2
 
 
+def test_the_latest_of_many_updates_applies(spark, monthly):
+    for _ in range(12):
+        monthly.commit([])
+    monthly.commit([], replacing=[0])
+    assert monthly.months() == {202401, 202402}
+
+
 def test_a_draft_is_invisible_until_it_is_committed(spark, monthly):
     draft = monthly.draft(notes(spark, (4, "2024-01-09"), (5, "2024-01-09")), F.col("id") == 5)
     assert monthly.read().count() == 3

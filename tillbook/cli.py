@@ -6,7 +6,9 @@ import logging
 import os
 import time
 from collections.abc import Callable, Sequence
-from datetime import datetime
+from datetime import date, datetime
+from decimal import Decimal
+from typing import get_args
 
 from pyspark.sql import DataFrame
 
@@ -24,6 +26,12 @@ from tillbook.streaming.ingest import LandingStream
 
 log = logging.getLogger("tillbook")
 
+SETTING_READERS = {
+    int: int,
+    Decimal: Decimal,
+    date: date.fromisoformat,
+    datetime: datetime.fromisoformat,
+}
 LOCATIONS = {
     "bucket": "the folder that holds the inbox, sales_data/",
     "warehouse": "the folder of the ledger, the quarantine, the stored sales and the marts",
@@ -113,7 +121,9 @@ def _restore(options: argparse.Namespace) -> None:
 
 def _run(options: argparse.Namespace) -> None:
     """Run one of the plans over a folder of tables."""
-    _deliver(PLANS[options.plan](open_session(), options.data), options)
+    plan = PLANS[options.plan]
+    settings = dict(_setting(plan, assignment) for assignment in options.set)
+    _deliver(plan(open_session(), options.data, **settings), options)
 
 
 def _plans(options: argparse.Namespace) -> None:
@@ -122,6 +132,16 @@ def _plans(options: argparse.Namespace) -> None:
         print(f"{name:28}{inspect.getdoc(plan).splitlines()[0]}")
 
 
+def _setting(plan: Callable, assignment: str) -> tuple[str, object]:
+    """Read ``NAME=VALUE`` as the type that the plan declares for that keyword."""
+    name, _, text = assignment.partition("=")
+    declared = inspect.get_annotations(plan).get(name)
+    for kind in get_args(declared) or [declared]:
+        if kind in SETTING_READERS:
+            return name, SETTING_READERS[kind](text)
+    raise ValueError(f"{plan.__name__} has no setting {name} that can be given as text.")
+
+
 def _load_job(options: argparse.Namespace, clock: Callable[[], datetime]) -> Load:
     spark = open_session()
     return Load(
@@ -171,6 +191,7 @@ def _parser() -> argparse.ArgumentParser:
     add("plans", _plans)
 
     running.add_argument("plan", choices=PLANS, metavar="PLAN")
+    running.add_argument("--set", action="append", default=[], metavar="NAME=VALUE")
     compacting.add_argument("--max-folders", type=int, default=32, help="allowed per month")
     publishing.add_argument("--months", type=int, nargs="+", metavar="YYYYMM", help="default: all")
     watching.add_argument("--every", type=float, help="seconds between looks; default: look once")

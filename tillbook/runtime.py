@@ -45,7 +45,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 @contextmanager
 def temporary_scratch(spark: SparkSession) -> Iterator[None]:
     """Let the scratch folders of a block end with it, so that a stream does not pile them up."""
-    with Folder(_checkpoint_root(spark)).temporary_subfolder() as root:
+    with Folder(spark, _checkpoint_root(spark)).temporary_subfolder() as root:
         outer = _temporary_root.set(root)
         try:
             yield

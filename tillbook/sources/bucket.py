@@ -17,11 +17,12 @@ from tillbook.frames import union_all
 from tillbook.functions.delimited import after_header, header_line
 from tillbook.functions.paths import INBOX, is_csv, is_file, is_inbox_file, moved_path
 from tillbook.runtime import materialize, shared_location, task_slots
-from tillbook.storage import Folder, for_each_row
+from tillbook.sources.bucket_files import BucketFiles, for_each_row
 
 MIN_BLOCK_BYTES = 128 * 1024
 MAX_BLOCK_BYTES = 8 * 1024 * 1024
 BLOCKS_PER_TASK = 16
+MIN_TASK_BYTES = 1024 * 1024
 
 
 def snapshot_inbox(objects: DataFrame) -> DataFrame:
@@ -54,10 +55,10 @@ class Bucket:
         a sender with much of the inbox is listed by many tasks.
         """
 
-        def walk(folder: Folder, start: dict) -> Iterable[dict]:
+        def walk(store: BucketFiles, start: dict) -> Iterable[dict]:
             found = [start["path"]]
             for parent in islice(found, folders_per_walk):
-                for key, info in folder.entries(parent):
+                for key, info in store.entries(parent):
                     if info.is_file:
                         yield {"path": key, "size_bytes": info.size, "modified_at": info.mtime}
                     else:
@@ -79,9 +80,9 @@ class Bucket:
         Files that have left since they were listed are passed over, and sizes are taken afresh.
         """
 
-        def read(folder: Folder, file: dict) -> Iterable[dict]:
-            if (size := folder.size(file["path"])) is not None:
-                header, offset = folder.header(file["path"]) if file["is_csv"] else (None, 0)
+        def read(store: BucketFiles, file: dict) -> Iterable[dict]:
+            if (size := store.size(file["path"])) is not None:
+                header, offset = store.header(file["path"]) if file["is_csv"] else (None, 0)
                 yield {**file, "size_bytes": size, "header": header, "text_offset": offset}
 
         schema = schemas.declare(files.schema, header=schemas.TEXT, text_offset=schemas.LONG)
@@ -95,13 +96,14 @@ class Bucket:
         spares a join to find a line's header.
         """
         all_bytes = files.agg(F.sum("size_bytes")).first()[0] or 0
-        tasks = max(task_slots(self.spark), all_bytes // (BLOCKS_PER_TASK * MAX_BLOCK_BYTES))
+        busy_slots = min(task_slots(self.spark), all_bytes // min(MIN_TASK_BYTES, self.block_bytes))
+        tasks = max(1, busy_slots, all_bytes // (BLOCKS_PER_TASK * MAX_BLOCK_BYTES))
         even_share = all_bytes // (BLOCKS_PER_TASK * tasks)
         block_bytes = min(max(even_share, MIN_BLOCK_BYTES), self.block_bytes)
 
-        def read(folder: Folder, block: dict) -> Iterable[dict]:
+        def read(store: BucketFiles, block: dict) -> Iterable[dict]:
             start = block["start"]
-            yield {**block, "text": folder.block(block["path"], start, start + block_bytes)}
+            yield {**block, "text": store.block(block["path"], start, start + block_bytes)}
 
         starts = F.sequence(offset.cast("long"), F.col("size_bytes") - 1, F.lit(block_bytes))
         ranges = (
@@ -115,16 +117,16 @@ class Bucket:
     def move_from_inbox(self, files: DataFrame, area: Column) -> None:
         """Move inbox files to the same subfolder of their ``area``. Safe to repeat after a stop."""
 
-        def move(folder: Folder, file: dict) -> None:
-            folder.move(file["path"], file["new_path"])
+        def move(store: BucketFiles, file: dict) -> None:
+            store.move(file["path"], file["new_path"])
 
         self._apply(self._spread(files.select("path", moved_path(area).alias("new_path"))), move)
 
     def restore(self, objects: DataFrame) -> "Bucket":
         """Write the objects of a bucket snapshot as files."""
 
-        def write(folder: Folder, file: dict) -> None:
-            folder.write(file["path"], file["content"])
+        def write(store: BucketFiles, file: dict) -> None:
+            store.write(file["path"], file["content"])
 
         files = objects.where(is_file()).select("path", F.col("content").cast("binary"))
         self._apply(files, write)
@@ -133,7 +135,7 @@ class Bucket:
     def _spread(self, files: DataFrame) -> DataFrame:
         return files.repartition(task_slots(self.spark), "path")
 
-    def _apply(self, files: DataFrame, action: Callable[[Folder, dict], None]) -> None:
+    def _apply(self, files: DataFrame, action: Callable[[BucketFiles, dict], None]) -> None:
         done = self._per_row(files, action, schemas.declare(path=schemas.TEXT))
         done.write.format("noop").mode("append").save()
 

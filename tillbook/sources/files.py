@@ -10,7 +10,7 @@ from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from tillbook.frames import conform, empty_frame
-from tillbook.runtime import setting_defaults, shared_location
+from tillbook.runtime import setting_defaults
 from tillbook.storage import Folder
 
 # Spark's defaults would cut timestamps to milliseconds, trim spaces and escape with backslashes.
@@ -58,7 +58,7 @@ class FolderTable:
 
     def exists(self) -> bool:
         """Tell whether the folder is there."""
-        return Folder(shared_location(self.spark, self.location)).exists()
+        return Folder(self.spark, self.location).exists()
 
     def read(self) -> DataFrame:
         """Scan the table; it is empty until it is first written."""
@@ -91,7 +91,7 @@ class FolderTable:
         if self.exists():
             related = self.read().join(rows.select(lookup_column).distinct(), lookup_column, "semi")
             rows = rows.exceptAll(related.select(*self.schema.names))
-        self.append(rows)
+        self.append(rows.hint("rebalance"))
 
     def _load(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
         options = {**READ_OPTIONS.get(self.file_format, {}), **self.options}

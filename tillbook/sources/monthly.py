@@ -7,7 +7,6 @@ deleted. One job writes to a table at a time.
 """
 
 import json
-import re
 import uuid
 from collections import Counter
 from collections.abc import Collection, Iterable
@@ -19,7 +18,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillbook.frames import conform, empty_frame
-from tillbook.runtime import shared_location
 from tillbook.storage import Folder
 
 UNDATED = 0
@@ -43,11 +41,11 @@ class MonthlyTable:
 
     def __init__(self, spark: SparkSession, location: str, schema: StructType, day: Column):
         self.spark = spark
-        self.location = shared_location(spark, location)
+        self.location = location
         self.schema = schema
         day = day.cast("date")
         self.month = F.coalesce(F.year(day) * 100 + F.month(day), F.lit(UNDATED))
-        self._folder = Folder(self.location)
+        self._folder = Folder(spark, location)
 
     def read(self, months: Collection[int] | None = None) -> DataFrame:
         """Scan the given months, or all. Later updates do not change what the scan returns."""
@@ -92,10 +90,8 @@ class MonthlyTable:
 
     def changed_by(self, label: str) -> set[int] | None:
         """The months that the update with this label changed; None if it has not taken effect."""
-        for key in self._records():
-            if key.endswith(_suffix(label)):
-                return set(json.loads(self._folder.read(key))["changed"])
-        return None
+        record = self._latest_record(label)
+        return set(record["changed"]) if record else None
 
     def compact(self, max_folders: int = 1) -> set[int]:
         """Rewrite the months that many small updates have spread over too many folders."""
@@ -105,24 +101,23 @@ class MonthlyTable:
 
     def unused_folders(self) -> list[str]:
         """Folders of replaced months and stopped updates, for a retention job to expire."""
-        batches = [key for key, _ in self._folder.entries("data")]
-        written = {folder for batch in batches for folder in self._month_folders(batch)}
-        unused = written.difference(self._current_folders())
+        unused = set(self._folder.matches("data/*/month=*")).difference(self._current_folders())
         return sorted(f"{self.location}/{folder}" for folder in unused)
 
     def _write(self, rows: DataFrame) -> list[str]:
         batch = f"data/{uuid.uuid4().hex}"
         rows.write.partitionBy("month").parquet(f"{self.location}/{batch}")
-        return self._month_folders(batch)
+        return self._folder.matches(f"{batch}/month=*")
 
     def _commit(
         self, added: list[str], replacing: Collection[int], label: str | None = None
     ) -> set[int]:
-        kept = [folder for folder in self._current_folders() if _month_of(folder) not in replacing]
+        latest = self._latest_record()
+        number = latest.get("number", 0) + 1
+        kept = [f for f in latest.get("folders", []) if _month_of(f) not in replacing]
         changed = {*replacing, *map(_month_of, added)}
-        record = json.dumps({"changed": sorted(changed), "folders": kept + added}, indent=1)
-        number = max((int(re.search(r"\d+", key)[0]) for key in self._records()), default=0) + 1
-        self._folder.write(f"updates/{number:010d}{_suffix(label)}", record.encode())
+        record = {"number": number, "changed": sorted(changed), "folders": kept + added}
+        self._folder.write(f"updates/{number:010d}{_suffix(label)}", json.dumps(record, indent=1))
         return changed
 
     def _scan(self, folders: list[str], schema: StructType) -> DataFrame:
@@ -130,15 +125,12 @@ class MonthlyTable:
             return empty_frame(self.spark, schema)
         return self.spark.read.schema(schema).parquet(*[f"{self.location}/{f}" for f in folders])
 
-    def _month_folders(self, batch: str) -> list[str]:
-        return sorted(key for key, _ in self._folder.entries(batch) if "/month=" in key)
-
-    def _records(self) -> list[str]:
-        return sorted(key for key, _ in self._folder.entries("updates") if key.endswith(".json"))
+    def _latest_record(self, label: str | None = None) -> dict:
+        key = self._folder.last_match(f"updates/*{_suffix(label)}")
+        return json.loads(self._folder.read(key)) if key else {}
 
     def _current_folders(self) -> list[str]:
-        records = self._records()
-        return json.loads(self._folder.read(records[-1]))["folders"] if records else []
+        return self._latest_record().get("folders", [])
 
 
 def _month_of(folder: str) -> int:

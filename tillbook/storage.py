@@ -1,146 +1,61 @@
-"""File access through PyArrow, for use inside Spark tasks.
+"""Small file operations beside Spark's tables, with Spark's own file systems and credentials."""
 
-Senders choose the names in the bucket. Spark's file sources skip empty files and names that
-start with ``_`` or ``.``, take ``[`` and ``*`` for patterns, and hold the whole listing in one
-process. Here each task opens just the keys it is handed. Text moves in blocks, never by line.
-"""
-
-import re
-import sys
 import uuid
-from collections.abc import Callable, Iterable, Iterator
-from contextlib import contextmanager
-from functools import cached_property
-
-from pyarrow import NativeFile, RecordBatch, Schema, fs
-from pyspark import cloudpickle
-
-# Tasks carry this module with them, so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 
-BYTE_ORDER_MARK = b"\xef\xbb\xbf"
-PROBE_BYTES = 16 * 1024
-BATCH_ROWS = 1024
-BATCH_BYTES = 1024 * 1024
-LINE_END = re.compile(rb"[\r\n]")
-UP_TO_HEADER_END = re.compile(rb"(?:\xef\xbb\xbf)?(?:[ \t]*(?:[\r\n]|\Z))*([^\r\n]*)")
+from py4j.java_gateway import JavaObject
+from pyspark.sql import SparkSession
 
 
 class Folder:
-    """The files below an absolute path or a URI, addressed by their relative keys."""
+    """A folder that Spark can reach. Keys and patterns are relative to it."""
 
-    def __init__(self, location: str):
+    def __init__(self, spark: SparkSession, location: str):
         self.location = location.rstrip("/")
-
-    def exists(self, key: str = "") -> bool:
-        """Tell whether there is a file or folder at ``key``."""
-        return self._store.get_file_info(self._path(key)).type != fs.FileType.NotFound
-
-    def size(self, key: str) -> int | None:
-        """The length of a file in bytes; None if there is no such file."""
-        return self._store.get_file_info(self._path(key)).size
-
-    def entries(self, key: str) -> Iterator[tuple[str, fs.FileInfo]]:
-        """Yield the key and details of each entry of a subfolder; nothing if it is absent."""
-        selector = fs.FileSelector(self._path(key), allow_not_found=True)
-        key_start = len(self._path("")) + 1
-        for info in self._store.get_file_info(selector):
-            yield info.path[key_start:], info
-
-    def read(self, key: str) -> bytes:
-        """The whole content of a small file."""
-        with self._store.open_input_file(self._path(key)) as file:
-            return file.read()
-
-    def write(self, key: str, content: bytes) -> None:
-        """Create a file that appears whole or not at all. A retry reuses a stopped draft."""
-        target = self._prepare(key)
-        draft = f"{target.rpartition('/')[0]}/.draft-{uuid.uuid5(uuid.NAMESPACE_URL, key).hex}"
-        with self._store.open_output_stream(draft, compression=None) as file:
-            file.write(content)
-        self._store.move(draft, target)
-
-    def move(self, key: str, new_key: str) -> None:
-        """Rename a file. Repeating a move that has already happened does nothing."""
-        try:
-            self._store.move(self._path(key), self._prepare(new_key))
-        except OSError:
-            if self.exists(key) or not self.exists(new_key):
-                raise
+        self._apache = spark._jvm.org.apache
+        self._path_class = self._apache.hadoop.fs.Path
+        self._store = self._path("").getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def exists(self) -> bool:
+        """Tell whether the folder is there."""
+        return self._store.exists(self._path(""))
+
+    def matches(self, pattern: str) -> list[str]:
+        """The keys that match a glob pattern, in order."""
+        return [_key(status, pattern) for status in self._store.globStatus(self._path(pattern))]
+
+    def last_match(self, pattern: str) -> str | None:
+        """The greatest key that matches a glob pattern, without fetching the others."""
+        found = self._store.globStatus(self._path(pattern))
+        return _key(found[-1], pattern) if found else None
+
+    def read(self, key: str) -> str:
+        """The text of a small file."""
+        with closing(self._store.open(self._path(key))) as file:
+            return self._apache.commons.io.IOUtils.toString(file, "UTF-8")
+
+    def write(self, key: str, text: str) -> None:
+        """Create a file that appears whole or not at all."""
+        draft = self._path(f"{key}.{uuid.uuid4().hex}.draft")
+        with closing(self._store.create(draft)) as file:
+            file.write(text.encode())
+        if not self._store.rename(draft, self._path(key)):
+            raise OSError(f"Could not create {self.location}/{key}.")
 
     @contextmanager
     def temporary_subfolder(self) -> Iterator[str]:
         """Make a new, uniquely named folder, yield its location and remove it afterwards."""
         key = f"temporary-{uuid.uuid4().hex}"
-        self._store.create_dir(self._path(key))
+        self._store.mkdirs(self._path(key))
         try:
             yield f"{self.location}/{key}"
         finally:
-            self._store.delete_dir(self._path(key))
-
-    def header(self, key: str) -> tuple[str, int]:
-        """A file's first non-blank line, however long, and the offset at which it ends."""
-        with self._store.open_input_file(self._path(key)) as file:
-            opening = file.read(PROBE_BYTES)
-            while (found := UP_TO_HEADER_END.match(opening)).end() == len(opening) < file.size():
-                opening += file.read(len(opening))
-        return found[1].decode(errors="replace"), found.end()
-
-    def block(self, key: str, start: int, stop: int) -> bytes:
-        """A byte range with both ends moved on to a line end, so that blocks tile the file."""
-        with self._store.open_input_file(self._path(key)) as file:
-            size = file.size()
-            first = _next_line_end(file, start, min(stop, size)) if start else 0
-            if first >= stop:
-                return b""
-            block = file.read_at(_next_line_end(file, stop, size) - first, first)
-        return block if start else block.removeprefix(BYTE_ORDER_MARK)
-
-    @cached_property
-    def _store_and_root(self) -> tuple[fs.FileSystem, str]:
-        if self.location.startswith("file:") or "://" not in self.location:
-            return fs.LocalFileSystem(), re.sub(r"^file:/+", "/", self.location)
-        return fs.FileSystem.from_uri(re.sub(r"^s3[an]://", "s3://", self.location))
-
-    @property
-    def _store(self) -> fs.FileSystem:
-        return self._store_and_root[0]
-
-    def _path(self, key: str) -> str:
-        parts = key.removesuffix("/").split("/") if key else []
-        if not {"", ".", ".."}.isdisjoint(parts):
-            raise ValueError(f"The key {key!r} does not name a file below {self.location}.")
-        return "/".join([self._store_and_root[1], *parts])
-
-    def _prepare(self, key: str) -> str:
-        path = self._path(key)
-        self._store.create_dir(path.rpartition("/")[0], recursive=True)
-        return path
-
-
-def for_each_row(
-    location: str, action: Callable[[Folder, dict], Iterable[dict] | None], output: Schema
-) -> Callable[[Iterator[RecordBatch]], Iterator[RecordBatch]]:
-    """Make a ``mapInArrow`` function of an action on one file or block, with bounded batches."""
-
-    def run(batches: Iterator[RecordBatch]) -> Iterator[RecordBatch]:
-        folder = Folder(location)
-        rows = (row for batch in batches for row in batch.to_pylist())
-        waiting, waiting_bytes = [], 0
-        for result in (result for row in rows for result in action(folder, row) or ()):
-            waiting.append(result)
-            waiting_bytes += len(result.get("text", b""))
-            if len(waiting) >= BATCH_ROWS or waiting_bytes >= BATCH_BYTES:
-                yield RecordBatch.from_pylist(waiting, output)
-                waiting, waiting_bytes = [], 0
-        if waiting:
-            yield RecordBatch.from_pylist(waiting, output)
+            self._store.delete(self._path(key), True)
 
-    return run
+    def _path(self, key: str) -> JavaObject:
+        return self._path_class(f"{self.location}/{key}")
 
 
-def _next_line_end(file: NativeFile, start: int, limit: int) -> int:
-    for offset in range(start, limit, PROBE_BYTES):
-        if found := LINE_END.search(file.read_at(min(PROBE_BYTES, limit - offset), offset)):
-            return offset + found.start()
-    return limit
+def _key(status: JavaObject, pattern: str) -> str:
+    return "/".join(status.getPath().toString().split("/")[-pattern.count("/") - 1 :])
