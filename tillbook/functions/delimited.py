@@ -23,8 +23,8 @@ def header_line(content: Column) -> Column:
 
 
 def after_header(content: Column) -> Column:
-    """Everything that follows the header line."""
-    return F.regexp_replace(content, _UP_TO_HEADER_END, "")
+    """Everything that follows the header line, with each CR turned into LF."""
+    return F.replace(F.regexp_replace(content, _UP_TO_HEADER_END, ""), F.lit("\r"), F.lit("\n"))
 
 
 def split_blocks(text: Column, characters: int) -> Column:
@@ -34,13 +34,13 @@ def split_blocks(text: Column, characters: int) -> Column:
 
 
 def split_lines(text: Column) -> Column:
-    """Cut a text at LF, CRLF or CR. The result may hold blank lines."""
-    return F.split(F.replace(text, F.lit("\r"), F.lit("\n")), "\n")
+    """Cut a text whose line ends have all been turned into LF. Blank lines stay."""
+    return F.split(text, "\n")
 
 
 def is_blank(line: Column) -> Column:
-    """Tell whether a line holds nothing but spaces and tabs."""
-    return ~line.rlike(r"[^ \t]")
+    """Tell whether a line holds nothing but spaces and tabs. The first byte settles most lines."""
+    return (line < "!") & ~line.rlike(r"[^ \t]")
 
 
 def split_fields(line: Column) -> Column:

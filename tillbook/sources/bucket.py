@@ -93,7 +93,7 @@ class Bucket:
 
         Blocks are dealt out independently, so a huge file is read and parsed by many tasks. Only
         the byte ranges are shuffled. The other columns of ``files`` travel with each block, which
-        spares a join to find a line's header.
+        spares a join to find a line's header. Each CR is turned into LF.
         """
         all_bytes = files.agg(F.sum("size_bytes")).first()[0] or 0
         busy_slots = min(task_slots(self.spark), all_bytes // min(MIN_TASK_BYTES, self.block_bytes))
@@ -102,8 +102,8 @@ class Bucket:
         block_bytes = min(max(even_share, MIN_BLOCK_BYTES), self.block_bytes)
 
         def read(store: BucketFiles, block: dict) -> Iterable[dict]:
-            start = block["start"]
-            yield {**block, "text": store.block(block["path"], start, start + block_bytes)}
+            text = store.block(block["path"], block["start"], block["start"] + block_bytes)
+            yield {**block, "text": text.replace(b"\r", b"\n")}
 
         starts = F.sequence(offset.cast("long"), F.col("size_bytes") - 1, F.lit(block_bytes))
         ranges = (
