@@ -1,5 +1,8 @@
 """The command line, from arguments to exit status."""
 
+import re
+from pathlib import Path
+
 import pytest
 
 from tests.support import csv_file, csv_line, moment, read_files, rows_of, sales_frame, write_files
@@ -42,6 +45,13 @@ def test_load_then_publish(spark, places, awkward_dir, tmp_path, monkeypatch):
         assert rows_of(DatabaseTable(spark, database, name).read(), "total_sales") == [(10,)]
 
 
+def test_rebuild_makes_marts_of_imported_sales(spark, places, awkward_dir):
+    warehouse = Warehouse(spark, places["warehouse"])
+    warehouse.sales.add(sales_frame(spark, {}, {"sales_date": None}))
+    assert run("rebuild", warehouse=places["warehouse"], data=awkward_dir) == 0
+    assert warehouse.customer_mart.months() == warehouse.sales_team_mart.months() == {0, 202401}
+
+
 def test_compact_lists_the_folders_that_it_has_merged(spark, places, capsys):
     stored = Warehouse(spark, places["warehouse"]).sales
     for _ in range(2):
@@ -76,6 +86,11 @@ def test_plans_are_listed_and_run(small_dir, capsys):
     assert "listed_files" in capsys.readouterr().out
 
 
+def test_every_plan_is_documented():
+    text = (Path(__file__).parents[1] / "docs" / "plans.md").read_text()
+    assert re.findall(r"^\| `(\w+)` \|", text, re.MULTILINE) == list(PLANS)
+
+
 def test_plans_take_settings(spark, small_dir, tmp_path):
     output = str(tmp_path / "customers")
     assert run("run", "generate_customers", data=small_dir, set="rows=3", output=output) == 0

@@ -258,7 +258,7 @@ def test_offers_are_new_ranked_and_complete(spark, data_dir):
         assert scores == sorted(scores, reverse=True)
 
 
-def test_offers_beat_popularity_on_later_purchases(spark, medium_dir):
+def test_offers_beat_popularity_on_later_purchases_that_they_never_saw(spark, medium_dir):
     sales = Dataset(spark, medium_dir).sales()
     histories = recommend.purchase_histories(sales, CUTOFF)
     offers = {"model": recommend.recommend(histories), "popular": recommend.most_popular(histories)}
@@ -270,6 +270,10 @@ def test_offers_beat_popularity_on_later_purchases(spark, medium_dir):
     assert hits["model"] > 1.1 * hits["popular"]
     assert recommend.held_out_hits(sales, CUTOFF, **offers) == hits
 
+    earlier_sales = sales.where(F.col("sales_date") <= CUTOFF).repartition(3)
+    blind = recommend.recommend(recommend.purchase_histories(earlier_sales, CUTOFF))
+    assert rows_of(blind) == rows_of(offers["model"])
+
 
 def test_the_demand_forecast_beats_repeating_the_last_week(spark, medium_dir):
     data = Dataset(spark, medium_dir)

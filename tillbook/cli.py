@@ -13,7 +13,7 @@ from typing import get_args
 from pyspark.sql import DataFrame
 
 from tillbook.jobs import ingest, protection, publish
-from tillbook.jobs.load import Load, utc_now
+from tillbook.jobs.load import Load, rebuild_marts, utc_now
 from tillbook.jobs.warehouse import CUSTOMER_MART_TABLE, SALES_TEAM_MART_TABLE, Warehouse
 from tillbook.operators.protect import Cipher
 from tillbook.plans.catalogue import PLANS
@@ -81,6 +81,14 @@ def _archive(options: argparse.Namespace) -> None:
     ingest.archive_inbox(Bucket(open_session(), options.bucket))
 
 
+def _rebuild(options: argparse.Namespace) -> None:
+    """Recompute both marts from the stored sales, such as after the dimensions have changed."""
+    spark = open_session()
+    warehouse = Warehouse(spark, options.warehouse)
+    months = options.months or warehouse.sales.table.months()
+    rebuild_marts(warehouse, Dataset(spark, options.data).dimensions(), months)
+
+
 def _compact(options: argparse.Namespace) -> None:
     """Merge the small folders of the stored sales, and list the folders that are out of use."""
     warehouse = Warehouse(open_session(), options.warehouse)
@@ -183,6 +191,7 @@ def _parser() -> argparse.ArgumentParser:
     loading = add("load", _load, "bucket", "warehouse", "data")
     watching = add("watch", _watch, "bucket", "warehouse", "data")
     add("archive", _archive, "bucket")
+    rebuilding = add("rebuild", _rebuild, "warehouse", "data")
     compacting = add("compact", _compact, "warehouse")
     publishing = add("publish", _publish, "warehouse", "report")
     protecting = add("protect", _protect, "data", "output")
@@ -193,8 +202,9 @@ def _parser() -> argparse.ArgumentParser:
     running.add_argument("plan", choices=PLANS, metavar="PLAN")
     running.add_argument("--set", action="append", default=[], metavar="NAME=VALUE")
     compacting.add_argument("--max-folders", type=int, default=32, help="allowed per month")
-    publishing.add_argument("--months", type=int, nargs="+", metavar="YYYYMM", help="default: all")
     watching.add_argument("--every", type=float, help="seconds between looks; default: look once")
+    for sub in (rebuilding, publishing):
+        sub.add_argument("--months", type=int, nargs="+", metavar="YYYYMM", help="default: all")
     for sub in (ingesting, loading):
         sub.add_argument("--run-time", type=datetime.fromisoformat, help="with zone; default: now")
     for sub in (protecting, restoring):

@@ -68,7 +68,11 @@ def segments(
 
 
 def tier_migration(sales: DataFrame, high: int = 5_000, middle: int = 1_000) -> DataFrame:
-    """Count the customers who move between spend tiers from one quarter to the next."""
+    """Count the customers who move between spend tiers from one quarter to the next.
+
+    A quarter's spend is ``high`` or ``middle`` from those amounts on, else ``low``; without any
+    sale the tier is ``none``. Quarters in which nobody bought are left out.
+    """
     quarter, spend = F.col("quarter"), F.col("spend")
     history = Window.partitionBy("customer_id").orderBy(quarter)
     bought_before = F.lag(quarter).over(history) == F.add_months(quarter, -3)
@@ -105,7 +109,10 @@ def tier_migration(sales: DataFrame, high: int = 5_000, middle: int = 1_000) ->
 
 
 def value_ranking(sales: DataFrame) -> DataFrame:
-    """All customers in order of lifetime spend, with deciles and running totals."""
+    """All customers in order of lifetime spend, with deciles and running totals.
+
+    Ties go to the lower id. Returns can push ``cumulative_share`` above 1 before the last row.
+    """
     totals = filled(sales, "customer_id").groupBy("customer_id")
     ranked = running_totals(
         totals.agg(total_or_zero().alias("total_sales")),
@@ -126,20 +133,24 @@ def value_ranking(sales: DataFrame) -> DataFrame:
 def profiles(sales: DataFrame, customers: DataFrame) -> DataFrame:
     """One record per account: first and last purchase, spend, and what it favours.
 
-    A favourite is the value on most rows; ties go to the least value. Each aggregate keeps one
-    entry per different day, product, store or seller, however many rows the account has.
+    A favourite is the value on most rows; ties go to the least value. Rows are first counted per
+    account and value, which spreads the walk-in account over many tasks.
     """
-    habits = (
-        filled(sales, "customer_id")
-        .groupBy("customer_id")
-        .agg(
-            F.min("sales_date").alias("first_sale"),
-            F.max("sales_date").alias("last_sale"),
-            F.size(F.collect_set("sales_date")).cast("long").alias("visit_days"),
-            F.size(F.collect_set("product_name")).cast("long").alias("products"),
-            total().alias("total_sales"),
-            *[F.mode(facet, deterministic=True).alias(name) for name, facet in FAVOURITES.items()],
+    known = filled(sales, "customer_id")
+    tallies = known.groupBy("customer_id", "sales_date").agg(total().alias("spend"))
+    for facet in FAVOURITES.values():
+        counts = filled(known, facet).groupBy("customer_id", facet).count()
+        candidate = record(rank=-F.col("count"), value=F.col(facet)).alias(facet)
+        tallies = tallies.unionByName(
+            counts.select("customer_id", candidate), allowMissingColumns=True
         )
+    habits = tallies.groupBy("customer_id").agg(
+        F.min("sales_date").alias("first_sale"),
+        F.max("sales_date").alias("last_sale"),
+        F.count("sales_date").alias("visit_days"),
+        F.count("product_name").alias("products"),
+        total("spend").alias("total_sales"),
+        *[F.min(facet)["value"].alias(name) for name, facet in FAVOURITES.items()],
     )
     return (
         customers.select("customer_id", full_name().alias("full_name"))
@@ -149,7 +160,10 @@ def profiles(sales: DataFrame, customers: DataFrame) -> DataFrame:
 
 
 def cohort_retention(sales: DataFrame, customers: DataFrame) -> DataFrame:
-    """For each joining month, how many of its customers buy in each later month, and for what."""
+    """For each joining month, how many of its customers buy in each later month, and for what.
+
+    ``retention`` is a share of all who joined, buyers or not. Earlier months' sales are left out.
+    """
     members = filled(customers, "customer_joining_date").select(
         "customer_id", month_start("customer_joining_date").alias("cohort")
     )
@@ -175,7 +189,11 @@ def cohort_retention(sales: DataFrame, customers: DataFrame) -> DataFrame:
 
 
 def lifecycle(sales: DataFrame) -> DataFrame:
-    """Each store's new, retained, returning and lapsed customers, month by month."""
+    """Each store's new, retained, returning and lapsed customers, month by month.
+
+    New ones never bought there before, retained ones did so the month before, and returning ones
+    only earlier. Lapsed ones bought there the month before but not in this one.
+    """
     month = F.col("month")
     history = Window.partitionBy("store_id", "customer_id").orderBy(month)
     last_active, next_month = F.lag(month).over(history), F.add_months(month, 1)

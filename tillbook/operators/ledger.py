@@ -118,7 +118,11 @@ def with_new_ids(events: DataFrame, ledger: DataFrame) -> DataFrame:
 
 
 def daily_activity(ledger: DataFrame) -> DataFrame:
-    """Runs, events, retries and load times per UTC day on which the runs started."""
+    """Runs, events, retries and load times per UTC day on which the runs started.
+
+    A retry is any registration of a file but its first. Load times run from the run's start to the
+    file's finish, in whole seconds; missing and negative ones are skipped.
+    """
     events = ledger.withColumn("run_date", utc_date("created_date"))
     is_attempt = has_status(REGISTERED) & F.col("file_location").isNotNull()
     counts = events.groupBy("run_date").agg(

@@ -41,7 +41,11 @@ def best_sellers(sales: DataFrame, places: int = 5) -> DataFrame:
 
 
 def abc_classes(sales: DataFrame, a_percent: int = 80, b_percent: int = 95) -> DataFrame:
-    """Class each store's products by the share of its takings that better products bring in."""
+    """Class each store's products by the share of its takings that better products bring in.
+
+    A product is in A while those before it hold less than ``a_percent``, so the best always is.
+    Products without a positive total are left out; ties go by name.
+    """
     totals = (
         filled(sales, "store_id", "product_name")
         .groupBy("store_id", "product_name")

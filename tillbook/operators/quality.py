@@ -4,7 +4,7 @@ import operator
 from datetime import date
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillbook import schemas
@@ -38,7 +38,10 @@ def latest_loads(sales: DataFrame) -> DataFrame:
 
 
 def late_arrivals(sales: DataFrame) -> DataFrame:
-    """Each store's sales by the days that they took to arrive, and what missed its month."""
+    """Each store's sales by the days that they took to arrive, and what missed its month.
+
+    ``after_month_end`` is the money loaded in a later calendar month than it was taken in.
+    """
     loaded_on = utc_date("loaded_at")
     lag = F.datediff(loaded_on, "sales_date")
     band = (
@@ -89,7 +92,10 @@ def missing_days(sales: DataFrame, stores: DataFrame, first: date, last: date) -
 
 
 def unmatched_keys(sales: DataFrame, dimensions: Dimensions) -> DataFrame:
-    """The keys, null included, that a dimension lacks, with the sales that depend on them."""
+    """The keys, null included, that a dimension lacks, with the sales that depend on them.
+
+    A sale that fails several dimensions counts under each.
+    """
 
     def unmatched(dimension: str, key: str) -> DataFrame:
         orphans = join_lookup(sales, dimensions.keys(key), [key], "left_anti")
@@ -110,7 +116,10 @@ def unmatched_keys(sales: DataFrame, dimensions: Dimensions) -> DataFrame:
 
 
 def reconcile_with_marts(sales: DataFrame, dimensions: Dimensions) -> DataFrame:
-    """Split each month's stored sales into what reaches the marts and what each join loses."""
+    """Split each month's stored sales into what reaches the marts and what each join loses.
+
+    A sale is lost to the first of customer, store and seller that is unknown, so the parts add up.
+    """
     for dimension, key in DIMENSION_KEYS.items():
         known = dimensions.keys(key).withColumn(f"in_{dimension}", F.lit(True))
         sales = join_lookup(sales, known, [key], "left")
@@ -135,34 +144,33 @@ def reconcile_with_marts(sales: DataFrame, dimensions: Dimensions) -> DataFrame:
 def audit_rules(sales: DataFrame, dimensions: Dimensions) -> DataFrame:
     """Count, per source file, the rows that break each business rule.
 
-    Identical rows are collapsed before any shuffle and weighted by their copies.
+    A sale is too early if it predates its customer, store or seller. A comparison with a null or
+    an unknown key finds no fault. Repeats are rows that equal another in all but the load time.
     """
-    day = F.col("sales_date")
-    rows = sales.groupBy(*schemas.INGESTED_SALE.names).agg(
-        F.count("*").alias("copies"), F.count_if(day > utc_date("loaded_at")).alias("future")
-    )
+    day, price, quantity = F.col("sales_date"), F.col("price"), F.col("quantity")
+    gaps = [F.col(name).isNull() for name in schemas.DELIVERED_SALE.names]
+    faults = {
+        "incomplete_rows": reduce(operator.or_, gaps),
+        "wrong_totals": F.col("total_cost") != price * quantity,
+        "non_positive": (price <= 0) | (quantity <= 0),
+        "future_dates": day > utc_date("loaded_at"),
+    }
     beginnings = {
         "store_id": "store_opening_date",
         "sales_person_id": "joining_date",
         "customer_id": "customer_joining_date",
     }
+    flagged = sales.withColumns(faults)
     for key, beginning in beginnings.items():
-        rows = join_lookup(rows, dimensions.keyed(key).select(key, beginning), [key], "left")
-
-    def rows_where(fault: Column) -> Column:
-        return F.sum(F.when(fault, F.col("copies")).otherwise(0))
-
-    price, quantity = F.col("price"), F.col("quantity")
-    gaps = [F.col(name).isNull() for name in schemas.DELIVERED_SALE.names]
-    return rows.groupBy("source_file").agg(
-        F.sum("copies").alias("sale_rows"),
-        rows_where(reduce(operator.or_, gaps)).alias("incomplete_rows"),
-        rows_where(F.col("total_cost") != price * quantity).alias("wrong_totals"),
-        rows_where((price <= 0) | (quantity <= 0)).alias("non_positive"),
-        F.sum("future").alias("future_dates"),
-        rows_where(day < F.greatest(*beginnings.values())).alias("too_early"),
-        F.sum(F.col("copies") - 1).alias("repeated_rows"),
+        flagged = join_lookup(flagged, dimensions.keyed(key).select(key, beginning), [key], "left")
+    counts = flagged.groupBy("source_file").agg(
+        F.count("*").alias("sale_rows"),
+        *[F.count_if(name).alias(name) for name in faults],
+        F.count_if(day < F.greatest(*beginnings.values())).alias("too_early"),
     )
+    different = sales.select(*schemas.INGESTED_SALE.names).distinct().groupBy("source_file").count()
+    repeats = (F.col("sale_rows") - F.col("count")).alias("repeated_rows")
+    return counts.join(different, "source_file").select(*counts.columns, repeats)
 
 
 def unbacked_returns(sales: DataFrame) -> DataFrame:

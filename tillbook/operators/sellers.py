@@ -13,7 +13,11 @@ from tillbook.operators.periods import prevailing_periods
 
 
 def discounts(sales: DataFrame, products: DataFrame) -> DataFrame:
-    """What each seller gave away per month, against the list price in force on the day."""
+    """What each seller gave away per month, against the list price in force on the day.
+
+    That is the old price before the catalogue's last change and the current one from then on.
+    Returns, and sales without a list price, are left out.
+    """
     price, quantity, list_price = F.col("price"), F.col("quantity"), F.col("list_price")
     purchases = filled(sales, "sales_date", "sales_person_id", "price").where(quantity > 0)
     before_change = F.col("sales_date") < utc_date("updated_date")
@@ -83,7 +87,10 @@ def store_periods(sales: DataFrame) -> DataFrame:
 
 
 def team_rollup(sales: DataFrame, sales_team: DataFrame) -> DataFrame:
-    """Each person's monthly sales together with those of everyone below them, at any depth."""
+    """Each person's monthly sales together with those of everyone below them, at any depth.
+
+    Only ``manager_id`` decides who is below whom. People on a cycle all have the same team.
+    """
     reporting_lines = sales_team.select("id", "manager_id").toDF("node", "parent")
     teams = ancestors(reporting_lines).toDF("sales_person_id", "person_id")
     sizes = teams.groupBy("person_id").agg(F.count("*").alias("team_size"))

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from math import ceil
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tillbook import schemas
@@ -18,6 +18,7 @@ from tillbook.runtime import checkpoint, materialize, task_slots
 CUSTOMER_SKETCH_BITS = 14
 # 2^17 registers give 0.3%, which leaves room for the three estimates behind an overlap.
 OVERLAP_SKETCH_BITS = 17
+MERGE_LANES = 256
 QUANTILE_ACCURACY = 2_000
 EXACT_IN_A_DOUBLE = 1e13
 
@@ -103,18 +104,26 @@ def heavy_hitters(sales: DataFrame, share: float = 0.005, tolerance: float = 0.0
     """
     if not 0 < tolerance < share:
         raise ValueError("The tolerance must lie between 0 and the share.")
-    counters, places = ceil(4 / tolerance), ceil(2 / (share - tolerance))
-    leaders = [
-        record(
-            kind=F.lit(kind),
-            top=F.expr(f"approx_top_k({column}, {places}, {max(counters, places)})").cast(
-                "array<struct<member:string,estimated_rows:bigint>>"
-            ),
-        )
-        for kind, column in MEMBER_KINDS.items()
-    ]
+    places = ceil(2 / (share - tolerance))
+    counters = max(ceil(4 / tolerance), places)
+    partial_sketches = _in_lanes(sales).agg(
+        F.count("*").alias("rows"),
+        *[
+            F.expr(f"approx_top_k_accumulate({column}, {counters})").alias(column)
+            for column in MEMBER_KINDS.values()
+        ],
+    )
+
+    def top(column: str) -> Column:
+        merged = f"approx_top_k_combine({column}, {counters})"
+        found = F.expr(f"approx_top_k_estimate({merged}, {places})")
+        return found.cast("array<struct<member:string,estimated_rows:bigint>>")
+
+    leaders = [record(kind=F.lit(kind), top=top(column)) for kind, column in MEMBER_KINDS.items()]
+    # The constant group keeps empty partitions out of the merge, which cannot handle them.
     return (
-        sales.agg(F.count("*").alias("total_rows"), F.array(*leaders).alias("leaders"))
+        partial_sketches.groupBy(F.lit(True))
+        .agg(F.sum("rows").alias("total_rows"), F.array(*leaders).alias("leaders"))
         .select("total_rows", F.inline("leaders"))
         .select("kind", F.inline("top"), "total_rows")
         .where(F.col("member").isNotNull())
@@ -129,9 +138,10 @@ def store_overlap(sales: DataFrame) -> DataFrame:
     customer who shops everywhere costs no more than any other.
     """
     sketches = materialize(
-        filled(sales, "customer_id", "store_id")
-        .groupBy("store_id")
+        _in_lanes(filled(sales, "customer_id", "store_id"), "store_id")
         .agg(F.hll_sketch_agg("customer_id", OVERLAP_SKETCH_BITS).alias("sketch"))
+        .groupBy("store_id")
+        .agg(F.hll_union_agg("sketch").alias("sketch"))
         .withColumn("customers", F.hll_sketch_estimate("sketch")),
         "store-sketches",
     )
@@ -157,3 +167,8 @@ def store_overlap(sales: DataFrame) -> DataFrame:
         either,
         F.greatest(F.least(both, either), F.lit(0)).alias("shared_customers"),
     )
+
+
+def _in_lanes(sales: DataFrame, *keys: str) -> GroupedData:
+    """Group for a first merge of large sketches, so that no task gets one from every input task."""
+    return sales.withColumn("lane", F.spark_partition_id() % MERGE_LANES).groupBy("lane", *keys)

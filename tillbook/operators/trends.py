@@ -19,7 +19,10 @@ PAYMENT_MODES = ("cash", "card", "wallet", "voucher", "upi")
 
 
 def month_over_month(sales: DataFrame) -> DataFrame:
-    """Each product's, store's and seller's month beside the calendar month before it."""
+    """Each product's, store's and seller's month beside the calendar month before it.
+
+    A month that follows one without sales has no previous total. Null is a member of its own.
+    """
     level = F.coalesce(*[F.when(F.grouping(key) == 0, name) for name, key in LEVELS.items()])
     totals = (
         filled(sales, "sales_date")
@@ -191,7 +194,11 @@ def rolling_store_sales(sales: DataFrame) -> DataFrame:
 
 
 def payment_mix(sales: DataFrame) -> DataFrame:
-    """The payment modes of each store and month, recovered from the folded extra column."""
+    """The payment modes of each store and month, recovered from the folded extra column.
+
+    The mode is the first comma-separated piece that names one, whatever its case and padding. It
+    is ``unknown`` if none does, and ``not_sent`` if the file had no extra columns.
+    """
     extras = F.col("additional_column")
     first_mode = rf"(?i)(?:\A|,) *+({'|'.join(PAYMENT_MODES)}) *+(?:,|\z)"
     as_written = sales.groupBy(
