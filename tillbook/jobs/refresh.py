@@ -1,12 +1,13 @@
-"""A stored customer mart that takes in new sales without reading the earlier ones again."""
+"""Stored marts that take in new sales without reading the earlier ones again."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook import schemas
 from tillbook.dimensions import Dimensions
+from tillbook.functions.money import total
 from tillbook.operators.joins import join_null_safe
-from tillbook.operators.marts import customer_mart
+from tillbook.operators.marts import STANDARD_SCHEME, IncentiveScheme, customer_mart, seller_totals
 from tillbook.runtime import checkpoint
 from tillbook.sources.monthly import MonthlyTable
 
@@ -60,3 +61,38 @@ class IncrementalCustomerMart:
             }
         )
         self.table.update(merged, replacing=months, label=increment)
+
+
+class IncrementalSalesTeamMart:
+    """The sales-team mart. New sales, or returns, can move an incentive to another seller."""
+
+    def __init__(
+        self, spark: SparkSession, location: str, scheme: IncentiveScheme = STANDARD_SCHEME
+    ):
+        self.table = MonthlyTable(spark, location, schemas.SALES_TEAM_MART, F.col("sales_month"))
+        self.scheme = scheme
+
+    def read(self) -> DataFrame:
+        """The mart as it stands."""
+        return self.table.read()
+
+    def merge(self, sales: DataFrame, dimensions: Dimensions, increment: str) -> set[int]:
+        """Add sales to their months, award those months' incentives anew and return the months.
+
+        ``increment`` names these sales; merging the same name again changes nothing.
+        """
+        if (months := self.table.changed_by(increment)) is not None:
+            return months
+        additions = checkpoint(seller_totals(sales, dimensions))
+        months = self.table.months_of(additions)
+        stored = self.table.read(months).drop("incentive").withColumn("is_new", F.lit(False))
+        merged = (
+            stored.unionByName(additions.withColumn("is_new", F.lit(True)))
+            .groupBy("store_id", "sales_person_id", "sales_month")
+            .agg(
+                F.max_by("full_name", "is_new").alias("full_name"),
+                total("total_sales").alias("total_sales"),
+            )
+            .withColumn("incentive", self.scheme.payout("total_sales"))
+        )
+        return self.table.update(merged, replacing=months, label=increment)

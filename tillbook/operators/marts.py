@@ -72,7 +72,7 @@ def customer_mart_of_enriched(enriched: DataFrame) -> DataFrame:
 
 def seller_totals(sales: DataFrame, dimensions: Dimensions) -> DataFrame:
     """Each seller's sales per store and month, with their name."""
-    totals = per_seller_month(sales, dimensions, total().alias("total_sales"))
+    totals = _per_seller_month(sales, dimensions, total().alias("total_sales"))
     names = dimensions.keyed("sales_person_id").select(
         "sales_person_id", full_name().alias("full_name")
     )
@@ -98,7 +98,7 @@ def incentive_restatement(
     A month closes, and its incentives are paid, as ``closing_day`` of the next one begins in UTC.
     """
     on_time = utc_date("loaded_at") < F.date_add(F.last_day("sales_date"), closing_day)
-    totals = per_seller_month(
+    totals = _per_seller_month(
         sales.where(F.col("sales_date").isNotNull()),
         dimensions,
         total(F.when(on_time, F.col("total_cost"))).alias("at_close"),
@@ -131,7 +131,7 @@ def with_customer_month_total(sales: DataFrame) -> DataFrame:
     return join_lookup(keyed, totals, key, "left", null_safe=True).drop("_month")
 
 
-def per_seller_month(sales: DataFrame, dimensions: Dimensions, *measures: Column) -> DataFrame:
+def _per_seller_month(sales: DataFrame, dimensions: Dimensions, *measures: Column) -> DataFrame:
     """Aggregate the sales that reach the marts by store, seller and ``sales_month``."""
     return (
         with_known(sales, dimensions, "store_id", "sales_person_id", "customer_id")

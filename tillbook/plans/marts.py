@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillbook import schemas
 from tillbook.jobs import publish
-from tillbook.jobs.refresh import IncrementalCustomerMart
+from tillbook.jobs.refresh import IncrementalCustomerMart, IncrementalSalesTeamMart
 from tillbook.jobs.warehouse import CUSTOMER_MART_TABLE, SALES_TEAM_MART_TABLE
 from tillbook.operators import enrich, marts
 from tillbook.runtime import run_together, scratch_folder
@@ -99,6 +99,18 @@ def refresh_customer_mart(
     return mart.read_changes("new")
 
 
+def refresh_sales_team_mart(
+    spark: SparkSession, data_dir: str, new_since: datetime = NEW_SALES_SINCE
+) -> DataFrame:
+    """Store the sales-team mart of earlier loads, then merge the newer loads into it."""
+    data = Dataset(spark, data_dir)
+    sales, dimensions, is_new = data.sales(), data.dimensions(), F.col("loaded_at") >= new_since
+    mart = IncrementalSalesTeamMart(spark, scratch_folder(spark, SALES_TEAM_MART_TABLE))
+    mart.merge(sales.where(~is_new), dimensions, "earlier")
+    mart.merge(sales.where(is_new), dimensions, "new")
+    return mart.read()
+
+
 def publish_partitioned_mart(
     spark: SparkSession, data_dir: str, new_since: datetime = NEW_SALES_SINCE
 ) -> DataFrame:

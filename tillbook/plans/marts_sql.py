@@ -87,6 +87,8 @@ FROM matched JOIN dim_customer USING (customer_id)
 GROUP BY ALL
 """
 
+REFRESH_SALES_TEAM_MART = SALES_TEAM_MONTHLY_MART
+
 PUBLISH_PARTITIONED_MART = f"""
 WITH {MARTS}
 SELECT sales_month, store_id, sales_person_id, full_name, total_sales,

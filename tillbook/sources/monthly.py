@@ -100,7 +100,10 @@ class MonthlyTable:
         return self.update(self.read(scattered), scattered) if scattered else set()
 
     def unused_folders(self) -> list[str]:
-        """Folders of replaced months and stopped updates, for a retention job to expire."""
+        """Folders of replaced months and stopped updates, for a retention job to expire.
+
+        Ask while no job is writing, since the draft of a running one looks the same.
+        """
         unused = set(self._folder.matches("data/*/month=*")).difference(self._current_folders())
         return sorted(f"{self.location}/{folder}" for folder in unused)
 

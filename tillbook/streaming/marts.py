@@ -6,18 +6,18 @@ from pyspark.sql import functions as F
 from tillbook import schemas
 from tillbook.dimensions import Dimensions
 from tillbook.frames import filled
-from tillbook.functions.money import total
-from tillbook.jobs.refresh import IncrementalCustomerMart
-from tillbook.operators.marts import STANDARD_SCHEME, IncentiveScheme, per_seller_month
-from tillbook.runtime import checkpoint
+from tillbook.jobs.refresh import IncrementalCustomerMart, IncrementalSalesTeamMart
+from tillbook.operators.marts import STANDARD_SCHEME, IncentiveScheme
 from tillbook.sources.monthly import MonthlyTable
 from tillbook.streaming.job import StreamingJob
 
-SELLER_MONTH = schemas.declare(
-    store_id=schemas.LONG, sales_month=schemas.TEXT, sales_person_id=schemas.LONG
+LEADER = schemas.declare(
+    store_id=schemas.LONG,
+    sales_month=schemas.TEXT,
+    sales_person_id=schemas.LONG,
+    total_sales=schemas.TOTAL,
+    incentive=schemas.TOTAL,
 )
-STANDING = schemas.declare(SELLER_MONTH, total_sales=schemas.TOTAL)
-LEADER = schemas.declare(STANDING, incentive=schemas.TOTAL)
 
 
 class CustomerMartStream(StreamingJob):
@@ -42,7 +42,7 @@ class CustomerMartStream(StreamingJob):
 class IncentiveBoardStream(StreamingJob):
     """Keeps a board of each store's leading sellers of the month and what they stand to earn.
 
-    All sellers' standings are stored too, since a return can hand the lead to someone who sold
+    The whole sales-team mart is kept too, since a return can hand the lead to someone who sold
     nothing in the batch.
     """
 
@@ -55,26 +55,13 @@ class IncentiveBoardStream(StreamingJob):
     ):
         super().__init__(spark, location)
         self.dimensions = dimensions
-        self.scheme = scheme
-        month = F.col("sales_month")
-        self.standings = MonthlyTable(spark, f"{location}/standings", STANDING, month)
-        self.board = MonthlyTable(spark, f"{location}/board", LEADER, month)
+        self.mart = IncrementalSalesTeamMart(spark, f"{location}/mart", scheme)
+        self.board = MonthlyTable(spark, f"{location}/board", LEADER, F.col("sales_month"))
 
     def store(self, batch: DataFrame, label: str) -> None:
-        counted = filled(batch, "sales_date", "total_cost")
-        gains = checkpoint(per_seller_month(counted, self.dimensions, total().alias("total_sales")))
-        months = self.standings.months_of(gains)
-        summed = (
-            gains.unionByName(self.standings.read(months))
-            .groupBy(*SELLER_MONTH.names)
-            .agg(total("total_sales").alias("total_sales"))
-        )
-        months = self.standings.update(summed, replacing=months, label=label)
-
-        ranked = self.standings.read(months).select(
-            "*",
-            self.scheme.wins("total_sales").alias("leads"),
-            self.scheme.payout("total_sales").alias("incentive"),
+        months = self.mart.merge(filled(batch, "sales_date"), self.dimensions, label)
+        ranked = self.mart.table.read(months).withColumn(
+            "leads", self.mart.scheme.wins("total_sales")
         )
         self.board.update(ranked.where("leads"), replacing=months, label=label)
 
