@@ -30,13 +30,15 @@ def pairs_frame(spark, names, pairs):
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 @pytest.mark.parametrize("null_safe", [False, True])
-def test_a_spread_join_equals_a_plain_one(spark, as_if_large, how, null_safe):
+def test_a_spread_join_equals_a_plain_one_and_shuffles_once(spark, as_if_large, how, null_safe):
     key = F.expr("CASE id % 4 WHEN 0 THEN 2 WHEN 1 THEN NULL WHEN 2 THEN -1 ELSE id DIV 4 END")
     facts = spark.range(4_000).select(key.alias("key"), "id")
     lookup = pairs_frame(spark, ["key", "value"], [(None, 0), *((n, -n) for n in range(500))])
     plain_join = join_null_safe if null_safe else type(facts).join
     plain = plain_join(facts, lookup, ["key"], how)
-    assert rows_of(join_lookup(facts, lookup, ["key"], how, null_safe=null_safe)) == rows_of(plain)
+    spread = join_lookup(facts, lookup, ["key"], how, null_safe=null_safe)
+    assert rows_of(spread) == rows_of(plain)
+    assert plan_of(spread).count("Exchange") == 2
 
 
 def test_identical_rows_of_a_hot_key_are_spread_over_all_tasks(spark, as_if_large):

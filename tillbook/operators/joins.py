@@ -62,7 +62,19 @@ def join_lookup(
     salted_facts = facts.withColumn("_target", home + F.spark_partition_id() % salts)
     salted_lookup = lookup.withColumn("_target", F.explode(F.sequence(home, home + salts - 1)))
     placed = [side.repartitionById(partitions, "_target") for side in (salted_facts, salted_lookup)]
-    return _join(*placed, [*on, "_target"], how, nullable).drop("_target")
+    return _join_in_place(*placed, [*on, "_target"], how, nullable).drop("_target")
+
+
+def _join_in_place(
+    facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str, nullable: Sequence[str]
+) -> DataFrame:
+    """Avoid semi and anti joins, which Spark would move below the placement and shuffle anew."""
+    if how in ("inner", "left"):
+        return _join(facts, lookup, on, how, nullable)
+    keys = lookup.select(*on).distinct().withColumn("_found", F.lit(True))
+    is_found = F.col("_found").isNotNull()
+    marked = _join(facts, keys, on, "left", nullable)
+    return marked.where(is_found if how == "left_semi" else ~is_found).drop("_found")
 
 
 def _join(
