@@ -4,6 +4,7 @@ import logging
 
 import pytest
 
+from tests.stops import stopping_after
 from tests.support import (
     csv_file,
     csv_line,
@@ -13,7 +14,6 @@ from tests.support import (
     read_files,
     rows_of,
     sales_frame,
-    stopping_after,
     write_files,
 )
 from tillbook import schemas

@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests import awkward
+from tests.stops import stopping_after
 from tests.support import (
     USUAL_SALE,
     arrow_table,
@@ -15,7 +16,6 @@ from tests.support import (
     csv_line,
     read_files,
     rows_of,
-    stopping_after,
     write_files,
 )
 from tillbook import schemas
