@@ -47,3 +47,17 @@ def running_totals(rows: DataFrame, order: Sequence[Column | str], **amounts: Co
 def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
     """Number all rows from 1 without gaps, in an ``order`` that tells them apart."""
     return running_totals(rows, order, **{name: F.lit(1)}).drop(f"all_{name}")
+
+
+def number_within(
+    rows: DataFrame, groups: Sequence[str], order: Sequence[Column | str], name: str
+) -> DataFrame:
+    """Number the rows of each group from 1, without bringing a group together in one task.
+
+    A closing row behind each group takes the group's size off the running count again.
+    """
+    closing = rows.groupBy(*groups).agg((-F.count("*")).alias("_step"))
+    steps = rows.withColumn("_step", F.lit(1)).unionByName(closing, allowMissingColumns=True)
+    step = F.col("_step")
+    counted = running_totals(steps, [*groups, step < 0, *order], **{name: step})
+    return counted.where(step > 0).select(*rows.columns, name)

@@ -35,11 +35,11 @@ class Folder:
         with closing(self._store.open(self._path(key))) as file:
             return self._apache.commons.io.IOUtils.toString(file, "UTF-8")
 
-    def write(self, key: str, text: str) -> None:
+    def write(self, key: str, content: str | bytes) -> None:
         """Create a file that appears whole or not at all."""
         draft = self._path(f"{key}.{uuid.uuid4().hex}.draft")
         with closing(self._store.create(draft)) as file:
-            file.write(text.encode())
+            file.write(content.encode() if isinstance(content, str) else content)
         if not self._store.rename(draft, self._path(key)):
             raise OSError(f"Could not create {self.location}/{key}.")
 
