@@ -37,7 +37,7 @@ def collect_baskets(sales: DataFrame, min_baskets: int) -> Baskets:
     names = materialize(coded, "product-codes")
     # A set of codes is bounded by the catalogue, however many rows the basket has.
     contents = materialize(
-        join_lookup(purchases, names, ["product_name"], "left")
+        join_lookup(purchases, names, ["product_name"], "left", salt_by=BASKET)
         .groupBy(*BASKET)
         .agg(F.sort_array(F.collect_set("code")).alias("products"))
         .select("products"),
@@ -130,6 +130,7 @@ def _narrow(holders: DataFrame, found: DataFrame, items: list[str]) -> DataFrame
     *stem, last = items
     endings = found.groupBy(*stem).agg(F.collect_list(last).alias("endings"))
     with_stem = holders.where(F.size("products") > 2).withColumn(stem[-1], F.explode("products"))
-    matched = join_lookup(with_stem, endings.where(F.size("endings") > 1), stem)
+    branching = endings.where(F.size("endings") > 1)
+    matched = join_lookup(with_stem, branching, stem, salt_by=["products"])
     narrowed = compute_once(matched, rest=F.array_intersect("products", "endings"))
     return narrowed.where(F.size("rest") > 1).select(*stem, F.col("rest").alias("products"))

@@ -12,7 +12,7 @@ from tillbook.functions.delimited import (
     split_lines,
     strict_value,
 )
-from tillbook.functions.money import or_zero, total, total_or_zero
+from tillbook.functions.money import or_zero, total
 from tillbook.functions.paths import is_file
 from tillbook.operators.csv_lines import is_valid, parse_text, split_text
 from tillbook.operators.headers import delivery_outcome, file_counts, is_accepted
@@ -120,13 +120,14 @@ def extra_values(checked: DataFrame) -> DataFrame:
 def load_completeness(checked: DataFrame, sales: DataFrame) -> DataFrame:
     """Compare each accepted file's valid lines with the rows of its latest load.
 
-    The ledger cannot tell that a load stored only half of a file; the file itself can.
+    The ledger cannot tell that a load stored only half of a file; the file itself can. Every
+    accepted file has a row, and one without valid lines is complete if nothing is stored of it.
     """
     delivered = (
         parse_text(accepted_text(checked))
         .where(is_valid())
         .groupBy("path")
-        .agg(F.count("*").alias("valid_lines"), total_or_zero().alias("delivered_total"))
+        .agg(record(rows=F.count("*"), amount=total()).alias("file"))
     )
     stored = (
         sales.groupBy(F.col("source_file").alias("path"), "loaded_at")
@@ -134,18 +135,27 @@ def load_completeness(checked: DataFrame, sales: DataFrame) -> DataFrame:
         .groupBy("path")
         .agg(F.max_by("load", "loaded_at").alias("load"))
     )
-    rows, amount = F.coalesce("load.rows", F.lit(0)), or_zero("load.amount")
+    lines, delivered_total = F.zeroifnull("file.rows"), or_zero("file.amount")
+    rows, stored_total = F.zeroifnull("load.rows"), or_zero("load.amount")
     finding = (
-        F.when(rows == 0, "not_stored")
-        .when(rows < F.col("valid_lines"), "partly_stored")
-        .when((rows > F.col("valid_lines")) | (amount != F.col("delivered_total")), "differs")
-        .otherwise("complete")
+        F.when((rows == lines) & (stored_total == delivered_total), "complete")
+        .when(rows >= lines, "differs")
+        .when(rows > 0, "partly_stored")
+        .otherwise("not_stored")
     )
-    return delivered.join(stored, "path", "left").select(
-        *delivered.columns,
-        rows.alias("stored_rows"),
-        amount.alias("stored_total"),
-        finding.alias("finding"),
+    return (
+        checked.where(is_accepted())
+        .select("path")
+        .join(delivered, "path", "left")
+        .join(stored, "path", "left")
+        .select(
+            "path",
+            lines.alias("valid_lines"),
+            delivered_total.alias("delivered_total"),
+            rows.alias("stored_rows"),
+            stored_total.alias("stored_total"),
+            finding.alias("finding"),
+        )
     )
 
 
@@ -171,7 +181,7 @@ def duplicate_files(objects: DataFrame) -> DataFrame:
         .where(F.col("copies") > 1)
     )
     return (
-        join_lookup(digests, repeated, ["digest"])
+        join_lookup(digests, repeated, ["digest"], salt_by=["path"])
         .where(F.col("path") != F.col("original_path"))
         .select("path", "original_path", "copies", "size_bytes")
     )

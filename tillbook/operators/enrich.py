@@ -10,10 +10,22 @@ from tillbook.operators.joins import join_lookup
 SALE_COLUMNS = ("customer_id", "store_id", "sales_date", "sales_person_id", "total_cost")
 
 
+def join_dimension(
+    sales: DataFrame, dimension: DataFrame, sale_column: str, how: str = "inner"
+) -> DataFrame:
+    """Join sales to a dimension by one of their keys.
+
+    Only customers grow with the sales, so only their join is salted. Make it the first of several,
+    so that its hot keys are found on the plain sales.
+    """
+    salt_by = _varying_columns(sales, sale_column) if sale_column == "customer_id" else ()
+    return join_lookup(sales, dimension, [sale_column], how, salt_by=salt_by)
+
+
 def with_known(sales: DataFrame, dimensions: Dimensions, *sale_columns: str) -> DataFrame:
     """Keep the sales whose given keys all exist in their dimensions."""
     for column in sale_columns:
-        sales = join_lookup(sales, dimensions.keys(column), [column], "left_semi")
+        sales = join_dimension(sales, dimensions.keys(column), column, "left_semi")
     return sales
 
 
@@ -22,7 +34,7 @@ def join_customer(sales: DataFrame, customers: DataFrame) -> DataFrame:
     details = customers.select(
         "customer_id", "first_name", "last_name", "address", "pincode", "phone_number"
     )
-    return join_lookup(sales, details, ["customer_id"])
+    return join_dimension(sales, details, "customer_id")
 
 
 def join_store(sales: DataFrame, stores: DataFrame) -> DataFrame:
@@ -30,7 +42,7 @@ def join_store(sales: DataFrame, stores: DataFrame) -> DataFrame:
     details = stores.select(
         F.col("id").alias("store_id"), F.col("address").alias("store_address"), "store_manager_name"
     )
-    return join_lookup(sales, details, ["store_id"])
+    return join_dimension(sales, details, "store_id")
 
 
 def join_sales_team(sales: DataFrame, sales_team: DataFrame) -> DataFrame:
@@ -42,7 +54,7 @@ def join_sales_team(sales: DataFrame, sales_team: DataFrame) -> DataFrame:
         "joining_date",
         *[F.col(name).alias(f"sales_person_{name}") for name in shared_names],
     )
-    return join_lookup(sales, details, ["sales_person_id"])
+    return join_dimension(sales, details, "sales_person_id")
 
 
 def enrich_sales(sales: DataFrame, dimensions: Dimensions) -> DataFrame:
@@ -62,7 +74,8 @@ def with_product(sales: DataFrame, products: DataFrame, how: str) -> DataFrame:
     catalogue = products.groupBy(F.col("name").alias("product_name")).agg(
         F.max("id").alias("product_id"), *[F.max_by(name, "id").alias(name) for name in attributes]
     )
-    return join_lookup(sales, catalogue, ["product_name"], how)
+    salt_by = _varying_columns(sales, "product_name")
+    return join_lookup(sales, catalogue, ["product_name"], how, salt_by=salt_by)
 
 
 def enrich_product(sales: DataFrame, products: DataFrame) -> DataFrame:
@@ -73,3 +86,7 @@ def enrich_product(sales: DataFrame, products: DataFrame) -> DataFrame:
         F.col("current_price").cast(schemas.MONEY).alias("list_price"),
         (F.col("sales_date") > F.col("expiry_date")).alias("sold_after_expiry"),
     )
+
+
+def _varying_columns(sales: DataFrame, key: str) -> list[str]:
+    return [name for name in SALE_COLUMNS if name != key and name in sales.columns]

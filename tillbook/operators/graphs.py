@@ -77,7 +77,8 @@ def _least_neighbours(edges: DataFrame) -> tuple[DataFrame, bool]:
 
 def _large_star(edges: DataFrame, least: DataFrame) -> DataFrame:
     """Link each node's greater neighbours to its least neighbour instead."""
-    joined = join_lookup(edges, least.withColumnRenamed("node", "low"), ["low"], "left")
+    of_low = least.withColumnRenamed("node", "low")
+    joined = join_lookup(edges, of_low, ["low"], "left", salt_by=["high"])
     return joined.select("high", F.coalesce("least", "low").alias("low"))
 
 
@@ -85,6 +86,6 @@ def _small_star(edges: DataFrame) -> DataFrame:
     """Link each node and its lesser neighbours to the least of them."""
     least = edges.groupBy("high").agg(F.min("low").alias("least"))
     moved = F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low"))
-    return join_lookup(edges, least, ["high"]).select(
+    return join_lookup(edges, least, ["high"], salt_by=["low"]).select(
         moved.alias("high"), F.col("least").alias("low")
     )

@@ -30,7 +30,8 @@ def households(customers: DataFrame, sales: DataFrame) -> DataFrame:
     totals = accounts.groupBy("household_id").agg(
         F.count("*").alias("household_size"), total_or_zero("spend").alias("household_sales")
     )
-    return join_lookup(accounts, totals, ["household_id"]).select("customer_id", *totals.columns)
+    members = join_lookup(accounts, totals, ["household_id"], salt_by=["customer_id"])
+    return members.select("customer_id", *totals.columns)
 
 
 def account_links(customers: DataFrame) -> DataFrame:
@@ -43,7 +44,8 @@ def account_links(customers: DataFrame) -> DataFrame:
         .agg(F.min("customer_id").alias("b"), F.count("*").alias("sharers"))
         .where(F.col("sharers") > 1)
     )
-    return join_lookup(traits, shared, ["trait"]).select(F.col("customer_id").alias("a"), "b")
+    linked = join_lookup(traits, shared, ["trait"], salt_by=["customer_id"])
+    return linked.select(F.col("customer_id").alias("a"), "b")
 
 
 def _phone() -> Column:

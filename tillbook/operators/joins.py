@@ -1,22 +1,24 @@
 """Joins that stay balanced when one key, such as the walk-in account, has much of the data."""
 
-from collections import defaultdict
 from collections.abc import Sequence
-from math import ceil, log2
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-KEY_SAMPLE_FRACTION = 0.01
-# A key is hot from half a partition's share of the rows on, and is cut into far smaller pieces.
-HOT_KEYS_PER_PARTITION = 2
+# Hot keys are recognised from one fact in a hundred, and cut into pieces smaller than a partition.
+SAMPLE_STEP = 100
 PIECES_PER_PARTITION = 16
 
 
+def estimated_bytes(frame: DataFrame) -> int:
+    """Spark's estimate of the size of ``frame``."""
+    return frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
 def fits_broadcast(frame: DataFrame) -> bool:
     """Check Spark's size estimate against ``spark.sql.autoBroadcastJoinThreshold``."""
-    plan = frame._jdf.queryExecution().optimizedPlan()
-    return plan.stats().sizeInBytes() <= plan.conf().autoBroadcastJoinThreshold()
+    settings = frame.sparkSession._jsparkSession.sessionState().conf()
+    return estimated_bytes(frame) <= settings.autoBroadcastJoinThreshold()
 
 
 def broadcast_if_small(frame: DataFrame) -> DataFrame:
@@ -38,14 +40,13 @@ def join_lookup(
     how: str = "inner",
     *,
     null_safe: bool = False,
+    salt_by: Sequence[str] = (),
 ) -> DataFrame:
-    """Join unaggregated, possibly skewed ``facts`` to a ``lookup`` with one row per key.
+    """Join unaggregated ``facts`` to a ``lookup`` with one row per key.
 
-    A small lookup is broadcast and the facts are not shuffled. With a large one, the facts of each
-    hot key are dealt out over a run of partitions that grows with the key's share, and only those
-    keys' lookup rows are repeated. The salt is the fact's input partition, which also separates
-    identical rows and is the same when a task is retried. A sample finds the hot keys; it has no
-    bearing on the result.
+    A small lookup is broadcast, so the facts are not shuffled. A large one takes an ordinary join.
+    Where a key may be hot, ``salt_by`` names a few narrow columns that vary among its facts. Their
+    hash then spreads each hot key, and only those keys' lookup rows are repeated.
 
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
     """
@@ -54,27 +55,19 @@ def join_lookup(
     nullable = on if null_safe else ()
     if fits_broadcast(lookup):
         return _join(facts, F.broadcast(lookup), on, how, nullable)
-
-    partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    key = F.xxhash64(*on)
-    home = F.pmod(key, F.lit(partitions)).cast("int")
-    salts = _salts(facts.select(*on), key, partitions)
-    salted_facts = facts.withColumn("_target", home + F.spark_partition_id() % salts)
-    salted_lookup = lookup.withColumn("_target", F.explode(F.sequence(home, home + salts - 1)))
-    placed = [side.repartitionById(partitions, "_target") for side in (salted_facts, salted_lookup)]
-    return _join_in_place(*placed, [*on, "_target"], how, nullable).drop("_target")
-
-
-def _join_in_place(
-    facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str, nullable: Sequence[str]
-) -> DataFrame:
-    """Avoid semi and anti joins, which Spark would move below the placement and shuffle anew."""
-    if how in ("inner", "left"):
+    if not salt_by:
         return _join(facts, lookup, on, how, nullable)
-    keys = lookup.select(*on).distinct().withColumn("_found", F.lit(True))
-    is_found = F.col("_found").isNotNull()
-    marked = _join(facts, keys, on, "left", nullable)
-    return marked.where(is_found if how == "left_semi" else ~is_found).drop("_found")
+
+    hot = F.broadcast(_hot_keys(facts, on, salt_by))
+    is_hot, salts = F.xxhash64(*on) == F.col("_hot_key"), F.coalesce("_salts", F.lit(1))
+    salted = [
+        side.join(hot, is_hot, "left").withColumn("_salt", salt).drop(*hot.columns)
+        for side, salt in (
+            (facts, F.pmod(F.xxhash64(*salt_by), salts)),
+            (lookup, F.explode(F.sequence(F.lit(0), salts - 1))),
+        )
+    ]
+    return _join(*salted, [*on, "_salt"], how, nullable).drop("_salt")
 
 
 def _join(
@@ -93,16 +86,20 @@ def _join(
     return joined.drop(*renamed.values())
 
 
-def _salts(facts: DataFrame, key: Column, partitions: int) -> Column:
-    """The number of partitions that share a key's facts: 1 unless the key is hot."""
-    sample = facts.sample(fraction=KEY_SAMPLE_FRACTION, seed=0).select(key.alias("key"))
-    counts = sample.rollup("key").count().where(F.col("count") > 1).orderBy(F.desc("count"), "key")
-    frequent = dict(counts.take(partitions * HOT_KEYS_PER_PARTITION + 1))
-    rows_per_partition = frequent.pop(None, 1) / partitions
+def _hot_keys(facts: DataFrame, on: Sequence[str], salt_by: Sequence[str]) -> DataFrame:
+    """The hashes of a bounded number of hot keys, each with as many salts as suit its share.
 
-    keys_by_salts = defaultdict(list)
-    for hashed, count in frequent.items():
-        if count * HOT_KEYS_PER_PARTITION >= rows_per_partition:
-            pieces = count * PIECES_PER_PARTITION / rows_per_partition
-            keys_by_salts[min(2 ** ceil(log2(pieces)), partitions)].append(hashed)
-    return F.coalesce(*[F.when(key.isin(keys), n) for n, keys in keys_by_salts.items()], F.lit(1))
+    The sample is drawn by value, so both sides of the join see the same keys however often it is
+    computed. It decides where rows meet, never which rows match.
+    """
+    pieces = PIECES_PER_PARTITION * int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    is_sampled = F.pmod(F.hash(*on, *salt_by), F.lit(SAMPLE_STEP)) == 0
+    counts = facts.where(is_sampled).select(F.xxhash64(*on).alias("key")).rollup("key").count()
+    largest = counts.where(F.col("count") > 1).orderBy(F.desc("count"), "key").limit(pieces + 1)
+    return (
+        largest.agg(F.max("count").alias("all"), F.collect_list(F.struct("*")).alias("keys"))
+        .select("all", F.inline("keys"))
+        .select("key", F.ceil(F.col("count") * pieces / F.col("all")))
+        .toDF("_hot_key", "_salts")
+        .where(F.col("_hot_key").isNotNull() & (F.col("_salts") > 1))
+    )

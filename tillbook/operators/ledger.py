@@ -93,7 +93,7 @@ def registration_events(files: DataFrame, started_at: datetime) -> DataFrame:
 def completion_events(files: DataFrame, ledger: DataFrame, finished_at: datetime) -> DataFrame:
     """Events, still without ids, that finish those of ``files`` whose state is registered."""
     return (
-        file_states(ledger)
+        file_states(events_about(files, ledger))
         .where(has_status(REGISTERED))
         .join(files.select(F.col("path").alias("file_location")), "file_location", "left_semi")
         .withColumns({"updated_date": F.lit(whole_seconds(finished_at)), "status": F.lit(FINISHED)})

@@ -61,10 +61,11 @@ def customer_mart(sales: DataFrame, dimensions: Dimensions) -> DataFrame:
 
 def customer_mart_of_enriched(enriched: DataFrame) -> DataFrame:
     """The same mart for a caller who already holds enriched sales: one row per customer-month."""
-    details = [full_name().alias("full_name"), "address", "phone_number"]
+    details = ("first_name", "last_name", "address", "phone_number")
     return (
-        enriched.groupBy("customer_id", *details, month_start("sales_date").alias("month"))
-        .agg(total().alias("total_sales"))
+        enriched.groupBy("customer_id", month_start("sales_date").alias("month"))
+        .agg(total().alias("total_sales"), *[F.any_value(name).alias(name) for name in details])
+        .withColumn("full_name", full_name())
         .withColumn("sales_date_month", month_label("month"))
         .select(*schemas.CUSTOMER_MART.names)
     )
@@ -128,13 +129,14 @@ def with_customer_month_total(sales: DataFrame) -> DataFrame:
     totals = keyed.groupBy(*key).agg(
         month_label("_month").alias("sales_date_month"), total().alias("month_total")
     )
-    return join_lookup(keyed, totals, key, "left", null_safe=True).drop("_month")
+    salt_by = ["sales_date", "total_cost"]
+    return join_lookup(keyed, totals, key, "left", null_safe=True, salt_by=salt_by).drop("_month")
 
 
 def _per_seller_month(sales: DataFrame, dimensions: Dimensions, *measures: Column) -> DataFrame:
     """Aggregate the sales that reach the marts by store, seller and ``sales_month``."""
     return (
-        with_known(sales, dimensions, "store_id", "sales_person_id", "customer_id")
+        with_known(sales, dimensions, "customer_id", "store_id", "sales_person_id")
         .groupBy("store_id", "sales_person_id", month_start("sales_date").alias("sales_month"))
         .agg(*measures)
         .withColumn("sales_month", month_label("sales_month"))

@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 
 from tillbook import schemas
 from tillbook.dimensions import Dimensions
-from tillbook.frames import filled, union_all
+from tillbook.frames import filled, record, union_all
 from tillbook.functions.dates import month_label, month_start, utc_date
+from tillbook.functions.digests import DIGEST, row_digest
 from tillbook.functions.money import total, total_or_zero
+from tillbook.operators.enrich import join_dimension
 from tillbook.operators.joins import broadcast_if_small, join_lookup
 from tillbook.runtime import materialize
 
@@ -94,24 +96,29 @@ def missing_days(sales: DataFrame, stores: DataFrame, first: date, last: date) -
 def unmatched_keys(sales: DataFrame, dimensions: Dimensions) -> DataFrame:
     """The keys, null included, that a dimension lacks, with the sales that depend on them.
 
-    A sale that fails several dimensions counts under each.
+    A sale that fails several dimensions counts under each. The sales are read once and summed by
+    each key, so only the sums meet the dimensions.
     """
-
-    def unmatched(dimension: str, key: str) -> DataFrame:
-        orphans = join_lookup(sales, dimensions.keys(key), [key], "left_anti")
-        return orphans.select(
-            F.lit(dimension).alias("dimension"),
-            F.col(key).alias("missing_key"),
-            "sales_date",
-            "total_cost",
+    keys = [
+        record(dimension=F.lit(dimension), missing_key=F.col(key))
+        for dimension, key in DIMENSION_KEYS.items()
+    ]
+    known = union_all(
+        dimensions.keys(key).select(F.inline(F.array(named)))
+        for key, named in zip(DIMENSION_KEYS.values(), keys, strict=True)
+    )
+    return (
+        sales.select(F.inline(F.array(*keys)), "sales_date", "total_cost")
+        .groupBy(*known.columns)
+        .agg(
+            F.count("*").alias("sale_rows"),
+            total().alias("total_sales"),
+            F.min("sales_date").alias("first_sale"),
+            F.max("sales_date").alias("last_sale"),
         )
-
-    orphans = union_all(unmatched(dimension, key) for dimension, key in DIMENSION_KEYS.items())
-    return orphans.groupBy("dimension", "missing_key").agg(
-        F.count("*").alias("sale_rows"),
-        total().alias("total_sales"),
-        F.min("sales_date").alias("first_sale"),
-        F.max("sales_date").alias("last_sale"),
+        .join(known.withColumn("is_known", F.lit(True)), known.columns, "left")
+        .where(F.isnull("is_known"))
+        .drop("is_known")
     )
 
 
@@ -122,7 +129,7 @@ def reconcile_with_marts(sales: DataFrame, dimensions: Dimensions) -> DataFrame:
     """
     for dimension, key in DIMENSION_KEYS.items():
         known = dimensions.keys(key).withColumn(f"in_{dimension}", F.lit(True))
-        sales = join_lookup(sales, known, [key], "left")
+        sales = join_dimension(sales, known, key, "left")
     fate = (
         F.when(F.col("in_customer").isNull(), "lost_to_customer")
         .when(F.col("in_store").isNull(), "lost_to_store")
@@ -156,19 +163,20 @@ def audit_rules(sales: DataFrame, dimensions: Dimensions) -> DataFrame:
         "future_dates": day > utc_date("loaded_at"),
     }
     beginnings = {
+        "customer_id": "customer_joining_date",
         "store_id": "store_opening_date",
         "sales_person_id": "joining_date",
-        "customer_id": "customer_joining_date",
     }
     flagged = sales.withColumns(faults)
     for key, beginning in beginnings.items():
-        flagged = join_lookup(flagged, dimensions.keyed(key).select(key, beginning), [key], "left")
+        flagged = join_dimension(flagged, dimensions.keyed(key).select(key, beginning), key, "left")
     counts = flagged.groupBy("source_file").agg(
         F.count("*").alias("sale_rows"),
         *[F.count_if(name).alias(name) for name in faults],
         F.count_if(day < F.greatest(*beginnings.values())).alias("too_early"),
     )
-    different = sales.select(*schemas.INGESTED_SALE.names).distinct().groupBy("source_file").count()
+    digests = sales.withColumns(row_digest(schemas.SALE.names)).select("source_file", *DIGEST)
+    different = digests.distinct().groupBy("source_file").count()
     repeats = (F.col("sale_rows") - F.col("count")).alias("repeated_rows")
     return counts.join(different, "source_file").select(*counts.columns, repeats)
 
@@ -184,7 +192,7 @@ def unbacked_returns(sales: DataFrame) -> DataFrame:
     with_returns = materialize(moves.where(quantity < 0).select(*key).distinct(), "returned")
     history = Window.partitionBy(*key).orderBy("sales_date")
     return (
-        join_lookup(moves, with_returns, key, "left_semi")
+        join_lookup(moves, with_returns, key, "left_semi", salt_by=["sales_date", "quantity"])
         .groupBy(*key, "sales_date")
         .agg(
             F.sum(quantity).alias("net_units"),

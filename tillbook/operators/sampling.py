@@ -3,6 +3,7 @@
 Every row gets a random ticket and the lowest tickets of a stratum win. Following Meng, "Scalable
 Simple Random Sampling and Stratified Sampling" (2013), tickets far below or above the sampling
 rate are settled at once. Only a waiting list of about the square root of the sample is sorted.
+The draw works on digests of the rows; whole rows are fetched only if they may have won.
 """
 
 from decimal import Decimal
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tillbook import schemas
 from tillbook.functions.dates import month_start
+from tillbook.functions.digests import DIGEST, row_digest
 from tillbook.functions.draws import Draws
 from tillbook.operators.joins import join_lookup
 from tillbook.runtime import materialize
@@ -20,6 +22,7 @@ STRATUM = ("store_id", "month")
 # The chance that the last winning ticket of a stratum misses the waiting list is below 2e^-50.
 CERTAINTY = 50.0
 COPIES_PER_CHUNK = 65_536
+DIGEST_SLOTS = 2**22
 
 
 def audit_sample(sales: DataFrame, rate: Decimal = Decimal("0.01"), seed: int = 0) -> DataFrame:
@@ -32,17 +35,17 @@ def audit_sample(sales: DataFrame, rate: Decimal = Decimal("0.01"), seed: int =
         raise ValueError(f"The sampling rate must be above 0 and at most 1, not {rate}.")
     columns = schemas.INGESTED_SALE.names
     rows = sales.select(*columns, month_start("sales_date").alias("month"))
-    candidates = materialize(_candidates(rows, _strata(rows, rate), seed), "sample-candidates")
-
-    certain = candidates.where("is_certain")
-    taken = certain.groupBy(*STRATUM).agg(F.count("*").alias("taken"))
-    place = F.row_number().over(Window.partitionBy(*STRATUM).orderBy("ticket", *columns))
-    promoted = (
-        join_lookup(candidates.where(~F.col("is_certain")), taken, STRATUM, "left", null_safe=True)
-        .withColumn("place", place + F.coalesce("taken", F.lit(0)))
-        .where(F.col("place") <= F.col("wanted"))
+    rows = rows.withColumns(row_digest(columns))
+    strata = materialize(_strata(rows, rate), "strata")
+    winners = materialize(_winners(_candidates(rows, strata, seed)), "sample-winners")
+    contents = _contents(rows, strata, winners, seed)
+    return join_lookup(winners, contents, DIGEST, salt_by=["ticket"]).select(
+        *columns, "stratum_rows"
     )
-    return certain.select(*columns, "stratum_rows").union(promoted.select(*columns, "stratum_rows"))
+
+
+def _ticket(seed: int, copy: Column | int = 1) -> Column:
+    return Draws(seed, *DIGEST, F.lit(copy).cast("long")).fraction("ticket")
 
 
 def _strata(rows: DataFrame, rate: Decimal) -> DataFrame:
@@ -59,31 +62,50 @@ def _strata(rows: DataFrame, rate: Decimal) -> DataFrame:
 
 
 def _candidates(rows: DataFrame, strata: DataFrame, seed: int) -> DataFrame:
-    """The rows whose ticket may win. Copies are counted, then numbered in parallel chunks."""
-    # Hashing skips nulls, so their places are hashed too.
-    identity = F.xxhash64(*rows.columns, *[F.col(name).isNull() for name in rows.columns])
+    """The tickets that may win. Copies are counted, then numbered in parallel chunks."""
     copies, first_copy = F.col("copies"), F.col("first_copy")
-
-    def ticket(copy: Column) -> Column:
-        return Draws(seed, "identity", copy.cast("long")).fraction("ticket")
-
-    counted = rows.groupBy(*rows.columns).agg(
-        F.count("*").alias("copies"), identity.alias("identity")
-    )
+    counted = rows.groupBy(*STRATUM, *DIGEST).agg(F.count("*").alias("copies"))
     last_copy = F.least(first_copy + COPIES_PER_CHUNK - 1, copies)
-    return (
-        join_lookup(counted, materialize(strata, "strata"), STRATUM, null_safe=True)
-        .where((copies > 1) | (ticket(F.lit(1)) < F.col("wait_until")))
+    candidates = (
+        join_lookup(counted, strata, STRATUM, null_safe=True)
+        .where((copies > 1) | (_ticket(seed) < F.col("wait_until")))
         .withColumn("first_copy", F.explode(F.sequence(F.lit(1), copies, F.lit(COPIES_PER_CHUNK))))
-        .repartition("identity", "first_copy")
+        .repartition(*DIGEST, "first_copy")
         .withColumn("copy", F.explode(F.sequence(first_copy, last_copy)))
-        .withColumn("ticket", ticket(F.col("copy")))
+        .withColumn("ticket", _ticket(seed, F.col("copy")))
         .where(F.col("ticket") < F.col("wait_until"))
-        .select(
-            *rows.columns,
-            "stratum_rows",
-            "wanted",
-            "ticket",
-            (F.col("ticket") < F.col("wait_from")).alias("is_certain"),
-        )
+        .select(*strata.columns, *DIGEST, "ticket")
+    )
+    return materialize(candidates, "sample-candidates")
+
+
+def _winners(candidates: DataFrame) -> DataFrame:
+    is_certain = F.col("ticket") < F.col("wait_from")
+    certain = candidates.where(is_certain)
+    taken = certain.groupBy(*STRATUM).agg(F.count("*").alias("taken"))
+    place = F.row_number().over(Window.partitionBy(*STRATUM).orderBy("ticket", *DIGEST))
+    promoted = (
+        join_lookup(candidates.where(~is_certain), taken, STRATUM, "left", null_safe=True)
+        .withColumn("place", place + F.coalesce("taken", F.lit(0)))
+        .where(F.col("place") <= F.col("wanted"))
+    )
+    kept = [*DIGEST, "ticket", "wait_until", "stratum_rows"]
+    return certain.select(kept).union(promoted.select(kept))
+
+
+def _contents(rows: DataFrame, strata: DataFrame, winners: DataFrame, seed: int) -> DataFrame:
+    """One whole row for each digest that has won, and for few others.
+
+    A row can tell by itself whether its first copy is in the running. Those that have won with a
+    later copy are marked in a set of bounded size.
+    """
+    is_in_the_running = _ticket(seed) < F.col("wait_until")
+    slot = F.pmod(DIGEST[0], F.lit(DIGEST_SLOTS))
+    marked = winners.where(~is_in_the_running).select(slot.alias("marked_slot")).distinct()
+    return (
+        join_lookup(rows, strata, STRATUM, null_safe=True)
+        .join(F.broadcast(marked), slot == F.col("marked_slot"), "left")
+        .where(is_in_the_running | F.col("marked_slot").isNotNull())
+        .select(*DIGEST, *schemas.INGESTED_SALE.names)
+        .distinct()
     )

@@ -10,9 +10,9 @@ from tillbook import schemas
 from tillbook.frames import filled, record
 from tillbook.functions.dates import month_label, month_start
 from tillbook.functions.money import total_or_zero
-from tillbook.operators.joins import broadcast_if_small, join_null_safe
-from tillbook.operators.ranking import running_totals
-from tillbook.runtime import checkpoint, materialize, task_slots
+from tillbook.operators.joins import join_null_safe
+from tillbook.operators.ranking import number_rows
+from tillbook.runtime import checkpoint, materialize
 
 # 2^14 registers give a standard error of 0.8% in at most 16 KB.
 CUSTOMER_SKETCH_BITS = 14
@@ -131,11 +131,11 @@ def heavy_hitters(sales: DataFrame, share: float = 0.005, tolerance: float = 0.0
     )
 
 
-def store_overlap(sales: DataFrame) -> DataFrame:
+def store_overlap(sales: DataFrame, stores_per_block: int = 64) -> DataFrame:
     """For every two stores, the customers of either and of both.
 
-    Only one sketch per store takes part in the pairing, whose size is that of the result. A
-    customer who shops everywhere costs no more than any other.
+    Each store is one sketch. The stores are dealt into blocks, and each two blocks meet in a tile
+    that is worked off in place, so a sketch is shuffled once per block and not once per pair.
     """
     sketches = materialize(
         _in_lanes(filled(sales, "customer_id", "store_id"), "store_id")
@@ -145,27 +145,29 @@ def store_overlap(sales: DataFrame) -> DataFrame:
         .withColumn("customers", F.hll_sketch_estimate("sketch")),
         "store-sketches",
     )
-    stores = running_totals(sketches.select("store_id"), ["store_id"], place=F.lit(1))
-    later_places = F.explode(F.sequence(F.col("place") + 1, "all_place"))
-    pairs = (
-        stores.where(F.col("place") < F.col("all_place"))
-        .select(F.col("store_id").alias("store_a"), later_places.alias("place"))
-        .join(stores.select(F.col("store_id").alias("store_b"), "place"), "place")
-        .repartition(task_slots(sales.sparkSession), "store_a", "store_b")
+    blocks = max(ceil(sketches.count() / stores_per_block), 1)
+    own, other = F.col("place") % blocks, F.col("other_block")
+    store = F.struct("store_id", "sketch", "customers", own.alias("block"))
+    tiles = (
+        sketches.join(number_rows(sketches.select("store_id"), ["store_id"], "place"), "store_id")
+        .withColumn("other_block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+        .groupBy(F.least(own, other).alias("low"), F.greatest(own, other).alias("high"))
+        .agg(F.collect_list(store).alias("stores"))
     )
-    for side in "ab":
-        summaries = sketches.toDF(f"store_{side}", f"sketch_{side}", f"customers_{side}")
-        pairs = pairs.join(broadcast_if_small(summaries), f"store_{side}")
-
+    belongs_here = F.col("a.block") + F.col("b.block") == F.col("low") + F.col("high")
     either = F.col("either_customers")
-    both = F.col("customers_a") + F.col("customers_b") - either
-    return pairs.withColumn(
-        "either_customers", F.hll_sketch_estimate(F.hll_union("sketch_a", "sketch_b"))
-    ).select(
-        "store_a",
-        "store_b",
-        either,
-        F.greatest(F.least(both, either), F.lit(0)).alias("shared_customers"),
+    both = F.col("a.customers") + F.col("b.customers") - either
+    return (
+        tiles.withColumn("a", F.explode("stores"))
+        .withColumn("b", F.explode("stores"))
+        .where(belongs_here & (F.col("a.store_id") < F.col("b.store_id")))
+        .withColumn("either_customers", F.hll_sketch_estimate(F.hll_union("a.sketch", "b.sketch")))
+        .select(
+            F.col("a.store_id").alias("store_a"),
+            F.col("b.store_id").alias("store_b"),
+            either,
+            F.greatest(F.least(both, either), F.lit(0)).alias("shared_customers"),
+        )
     )
 
 

@@ -97,14 +97,14 @@ both_sides AS (
     SELECT source_file, coalesce(total_cost, 0), false FROM sales_history
     QUALIFY loaded_at = max(loaded_at) OVER (PARTITION BY source_file)
 )
-SELECT source_file AS path, count(*) FILTER (in_file) AS valid_lines,
+SELECT path, count(*) FILTER (in_file) AS valid_lines,
        sum(if(in_file, amount, 0))::DECIMAL(28,2) AS delivered_total,
        count(*) FILTER (NOT in_file) AS stored_rows,
-       sum(if(in_file, 0, amount))::DECIMAL(28,2) AS stored_total,
+       sum(if(NOT in_file, amount, 0))::DECIMAL(28,2) AS stored_total,
        CASE WHEN (stored_rows, stored_total) = (valid_lines, delivered_total) THEN 'complete'
             WHEN stored_rows >= valid_lines THEN 'differs'
             WHEN stored_rows > 0 THEN 'partly_stored' ELSE 'not_stored' END AS finding
-FROM both_sides GROUP BY source_file HAVING valid_lines > 0
+FROM checked LEFT JOIN both_sides ON source_file = path WHERE verdict = 'accepted' GROUP BY path
 """
 
 PENDING_FILES = f"""
