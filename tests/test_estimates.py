@@ -1,6 +1,6 @@
 """Sketches against exact counts, and models against held-out data."""
 
-from datetime import date
+from datetime import date, timedelta
 
 import numpy as np
 import pytest
@@ -28,6 +28,10 @@ def columns_of(result, *names):
     return np.array(rows_of(result, *names), dtype=float).T
 
 
+def stored_figures(spark, report):
+    return {row.figure: row.value for row in spark.read.parquet(str(report)).collect()}
+
+
 def test_distinct_customers(spark, data_dir):
     compared = f"""
         WITH exact AS (
@@ -194,8 +198,8 @@ def test_a_single_customer_is_enough_for_clusters_and_offers(spark):
     assert recommend.recommend(recommend.purchase_histories(sales, CUTOFF)).count() == 0
 
 
-def test_churn_scores_beat_recency_and_a_constant(spark, medium_dir):
-    scores = estimates.customer_churn_scores(spark, medium_dir)
+def test_churn_scores_beat_recency_and_a_constant(spark, medium_dir, tmp_path):
+    scores = estimates.customer_churn_scores(spark, medium_dir, report=str(tmp_path))
     recency, churned, probability = columns_of(scores, *scores.columns[1:])
 
     def area_under_roc(score):
@@ -204,17 +208,17 @@ def test_churn_scores_beat_recency_and_a_constant(spark, medium_dir):
     error = ((probability - churned) ** 2).mean()
     assert area_under_roc(probability) >= area_under_roc(recency)
     assert error < churned.var()
-    reported = list(churn.held_out_quality(scores).values())
+    reported = list(stored_figures(spark, tmp_path).values())
     assert reported == pytest.approx([area_under_roc(probability), error, churned.var()], abs=1e-3)
 
 
-def test_the_spend_forecast_beats_repeating_the_last_quarter(spark, medium_dir):
-    forecast = estimates.customer_spend_forecast(spark, medium_dir)
+def test_the_spend_forecast_beats_repeating_the_last_quarter(spark, medium_dir, tmp_path):
+    forecast = estimates.customer_spend_forecast(spark, medium_dir, report=str(tmp_path))
     previous, actual, predicted = columns_of(forecast, *forecast.columns[1:])
     errors = [np.abs(guess - actual).mean() for guess in (predicted, previous)]
     assert errors[0] < errors[1]
     assert predicted.sum() == pytest.approx(actual.sum(), rel=0.2)
-    assert list(spend.held_out_error(forecast).values())[:2] == pytest.approx(errors)
+    assert list(stored_figures(spark, tmp_path).values())[:2] == pytest.approx(errors)
 
 
 def test_a_keying_slip_across_quarters_does_not_derail_the_spend_forecast(spark, medium_dir):
@@ -225,6 +229,24 @@ def test_a_keying_slip_across_quarters_does_not_derail_the_spend_forecast(spark,
     assert quality["mean_absolute_error"] < quality["baseline_mean_absolute_error"]
 
 
+def test_a_few_customers_get_a_fitted_model_in_which_a_large_purchase_counts(spark):
+    # Everyone stopped buying after June, which a fit learns and the plain run rate does not.
+    usual = [
+        {"customer_id": key, "sales_date": f"2024-{month:02}-15", "total_cost": 100}
+        for key in range(40)
+        for month in range(1, 7)
+    ]
+    large = [
+        {"customer_id": key, "sales_date": "2024-01-15", "total_cost": cost}
+        for key, cost in ((1, 10**6), (2, 10**7))
+    ]
+    forecast = spend.spend_forecast(sales_frame(spark, *usual, *large), CUTOFF)
+    _, predicted = columns_of(forecast, "customer_id", "predicted_spend")
+    run_rate = 600 / ((CUTOFF - date(2024, 1, 15)).days / spend.DAYS_PER_QUARTER)
+    assert predicted[0] < 0.6 * run_rate
+    assert predicted[2] > predicted[1] > 20 * predicted[0] > 0
+
+
 @pytest.mark.parametrize("model", [churn.churn_scores, spend.spend_forecast])
 def test_later_sales_have_no_influence_on_customer_forecasts(spark, data_dir, model):
     sales = Dataset(spark, data_dir).sales()
@@ -258,26 +280,27 @@ def test_offers_are_new_ranked_and_complete(spark, data_dir):
         assert scores == sorted(scores, reverse=True)
 
 
-def test_offers_beat_popularity_on_later_purchases_that_they_never_saw(spark, medium_dir):
+def test_offers_beat_popularity_on_later_purchases_that_they_never_saw(spark, medium_dir, tmp_path):
     sales = Dataset(spark, medium_dir).sales()
     histories = recommend.purchase_histories(sales, CUTOFF)
-    offers = {"model": recommend.recommend(histories), "popular": recommend.most_popular(histories)}
+    model = estimates.product_recommendations(spark, medium_dir, report=str(tmp_path))
+    offers = {"model": model, "popular": recommend.most_popular(histories)}
     count_hits = f"""
         SELECT count(*) FROM found SEMI JOIN (FROM sales_history WHERE sales_date > '{CUTOFF}')
         USING (customer_id, product_name)
     """
     hits = {name: query(medium_dir, count_hits, found=rows)[0][0] for name, rows in offers.items()}
     assert hits["model"] > 1.1 * hits["popular"]
-    assert recommend.held_out_hits(sales, CUTOFF, **offers) == hits
+    assert list(stored_figures(spark, tmp_path).values()) == list(hits.values())
 
     earlier_sales = sales.where(F.col("sales_date") <= CUTOFF).repartition(3)
     blind = recommend.recommend(recommend.purchase_histories(earlier_sales, CUTOFF))
     assert rows_of(blind) == rows_of(offers["model"])
 
 
-def test_the_demand_forecast_beats_repeating_the_last_week(spark, medium_dir):
+def test_the_demand_forecast_beats_repeating_the_last_week(spark, medium_dir, tmp_path):
     data = Dataset(spark, medium_dir)
-    forecast = estimates.store_demand_forecast(spark, medium_dir)
+    forecast = estimates.store_demand_forecast(spark, medium_dir, report=str(tmp_path))
     errors = f"""
         WITH days AS (
             SELECT store_id, sales_date, sum(quantity) AS units FROM sales_history GROUP BY ALL)
@@ -295,10 +318,9 @@ def test_the_demand_forecast_beats_repeating_the_last_week(spark, medium_dir):
     assert has_true_units
     assert quality[0] < quality[1]
     assert quality[2] == pytest.approx(1, abs=0.2)
-    units = demand.daily_units(data.sales(), FIRST_DAY, 28)
-    reported = demand.held_out_error(forecast, units, FIRST_DAY)
-    assert list(reported.values()) == pytest.approx(quality)
+    assert list(stored_figures(spark, tmp_path).values()) == pytest.approx(quality)
 
+    units = demand.daily_units(data.sales(), FIRST_DAY, 28)
     earlier_units = units.where(F.col("sales_date") < FIRST_DAY)
     blind = demand.demand_forecast(earlier_units, data.stores(), FIRST_DAY, 28)
     assert columns_of(blind, "predicted_units") == pytest.approx(
@@ -306,6 +328,22 @@ def test_the_demand_forecast_beats_repeating_the_last_week(spark, medium_dir):
     )
 
 
+def test_all_earlier_days_count_for_demand_and_a_stray_date_does_no_harm(spark):
+    def predicted(*old_sales):
+        recent = [
+            {"store_id": store, "sales_date": FIRST_DAY - timedelta(age), "quantity": 10}
+            for store in (1, 2)
+            for age in range(1, 29)
+        ]
+        units = demand.daily_units(sales_frame(spark, *recent, *old_sales), FIRST_DAY, 1)
+        forecast = demand.demand_forecast(units, spark.range(1, 3), FIRST_DAY, 1)
+        return columns_of(forecast, "store_id", "predicted_units")[1]
+
+    assert predicted({"store_id": 1, "sales_date": "2000-01-01"}) == pytest.approx([10, 10])
+    first, second = predicted({"store_id": 1, "sales_date": "2023-12-01", "quantity": 5_000})
+    assert first > 1.1 * second
+
+
 def test_the_demand_forecast_sees_through_closures_and_late_openings(spark):
     open_at = {1: "true", 2: "age NOT BETWEEN 20 AND 60", 3: "age > 14", 4: "age < 30", 5: "false"}
     days = spark.range(1, 183).selectExpr("int(id) AS age")

@@ -12,17 +12,21 @@ from tillbook.operators.customers import sales_through
 from tillbook.runtime import checkpoint, materialize, run_together
 
 MEASURES = ("recency_days", "visit_days", "total_sales")
-CELLS_PER_DEVIATION = 10
 
 
 def customer_clusters(
-    sales: DataFrame, as_of: date, clusters: int = 5, starts: int = 4, seed: int = 0
+    sales: DataFrame,
+    as_of: date,
+    clusters: int = 5,
+    starts: int = 4,
+    seed: int = 0,
+    cells_per_deviation: int = 10,
 ) -> DataFrame:
     """Label each customer with a k-means cluster of the three measures, logged and standardised.
 
-    All customers are first summed into the cells of a fine grid, so the many passes of k-means
-    cost the same for any number of them. K-means can settle in a poor optimum, so the tightest of
-    several ``starts`` is kept.
+    All customers are first summed into a grid with ``cells_per_deviation`` on each axis, so the
+    many passes of k-means cost the same for any number of them. K-means can settle in a poor
+    optimum, so the tightest of several ``starts`` is kept.
     """
     customers = materialize(
         sales_through(sales, as_of)
@@ -40,7 +44,7 @@ def customer_clusters(
         return customers.withColumn("cluster", F.lit(0))
 
     axes = _standardised(customers, [F.log1p(F.greatest(name, F.lit(0))) for name in MEASURES])
-    cell = F.struct(*[F.floor(axis * CELLS_PER_DEVIATION) for axis in axes]).alias("cell")
+    cell = F.struct(*[F.floor(axis * cells_per_deviation) for axis in axes]).alias("cell")
     cells = customers.groupBy(cell).agg(
         F.count("*").alias("customers"), F.array(*map(F.avg, axes)).alias("centre")
     )

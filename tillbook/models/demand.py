@@ -2,51 +2,49 @@
 
 A forecast is the store's share of the chain times the chain's usual units on that weekday. The
 share cancels seasons, which move all stores alike, and the chain's figures steady the forecast of
-a small store. All stores are fitted at once, by aggregation.
+a small store. All earlier days count, with weights that fade with their age. All stores are fitted
+at once, by aggregation, and every window has at most one row per day.
 """
 
 from datetime import date, timedelta
-from itertools import accumulate
-from statistics import median
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.frames import filled
 from tillbook.functions.money import ratio
 from tillbook.runtime import materialize
 
-HISTORY_DAYS = 26 * 7
-SHARE_HALF_LIFE_DAYS = 90
+HALF_LIFE_DAYS = 90
 # A pause of this many times a store's median gap between selling days counts as a closure.
 CLOSURE_GAPS = 7
 
 
 def daily_units(sales: DataFrame, first_day: date, days: int) -> DataFrame:
-    """Units per store and day, for the history before ``first_day`` and the forecast's ``days``."""
-    start, end = first_day - timedelta(HISTORY_DAYS), first_day + timedelta(days - 1)
-    recent = filled(sales, "store_id", "quantity").where(F.col("sales_date").between(start, end))
-    totals = recent.groupBy("store_id", "sales_date").agg(F.sum("quantity").alias("units"))
+    """Units per store and day, for all days before ``first_day`` and the forecast's ``days``."""
+    is_in_time = F.col("sales_date") < first_day + timedelta(days)
+    dated = filled(sales, "store_id", "quantity").where(is_in_time)
+    totals = dated.groupBy("store_id", "sales_date").agg(F.sum("quantity").alias("units"))
     return materialize(totals, "daily-units")
 
 
 def demand_forecast(units: DataFrame, stores: DataFrame, first_day: date, days: int) -> DataFrame:
     """Forecast every store's ``days`` from ``first_day`` on, using earlier days only."""
     past = units.withColumn("age", F.datediff(F.lit(first_day), "sales_date")).where("age > 0")
-    chain = dict(past.groupBy("age").sum("units").collect())
-    usual_units = F.get(F.lit(_usual_week(chain, first_day)), F.weekday("sales_date"))
-
+    chain = past.groupBy("age").agg(F.greatest(F.sum("units"), F.lit(0)).alias("chain_units"))
     horizon = F.sequence(F.lit(first_day), F.lit(first_day + timedelta(days - 1)))
     return (
         stores.select(F.col("id").alias("store_id"))
         .join(_store_shares(past, chain), "store_id", "left")
         .withColumn("sales_date", F.explode(horizon))
+        .withColumn("weekday", F.weekday("sales_date"))
+        .join(F.broadcast(_usual_week(chain, first_day)), "weekday", "left")
         .join(units, ["store_id", "sales_date"], "left")
         .select(
             "store_id",
             "sales_date",
             F.coalesce("units", F.lit(0)).alias("actual_units"),
-            (F.greatest("share", F.lit(0.0)) * usual_units).alias("predicted_units"),
+            (F.greatest("share", F.lit(0.0)) * F.zeroifnull("usual")).alias("predicted_units"),
         )
     )
 
@@ -67,33 +65,50 @@ def held_out_error(forecast: DataFrame, units: DataFrame, first_day: date) -> di
     return summary.first().asDict()
 
 
-def _usual_week(chain: dict[int, int], first_day: date) -> list[float]:
-    """The chain's median units from Monday to Sunday. A festival's peak leaves medians alone."""
-    by_weekday = [[] for _ in range(7)]
-    for age in range(1, max([7, *chain]) + 1):
-        by_weekday[(first_day.weekday() - age) % 7].append(max(chain.get(age, 0), 0))
-    return [float(median(units)) for units in by_weekday]
+def _weight(age: Column) -> Column:
+    return F.pow(0.5, age / HALF_LIFE_DAYS)
+
 
+def _usual_week(chain: DataFrame, first_day: date) -> DataFrame:
+    """The chain's ``usual`` units on each ``weekday``: a weighted median, which a festival spares.
 
-def _store_shares(past: DataFrame, chain: dict[int, int]) -> DataFrame:
+    A day without sales counts as 0 if the chain sold anything in its week, so a stray date long
+    before all others adds one week and not the years in between.
+    """
+    age, newest = F.col("age"), F.col("newest")
+    weeks = chain.select((age - (age - 1) % 7).alias("newest")).distinct()
+    days = weeks.select(F.explode(F.sequence(newest, newest + 6)).alias("age"))
+    weighted = days.join(chain, "age", "left").select(
+        F.pmod(first_day.weekday() - age, F.lit(7)).alias("weekday"),
+        F.zeroifnull("chain_units").alias("units"),
+        _weight(age).alias("weight"),
+    )
+    peers = Window.partitionBy("weekday")
+    up_to_here, in_all = [F.sum("weight").over(days) for days in (peers.orderBy("units"), peers)]
+    upper_half = weighted.withColumn("is_upper", 2 * up_to_here >= in_all).where("is_upper")
+    return upper_half.groupBy("weekday").agg(F.min("units").alias("usual"))
+
+
+def _store_shares(past: DataFrame, chain: DataFrame) -> DataFrame:
     """Each open store's units relative to the chain's while it traded, recent days weighing more.
 
     A selling day stands for itself and the quiet days up to the next one, unless those were a
     closure. A store whose closure is still going on gets no share.
     """
-    fade = 0.5 ** (1 / SHARE_HALF_LIFE_DAYS)
-    weighted = (max(chain.get(age, 0), 0) * fade**age for age in range(HISTORY_DAYS + 1))
-    chain_since = F.lit(list(accumulate(weighted)))
-
     age, gap, store = F.col("age"), F.col("gap"), Window.partitionBy("store_id")
-    covered = F.when(F.col("is_closure"), 1).otherwise(gap)
-    chain_units = F.get(chain_since, age) - F.get(chain_since, age - covered)
+    that_day = F.col("chain_units") * _weight(age)
+    since = F.sum(that_day).over(Window.orderBy(age))
+    running = chain.select(age, that_day.alias("that_day"), since.alias("since"))
+    covered = F.col("since") - F.lag("since", default=0.0).over(store.orderBy(age))
+    chain_units = F.when(F.col("is_closure"), F.col("that_day")).otherwise(F.col("covered"))
     return (
-        past.withColumn("gap", age - F.lag(age, default=0).over(store.orderBy(age)))
+        past.join(running, "age")
+        .withColumn("covered", covered)
+        .withColumn("gap", age - F.lag(age, default=0).over(store.orderBy(age)))
         .withColumn("is_closure", gap > CLOSURE_GAPS * F.median(gap).over(store))
         .groupBy("store_id")
         .agg(
-            ratio(F.sum(F.col("units") * fade**age), F.sum(chain_units)).alias("share"),
+            ratio(F.sum(F.col("units") * _weight(age)), F.sum(chain_units)).alias("share"),
             F.min_by("is_closure", age).alias("is_closed"),
         )
         .where(~F.col("is_closed"))

@@ -9,15 +9,15 @@ from datetime import date
 
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import IDF, HashingTF, Normalizer
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.frames import filled
 from tillbook.models.features import in_fixed_order, k_means
 from tillbook.operators.joins import join_lookup
+from tillbook.operators.ranking import number_within
 from tillbook.runtime import materialize, run_together
 
-HASHED_PRODUCTS = 2**14
 # A group's own purchases are blended with this many imagined ones in the chain's proportions.
 PRIOR_PURCHASES = 500
 
@@ -29,17 +29,29 @@ def purchase_histories(sales: DataFrame, cutoff: date) -> DataFrame:
     return materialize(counted, "purchase-histories")
 
 
-def recommend(histories: DataFrame, offers: int = 10, groups: int = 12, seed: int = 0) -> DataFrame:
-    """Each customer's best new products. The score is a product's share of the group's buying."""
-    owned = join_lookup(histories, _taste_groups(histories, groups, seed), ["customer_id"])
+def recommend(
+    histories: DataFrame,
+    offers: int = 10,
+    groups: int = 12,
+    seed: int = 0,
+    hashed_products: int = 2**14,
+) -> DataFrame:
+    """Each customer's best new products. The score is a product's share of the group's buying.
+
+    To find the ``groups``, product names are hashed into ``hashed_products`` dimensions.
+    """
+    tastes = _taste_groups(histories, groups, seed, hashed_products)
+    owned = join_lookup(histories, tastes, ["customer_id"])
     counted = materialize(owned.groupBy("taste", "product_name").count(), "group-purchases")
     everywhere = counted.groupBy("product_name").agg(F.sum("count").alias("buyers"))
-    group, in_group = Window.partitionBy("taste"), F.coalesce("count", F.lit(0))
-    prior = PRIOR_PURCHASES * F.col("buyers") / F.sum("buyers").over(group)
+    per_group = counted.groupBy("taste").agg(F.sum("count").alias("in_group"))
+    prior = PRIOR_PURCHASES * F.col("buyers") / counted.agg(F.sum("count")).scalar()
+    score = (F.zeroifnull("count") + prior) / (F.col("in_group") + PRIOR_PURCHASES)
     scores = (
         everywhere.withColumn("taste", F.explode(F.lit(list(range(groups)))))
+        .join(F.broadcast(per_group), "taste")
         .join(counted, ["taste", "product_name"], "left")
-        .withColumn("score", (in_group + prior) / (F.sum(in_group).over(group) + PRIOR_PURCHASES))
+        .select("taste", "product_name", score.alias("score"))
     )
     return _best_new_products(owned, scores, offers)
 
@@ -63,7 +75,7 @@ def _purchases(sales: DataFrame) -> DataFrame:
     return filled(sales, "customer_id", "product_name", "sales_date")
 
 
-def _taste_groups(histories: DataFrame, groups: int, seed: int) -> DataFrame:
+def _taste_groups(histories: DataFrame, groups: int, seed: int, dimensions: int) -> DataFrame:
     """Cluster the customers' TF-IDF vectors of products, in which repeats count logarithmically."""
     mentions = F.array_repeat(F.hash("product_name"), F.floor(F.log2("times")).cast("int") + 1)
     documents = in_fixed_order(
@@ -72,7 +84,7 @@ def _taste_groups(histories: DataFrame, groups: int, seed: int) -> DataFrame:
     if documents.isEmpty():
         return documents.select("customer_id", F.lit(0).alias("taste"))
     stages = [
-        HashingTF(inputCol="terms", outputCol="counts", numFeatures=HASHED_PRODUCTS),
+        HashingTF(inputCol="terms", outputCol="counts", numFeatures=dimensions),
         IDF(inputCol="counts", outputCol="weights"),
         Normalizer(inputCol="weights", outputCol="features"),
         k_means(groups, "taste", seed),
@@ -83,19 +95,16 @@ def _taste_groups(histories: DataFrame, groups: int, seed: int) -> DataFrame:
 
 def _best_new_products(owned: DataFrame, scores: DataFrame, offers: int) -> DataFrame:
     """Walk down each group's ranking past a customer's own products, which the catalogue bounds."""
-    ranked = Window.partitionBy("taste").orderBy(F.desc("score"), "product_name")
-    ranking = materialize(
-        scores.select("taste", "product_name", "score", F.row_number().over(ranked).alias("rank")),
-        "product-ranking",
-    )
+    ranked = number_within(scores, ["taste"], [F.desc("score"), "product_name"], "rank")
+    ranking = materialize(ranked.withColumn("rank", F.col("rank").cast("int")), "product-ranking")
     enough_ranks = F.sequence(F.lit(1), F.size("taken") + offers)
     free_ranks = F.slice(F.array_except(enough_ranks, "taken"), 1, offers)
     wanted = (
-        join_lookup(owned, ranking, ["taste", "product_name"])
+        join_lookup(owned, ranking, ["taste", "product_name"], salt_by=["customer_id"])
         .groupBy("customer_id", "taste")
         .agg(F.collect_list("rank").alias("taken"))
         .select("customer_id", "taste", F.posexplode(free_ranks).alias("at", "rank"))
     )
-    return join_lookup(wanted, ranking, ["taste", "rank"]).select(
+    return join_lookup(wanted, ranking, ["taste", "rank"], salt_by=["customer_id"]).select(
         "customer_id", (F.col("at") + 1).alias("position"), "product_name", "score"
     )

@@ -6,47 +6,36 @@ model serve occasional shoppers and the walk-in account, which is thousands of t
 """
 
 from datetime import date
-from math import log
 
-from pyspark.ml.regression import LinearRegression
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillbook.frames import record
 from tillbook.functions.money import ratio
 from tillbook.models import features
 from tillbook.runtime import materialize
 
 DAYS_PER_QUARTER = 91.25
-MIN_EXAMPLES = 50
-SLIP_FACTOR = 100
+REFUND_DAYS = 92
+# How many imagined examples pull the factor towards 1, and visits an account towards the chain.
+PRIOR_EXAMPLES = 5
 PRIOR_VISITS = 5
 
 
-def spend_forecast(sales: DataFrame, cutoff: date) -> DataFrame:
+def spend_forecast(sales: DataFrame, cutoff: date, damped_from: float = 30.0) -> DataFrame:
     """Each customer's predicted spend in the quarter after ``cutoff``, beside the real figures.
 
     The model learns from the situation one quarter earlier, whose outcome is known at the cutoff.
-    Later sales only fill ``actual_spend``, the held-out outcome.
+    Later sales only fill ``actual_spend``, the held-out outcome. Every purchase counts, but from
+    about ``damped_from`` times the customer's usual visit on, only by its logarithm.
     """
     visits = features.visits_around(sales, cutoff)
-    known = _without_slips(visits.where(F.col("sales_date") <= cutoff))
-    run_rate = F.col("run_rate")
-    labelled = (
-        _examples(known, features.months_later(cutoff, -features.QUARTER))
-        .where(run_rate > 0)
-        .withColumn("label", F.col("next_spend") / run_rate)
-    )
-    training = materialize(
-        features.with_features(labelled, _signals()).select("features", "label", run_rate),
-        "spend-training",
-    )
-
-    factor = F.lit(1.0)
-    if training.count() >= MIN_EXAMPLES:
-        learner = LinearRegression(weightCol="run_rate", regParam=0.01, solver="normal")
-        factor = features.linear_score(learner.fit(training), _signals())
+    netted = _with_refunds_netted(visits.where(F.col("sales_date") <= cutoff))
+    known = materialize(_damped(netted, damped_from), "known-visits")
+    factor = _fit_factor(_examples(known, features.months_later(cutoff, -features.QUARTER)))
     predicted = _examples(known, cutoff).select(
-        "customer_id", (run_rate * factor).alias("predicted")
+        "customer_id", (F.col("run_rate") * factor).alias("predicted")
     )
     return (
         features.customers_at(visits, cutoff)
@@ -71,18 +60,50 @@ def held_out_error(forecast: DataFrame) -> dict[str, float | None]:
     return summary.first().asDict()
 
 
-def _without_slips(visits: DataFrame) -> DataFrame:
-    """Blank keying slips and their reversals, which would swamp a least-squares fit.
+def _with_refunds_netted(visits: DataFrame) -> DataFrame:
+    """Book each day of net refunds on the customer's largest visit of the quarter before it.
 
-    A slip is far above the account's usual visit: the geometric mean of its visits, together with
-    a few of the chain's usual size. So the walk-in account's big but steady days all stay.
+    So a keying slip and its reversal cancel out, even if a quarter ends between them. The window
+    has one row per day, so the calendar bounds it.
     """
-    size = F.log1p(F.abs("spend"))
-    chain = visits.agg(F.avg(size)).first()[0] or 0.0
-    # The window has one row per day, so the calendar bounds it.
-    own = Window.partitionBy("customer_id")
-    usual = (F.sum(size).over(own) + PRIOR_VISITS * chain) / (F.count("*").over(own) + PRIOR_VISITS)
-    return visits.withColumn("spend", F.when(size <= usual + log(SLIP_FACTOR), F.col("spend")))
+    day, spend = F.col("sales_date"), F.col("spend")
+    lately = Window.partitionBy("customer_id").orderBy(F.unix_date(day))
+    largest = F.max(F.struct(spend, day)).over(lately.rangeBetween(-REFUND_DAYS, 0))["sales_date"]
+    bookings = F.array(
+        record(sales_date=day, spend=F.greatest(spend, F.lit(0))),
+        record(sales_date=F.col("refunded_day"), spend=F.least(spend, F.lit(0))),
+    )
+    booked = visits.withColumn("refunded_day", largest).select("customer_id", F.inline(bookings))
+    return booked.groupBy("customer_id", day).agg(F.sum(spend).alias("spend"))
+
+
+def _damped(visits: DataFrame, damped_from: float) -> DataFrame:
+    """Let no single visit swamp a least-squares fit, while a larger one still counts for more.
+
+    An account's usual visit is the geometric mean of its visits, together with a few of the chain's
+    usual size. So the walk-in account's big but steady days stay as they are.
+    """
+    size, own = F.log1p(F.abs("spend")), Window.partitionBy("customer_id")
+    with_chain = visits.withColumn("chain_size", visits.agg(F.avg(size)).scalar())
+    sizes = F.sum(size).over(own) + PRIOR_VISITS * F.col("chain_size")
+    scale = damped_from * F.exp(sizes / (F.count("*").over(own) + PRIOR_VISITS))
+    return with_chain.select(
+        "customer_id", "sales_date", (scale * F.asinh(F.col("spend") / scale)).alias("spend")
+    )
+
+
+def _fit_factor(examples: DataFrame) -> Column:
+    """A ridge regression around the factor 1, weighted by run rate, from one pass of sums."""
+    terms, weight = [F.lit(1.0), *_signals()], F.col("run_rate")
+    excess = F.col("next_spend") / weight - 1
+    products = [F.sum(weight * term * other) for term in terms for other in [*terms, excess]]
+    usual_weight, sums = examples.where(weight > 0).agg(F.avg(weight), F.array(*products)).first()
+    if usual_weight is None:
+        return F.lit(1.0)
+    moments = np.reshape(sums, (len(terms), -1))
+    penalty = PRIOR_EXAMPLES * usual_weight * np.eye(len(terms))
+    slopes = np.linalg.solve(moments[:, :-1] + penalty, moments[:, -1]).tolist()
+    return sum((term * slope for term, slope in zip(terms, slopes, strict=True)), F.lit(1.0))
 
 
 def _examples(visits: DataFrame, cutoff: date) -> DataFrame:

@@ -1,10 +1,17 @@
-"""Sketches and learned models. Each forecast logs its quality on held-out data."""
+"""Sketches and learned models.
+
+Each forecast appends its quality on held-out data to the table at ``report``, by default a new one
+in the scratch space.
+"""
 
 import logging
+from collections.abc import Mapping
 from datetime import date
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from tillbook import schemas
 from tillbook.models import churn, clusters, demand, recommend, spend
 from tillbook.operators import sketches
 from tillbook.plans.customers import AS_OF
@@ -15,6 +22,7 @@ from tillbook.sources.files import FolderTable
 log = logging.getLogger(__name__)
 
 TRAINING_CUTOFF = date(2024, 9, 30)
+HELD_OUT_FIGURE = schemas.declare(model=schemas.TEXT, figure=schemas.TEXT, value=schemas.DOUBLE)
 
 
 def approx_distinct_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,25 +53,25 @@ def customer_clusters(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -
 
 
 def customer_churn_scores(
-    spark: SparkSession, data_dir: str, cutoff: date = TRAINING_CUTOFF
+    spark: SparkSession, data_dir: str, cutoff: date = TRAINING_CUTOFF, report: str | None = None
 ) -> DataFrame:
     """Learn which customers are likely to buy nothing in the next quarter."""
     scores = materialize(churn.churn_scores(Dataset(spark, data_dir).sales(), cutoff), "churn")
-    log.info("Churn on the held-out quarter: %s", churn.held_out_quality(scores))
+    _store_figures(spark, report, "churn", churn.held_out_quality(scores))
     return scores
 
 
 def customer_spend_forecast(
-    spark: SparkSession, data_dir: str, cutoff: date = TRAINING_CUTOFF
+    spark: SparkSession, data_dir: str, cutoff: date = TRAINING_CUTOFF, report: str | None = None
 ) -> DataFrame:
     """Predict each customer's spend in the next quarter."""
     forecast = materialize(spend.spend_forecast(Dataset(spark, data_dir).sales(), cutoff), "spend")
-    log.info("Spend on the held-out quarter: %s", spend.held_out_error(forecast))
+    _store_figures(spark, report, "spend", spend.held_out_error(forecast))
     return forecast
 
 
 def product_recommendations(
-    spark: SparkSession, data_dir: str, cutoff: date = TRAINING_CUTOFF
+    spark: SparkSession, data_dir: str, cutoff: date = TRAINING_CUTOFF, report: str | None = None
 ) -> DataFrame:
     """Learn which ten new products to offer each customer."""
     sales = Dataset(spark, data_dir).sales()
@@ -71,16 +79,30 @@ def product_recommendations(
     offers = materialize(recommend.recommend(histories), "offers")
     baseline = recommend.most_popular(histories)
     hits = recommend.held_out_hits(sales, cutoff, hits=offers, popularity_hits=baseline)
-    log.info("Offers on later purchases: %s", hits)
+    _store_figures(spark, report, "offers", hits)
     return offers
 
 
 def store_demand_forecast(
-    spark: SparkSession, data_dir: str, first_day: date = date(2024, 12, 4), days: int = 28
+    spark: SparkSession,
+    data_dir: str,
+    first_day: date = date(2024, 12, 4),
+    days: int = 28,
+    report: str | None = None,
 ) -> DataFrame:
     """Forecast each store's daily units for the coming weeks."""
     data = Dataset(spark, data_dir)
     units = demand.daily_units(data.sales(), first_day, days)
     forecast = materialize(demand.demand_forecast(units, data.stores(), first_day, days), "demand")
-    log.info("Demand on the held-out days: %s", demand.held_out_error(forecast, units, first_day))
+    _store_figures(spark, report, "demand", demand.held_out_error(forecast, units, first_day))
     return forecast
+
+
+def _store_figures(
+    spark: SparkSession, report: str | None, model: str, figures: Mapping[str, float | None]
+) -> None:
+    table = FolderTable(spark, report or scratch_folder(spark, "held-out"), HELD_OUT_FIGURE)
+    values = pa.array(figures.values(), pa.float64())
+    rows = pa.table([[model] * len(figures), list(figures), values], HELD_OUT_FIGURE.names)
+    table.append(spark.createDataFrame(rows).coalesce(1))
+    log.info("Held-out figures for %s, stored in %s: %s", model, table.location, figures)

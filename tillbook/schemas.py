@@ -2,9 +2,11 @@
 
 from pyspark.sql.types import (
     BinaryType,
+    BooleanType,
     DataType,
     DateType,
     DecimalType,
+    DoubleType,
     IntegerType,
     LongType,
     StringType,
@@ -15,6 +17,8 @@ from pyspark.sql.types import (
 
 LONG = LongType()
 INTEGER = IntegerType()
+DOUBLE = DoubleType()
+FLAG = BooleanType()
 TEXT = StringType()
 BYTES = BinaryType()
 DATE = DateType()
