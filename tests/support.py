@@ -1,5 +1,6 @@
 """Builders of small tables, and comparison with DuckDB."""
 
+import re
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import UTC, date, datetime
@@ -15,6 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DateType, DecimalType, StructField, StructType, TimestampType
 
 from tillbook import schemas
+from tillbook.operators.protect import Cipher
 from tillbook.sources.dataset import TABLE_SCHEMAS
 
 # Make small data take the paths of large data: no broadcasts and no merged partitions.
@@ -22,6 +24,8 @@ AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
 }
+# These secrets are made up for the tests.
+EXAMPLE_CIPHER = Cipher("example-passphrase", "example-salt", "0123456789abcdef")
 HEADER = ",".join(schemas.DELIVERED_SALE.names)
 USUAL_SALE = {
     "customer_id": 1,
@@ -68,13 +72,23 @@ def sales_frame(spark: SparkSession, *changes: Mapping) -> DataFrame:
 def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     """The values of some or all columns, sorted, with nulls first."""
     table = result.select(*(columns or result.columns)).toArrow()
-    return sorted(_tuples(table), key=_sort_key)
+    return in_order(_tuples(table))
+
+
+def in_order(rows: Iterable[tuple]) -> list[tuple]:
+    return sorted(rows, key=_sort_key)
 
 
 def plan_of(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled_columns(result: DataFrame) -> list[str]:
+    """The input of each shuffle in the plan, as ``explain`` lists it."""
+    plan = result._sc._jvm.PythonSQLUtils.explainString(result._jdf.queryExecution(), "formatted")
+    return re.findall(r"\) Exchange\nInput (.*)", plan)
+
+
 def write_dataset(folder: Path, **tables: Iterable[Mapping]) -> str:
     folder.mkdir(exist_ok=True)
     for name, schema in TABLE_SCHEMAS.items():
@@ -111,9 +125,12 @@ def query(data_dir: str, sql: str, **results: DataFrame) -> list[tuple]:
 
 
 def assert_matches_sql(actual: pa.Table, sql: str, data_dir: str) -> None:
-    """Compare names, types and rows in any order. Only floating-point values may differ at all."""
     with duckdb_over(data_dir) as connection:
-        expected = connection.sql(sql).to_arrow_table()
+        assert_same_rows(actual, connection.sql(sql).to_arrow_table())
+
+
+def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
+    """Compare names, types and rows in any order. Only floating-point values may differ at all."""
     assert [(f.name, f.type) for f in actual.schema] == [(f.name, f.type) for f in expected.schema]
 
     def loosened(value: object) -> object:

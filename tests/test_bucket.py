@@ -3,7 +3,6 @@
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from tests import awkward
@@ -83,6 +82,8 @@ def test_archiving_matches_whole_paths(spark, tmp_path):
 
 def test_a_key_cannot_lead_out_of_the_bucket(spark, tmp_path):
     objects = frame(spark, schemas.BUCKET_OBJECT, [{"path": "a/../../out", "content": "x"}])
-    with pytest.raises(PythonException, match="does not name a file below"):
-        Bucket(spark, str(tmp_path / "bucket")).restore(objects)
+    bucket = Bucket(spark, str(tmp_path / "bucket")).restore(objects)
+    assert rows_of(bucket.list_files(prefix=""), "path", "size_bytes") == [("a/../../out", 1)]
+    with pytest.raises(ValueError, match="does not name a file below"):
+        BucketFiles(bucket.location).write("a/../../out", b"x")
     assert read_files(tmp_path) == {}

@@ -11,6 +11,7 @@ from tillbook.jobs.warehouse import CUSTOMER_MART_TABLE, SALES_TEAM_MART_TABLE,
 from tillbook.plans.catalogue import PLANS
 from tillbook.sources.database import DatabaseTable, embedded_database
 from tillbook.sources.dataset import Dataset
+from tillbook.sources.relational import DIMENSION_TABLES
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -33,14 +34,15 @@ def test_ingest_writes_the_sales_and_fails_once_the_inbox_is_empty(spark, places
     assert run("ingest", **places) == 1
 
 
-def test_load_then_publish(spark, places, awkward_dir, tmp_path, monkeypatch):
+def test_load_then_publish_twice(spark, places, awkward_dir, tmp_path, monkeypatch):
     assert run("load", **places, data=awkward_dir, run_time="2024-03-01T07:00+01:00") == 0
     stored = Warehouse(spark, places["warehouse"]).sales.table.read()
     assert rows_of(stored, "loaded_at") == [(moment("2024-03-01 06:00"),)]
 
     database = embedded_database(spark)
     monkeypatch.setenv("TILLBOOK_JDBC_URL", database.url)
-    assert run("publish", warehouse=places["warehouse"], report=tmp_path / "report") == 0
+    for _ in range(2):
+        assert run("publish", warehouse=places["warehouse"], report=tmp_path / "report") == 0
     for name in (CUSTOMER_MART_TABLE, SALES_TEAM_MART_TABLE):
         assert rows_of(DatabaseTable(spark, database, name).read(), "total_sales") == [(10,)]
 
@@ -49,7 +51,35 @@ def test_rebuild_makes_marts_of_imported_sales(spark, places, awkward_dir):
     warehouse = Warehouse(spark, places["warehouse"])
     warehouse.sales.add(sales_frame(spark, {}, {"sales_date": None}))
     assert run("rebuild", warehouse=places["warehouse"], data=awkward_dir) == 0
-    assert warehouse.customer_mart.months() == warehouse.sales_team_mart.months() == {0, 202401}
+    for mart in (warehouse.customer_mart, warehouse.sales_team_mart):
+        assert mart.table.months() == {0, 202401}
+
+
+def test_load_with_ledger_and_dimensions_in_a_database(spark, places, dimensions, monkeypatch):
+    database = embedded_database(spark)
+    monkeypatch.setenv("TILLBOOK_JDBC_URL", database.url)
+    for name, rows in zip(DIMENSION_TABLES, vars(dimensions).values(), strict=True):
+        DatabaseTable(spark, database, name).append(rows)
+    assert run("load", "--database-dimensions", **places, ledger_table="staged_files") == 0
+    events = DatabaseTable(spark, database, "staged_files").read()
+    assert rows_of(events, "status") == [("A",), ("I",)]
+    mart = Warehouse(spark, places["warehouse"]).customer_mart.read()
+    assert rows_of(mart, "full_name", "total_sales") == [("Ada Vale", 10)]
+
+
+def test_load_an_inventory_and_publish_it_as_folders(spark, places, awkward_dir, tmp_path):
+    write_files(tmp_path / "bucket", {"sales_data/unlisted.csv": csv_file(csv_line())})
+    spark.sql("SELECT 'sales_data/a.csv' AS path").write.parquet(str(tmp_path / "inventory"))
+    assert run("load", **places, data=awkward_dir, inventory=tmp_path / "inventory") == 0
+    shared = {"warehouse": places["warehouse"], "output": tmp_path / "out"}
+    assert run("snapshot", **shared, run_time="1970-01-01T00:00:01Z") == 0
+    assert run("export", **shared) == 0
+    for folder in (
+        "customer_data_mart/snapshot_ms=1000",
+        "sales_team_data_mart/snapshot_ms=1000",
+        "sales_month=2024-01/store_id=10",
+    ):
+        assert rows_of(spark.read.parquet(f"{tmp_path}/out/{folder}"), "total_sales") == [(10,)]
 
 
 def test_compact_lists_the_folders_that_it_has_merged(spark, places, capsys):
@@ -57,7 +87,7 @@ def test_compact_lists_the_folders_that_it_has_merged(spark, places, capsys):
     for _ in range(2):
         stored.add(sales_frame(spark, {}))
     assert run("compact", warehouse=places["warehouse"], max_folders=1) == 0
-    assert capsys.readouterr().out.count("month=202401") == stored.table.read().count() == 2
+    assert capsys.readouterr().out.count("part=202401") == stored.table.read().count() == 2
 
 
 def test_watch_looks_once_unless_told_how_often(places, awkward_dir):
@@ -79,6 +109,12 @@ def test_protect_needs_its_secrets_and_restore_undoes_it(spark, awkward_dir, tmp
     assert rows_of(spark.read.parquet(str(clear)), "address") == rows_of(original, "address")
 
 
+def test_the_encryption_plan_has_no_secret_of_its_own(awkward_dir, tmp_path):
+    with pytest.raises(ValueError, match="passphrase"):
+        run("run", "encrypt_columns", data=awkward_dir, output=tmp_path / "sealed")
+    assert not (tmp_path / "sealed").exists()
+
+
 def test_plans_are_listed_and_run(small_dir, capsys):
     assert run("plans") == 0
     assert len(capsys.readouterr().out.splitlines()) == len(PLANS)

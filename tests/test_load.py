@@ -18,13 +18,14 @@ from tests.support import (
 )
 from tillbook import schemas
 from tillbook.jobs import ingest, load
+from tillbook.jobs.refresh import IncrementalCustomerMart
 from tillbook.jobs.warehouse import Ledger, StoredSales, Warehouse
 from tillbook.operators.ledger import file_states
 from tillbook.plans import loads
 from tillbook.plans.shared_sql import CHECKED_FILES
 from tillbook.sources.bucket import Bucket
 from tillbook.sources.database import DatabaseTable, embedded_database
-from tillbook.sources.monthly import MonthlyTable
+from tillbook.sources.monthly import Version
 
 NOW = moment("2024-03-01 06:00:00.6")
 # The damaged lines are made up for the tests.
@@ -76,9 +77,10 @@ def test_a_second_run_changes_nothing(job, tmp_path):
     ("owner", "step", "status"),
     [
         (Ledger, "register", "A"),
-        (MonthlyTable, "draft", "A"),
+        (Version, "draft", "A"),
         (StoredSales, "replace_files", "A"),
-        (load, "rebuild_marts", "A"),
+        (IncrementalCustomerMart, "_current", "A"),
+        (load, "update_marts", "A"),
         (Ledger, "complete", "I"),
     ],
 )
@@ -109,6 +111,50 @@ def test_a_late_file_adds_to_its_month_and_rewrites_no_sales(job, tmp_path):
     assert stored < set(job.warehouse.sales.table.read().inputFiles())
 
 
+def test_a_new_file_reads_no_earlier_sales(job, tmp_path):
+    job.run()
+    for stored in tmp_path.glob("warehouse/sales/data/*/*/*.parquet"):
+        stored.write_text("made unreadable for the test")
+    write_files(tmp_path / "bucket", {"sales_data/late.csv": csv_file(csv_line(total_cost=1))})
+    job.run()
+    for mart in (job.warehouse.customer_mart, job.warehouse.sales_team_mart):
+        assert rows_of(mart.read(), "total_sales") == [(21,), (700,)]
+
+
+def test_a_retry_beside_a_new_file_counts_both_once(job, tmp_path):
+    with stopping_after(load, "update_marts"):
+        job.run()
+    lines = [csv_line(total_cost=1), csv_line(sales_date="2024-03-01", total_cost=2)]
+    write_files(tmp_path / "bucket", {"sales_data/new.csv": csv_file(*lines)})
+    job.run()
+    for mart in (job.warehouse.customer_mart, job.warehouse.sales_team_mart):
+        assert rows_of(mart.read(), "total_sales") == [(2,), (21,), (700,)]
+
+
+@pytest.mark.parametrize("ledger_is_taken_over", [False, True])
+def test_another_file_under_a_finished_path_is_quarantined(job, tmp_path, ledger_is_taken_over):
+    job.run()
+    if ledger_is_taken_over:
+        other = Warehouse(job.bucket.spark, str(tmp_path / "other"), job.warehouse.ledger.table)
+        job = load.Load(job.bucket, other)
+    resent = csv_file(csv_line(total_cost=1))
+    write_files(tmp_path / "bucket", {"sales_data/a.csv": resent})
+    assert job.run().count() == 0
+    files = read_files(job.bucket.location)
+    assert files["sales_data_processed/a.csv"] == DELIVERY["sales_data/a.csv"]
+    assert files["sales_data_error/a.csv"] == resent
+    rejected = rows_of(job.warehouse.rejected_files.read(), "path", "reason")
+    assert ("sales_data/a.csv", "sent_again") in rejected
+
+
+def test_an_odd_key_is_rejected_and_the_other_files_are_loaded(spark, job):
+    objects = [{"path": "sales_data//b.csv", "content": csv_file(csv_line())}]
+    job.bucket.restore(frame(spark, schemas.BUCKET_OBJECT, objects))
+    assert job.run().count() == 2
+    rejected = rows_of(job.warehouse.rejected_files.read(), "path", "reason")
+    assert ("sales_data//b.csv", "unusable_path") in rejected
+
+
 def test_the_ledger_can_live_in_a_database(spark, job, tmp_path):
     table = DatabaseTable(spark, embedded_database(spark), "file_ledger")
     table.create(frame(spark, schemas.LEDGER, []))

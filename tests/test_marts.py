@@ -1,9 +1,10 @@
 """The rules of the marts, and the jobs that refresh and publish them."""
 
+from dataclasses import replace
 from decimal import Decimal
 
 import pytest
-from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from tests.support import frame, moment, rows_of, sales_frame
 from tillbook import schemas
@@ -60,6 +61,19 @@ def test_an_increment_counts_once_and_leaves_other_months_as_stored(spark, tmp_p
     assert mart.table.read([202312]).inputFiles() == december
 
 
+def test_one_late_sale_rewrites_one_bucket(spark, tmp_path, dimensions):
+    everyone = [{"customer_id": key} for key in range(200)]
+    dimensions = replace(dimensions, customers=frame(spark, schemas.CUSTOMER, everyone))
+    first = sales_frame(spark, *everyone)
+    IncrementalCustomerMart(spark, str(tmp_path), buckets=8).merge(first, dimensions)
+    mart = IncrementalCustomerMart(spark, str(tmp_path))
+    before = set(mart.read().inputFiles())
+    mart.merge(sales_frame(spark, {}), dimensions)
+    after = set(mart.read().inputFiles())
+    assert (len(before), len(after), len(after - before)) == (8, 8, 1)
+    assert rows_of(mart.read().groupBy("total_sales").count()) == [(10, 199), (20, 1)]
+
+
 def test_republishing_replaces_only_the_touched_folders(spark, tmp_path, dimensions):
     mart = publish.PartitionedSellerMart(spark, str(tmp_path))
     old = sales_frame(spark, {}, {"store_id": 20}, {"sales_date": None})
@@ -82,12 +96,41 @@ def test_a_snapshot_is_read_alone_and_never_replaced(spark, tmp_path, dimensions
     snapshots.publish(mart, moment("1970-01-01 00:00:02"))
     assert all("snapshot_ms=1000/" in file for file in snapshots.read(1000).inputFiles())
     assert rows_of(snapshots.read_all(), "snapshot_ms") == [(1000,), (2000,)]
-    with pytest.raises(AnalysisException):
+    with pytest.raises(FileExistsError):
         snapshots.publish(mart, moment("1970-01-01 00:00:01"))
     with pytest.raises(FileNotFoundError):
         snapshots.read(3000)
 
 
+def test_a_failed_snapshot_is_unreadable_and_can_be_repeated(spark, tmp_path, dimensions):
+    snapshots = publish.Snapshots(spark, str(tmp_path), schemas.CUSTOMER_MART)
+    mart, when = marts.customer_mart(sales_frame(spark, {}), dimensions), moment("1970-01-01")
+    with pytest.raises(Exception, match="disk full"):
+        snapshots.publish(mart.withColumn("address", F.raise_error("disk full")), when)
+    with pytest.raises(FileNotFoundError):
+        snapshots.read(0)
+    assert snapshots.read_all().count() == 0
+    assert rows_of(snapshots.read(snapshots.publish(mart, when))) == rows_of(mart)
+
+
+def test_oversized_seller_rows_are_quarantined_once_and_months_are_replaced(spark, tmp_path):
+    table = DatabaseTable(spark, embedded_database(spark), "mart")
+    quarantine = FolderTable(spark, str(tmp_path / "report"), schemas.SALES_TEAM_MART)
+
+    def publish_months(months, *rows):
+        named = [dict(zip(("store_id", "sales_month", "total_sales"), row)) for row in rows]
+        mart = frame(spark, schemas.SALES_TEAM_MART, named)
+        publish.replace_months_in_database(
+            mart, months, table, quarantine, publish.SALES_TEAM_LAYOUT
+        )
+
+    publish_months([0, 202401, 202402], (1, None, 1), (1, "2024-01", 2), (1, "2024-02", 3))
+    for _ in range(2):
+        publish_months([0, 202401], (1, None, 4), (1, "2024-01", 10**8), (2**31, None, 5))
+    assert rows_of(table.read(), "total_sales") == [(3,), (4,)]
+    assert rows_of(quarantine.read(), "total_sales") == [(5,), (10**8,)]
+
+
 def test_rows_at_the_database_limits_fit_and_longer_ones_are_quarantined(spark, tmp_path):
     rows = [
         {"full_name": "\U0001f600" * 100, "total_sales": "-99999999.99"},

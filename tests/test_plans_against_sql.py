@@ -2,11 +2,12 @@
 
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from functools import partial
 
 import pytest
 from pyspark import inheritable_thread_target
 
-from tests.support import AS_IF_LARGE, assert_matches_sql, plan_of, session_settings
+from tests.support import AS_IF_LARGE, EXAMPLE_CIPHER, assert_matches_sql, plan_of, session_settings
 from tillbook.plans import (
     customers_sql,
     deliveries_sql,
@@ -35,10 +36,11 @@ STATEMENTS = {
     for name in PLANS
     if hasattr(module, name.upper())
 }
+RUNNABLE = {**PLANS, "encrypt_columns": partial(PLANS["encrypt_columns"], cipher=EXAMPLE_CIPHER)}
 
 
 @contextmanager
-def running_plans(request, spark, data_dir, plans=PLANS):
+def running_plans(request, spark, data_dir, plans=RUNNABLE):
     """Start a class's selected plans side by side, since each alone leaves most cores idle.
 
     Yields a function that waits for a plan's rows and physical plan, or raises its error.

@@ -1,7 +1,9 @@
 """Properties that matter on a cluster: balance under skew, lean plans and shared scratch space."""
 
 import random
+import re
 from collections import Counter
+from datetime import date
 from decimal import Decimal
 from fractions import Fraction
 from itertools import accumulate, combinations
@@ -12,11 +14,20 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from tests.support import frame, plan_of, rows_of, sales_frame
+from tests.support import (
+    frame,
+    moment,
+    plan_of,
+    rows_of,
+    sales_frame,
+    session_settings,
+    shuffled_columns,
+)
 from tillbook import runtime, schemas
-from tillbook.operators import baskets, cooccurrence, graphs, marts
+from tillbook.models import recommend
+from tillbook.operators import baskets, cooccurrence, graphs, ledger, marts, sampling, sketches
 from tillbook.operators.joins import join_lookup, join_null_safe
-from tillbook.operators.ranking import running_totals
+from tillbook.operators.ranking import number_within, running_totals
 from tillbook.plans.catalogue import PLANS
 from tillbook.sources.dataset import Dataset
 from tillbook.sources.monthly import MonthlyTable
@@ -36,18 +47,75 @@ def test_a_spread_join_equals_a_plain_one_and_shuffles_once(spark, as_if_large,
     lookup = pairs_frame(spark, ["key", "value"], [(None, 0), *((n, -n) for n in range(500))])
     plain_join = join_null_safe if null_safe else type(facts).join
     plain = plain_join(facts, lookup, ["key"], how)
-    spread = join_lookup(facts, lookup, ["key"], how, null_safe=null_safe)
+    spread = join_lookup(facts, lookup, ["key"], how, null_safe=null_safe, salt_by=["id"])
     assert rows_of(spread) == rows_of(plain)
-    assert plan_of(spread).count("Exchange") == 2
+    assert sum(" id#" in columns for columns in shuffled_columns(spread)) == 1
 
 
-def test_identical_rows_of_a_hot_key_are_spread_over_all_tasks(spark, as_if_large):
+def test_the_rows_of_a_hot_key_are_spread_over_all_tasks(spark, as_if_large):
     key = F.when(F.col("id") % 2 == 0, F.col("id")).otherwise(1).alias("key")
-    facts = spark.range(40_000, numPartitions=8).select(key)
-    lookup = spark.range(40_000).toDF("key")
-    joined = join_lookup(facts, lookup, ["key"])
-    assert "Broadcast" not in plan_of(joined)
-    assert max(rows_of(joined.groupBy(F.spark_partition_id()).count(), "count")) < (11_000,)
+    facts = spark.range(40_000, numPartitions=8).select(key, "id")
+    joined = join_lookup(facts, spark.range(40_000).toDF("key"), ["key"], salt_by=["id"])
+    per_task = joined.groupBy(F.spark_partition_id()).agg(
+        F.count_if(F.col("key") == 1).alias("hot")
+    )
+    assert "SortMergeJoin" in plan_of(joined)
+    assert all(2_500 < hot < 7_500 for (hot,) in rows_of(per_task, "hot"))
+
+
+def test_enrichment_with_many_customers_is_lazy_filtered_and_adaptive(
+    spark, small_dir, as_if_large
+):
+    spark.sparkContext.setJobGroup("planning", "building a plan")
+    enriched = PLANS["enrich_sales"](spark, small_dir).where("sales_date >= DATE '2024-06-01'")
+    assert spark.sparkContext.statusTracker().getJobIdsForGroup("planning") == []
+    with session_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        enriched.collect()
+        plan = plan_of(enriched).partition("== Initial Plan ==")[0]
+    assert "GreaterThanOrEqual(sales_date,2024-06-01)" in plan
+    assert "REPARTITION_BY_NUM" not in plan
+    assert plan.count("sales_history.parquet]") == 2
+
+
+def test_unmatched_keys_take_one_scan_of_the_sales(spark, small_dir):
+    assert plan_of(PLANS["unmatched_sales"](spark, small_dir)).count("sales_history.parquet") == 1
+
+
+def test_audits_do_not_shuffle_the_texts_of_all_sales(spark, small_dir, monkeypatch):
+    steps = [PLANS["sales_rule_audit"](spark, small_dir)]
+    monkeypatch.setattr(sampling, "materialize", lambda rows, _: steps.append(rows) or rows)
+    PLANS["stratified_audit_sample"](spark, small_dir)
+    assert len(steps) == 4
+    assert "additional_column" not in str([shuffled_columns(step) for step in steps])
+
+
+def test_no_sketch_is_shuffled_per_pair_of_stores(spark, small_dir, as_if_large):
+    sales = Dataset(spark, small_dir).sales()
+    in_blocks = sketches.store_overlap(sales, stores_per_block=7)
+    assert "Exchange" not in plan_of(in_blocks).rpartition("explode(stores")[0]
+    assert rows_of(in_blocks) == rows_of(sketches.store_overlap(sales))
+
+
+def test_products_are_not_ranked_in_one_task(spark, monkeypatch):
+    histories, steps = recommend.purchase_histories(sales_frame(spark, {}), date.max), []
+    monkeypatch.setattr(recommend, "materialize", lambda rows, _: steps.append(rows) or rows)
+    recommend.most_popular(histories)
+    windows = re.findall(r"windowspecdefinition\((\w+)", "".join(map(plan_of, steps)))
+    assert set(windows) == {"_range"}
+
+
+def test_finishing_files_shuffles_only_their_events(spark, small_dir):
+    files = spark.sql("SELECT explode(array('sales_data/a.csv', 'sales_data/b.csv')) AS path")
+    events = ledger.completion_events(
+        files, Dataset(spark, small_dir).ledger(), moment("2025-01-01")
+    )
+    assert "LeftSemi" in plan_of(events).partition("Exchange hashpartitioning")[2]
+
+
+def test_groups_are_numbered_across_ranges(spark, as_if_large):
+    rows = spark.range(900).withColumn("group", F.when(F.col("id") % 3 == 0, "a"))
+    numbered = rows_of(number_within(rows, ["group"], ["id"], "place"), "group", "id", "place")
+    assert [place for *_, place in numbered] == [*range(1, 601), *range(1, 301)]
 
 
 def test_running_totals_carry_over_between_ranges(spark, as_if_large):
@@ -108,7 +176,8 @@ def test_a_failed_task_is_retried_without_doubling_rows(spark, tmp_path):
 
     rows = spark.range(100).withColumn("day", F.lit("2024-01"))
     table = MonthlyTable(spark, str(tmp_path), rows.schema, F.col("day"))
-    table.commit([table.draft(rows.mapInArrow(fail_at_first, rows.schema))])
+    stored = table.current()
+    stored.commit([stored.draft(rows.mapInArrow(fail_at_first, rows.schema))])
     assert rows_of(table.read()) == rows_of(rows)
 
 

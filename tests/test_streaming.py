@@ -14,6 +14,7 @@ from tests.support import (
     assert_matches_sql,
     csv_file,
     csv_line,
+    moment,
     read_files,
     rows_of,
     write_files,
@@ -24,7 +25,7 @@ from tillbook.jobs.warehouse import StoredSales, Warehouse
 from tillbook.plans import streams_sql
 from tillbook.sources.bucket import Bucket
 from tillbook.sources.dataset import TABLE_SCHEMAS, Dataset
-from tillbook.sources.monthly import MonthlyTable
+from tillbook.storage import Folder
 from tillbook.streaming.daily_sales import DailySalesStream
 from tillbook.streaming.ingest import LandingStream
 from tillbook.streaming.marts import CustomerMartStream, IncentiveBoardStream
@@ -68,7 +69,7 @@ def test_shuffled_batches_and_a_stop_after_a_write(spark, awkward_dir, tmp_path,
     random.Random(0).shuffle(rows)
 
     feed.deliver(rows[0::3])
-    with stopping_after(MonthlyTable, "update"):
+    with stopping_after(Folder, "replace"):
         feed.deliver(rows[1::3])
     assert_matches_sql(feed.deliver(rows[2::3]).toArrow(), sql, awkward_dir)
 
@@ -109,6 +110,15 @@ def test_a_finish_in_time_clears_only_its_own_attempt(spark, tmp_path):
     ]
 
 
+def test_a_file_in_flight_raises_no_alert_and_leaves_no_state(spark, tmp_path):
+    job = OverdueFileStream(spark, str(tmp_path / "job"))
+    event = {"file_location": "a.csv", "created_date": "2024-01-31 06:00", "status": "A"}
+    Feed(job, tmp_path, schemas.LEDGER).deliver([event])
+    assert job.read(as_of=moment("2024-01-31 07:00")).count() == 0
+    assert job.read(as_of=moment("2024-01-31 07:00:01")).count() == 1
+    assert not (tmp_path / "job" / "checkpoint" / "state").exists()
+
+
 @pytest.mark.parametrize(("owner", "step"), [(StoredSales, "replace_files"), (Load, "run")])
 def test_landing_files_are_loaded_once_across_a_stop(spark, tmp_path, owner, step):
     bucket, warehouse = tmp_path / "bucket", Warehouse(spark, str(tmp_path / "warehouse"))

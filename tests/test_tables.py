@@ -8,11 +8,13 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from tests.support import frame, rows_of, sales_frame, write_files
+from tests.support import frame, rows_of, sales_frame
 from tillbook import schemas
+from tillbook.jobs.warehouse import StoredSales
 from tillbook.sources.database import Database, DatabaseTable, embedded_database
-from tillbook.sources.files import FolderTable, read_csv
-from tillbook.sources.monthly import MonthlyTable
+from tillbook.sources.files import FolderTable
+from tillbook.sources.monthly import MonthlyTable, TableChanged
+from tillbook.storage import Folder
 
 TEXTS = [None, "", " x ", '"', '""', "\\", '\\"', "a,b", "a\rb", "a\r\nb", "\n", "\\N", "\0", "茶"]
 NOTE = schemas.declare(id=schemas.LONG, day=schemas.DATE, text=schemas.TEXT)
@@ -25,7 +27,7 @@ def notes(spark, *rows):
 @pytest.fixture
 def monthly(spark, tmp_path):
     table = MonthlyTable(spark, str(tmp_path), NOTE, F.col("day"))
-    table.update(notes(spark, (1, "2024-01-05"), (2, "2024-02-05"), (3, None)))
+    table.current().update(notes(spark, (1, "2024-01-05"), (2, "2024-02-05"), (3, None)))
     return table
 
 
@@ -60,48 +62,59 @@ def test_append_missing_counts_repeats(spark, tmp_path):
     assert rows_of(table.read(), "id") == [(1,), (1,), (2,), (3,)]
 
 
-def test_a_plain_csv_scan_infers_types(spark, tmp_path):
-    folder = write_files(tmp_path, {"a.csv": 'id,day,text\n7,2024-01-05,"a,""b"""\n'})
-    assert rows_of(read_csv(spark, folder)) == [(7, date(2024, 1, 5), 'a,"b"')]
-
-
 def test_an_update_replaces_only_the_named_months_and_may_empty_them(spark, monthly):
     before = monthly.read()
-    changed = monthly.update(notes(spark, (4, "2024-02-09"), (5, None)), replacing=[202401, 202402])
-    assert changed == {0, 202401, 202402}
+    after = monthly.current().update(notes(spark, (4, "2024-02-09"), (5, None)), [202401, 202402])
+    assert after.changed == [0, 202401, 202402]
     assert monthly.months() == {0, 202402}
     assert rows_of(monthly.read(), "id") == [(3,), (4,), (5,)]
     assert rows_of(monthly.read([202402]), "id") == [(4,)]
     assert rows_of(before, "id") == [(1,), (2,), (3,)]
 
 
-def test_a_labelled_update_takes_effect_once(spark, monthly):
-    for label in ("a/1", "1", "a/1"):
-        assert monthly.update(notes(spark, (4, "2024-03-01")), label=label) == {202403}
+def test_a_step_takes_effect_once(spark, monthly):
+    for step in (("a", 1), ("b", 1), ("a", 1), ("a", 0)):
+        stored = monthly.current().update(notes(spark, (4, "2024-03-01")), step=step)
+        assert stored.changed == [202403]
     assert monthly.read([202403]).count() == 2
 
 
-def test_the_latest_of_many_updates_applies(spark, monthly):
-    for _ in range(12):
-        monthly.commit([])
-    monthly.commit([], replacing=[0])
+def test_many_commits_leave_one_pointer_that_is_read_without_listing(
+    monthly, tmp_path, monkeypatch
+):
+    files = sorted(tmp_path.rglob("*"))
+    monkeypatch.delattr(Folder, "matches")
+    for _ in range(100):
+        monthly.current().commit([])
+    monthly.current().commit([], replacing=[0])
     assert monthly.months() == {202401, 202402}
+    assert sorted(tmp_path.rglob("*")) == files
+
+
+def test_a_commit_on_an_outdated_version_raises_and_loses_nothing(spark, monthly):
+    outdated = monthly.current()
+    monthly.current().update(notes(spark, (4, "2024-01-09")))
+    with pytest.raises(TableChanged):
+        outdated.update(outdated.read([202401]), replacing=[202401])
+    assert rows_of(monthly.read([202401]), "id") == [(1,), (4,)]
 
 
 def test_a_draft_is_invisible_until_it_is_committed(spark, monthly):
-    draft = monthly.draft(notes(spark, (4, "2024-01-09"), (5, "2024-01-09")), F.col("id") == 5)
+    stored = monthly.current()
+    draft = stored.draft(notes(spark, (4, "2024-01-09"), (5, "2024-01-09")), F.col("id") == 5)
     assert monthly.read().count() == 3
-    monthly.commit([draft])
+    stored.commit([draft])
     assert rows_of(monthly.read([202401]), "id") == [(1,), (4,)]
     assert rows_of(draft.set_aside, "id") == [(5,)]
 
 
-def test_compaction_keeps_the_rows_and_frees_their_old_folders(spark, monthly):
-    monthly.update(notes(spark, (4, "2024-01-09")))
-    rows = rows_of(monthly.read())
-    assert monthly.compact() == {202401}
-    assert rows_of(monthly.read()) == rows
-    assert len(monthly.unused_folders()) == 2
+def test_compaction_keeps_the_rows_and_frees_their_old_folders(spark, tmp_path):
+    sales = StoredSales(spark, str(tmp_path))
+    sales.add(sales_frame(spark, {}, {"sales_date": None}))
+    sales.add(sales_frame(spark, {"total_cost": 7}))
+    rows = rows_of(sales.table.read())
+    assert [folder.rpartition("/")[2] for folder in sales.compact()] == ["part=202401"] * 2
+    assert rows_of(sales.table.read()) == rows
 
 
 def test_key_ranges_are_even_and_complete_despite_outliers(spark, relational):
@@ -133,6 +146,15 @@ def test_tasks_repeated_after_their_commit_double_nothing(spark, relational, mon
     assert rows_of(relational.read(), "id") == [(1,), (1,), (2,)]
 
 
+def test_a_group_that_cannot_be_replaced_keeps_its_rows(spark, relational):
+    relational.create(notes(spark), {"text": 2})
+    relational.append(notes(spark, (1, "2024-01-01", "a"), (2, None, "b"), (3, "2024-03-01", "c")))
+    rows = notes(spark, (4, None, "d"), (5, "2024-01-01", "far too long"))
+    with pytest.raises(Py4JJavaError):
+        relational.replace_groups(rows, "day", [None, date(2024, 3, 1), date(2024, 1, 1)])
+    assert rows_of(relational.read(), "id") == [(1,), (4,)]
+
+
 def test_connection_settings_are_not_printed():
     # The password is made up for the test.
     assert "hunter" not in repr(Database("jdbc:x?password=hunter", {"password": "hunter"}))

@@ -12,12 +12,16 @@ from typing import get_args
 
 from pyspark.sql import DataFrame
 
+from tillbook import schemas
+from tillbook.dimensions import Dimensions
+from tillbook.functions.paths import is_inbox_file
 from tillbook.jobs import ingest, protection, publish
 from tillbook.jobs.load import Load, rebuild_marts, utc_now
 from tillbook.jobs.warehouse import CUSTOMER_MART_TABLE, SALES_TEAM_MART_TABLE, Warehouse
 from tillbook.operators.protect import Cipher
 from tillbook.plans.catalogue import PLANS
 from tillbook.session import open_session
+from tillbook.sources import relational
 from tillbook.sources.bucket import Bucket
 from tillbook.sources.database import Database, DatabaseTable
 from tillbook.sources.dataset import Dataset
@@ -27,6 +31,7 @@ from tillbook.streaming.ingest import LandingStream
 log = logging.getLogger("tillbook")
 
 SETTING_READERS = {
+    str: str,
     int: int,
     Decimal: Decimal,
     date: date.fromisoformat,
@@ -38,8 +43,9 @@ LOCATIONS = {
     "data": "the folder of the source tables, such as dim_customer.parquet",
     "table": "a protected customer table",
     "output": "the folder to write to",
-    "report": "a new folder for the list of rows that could not be handled",
+    "report": "a folder for the list of rows that could not be handled",
 }
+IN_DATABASE = "in the database that TILLBOOK_JDBC_URL names"
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -57,14 +63,17 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 def _ingest(options: argparse.Namespace) -> None:
     """Unite the valid inbox files into one table; fail if there are none."""
-    spark = open_session()
-    bucket, warehouse = Bucket(spark, options.bucket), Warehouse(spark, options.warehouse)
-    _deliver(ingest.ingest(bucket, warehouse, options.run_time or utc_now()), options)
+    bucket = Bucket(open_session(), options.bucket)
+    _deliver(ingest.ingest(bucket, _warehouse(options), options.run_time or utc_now()), options)
 
 
 def _load(options: argparse.Namespace) -> None:
     """Load new and unfinished files, update both marts and archive the files."""
-    _load_job(options, (lambda: options.run_time) if options.run_time else utc_now).run()
+    files = None
+    if options.inventory:
+        listed = open_session().read.schema(schemas.LISTED_FILE).parquet(options.inventory)
+        files = listed.where(is_inbox_file()).dropDuplicates(["path"])
+    _load_job(options, (lambda: options.run_time) if options.run_time else utc_now).run(files)
 
 
 def _watch(options: argparse.Namespace) -> None:
@@ -83,34 +92,46 @@ def _archive(options: argparse.Namespace) -> None:
 
 def _rebuild(options: argparse.Namespace) -> None:
     """Recompute both marts from the stored sales, such as after the dimensions have changed."""
-    spark = open_session()
-    warehouse = Warehouse(spark, options.warehouse)
-    months = options.months or warehouse.sales.table.months()
-    rebuild_marts(warehouse, Dataset(spark, options.data).dimensions(), months)
+    warehouse = Warehouse(open_session(), options.warehouse)
+    rebuild_marts(warehouse, _dimensions(options), options.months or warehouse.sales.table.months())
 
 
 def _compact(options: argparse.Namespace) -> None:
-    """Merge the small folders of the stored sales, and list the folders that are out of use."""
-    warehouse = Warehouse(open_session(), options.warehouse)
-    warehouse.sales.table.compact(options.max_folders)
-    for table in (warehouse.sales.table, warehouse.customer_mart, warehouse.sales_team_mart):
-        for folder in table.unused_folders():
-            print(folder)
+    """Merge the small folders of the stored sales, and list those that are now out of use."""
+    for folder in Warehouse(open_session(), options.warehouse).sales.compact(options.max_folders):
+        print(folder)
 
 
 def _publish(options: argparse.Namespace) -> None:
-    """Append both marts to the database that TILLBOOK_JDBC_URL names."""
-    login = {key: _secret(f"JDBC_{key.upper()}") for key in ("user", "password")}
-    database = Database(_secret("JDBC_URL"), {key: value for key, value in login.items() if value})
-    spark = open_session()
+    """Put months of both marts into the database that TILLBOOK_JDBC_URL names, replacing them."""
+    spark, database = open_session(), _database()
+    warehouse = Warehouse(spark, options.warehouse)
+    for name, mart, layout in (
+        (CUSTOMER_MART_TABLE, warehouse.customer_mart, publish.CUSTOMER_LAYOUT),
+        (SALES_TEAM_MART_TABLE, warehouse.sales_team_mart, publish.SALES_TEAM_LAYOUT),
+    ):
+        months = options.months or mart.table.months()
+        table = DatabaseTable(spark, database, name)
+        quarantine = FolderTable(spark, f"{options.report}/{name}", layout.schema)
+        publish.replace_months_in_database(mart.read(months), months, table, quarantine, layout)
+
+
+def _snapshot(options: argparse.Namespace) -> None:
+    """Publish both marts as they stand, each in a folder named by the time."""
+    spark, now = open_session(), options.run_time or utc_now()
     warehouse = Warehouse(spark, options.warehouse)
-    publish.append_mart_to_database(
-        warehouse.customer_mart.read(options.months),
-        DatabaseTable(spark, database, CUSTOMER_MART_TABLE),
-        FolderTable(spark, options.report, publish.RELATIONAL_MART),
-    )
-    sellers = warehouse.sales_team_mart.read(options.months)
-    DatabaseTable(spark, database, SALES_TEAM_MART_TABLE).append(sellers)
+    for name, mart in (
+        ("customer_data_mart", warehouse.customer_mart.read()),
+        ("sales_team_data_mart", warehouse.sales_team_mart.read()),
+    ):
+        publish.Snapshots(spark, f"{options.output}/{name}", mart.schema).publish(mart, now)
+
+
+def _export(options: argparse.Namespace) -> None:
+    """Publish the sellers' totals in one folder per month and store, replacing those folders."""
+    spark = open_session()
+    totals = Warehouse(spark, options.warehouse).sales_team_mart.read(options.months)
+    publish.PartitionedSellerMart(spark, options.output).publish_totals(totals, options.publication)
 
 
 def _protect(options: argparse.Namespace) -> None:
@@ -131,6 +152,8 @@ def _run(options: argparse.Namespace) -> None:
     """Run one of the plans over a folder of tables."""
     plan = PLANS[options.plan]
     settings = dict(_setting(plan, assignment) for assignment in options.set)
+    if "cipher" in inspect.signature(plan).parameters:
+        settings["cipher"] = _cipher(options)
     _deliver(plan(open_session(), options.data, **settings), options)
 
 
@@ -151,13 +174,25 @@ def _setting(plan: Callable, assignment: str) -> tuple[str, object]:
 
 
 def _load_job(options: argparse.Namespace, clock: Callable[[], datetime]) -> Load:
-    spark = open_session()
-    return Load(
-        Bucket(spark, options.bucket),
-        Warehouse(spark, options.warehouse),
-        Dataset(spark, options.data).dimensions(),
-        clock=clock,
-    )
+    bucket = Bucket(open_session(), options.bucket)
+    return Load(bucket, _warehouse(options), _dimensions(options), clock=clock)
+
+
+def _warehouse(options: argparse.Namespace) -> Warehouse:
+    spark, name = open_session(), options.ledger_table
+    ledger = relational.ledger_table(spark, _database(), name) if name else None
+    return Warehouse(spark, options.warehouse, ledger)
+
+
+def _dimensions(options: argparse.Namespace) -> Dimensions:
+    if options.database_dimensions:
+        return relational.read_dimensions(open_session(), _database())
+    return Dataset(open_session(), options.data).dimensions()
+
+
+def _database() -> Database:
+    login = {key: _secret(f"JDBC_{key.upper()}") for key in ("user", "password")}
+    return Database(_secret("JDBC_URL"), {key: value for key, value in login.items() if value})
 
 
 def _secret(name: str) -> str:
@@ -188,12 +223,14 @@ def _parser() -> argparse.ArgumentParser:
         return sub
 
     ingesting = add("ingest", _ingest, "bucket", "warehouse")
-    loading = add("load", _load, "bucket", "warehouse", "data")
-    watching = add("watch", _watch, "bucket", "warehouse", "data")
+    loading = add("load", _load, "bucket", "warehouse")
+    watching = add("watch", _watch, "bucket", "warehouse")
     add("archive", _archive, "bucket")
-    rebuilding = add("rebuild", _rebuild, "warehouse", "data")
+    rebuilding = add("rebuild", _rebuild, "warehouse")
     compacting = add("compact", _compact, "warehouse")
     publishing = add("publish", _publish, "warehouse", "report")
+    snapshotting = add("snapshot", _snapshot, "warehouse", "output")
+    exporting = add("export", _export, "warehouse", "output")
     protecting = add("protect", _protect, "data", "output")
     restoring = add("restore", _restore, "table", "report")
     running = add("run", _run, "data")
@@ -203,11 +240,19 @@ def _parser() -> argparse.ArgumentParser:
     running.add_argument("--set", action="append", default=[], metavar="NAME=VALUE")
     compacting.add_argument("--max-folders", type=int, default=32, help="allowed per month")
     watching.add_argument("--every", type=float, help="seconds between looks; default: look once")
-    for sub in (rebuilding, publishing):
+    loading.add_argument("--inventory", help="a table of the inbox's paths; default: list them")
+    exporting.add_argument("--publication", type=int, default=1, help="stamped on the rows")
+    for sub in (loading, watching, rebuilding):
+        source = sub.add_mutually_exclusive_group(required=True)
+        source.add_argument("--data", help=LOCATIONS["data"])
+        source.add_argument("--database-dimensions", action="store_true", help=IN_DATABASE)
+    for sub in (ingesting, loading, watching):
+        sub.add_argument("--ledger-table", help=f"{IN_DATABASE}; default: in the warehouse")
+    for sub in (rebuilding, publishing, exporting):
         sub.add_argument("--months", type=int, nargs="+", metavar="YYYYMM", help="default: all")
-    for sub in (ingesting, loading):
+    for sub in (ingesting, loading, snapshotting):
         sub.add_argument("--run-time", type=datetime.fromisoformat, help="with zone; default: now")
-    for sub in (protecting, restoring):
+    for sub in (protecting, restoring, running):
         sub.add_argument("--cipher-mode", choices=("CBC", "GCM"), default="CBC")
     for sub in (ingesting, restoring, running):
         sub.add_argument("--output", help="the folder to write to; default: show the first rows")

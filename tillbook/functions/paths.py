@@ -13,6 +13,11 @@ def is_file() -> Column:
     return ~F.col("path").endswith("/")
 
 
+def is_plain_path() -> Column:
+    """Tell whether a key can be opened as a path: none of its parts is empty, ``.`` or ``..``."""
+    return ~F.arrays_overlap(F.split("path", "/"), F.lit(["", ".", ".."]))
+
+
 def is_inbox_file() -> Column:
     """Tell whether a key names a file anywhere below the inbox."""
     return F.col("path").startswith(INBOX) & is_file()

@@ -1,32 +1,49 @@
-"""Stored marts that take in new sales without reading the earlier ones again."""
+"""Stored marts that take in new sales without reading the earlier ones again.
 
-from pyspark.sql import Column, DataFrame, SparkSession
+New sales may be named as an ``increment``, with a rising ``number`` if they are one of a series.
+Merging the same increment again then changes nothing.
+"""
+
+from collections.abc import Collection
+from dataclasses import replace
+from math import isqrt
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook import schemas
 from tillbook.dimensions import Dimensions
 from tillbook.functions.money import total
-from tillbook.operators.joins import join_null_safe
-from tillbook.operators.marts import STANDARD_SCHEME, IncentiveScheme, customer_mart, seller_totals
+from tillbook.operators import marts
+from tillbook.operators.joins import estimated_bytes
 from tillbook.runtime import checkpoint
-from tillbook.sources.monthly import MonthlyTable
+from tillbook.sources.monthly import MonthlyTable, Version
 
 KEY = ("customer_id", "sales_date_month")
-DETAILS = ("full_name", "address", "phone_number")
+LATEST_WINS = ("full_name", "address", "phone_number", "last_increment")
 AUDITED_MART = schemas.declare(
     schemas.CUSTOMER_MART, first_increment=schemas.TEXT, last_increment=schemas.TEXT
 )
+# Keeping a file costs about as much as rewriting this many bytes.
+FILE_COST_BYTES = 128 * 1024
+MAX_BUCKETS = 4096
 
 
 class IncrementalCustomerMart:
-    """The customer mart, with the names of the first and last increment that fed each row."""
+    """The customer mart, with the names of the first and last increment that fed each row.
+
+    Each month is split into ``buckets`` by customer. By default their number is the root of the
+    customers' size, which balances the count of files against what one late sale rewrites.
+    """
 
-    def __init__(self, spark: SparkSession, location: str):
-        self.table = MonthlyTable(spark, location, AUDITED_MART, F.col("sales_date_month"))
+    def __init__(self, spark: SparkSession, location: str, buckets: int | None = None):
+        month = F.col("sales_date_month")
+        self.table = MonthlyTable(spark, location, AUDITED_MART, month, "customer_id")
+        self._buckets = buckets
 
-    def read(self) -> DataFrame:
-        """The mart as it stands."""
-        return self.table.read().select(*schemas.CUSTOMER_MART.names)
+    def read(self, months: Collection[int] | None = None) -> DataFrame:
+        """The given months, or the whole mart, as it stands."""
+        return self.table.read(months).select(*schemas.CUSTOMER_MART.names)
 
     def read_changes(self, increment: str) -> DataFrame:
         """The mart, telling which rows the latest increment inserted, updated or kept."""
@@ -37,57 +54,67 @@ class IncrementalCustomerMart:
         )
         return self.table.read().select(*schemas.CUSTOMER_MART.names, change.alias("change"))
 
-    def merge(self, sales: DataFrame, dimensions: Dimensions, increment: str) -> None:
-        """Add sales to the totals of their months, however old. Other months stay as stored.
-
-        ``increment`` names these sales; merging the same name again changes nothing.
-        """
-        if self.table.changed_by(increment) is not None:
-            return
-        additions = checkpoint(customer_mart(sales, dimensions))
-        months = self.table.months_of(additions)
-        packed = additions.select(*KEY, F.struct(*DETAILS, "total_sales").alias("new"))
-
-        def if_touched(name: str, value: Column) -> Column:
-            return F.when(F.col("new").isNotNull(), value).otherwise(F.col(name))
-
-        stored_total, new_total = F.col("total_sales"), F.col("new.total_sales")
-        merged = join_null_safe(self.table.read(months), packed, KEY, "full").withColumns(
-            {
-                **{name: if_touched(name, F.col("new")[name]) for name in DETAILS},
-                "total_sales": F.coalesce(stored_total + new_total, stored_total, new_total),
-                "first_increment": F.coalesce("first_increment", F.lit(increment)),
-                "last_increment": if_touched("last_increment", F.lit(increment)),
-            }
+    def merge(
+        self, sales: DataFrame, dimensions: Dimensions, increment: str = "", number: int = 0
+    ) -> None:
+        """Add sales to the totals of their months, however old. Other buckets stay as stored."""
+        self._current(dimensions).merge(
+            self._totals(sales, dimensions, f"{increment}-{number}" if number else increment),
+            KEY,
+            total("total_sales").alias("total_sales"),
+            F.min_by("first_increment", "is_new").alias("first_increment"),
+            *[F.max_by(name, "is_new").alias(name) for name in LATEST_WINS],
+            step=(increment, number) if increment else None,
         )
-        self.table.update(merged, replacing=months, label=increment)
+
+    def rebuild(self, sales: DataFrame, dimensions: Dimensions, months: Collection[int]) -> None:
+        """Replace some months by the totals of ``sales``, which are all sales of those months."""
+        stored = self._current(dimensions)
+        stored.update(self._totals(sales, dimensions, ""), stored.parts(months))
+
+    def _current(self, dimensions: Dimensions) -> Version:
+        stored = self.table.current()
+        if stored.folders:
+            return stored
+        balanced = isqrt(estimated_bytes(dimensions.customers) // FILE_COST_BYTES)
+        return replace(stored, buckets=self._buckets or min(max(balanced, 1), MAX_BUCKETS))
+
+    @staticmethod
+    def _totals(sales: DataFrame, dimensions: Dimensions, increment: str) -> DataFrame:
+        audit = dict.fromkeys(("first_increment", "last_increment"), F.lit(increment))
+        return marts.customer_mart(sales, dimensions).withColumns(audit)
 
 
 class IncrementalSalesTeamMart:
     """The sales-team mart. New sales, or returns, can move an incentive to another seller."""
 
     def __init__(
-        self, spark: SparkSession, location: str, scheme: IncentiveScheme = STANDARD_SCHEME
+        self,
+        spark: SparkSession,
+        location: str,
+        scheme: marts.IncentiveScheme = marts.STANDARD_SCHEME,
     ):
         self.table = MonthlyTable(spark, location, schemas.SALES_TEAM_MART, F.col("sales_month"))
         self.scheme = scheme
 
-    def read(self) -> DataFrame:
-        """The mart as it stands."""
-        return self.table.read()
-
-    def merge(self, sales: DataFrame, dimensions: Dimensions, increment: str) -> set[int]:
-        """Add sales to their months, award those months' incentives anew and return the months.
-
-        ``increment`` names these sales; merging the same name again changes nothing.
-        """
-        if (months := self.table.changed_by(increment)) is not None:
-            return months
-        additions = checkpoint(seller_totals(sales, dimensions))
-        months = self.table.months_of(additions)
-        stored = self.table.read(months).drop("incentive").withColumn("is_new", F.lit(False))
+    def read(self, months: Collection[int] | None = None) -> DataFrame:
+        """The given months, or the whole mart, as it stands."""
+        return self.table.read(months)
+
+    def merge(
+        self, sales: DataFrame, dimensions: Dimensions, increment: str = "", number: int = 0
+    ) -> Version:
+        """Add sales to their months and award those months' incentives anew."""
+        stored, step = self.table.current(), (increment, number) if increment else None
+        if stored.includes(step):
+            return stored
+        additions, months = marts.seller_totals(sales, dimensions), set()
+        if stored.folders:
+            additions = checkpoint(additions)
+            months = stored.parts_of(additions)
+        earlier = stored.read(months).drop("incentive").withColumn("is_new", F.lit(False))
         merged = (
-            stored.unionByName(additions.withColumn("is_new", F.lit(True)))
+            earlier.unionByName(additions.withColumn("is_new", F.lit(True)))
             .groupBy("store_id", "sales_person_id", "sales_month")
             .agg(
                 F.max_by("full_name", "is_new").alias("full_name"),
@@ -95,4 +122,8 @@ class IncrementalSalesTeamMart:
             )
             .withColumn("incentive", self.scheme.payout("total_sales"))
         )
-        return self.table.update(merged, replacing=months, label=increment)
+        return stored.update(merged, months, step)
+
+    def rebuild(self, sales: DataFrame, dimensions: Dimensions, months: Collection[int]) -> None:
+        """Replace some months by the totals of ``sales``, which are all sales of those months."""
+        self.table.current().update(marts.sales_team_mart(sales, dimensions, self.scheme), months)

@@ -1,5 +1,6 @@
 """The tables that the load jobs keep below one location."""
 
+from collections import Counter
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,10 +9,12 @@ from pyspark.sql.types import StructType
 
 from tillbook import schemas
 from tillbook.frames import conform
+from tillbook.jobs.refresh import IncrementalCustomerMart, IncrementalSalesTeamMart
 from tillbook.operators import ledger
 from tillbook.operators.joins import join_lookup
+from tillbook.operators.marts import STANDARD_SCHEME, IncentiveScheme
 from tillbook.sources.files import FolderTable, Table
-from tillbook.sources.monthly import Draft, MonthlyTable
+from tillbook.sources.monthly import Draft, MonthlyTable, part_of
 
 CUSTOMER_MART_TABLE = "customers_data_mart"
 SALES_TEAM_MART_TABLE = "sales_team_data_mart"
@@ -54,24 +57,36 @@ class StoredSales:
 
     def add(self, sales: DataFrame) -> set[int]:
         """Store sales as they are, such as the history of another system. Returns their months."""
-        draft = self.table.draft(conform(sales, schemas.STORED_SALE))
+        draft = self.table.current().draft(conform(sales, schemas.STORED_SALE))
         self._add_to_index(draft)
-        return self.table.commit([draft])
+        return set(self.table.current().commit([draft]).changed)
 
     def replace_files(self, files: DataFrame, draft: Draft) -> set[int]:
-        """Make the draft's sales the only stored rows of ``files``. Returns the months concerned.
+        """Make the draft's sales the only stored rows of ``files``.
 
-        Only months with earlier rows of these files are rewritten, so new files just append.
+        New files just append. Only the months that an earlier attempt at these files may have fed
+        are rewritten, and those are returned.
         """
         paths = files.select(F.col("path").alias("source_file"))
         earlier = self._index.read().join(paths, "source_file", "left_semi")
         stale = {month for (month,) in earlier.select("month").distinct().collect()}
         self._add_to_index(draft)
-        drafts = [draft]
+        stored, drafts = self.table.current(), [draft]
         if stale:
-            others = join_lookup(self.table.read(stale), paths, ["source_file"], "left_anti")
-            drafts.append(self.table.draft(conform(others, schemas.STORED_SALE)))
-        return self.table.commit(drafts, replacing=stale)
+            others = join_lookup(stored.read(stale), paths, ["source_file"], "left_anti")
+            drafts.append(stored.draft(conform(others, schemas.STORED_SALE)))
+        stored.commit(drafts, replacing=stale)
+        return stale
+
+    def compact(self, max_folders: int = 1) -> list[str]:
+        """Rewrite the months that loads have spread over many folders; return the old folders."""
+        stored = self.table.current()
+        folders = Counter(map(part_of, stored.folders))
+        if not (scattered := {month for month, count in folders.items() if count > max_folders}):
+            return []
+        rewritten = stored.update(stored.read(scattered), scattered)
+        replaced = set(stored.folders).difference(rewritten.folders)
+        return sorted(f"{self.table.folder.location}/{folder}" for folder in replaced)
 
     def _add_to_index(self, draft: Draft) -> None:
         month = self.table.month.alias("month")
@@ -84,24 +99,23 @@ class Warehouse:
     The ledger lies with the rest unless another ``ledger_table`` is given.
     """
 
-    def __init__(self, spark: SparkSession, location: str, ledger_table: Table | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        location: str,
+        ledger_table: Table | None = None,
+        scheme: IncentiveScheme = STANDARD_SCHEME,
+    ):
         def log(name: str, schema: StructType) -> FolderTable:
             return FolderTable(spark, f"{location}/{name}", schema)
 
         self.spark = spark
         self.ledger = Ledger(ledger_table or log("file_ledger", schemas.LEDGER))
+        self.loaded_files = log("loaded_files", schemas.LISTED_FILE)
         self.rejected_files = log("rejected_files", schemas.REJECTED_FILE)
         self.rejected_lines = log("rejected_lines", schemas.REJECTED_LINE)
         self.sales = StoredSales(spark, location)
-        self.customer_mart = MonthlyTable(
-            spark,
-            f"{location}/{CUSTOMER_MART_TABLE}",
-            schemas.CUSTOMER_MART,
-            F.col("sales_date_month"),
-        )
-        self.sales_team_mart = MonthlyTable(
-            spark,
-            f"{location}/{SALES_TEAM_MART_TABLE}",
-            schemas.SALES_TEAM_MART,
-            F.col("sales_month"),
+        self.customer_mart = IncrementalCustomerMart(spark, f"{location}/{CUSTOMER_MART_TABLE}")
+        self.sales_team_mart = IncrementalSalesTeamMart(
+            spark, f"{location}/{SALES_TEAM_MART_TABLE}", scheme
         )

@@ -7,7 +7,7 @@ from pyspark.sql.types import StructType
 from tillbook import schemas
 from tillbook.frames import compute_once
 from tillbook.functions.delimited import split_fields
-from tillbook.functions.paths import base_name, is_csv
+from tillbook.functions.paths import base_name, is_csv, is_plain_path
 
 ACCEPTED = "accepted"
 READY = "ready"
@@ -29,8 +29,8 @@ def check_headers(files: DataFrame, required: StructType = schemas.DELIVERED_SAL
     """Check each file by its ``path`` and ``header``; data lines have no say.
 
     Adds the header's ``columns``, the ``missing`` and ``extra`` names, and a ``verdict``:
-    ``not_csv``, ``missing_columns``, ``repeated_columns`` or ``accepted``. Required names must
-    match exactly, in any order. Names that differ only in case count as repeated.
+    ``not_csv``, ``unusable_path``, ``missing_columns``, ``repeated_columns`` or ``accepted``.
+    Required names must match exactly, in any order. Names that differ only in case are repeated.
     """
     header, columns, names = F.col("header"), F.col("columns"), required.names
     named = compute_once(
@@ -40,6 +40,7 @@ def check_headers(files: DataFrame, required: StructType = schemas.DELIVERED_SAL
     different_names = F.size(F.array_distinct(F.transform(columns, lambda name: F.lower(name))))
     verdict = (
         F.when(~is_csv(), "not_csv")
+        .when(~is_plain_path(), "unusable_path")
         .when(F.size(missing) > 0, "missing_columns")
         .when(different_names < F.size(columns), "repeated_columns")
         .otherwise(ACCEPTED)

@@ -70,16 +70,6 @@ def materialize(frame: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(folder)
 
 
-@contextmanager
-def cached(frame: DataFrame) -> Iterator[DataFrame]:
-    """Cache ``frame`` for the length of a block. Lost partitions are recomputed from lineage."""
-    frame.persist()
-    try:
-        yield frame
-    finally:
-        frame.unpersist()
-
-
 def use_all_slots(frame: DataFrame) -> DataFrame:
     """Spread a scan ahead of costly work on each row, if it has too few partitions to be fast.
 

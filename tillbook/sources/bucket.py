@@ -13,9 +13,16 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tillbook import schemas
-from tillbook.frames import union_all
+from tillbook.frames import conform, union_all
 from tillbook.functions.delimited import after_header, header_line
-from tillbook.functions.paths import INBOX, is_csv, is_file, is_inbox_file, moved_path
+from tillbook.functions.paths import (
+    INBOX,
+    is_csv,
+    is_file,
+    is_inbox_file,
+    is_plain_path,
+    moved_path,
+)
 from tillbook.runtime import materialize, shared_location, task_slots
 from tillbook.sources.bucket_files import BucketFiles, for_each_row
 
@@ -41,12 +48,17 @@ def snapshot_inbox(objects: DataFrame) -> DataFrame:
 
 
 class Bucket:
-    """The files below ``location``, named by their path from there."""
+    """The files below ``location``, named by their path from there.
+
+    An object store also allows keys such as ``a//b`` or ``a/../b``, which as paths would name
+    another file. Such an object is listed, so that it can be rejected, but never opened or moved.
+    """
 
     def __init__(self, spark: SparkSession, location: str, block_bytes: int = MAX_BLOCK_BYTES):
         self.spark = spark
         self.location = shared_location(spark, location)
         self.block_bytes = block_bytes
+        self._unwritten: list[DataFrame] = []
 
     def list_files(self, prefix: str = INBOX, folders_per_walk: int = 64) -> DataFrame:
         """The path, size and upload time of every file that now lies below ``prefix``.
@@ -71,22 +83,38 @@ class Bucket:
             passes.append(materialize(self._per_row(folders, walk, schemas.LISTED_FILE), "listing"))
             folders = passes[-1].where(~is_file())
             if folders.isEmpty():
-                return union_all(passes).where(is_file())
+                others = [keys.where(F.col("path").startswith(prefix)) for keys in self._unwritten]
+                return union_all([*passes, *others]).where(is_file())
             folders = self._spread(folders)
 
     def read_headers(self, files: DataFrame) -> DataFrame:
         """Add each CSV file's ``header`` and the ``text_offset`` at which its data lines start.
 
-        Files that have left since they were listed are passed over, and sizes are taken afresh.
+        Files that have left since they were listed are passed over. Sizes and upload times are
+        taken afresh.
         """
 
         def read(store: BucketFiles, file: dict) -> Iterable[dict]:
-            if (size := store.size(file["path"])) is not None:
+            if not file["is_plain"]:
+                yield file
+            elif (info := store.info(file["path"])).size is not None:
                 header, offset = store.header(file["path"]) if file["is_csv"] else (None, 0)
-                yield {**file, "size_bytes": size, "header": header, "text_offset": offset}
+                upload = {"size_bytes": info.size, "modified_at": info.mtime}
+                yield {**file, **upload, "header": header, "text_offset": offset}
 
         schema = schemas.declare(files.schema, header=schemas.TEXT, text_offset=schemas.LONG)
-        return self._per_row(self._spread(files.withColumn("is_csv", is_csv())), read, schema)
+        kinds = {"is_csv": is_csv(), "is_plain": is_plain_path()}
+        return self._per_row(self._spread(files.withColumns(kinds)), read, schema)
+
+    def find_namesakes(self, files: DataFrame, area: Column) -> DataFrame:
+        """Add ``has_namesake``: whether moving an inbox file to ``area`` would replace a file."""
+
+        def look(store: BucketFiles, file: dict) -> Iterable[dict]:
+            yield {**file, "has_namesake": store.size(file["new_path"]) is not None}
+
+        schema = schemas.declare(files.schema, has_namesake=schemas.FLAG)
+        targets = files.withColumn("new_path", moved_path(area))
+        return self._per_row(self._spread(targets), look, schema)
 
     def read_text(self, files: DataFrame, offset: Column) -> DataFrame:
         """Read each file from ``offset`` on, as rows whose ``text`` is a block of whole lines.
@@ -107,7 +135,7 @@ class Bucket:
 
         starts = F.sequence(offset.cast("long"), F.col("size_bytes") - 1, F.lit(block_bytes))
         ranges = (
-            files.where(F.col("size_bytes") > offset)
+            files.where(is_plain_path() & (F.col("size_bytes") > offset))
             .withColumn("start", F.explode(starts))
             .repartition(tasks, "path", "start")
         )
@@ -120,24 +148,30 @@ class Bucket:
         def move(store: BucketFiles, file: dict) -> None:
             store.move(file["path"], file["new_path"])
 
-        self._apply(self._spread(files.select("path", moved_path(area).alias("new_path"))), move)
+        moves = files.where(is_plain_path()).select("path", moved_path(area).alias("new_path"))
+        self._apply(self._spread(moves), move)
 
     def restore(self, objects: DataFrame) -> "Bucket":
-        """Write the objects of a bucket snapshot as files."""
-
-        def write(store: BucketFiles, file: dict) -> None:
-            store.write(file["path"], file["content"])
-
-        files = objects.where(is_file()).select("path", F.col("content").cast("binary"))
-        self._apply(files, write)
+        """Write the objects of a bucket snapshot as files, as far as their keys allow."""
+
+        def write(store: BucketFiles, file: dict) -> Iterable[dict]:
+            if file["is_plain"]:
+                store.write(file["path"], file["content"])
+            else:
+                yield file
+
+        files = objects.where(is_file()).withColumn("is_plain", is_plain_path())
+        if self._apply(files.select("path", F.col("content").cast("binary"), "is_plain"), write):
+            odd = files.where(~is_plain_path()).withColumn("size_bytes", F.octet_length("content"))
+            self._unwritten.append(materialize(conform(odd, schemas.LISTED_FILE), "odd-keys"))
         return self
 
     def _spread(self, files: DataFrame) -> DataFrame:
         return files.repartition(task_slots(self.spark), "path")
 
-    def _apply(self, files: DataFrame, action: Callable[[BucketFiles, dict], None]) -> None:
-        done = self._per_row(files, action, schemas.declare(path=schemas.TEXT))
-        done.write.format("noop").mode("append").save()
+    def _apply(self, files: DataFrame, action: Callable) -> int:
+        """Run an action on every file and count those that it hands back."""
+        return self._per_row(files, action, schemas.declare(path=schemas.TEXT)).count()
 
     def _per_row(self, rows: DataFrame, action: Callable, schema: StructType) -> DataFrame:
         return rows.mapInArrow(for_each_row(self.location, action, to_arrow_schema(schema)), schema)

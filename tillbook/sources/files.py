@@ -97,13 +97,3 @@ class FolderTable:
         options = {**READ_OPTIONS.get(self.file_format, {}), **self.options}
         scan = reader.load(self.location, self.file_format, self.schema, **options)
         return scan.select(*self.schema.names)
-
-
-def read_csv(spark: SparkSession, location: str, infer_types: bool = True) -> DataFrame:
-    """Read CSV files of one layout with Spark's own reader, for a look outside the load job.
-
-    Files whose headers disagree fail the scan rather than putting values under the wrong names.
-    """
-    return spark.read.csv(
-        location, header=True, escape='"', inferSchema=infer_types, enforceSchema=False
-    )

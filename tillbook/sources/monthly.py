@@ -1,27 +1,32 @@
-"""Parquet tables that are updated month by month, all at once or not at all.
+"""Parquet folders by month, and one pointer file that names the current ones.
 
-Overwriting a partition in place destroys the rows that a stopped job needs for its second
-attempt. Here Spark writes an update into new folders, and one small record then names the folders
-that make up the table. Until that record exists readers see the old table, and nothing is ever
-deleted. One job writes to a table at a time.
+Overwriting a folder in place destroys the rows that a stopped job needs for its second attempt.
+So Spark writes new folders, and the pointer is then switched to them in one step.
 """
 
 import json
 import uuid
-from collections import Counter
-from collections.abc import Collection, Iterable
-from dataclasses import dataclass
-from urllib.parse import quote
+from collections.abc import Collection, Iterable, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillbook.frames import conform, empty_frame
+from tillbook.runtime import checkpoint
 from tillbook.storage import Folder
 
+POINTER = "current.json"
 UNDATED = 0
 SET_ASIDE = -1
+BUCKET_STEP = 10**10
+
+type Step = tuple[str, int]
+
+
+class TableChanged(RuntimeError):
+    """Another job has changed the table since this one read it. Nothing was stored; run again."""
 
 
 @dataclass(frozen=True)
@@ -36,109 +41,157 @@ class Draft:
 class MonthlyTable:
     """A table split by the month of ``day``, a date or a ``yyyy-MM`` text.
 
-    Months are numbers such as 202401; rows without a day belong to month 0.
+    Months are numbers such as 202401; rows without a day belong to month 0. With ``bucket_by``,
+    each month is split again by the hash of that column, so that a small change rewrites little.
+    The number of ``buckets`` is fixed when the table is first written.
     """
 
-    def __init__(self, spark: SparkSession, location: str, schema: StructType, day: Column):
-        self.spark = spark
-        self.location = location
-        self.schema = schema
+    def __init__(
+        self,
+        spark: SparkSession,
+        location: str,
+        schema: StructType,
+        day: Column,
+        bucket_by: str | None = None,
+        buckets: int = 1,
+    ):
+        self.spark, self.schema, self.bucket_by, self.buckets = spark, schema, bucket_by, buckets
+        self.folder = Folder(spark, location)
         day = day.cast("date")
         self.month = F.coalesce(F.year(day) * 100 + F.month(day), F.lit(UNDATED))
-        self._folder = Folder(spark, location)
+
+    def current(self) -> "Version":
+        """The table as it stands. A job that reads and then changes it does both through this."""
+        if not self.folder.exists(POINTER):
+            return Version(self, self.buckets)
+        return Version(self, **json.loads(self.folder.read(POINTER)))
 
     def read(self, months: Collection[int] | None = None) -> DataFrame:
         """Scan the given months, or all. Later updates do not change what the scan returns."""
-        wanted = [f for f in self._current_folders() if months is None or _month_of(f) in months]
-        return self._scan(wanted, self.schema)
+        version = self.current()
+        return version.read(version.parts(months))
 
     def months(self) -> set[int]:
         """The months that have rows."""
-        return set(map(_month_of, self._current_folders()))
+        return set(map(_month_of, self.current().parts()))
 
-    def months_of(self, rows: DataFrame) -> set[int]:
-        """The months that ``rows`` belong to. The calendar bounds how many there can be."""
-        return {month for (month,) in rows.select(self.month).distinct().collect()}
 
-    def update(
-        self, rows: DataFrame, replacing: Collection[int] = (), label: str | None = None
-    ) -> set[int]:
-        """Drop the months in ``replacing``, add ``rows`` and return the months that changed.
+@dataclass(frozen=True)
+class Version:
+    """What a table's pointer said at one moment.
+
+    A part is one bucket of one month; without buckets, its number is that of the month. ``changed``
+    has the parts of the last update, and ``progress`` the last step taken in from each source.
+    """
+
+    table: MonthlyTable
+    buckets: int
+    folders: list[str] = field(default_factory=list)
+    changed: list[int] = field(default_factory=list)
+    progress: dict[str, int] = field(default_factory=dict)
+
+    @property
+    def part(self) -> Column:
+        """The part that a row belongs to."""
+        if self.table.bucket_by is None:
+            return self.table.month
+        bucket = F.pmod(F.xxhash64(self.table.bucket_by), F.lit(self.buckets))
+        return bucket * BUCKET_STEP + self.table.month
+
+    def parts(self, months: Collection[int] | None = None) -> set[int]:
+        """The stored parts of the given months, or of all."""
+        stored = map(part_of, self.folders)
+        return {part for part in stored if months is None or _month_of(part) in months}
+
+    def parts_of(self, rows: DataFrame) -> set[int]:
+        """The parts that ``rows`` belong to. The calendar and the buckets bound their number."""
+        return {part for (part,) in rows.select(self.part).distinct().collect()}
+
+    def read(self, parts: Collection[int]) -> DataFrame:
+        """Scan some parts."""
+        return self._scan([f for f in self.folders if part_of(f) in parts], self.table.schema)
+
+    def includes(self, step: Step | None) -> bool:
+        """Tell whether a source's step, such as ``("batch", 7)``, has been taken in."""
+        return step is not None and step[1] <= self.progress.get(step[0], -1)
 
-        An update with a ``label`` takes effect once, however often it is repeated.
+    def update(
+        self, rows: DataFrame, replacing: Collection[int] = (), step: Step | None = None
+    ) -> "Version":
+        """Drop the parts in ``replacing`` and add ``rows``, unless ``step`` is included already."""
+        if self.includes(step):
+            return self
+        # Rebalancing gathers each part into few files, yet splits a large one over many tasks.
+        placed = conform(rows, self.table.schema).withColumn("part", self.part)
+        return self._switch(self._write(placed.hint("rebalance", "part")), replacing, step)
+
+    def merge(
+        self, additions: DataFrame, key: Sequence[str], *merged: Column, step: Step | None = None
+    ) -> "Version":
+        """Fold rows into the stored ones of their ``key`` with the aggregates ``merged``.
+
+        These can tell the additions by ``is_new``. Only the parts that they touch are read and
+        rewritten, in one shuffle. A ``step`` that is included already changes nothing.
         """
-        if label is not None and (changed := self.changed_by(label)) is not None:
-            return changed
-        by_month = conform(rows, self.schema).withColumn("month", self.month)
-        # Rebalancing gathers each month into few files, yet splits a large one over many tasks.
-        return self._commit(self._write(by_month.hint("rebalance", "month")), replacing, label)
+        if self.includes(step):
+            return self
+        additions, touched = conform(additions, self.table.schema), set()
+        if self.folders:
+            additions = checkpoint(additions)
+            touched = self.parts_of(additions)
+        together = (
+            self.read(touched)
+            .withColumn("is_new", F.lit(False))
+            .unionByName(additions.withColumn("is_new", F.lit(True)))
+            .withColumn("part", self.part)
+        )
+        rows = together.repartition("part").groupBy("part", *key).agg(*merged)
+        typed = conform(rows, StructType([*self.table.schema, rows.schema["part"]]))
+        return self._switch(self._write(typed), touched, step)
 
     def draft(self, rows: DataFrame, set_aside: Column | bool = False) -> Draft:
-        """Write bulky ``rows`` where they are, without a shuffle, for a later :meth:`commit`.
+        """Write ``rows`` where they are, without a shuffle, for a later :meth:`commit`.
 
         Rows that meet ``set_aside`` are written in the same pass but will not join the table.
         """
-        month = F.when(F.lit(set_aside), SET_ASIDE).otherwise(self.month)
-        written = self._write(rows.withColumn("month", month))
-        kept = [folder for folder in written if _month_of(folder) != SET_ASIDE]
-        others = [folder for folder in written if folder not in kept]
-        return Draft(kept, self._scan(kept, self.schema), self._scan(others, rows.schema))
-
-    def commit(self, drafts: Iterable[Draft], replacing: Collection[int] = ()) -> set[int]:
-        """Drop the months in ``replacing``, add the drafts and return the months that changed."""
-        return self._commit([folder for draft in drafts for folder in draft.folders], replacing)
-
-    def changed_by(self, label: str) -> set[int] | None:
-        """The months that the update with this label changed; None if it has not taken effect."""
-        record = self._latest_record(label)
-        return set(record["changed"]) if record else None
-
-    def compact(self, max_folders: int = 1) -> set[int]:
-        """Rewrite the months that many small updates have spread over too many folders."""
-        folders = Counter(map(_month_of, self._current_folders()))
-        scattered = [month for month, count in folders.items() if count > max_folders]
-        return self.update(self.read(scattered), scattered) if scattered else set()
-
-    def unused_folders(self) -> list[str]:
-        """Folders of replaced months and stopped updates, for a retention job to expire.
-
-        Ask while no job is writing, since the draft of a running one looks the same.
-        """
-        unused = set(self._folder.matches("data/*/month=*")).difference(self._current_folders())
-        return sorted(f"{self.location}/{folder}" for folder in unused)
+        part = F.when(F.lit(set_aside), SET_ASIDE).otherwise(self.part)
+        written = self._write(rows.withColumn("part", part))
+        kept = [folder for folder in written if part_of(folder) != SET_ASIDE]
+        others = [folder for folder in written if part_of(folder) == SET_ASIDE]
+        return Draft(kept, self._scan(kept, self.table.schema), self._scan(others, rows.schema))
+
+    def commit(self, drafts: Iterable[Draft], replacing: Collection[int] = ()) -> "Version":
+        """Drop the parts in ``replacing`` and add the drafts."""
+        return self._switch([f for draft in drafts for f in draft.folders], replacing, None)
 
     def _write(self, rows: DataFrame) -> list[str]:
         batch = f"data/{uuid.uuid4().hex}"
-        rows.write.partitionBy("month").parquet(f"{self.location}/{batch}")
-        return self._folder.matches(f"{batch}/month=*")
-
-    def _commit(
-        self, added: list[str], replacing: Collection[int], label: str | None = None
-    ) -> set[int]:
-        latest = self._latest_record()
-        number = latest.get("number", 0) + 1
-        kept = [f for f in latest.get("folders", []) if _month_of(f) not in replacing]
-        changed = {*replacing, *map(_month_of, added)}
-        record = {"number": number, "changed": sorted(changed), "folders": kept + added}
-        self._folder.write(f"updates/{number:010d}{_suffix(label)}", json.dumps(record, indent=1))
-        return changed
+        rows.write.partitionBy("part").parquet(f"{self.table.folder.location}/{batch}")
+        return self.table.folder.matches(f"{batch}/part=*")
+
+    def _switch(self, added: list[str], replacing: Collection[int], step: Step | None) -> "Version":
+        pointer = {
+            "buckets": self.buckets,
+            "folders": [f for f in self.folders if part_of(f) not in replacing] + added,
+            "changed": sorted({*replacing, *map(part_of, added)}),
+            "progress": self.progress | dict([step] if step else []),
+        }
+        if self.table.current().folders != self.folders:
+            raise TableChanged(self.table.folder.location)
+        self.table.folder.replace(POINTER, json.dumps(pointer, indent=1))
+        return Version(self.table, **pointer)
 
     def _scan(self, folders: list[str], schema: StructType) -> DataFrame:
+        spark, location = self.table.spark, self.table.folder.location
         if not folders:
-            return empty_frame(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(*[f"{self.location}/{f}" for f in folders])
-
-    def _latest_record(self, label: str | None = None) -> dict:
-        key = self._folder.last_match(f"updates/*{_suffix(label)}")
-        return json.loads(self._folder.read(key)) if key else {}
-
-    def _current_folders(self) -> list[str]:
-        return self._latest_record().get("folders", [])
+            return empty_frame(spark, schema)
+        return spark.read.schema(schema).parquet(*[f"{location}/{folder}" for folder in folders])
 
 
-def _month_of(folder: str) -> int:
+def part_of(folder: str) -> int:
+    """The part whose rows a folder holds."""
     return int(folder.rpartition("=")[2])
 
 
-def _suffix(label: str | None) -> str:
-    return ".json" if label is None else f"@{quote(label, safe='')}.json"
+def _month_of(part: int) -> int:
+    return part - round(part / BUCKET_STEP) * BUCKET_STEP

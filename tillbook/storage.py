@@ -7,29 +7,28 @@ from contextlib import closing, contextmanager
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+# Hadoop's mark of object stores, in which a file changes only when its upload is complete.
+UPLOADS_APPEAR_WHOLE = "fs.capability.outputstream.abortable"
+
 
 class Folder:
     """A folder that Spark can reach. Keys and patterns are relative to it."""
 
     def __init__(self, spark: SparkSession, location: str):
         self.location = location.rstrip("/")
+        self._gateway = spark.sparkContext._gateway
         self._apache = spark._jvm.org.apache
         self._path_class = self._apache.hadoop.fs.Path
         self._store = self._path("").getFileSystem(spark._jsc.hadoopConfiguration())
 
-    def exists(self) -> bool:
-        """Tell whether the folder is there."""
-        return self._store.exists(self._path(""))
+    def exists(self, key: str = "") -> bool:
+        """Tell whether the folder, or something in it, is there."""
+        return self._store.exists(self._path(key))
 
     def matches(self, pattern: str) -> list[str]:
         """The keys that match a glob pattern, in order."""
         return [_key(status, pattern) for status in self._store.globStatus(self._path(pattern))]
 
-    def last_match(self, pattern: str) -> str | None:
-        """The greatest key that matches a glob pattern, without fetching the others."""
-        found = self._store.globStatus(self._path(pattern))
-        return _key(found[-1], pattern) if found else None
-
     def read(self, key: str) -> str:
         """The text of a small file."""
         with closing(self._store.open(self._path(key))) as file:
@@ -37,12 +36,31 @@ class Folder:
 
     def write(self, key: str, content: str | bytes) -> None:
         """Create a file that appears whole or not at all."""
-        draft = self._path(f"{key}.{uuid.uuid4().hex}.draft")
-        with closing(self._store.create(draft)) as file:
-            file.write(content.encode() if isinstance(content, str) else content)
+        draft = self._draft_path(key)
+        _create(self._store, draft, content)
         if not self._store.rename(draft, self._path(key)):
             raise OSError(f"Could not create {self.location}/{key}.")
 
+    def replace(self, key: str, text: str) -> None:
+        """Give a small file a new content in one step, so that readers see the old or the new."""
+        files, store = self._apache.hadoop.fs, self._store
+        target, draft = self._path(key), self._draft_path(key)
+        if store.hasPathCapability(target, UPLOADS_APPEAR_WHOLE):
+            _create(store, target, text)
+        elif store.getUri().getScheme() == "file":
+            # Without a checksum file, which could not change in the same step.
+            plain = files.RawLocalFileSystem()
+            plain.initialize(store.getUri(), store.getConf())
+            _create(plain, draft, text)
+            if not plain.rename(draft, target):
+                raise OSError(f"Could not replace {self.location}/{key}.")
+        else:
+            _create(store, draft, text)
+            options = self._gateway.new_array(files.Options.Rename, 1)
+            options[0] = files.Options.Rename.OVERWRITE
+            context = files.FileContext.getFileContext(store.getUri(), store.getConf())
+            context.rename(draft, target, options)
+
     @contextmanager
     def temporary_subfolder(self) -> Iterator[str]:
         """Make a new, uniquely named folder, yield its location and remove it afterwards."""
@@ -56,6 +74,14 @@ class Folder:
     def _path(self, key: str) -> JavaObject:
         return self._path_class(f"{self.location}/{key}")
 
+    def _draft_path(self, key: str) -> JavaObject:
+        return self._path(f"{key}.{uuid.uuid4().hex}.draft")
+
+
+def _create(store: JavaObject, path: JavaObject, content: str | bytes) -> None:
+    with closing(store.create(path)) as file:
+        file.write(content.encode() if isinstance(content, str) else content)
+
 
 def _key(status: JavaObject, pattern: str) -> str:
     return "/".join(status.getPath().toString().split("/")[-pattern.count("/") - 1 :])

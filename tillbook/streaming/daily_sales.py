@@ -8,11 +8,11 @@ from tillbook.functions.money import total
 from tillbook.operators.joins import join_lookup
 from tillbook.runtime import checkpoint, materialize
 from tillbook.sources.files import FolderTable
-from tillbook.sources.monthly import MonthlyTable
+from tillbook.sources.monthly import MonthlyTable, Step, Version
 from tillbook.streaming.job import StreamingJob
 
 LOAD = schemas.declare(source_file=schemas.TEXT, loaded_at=schemas.TIMESTAMP)
-LOAD_MONTH = schemas.declare(LOAD, month=schemas.INTEGER)
+LOAD_PART = schemas.declare(LOAD, part=schemas.LONG)
 LOAD_DAY = schemas.declare(LOAD, store_id=schemas.LONG, sales_date=schemas.DATE)
 CONTRIBUTION = schemas.declare(
     LOAD_DAY, sale_rows=schemas.LONG, units=schemas.LONG, total_sales=schemas.TOTAL
@@ -30,32 +30,34 @@ STORE_DAY = schemas.declare(
 class DailySalesStream(StreamingJob):
     """Counts only each file's latest load, whichever of its loads arrives first.
 
-    To withdraw a load, the job stores what each load contributes to each store and day. A log of
-    the months that each load has touched tells which of them a batch can change.
+    To withdraw a load, the job stores what each load contributes to each store and day. Months are
+    split into ``buckets`` by store, and a log of those that each load has touched tells which of
+    them a batch can change.
     """
 
-    def __init__(self, spark: SparkSession, location: str):
+    def __init__(self, spark: SparkSession, location: str, buckets: int = 4):
         super().__init__(spark, location)
-        day = F.col("sales_date")
-        self.loads = FolderTable(spark, f"{location}/loads", LOAD_MONTH)
-        self.contributions = MonthlyTable(spark, f"{location}/contributions", CONTRIBUTION, day)
-        self.days = MonthlyTable(spark, f"{location}/store_days", STORE_DAY, day)
+        split = F.col("sales_date"), "store_id", buckets
+        self.loads = FolderTable(spark, f"{location}/loads", LOAD_PART)
+        self.contributions = MonthlyTable(spark, f"{location}/contributions", CONTRIBUTION, *split)
+        self.days = MonthlyTable(spark, f"{location}/store_days", STORE_DAY, *split)
 
-    def store(self, batch: DataFrame, label: str) -> None:
-        months = self.contributions.changed_by(label)
-        if months is None:
-            months = self._merge_contributions(batch, label)
+    def store(self, batch: DataFrame, step: Step) -> None:
+        stored = self.contributions.current()
+        if not stored.includes(step):
+            stored = self._merge_contributions(stored, batch, step)
+        parts = set(stored.changed)
         days = (
-            self.contributions.read(months)
+            stored.read(parts)
             .groupBy("store_id", "sales_date")
             .agg(F.count("*").alias("files"), *_sums())
         )
-        self.days.update(days, replacing=months, label=label)
+        self.days.current().update(days, parts, step)
 
     def read(self) -> DataFrame:
         return self.days.read()
 
-    def _merge_contributions(self, batch: DataFrame, label: str) -> set[int]:
+    def _merge_contributions(self, stored: Version, batch: DataFrame, step: Step) -> Version:
         arrived = checkpoint(
             batch.groupBy(*LOAD_DAY.names).agg(
                 F.count("*").alias("sale_rows"),
@@ -63,25 +65,24 @@ class DailySalesStream(StreamingJob):
                 total().alias("total_sales"),
             )
         )
-        month = self.contributions.month.alias("month")
-        self.loads.append(arrived.select(*LOAD.names, month).distinct())
+        self.loads.append(arrived.select(*LOAD.names, stored.part.alias("part")).distinct())
         files = materialize(
             self.loads.read()
             .join(arrived.select("source_file").distinct(), "source_file", "left_semi")
             .groupBy("source_file")
-            .agg(F.max("loaded_at").alias("latest"), F.collect_set("month").alias("months")),
+            .agg(F.max("loaded_at").alias("latest"), F.collect_set("part").alias("parts")),
             "arrived-files",
         )
-        months = {month for (month,) in files.select(F.explode("months")).distinct().collect()}
+        parts = {part for (part,) in files.select(F.explode("parts")).distinct().collect()}
 
-        together = arrived.unionByName(self.contributions.read(months))
+        together = arrived.unionByName(stored.read(parts))
         merged = (
-            join_lookup(together, files.drop("months"), ["source_file"], "left")
+            join_lookup(together, files.drop("parts"), ["source_file"], "left")
             .where(F.col("latest").isNull() | (F.col("loaded_at") == F.col("latest")))
             .groupBy(*LOAD_DAY.names)
             .agg(*_sums())
         )
-        return self.contributions.update(merged, replacing=months, label=label)
+        return stored.update(merged, parts, step)
 
 
 def _sums() -> list[Column]:

@@ -6,6 +6,7 @@ from tillbook import schemas
 from tillbook.jobs.load import Load
 from tillbook.runtime import temporary_scratch
 from tillbook.sources.files import FolderTable
+from tillbook.sources.monthly import Step
 from tillbook.streaming.job import StreamingJob
 
 
@@ -39,7 +40,7 @@ class LandingStream(StreamingJob):
         """The stream of arrived files."""
         return self.notices.read_stream()
 
-    def store(self, batch: DataFrame, label: str) -> None:
+    def store(self, batch: DataFrame, step: Step) -> None:
         self.load.run(batch.dropDuplicates(["path"]))
 
     def read(self) -> DataFrame:

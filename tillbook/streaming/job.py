@@ -5,22 +5,16 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tillbook.runtime import setting_defaults, task_slots, temporary_scratch
-
-# State without a watermark only grows, so it is kept out of the executors' heap.
-STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
+from tillbook.runtime import temporary_scratch
+from tillbook.sources.monthly import Step
 
 
 class StreamingJob(ABC):
     """A stream that keeps tables current. Its checkpoint lies with them, below ``location``.
 
-    Spark repeats the last batch after a stop, so :meth:`store` must be safe to repeat. No job
-    sets a watermark: sales arrive weeks late and must still count.
+    Spark repeats the last batch after a stop, so :meth:`store` must be safe to repeat. Sales arrive
+    weeks late and must still count, so no watermark could ever clear Spark's state store. The
+    stored tables are the state instead.
     """
 
     def __init__(self, spark: SparkSession, location: str):
@@ -30,29 +24,20 @@ class StreamingJob(ABC):
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Run a batch ``every`` interval, such as ``"1 minute"``, or else just until caught up."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        writer = (
-            self.changes(stream)
-            .writeStream.outputMode("update")
-            .foreachBatch(self._run_batch)
+        return (
+            stream.writeStream.foreachBatch(self._run_batch)
             .option("checkpointLocation", f"{self.location}/checkpoint")
             .trigger(**trigger)
+            .start()
         )
-        # Spark cannot adapt the number of state partitions later, so it is fitted to the cluster.
-        partitions = {"spark.sql.shuffle.partitions": str(task_slots(self.spark))}
-        with setting_defaults(self.spark, {**STATE_ON_DISK, **partitions}):
-            return writer.start()
 
     def catch_up(self, stream: DataFrame) -> None:
         """Resume from the checkpoint, work off all that has arrived and stop."""
         self.start(stream).awaitTermination()
 
-    def changes(self, stream: DataFrame) -> DataFrame:
-        """The streaming part of the job, whose new or updated rows make up each batch."""
-        return stream
-
     @abstractmethod
-    def store(self, batch: DataFrame, label: str) -> None:
-        """Apply one batch, which has the same ``label`` whenever it is repeated."""
+    def store(self, batch: DataFrame, step: Step) -> None:
+        """Apply one batch, which has the same ``step`` whenever it is repeated."""
 
     @abstractmethod
     def read(self) -> DataFrame:
@@ -60,4 +45,4 @@ class StreamingJob(ABC):
 
     def _run_batch(self, batch: DataFrame, number: int) -> None:
         with temporary_scratch(self.spark):
-            self.store(batch, f"batch-{number}")
+            self.store(batch, ("batch", number))

@@ -8,7 +8,7 @@ from tillbook.dimensions import Dimensions
 from tillbook.frames import filled
 from tillbook.jobs.refresh import IncrementalCustomerMart, IncrementalSalesTeamMart
 from tillbook.operators.marts import STANDARD_SCHEME, IncentiveScheme
-from tillbook.sources.monthly import MonthlyTable
+from tillbook.sources.monthly import MonthlyTable, Step
 from tillbook.streaming.job import StreamingJob
 
 LEADER = schemas.declare(
@@ -32,8 +32,8 @@ class CustomerMartStream(StreamingJob):
         self.dimensions = dimensions
         self.mart = IncrementalCustomerMart(spark, f"{location}/mart")
 
-    def store(self, batch: DataFrame, label: str) -> None:
-        self.mart.merge(batch, self.dimensions, label)
+    def store(self, batch: DataFrame, step: Step) -> None:
+        self.mart.merge(batch, self.dimensions, *step)
 
     def read(self) -> DataFrame:
         return self.mart.read()
@@ -58,12 +58,10 @@ class IncentiveBoardStream(StreamingJob):
         self.mart = IncrementalSalesTeamMart(spark, f"{location}/mart", scheme)
         self.board = MonthlyTable(spark, f"{location}/board", LEADER, F.col("sales_month"))
 
-    def store(self, batch: DataFrame, label: str) -> None:
-        months = self.mart.merge(filled(batch, "sales_date"), self.dimensions, label)
-        ranked = self.mart.table.read(months).withColumn(
-            "leads", self.mart.scheme.wins("total_sales")
-        )
-        self.board.update(ranked.where("leads"), replacing=months, label=label)
+    def store(self, batch: DataFrame, step: Step) -> None:
+        mart = self.mart.merge(filled(batch, "sales_date"), self.dimensions, *step)
+        ranked = mart.read(mart.changed).withColumn("leads", self.mart.scheme.wins("total_sales"))
+        self.board.current().update(ranked.where("leads"), mart.changed, step)
 
     def read(self) -> DataFrame:
         return self.board.read()

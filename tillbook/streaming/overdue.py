@@ -1,53 +1,64 @@
 """Watch the ledger for files that were not finished in time."""
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import datetime
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook import schemas
 from tillbook.frames import filled
 from tillbook.functions.dates import utc_date
 from tillbook.operators.ledger import FINISHED, REGISTERED, has_status
-from tillbook.runtime import checkpoint
-from tillbook.sources.monthly import MonthlyTable
+from tillbook.sources.monthly import MonthlyTable, Step
 from tillbook.streaming.job import StreamingJob
 
 ATTEMPT = schemas.declare(file_location=schemas.TEXT, created_date=schemas.TIMESTAMP)
 ALERT = schemas.declare(ATTEMPT, finished_at=schemas.TIMESTAMP, alert=schemas.TEXT)
+STORED_ATTEMPT = schemas.declare(ALERT, is_registered=schemas.FLAG)
 
 
 class OverdueFileStream(StreamingJob):
     """Keeps an alert for each attempt at a file that is ``never_finished`` or was ``slow``.
 
-    A stateful aggregation pairs each attempt's registration with its finish, in either order, and
-    emits the attempts that a batch has touched. A finish in time withdraws the attempt's alert.
+    A stored table pairs each attempt's registration with its finish, in either order. Its months
+    are split into ``buckets`` by file. A finish in time withdraws the attempt's alert.
     """
 
-    def __init__(self, spark: SparkSession, location: str, allowed_seconds: int = 3_600):
+    def __init__(
+        self, spark: SparkSession, location: str, allowed_seconds: int = 3_600, buckets: int = 4
+    ):
         super().__init__(spark, location)
         self.allowed_seconds = allowed_seconds
-        self.alerts = MonthlyTable(spark, f"{location}/alerts", ALERT, utc_date("created_date"))
+        split = utc_date("created_date"), "file_location", buckets
+        self.attempts = MonthlyTable(spark, f"{location}/attempts", STORED_ATTEMPT, *split)
 
-    def changes(self, stream: DataFrame) -> DataFrame:
+    def store(self, batch: DataFrame, step: Step) -> None:
         is_finish = has_status(FINISHED) & (F.col("updated_date") >= F.col("created_date"))
-        return (
-            filled(stream, *ATTEMPT.names)
-            .groupBy(*ATTEMPT.names)
-            .agg(
-                F.bool_or(has_status(REGISTERED)).alias("registered"),
-                F.min(F.when(is_finish, F.col("updated_date"))).alias("finished_at"),
-            )
+        events = filled(batch, *ATTEMPT.names).withColumns(
+            {
+                "finished_at": F.when(is_finish, F.col("updated_date")),
+                "alert": F.lit(None),
+                "is_registered": has_status(REGISTERED),
+            }
         )
-
-    def store(self, batch: DataFrame, label: str) -> None:
-        micros_taken = F.unix_micros("finished_at") - F.unix_micros("created_date")
-        alert = F.when(F.col("finished_at").isNull(), "never_finished").when(
-            micros_taken > self.allowed_seconds * 1_000_000, "slow"
+        finished_at, is_registered = F.min("finished_at"), F.bool_or("is_registered")
+        alert = F.when(finished_at.isNull(), "never_finished").when(
+            self._is_too_late(finished_at), "slow"
+        )
+        self.attempts.current().merge(
+            events,
+            ATTEMPT.names,
+            finished_at.alias("finished_at"),
+            F.when(is_registered, alert).alias("alert"),
+            is_registered.alias("is_registered"),
+            step=step,
         )
-        attempts = checkpoint(batch.where("registered").withColumn("alert", alert))
-        months = self.alerts.months_of(attempts)
-        untouched = self.alerts.read(months).join(attempts, ATTEMPT.names, "left_anti")
-        standing = filled(attempts, "alert").select(*ALERT.names).unionByName(untouched)
-        self.alerts.update(standing, replacing=months, label=label)
-
-    def read(self) -> DataFrame:
-        return self.alerts.read()
+
+    def read(self, as_of: datetime | None = None) -> DataFrame:
+        """The alerts. Given the time ``as_of``, files that may still finish in time have none."""
+        alerts = filled(self.attempts.read(), "alert").select(*ALERT.names)
+        return alerts if as_of is None else alerts.where(self._is_too_late(F.lit(as_of)))
+
+    def _is_too_late(self, moment: Column) -> Column:
+        micros_taken = F.unix_micros(moment) - F.unix_micros("created_date")
+        return micros_taken > self.allowed_seconds * 1_000_000

@@ -7,7 +7,7 @@ from tillbook import schemas
 from tillbook.frames import filled
 from tillbook.functions.money import total_or_zero
 from tillbook.runtime import checkpoint
-from tillbook.sources.monthly import MonthlyTable
+from tillbook.sources.monthly import MonthlyTable, Step, Version
 from tillbook.streaming.job import StreamingJob
 
 SPELL = schemas.declare(
@@ -23,16 +23,17 @@ class CustomerSpellStream(StreamingJob):
     """A spell is a run of visits at most ``max_gap`` days apart. Late sales may join two spells.
 
     Spark's session windows either drop late rows or emit all sessions after every batch. Here the
-    spells are stored by the month in which they end, and only months with a spell that the batch
-    reaches are rewritten.
+    spells are stored by the month in which they end, in ``buckets`` by customer, and only buckets
+    with a spell that the batch reaches are rewritten.
     """
 
-    def __init__(self, spark: SparkSession, location: str, max_gap: int = 30):
+    def __init__(self, spark: SparkSession, location: str, max_gap: int = 30, buckets: int = 4):
         super().__init__(spark, location)
         self.max_gap = max_gap
-        self.spells = MonthlyTable(spark, f"{location}/spells", SPELL, F.col("last_day"))
+        day = F.col("last_day")
+        self.spells = MonthlyTable(spark, f"{location}/spells", SPELL, day, "customer_id", buckets)
 
-    def store(self, batch: DataFrame, label: str) -> None:
+    def store(self, batch: DataFrame, step: Step) -> None:
         visits = (
             filled(batch, "customer_id", "sales_date")
             .groupBy("customer_id", F.col("sales_date").alias("first_day"))
@@ -40,14 +41,15 @@ class CustomerSpellStream(StreamingJob):
             .withColumn("last_day", F.col("first_day"))
         )
         arrived = checkpoint(merge_spells(visits, self.max_gap))
-        months = self._months_within_reach(arrived)
-        merged = merge_spells(arrived.unionByName(self.spells.read(months)), self.max_gap)
-        self.spells.update(merged, replacing=months, label=label)
+        stored = self.spells.current()
+        parts = self._parts_within_reach(stored, arrived)
+        merged = merge_spells(arrived.unionByName(stored.read(parts)), self.max_gap)
+        stored.update(merged, parts, step)
 
     def read(self) -> DataFrame:
         return self.spells.read()
 
-    def _months_within_reach(self, arrived: DataFrame) -> set[int]:
+    def _parts_within_reach(self, stored: Version, arrived: DataFrame) -> set[int]:
         reach = arrived.groupBy(F.col("customer_id").alias("visitor")).agg(
             F.date_sub(F.min("first_day"), self.max_gap).alias("since"),
             F.date_add(F.max("last_day"), self.max_gap).alias("until"),
@@ -58,9 +60,9 @@ class CustomerSpellStream(StreamingJob):
             & (F.col("first_day") <= F.col("until"))
         )
         earliest_end = reach.agg(F.min("since").alias("last_day"))
-        (earliest_month,) = self.spells.months_of(earliest_end)
-        recent = self.spells.read([m for m in self.spells.months() if m >= earliest_month])
-        return self.spells.months_of(recent.join(reach, is_reached, "left_semi"))
+        (earliest_month,) = earliest_end.select(self.spells.month).first()
+        recent = stored.parts([month for month in self.spells.months() if month >= earliest_month])
+        return stored.parts_of(stored.read(recent).join(reach, is_reached, "left_semi"))
 
 
 def merge_spells(spells: DataFrame, max_gap: int) -> DataFrame:
