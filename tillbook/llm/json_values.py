@@ -29,7 +29,8 @@ LIMITS = {
     "minItems": ("array", len, operator.ge),
     "maxItems": ("array", len, operator.le),
 }
-STRUCTURE = {"type", "enum", "const", "anyOf", "items", "properties", "required", "additionalProperties"}
+CHOICES = {"type", "enum", "const", "anyOf"}
+STRUCTURE = {"items", "properties", "required", "additionalProperties"}
 ANNOTATIONS = {"$schema", "title", "description", "default", "examples", "format"}
 LARGEST_EXACT_FLOAT = 2**53
 
@@ -61,7 +62,7 @@ def check_schema(schema: Schema) -> None:
     """Refuse a schema with keywords that ``violations`` would pass over."""
     if isinstance(schema, bool):
         return
-    if unknown := schema.keys() - LIMITS.keys() - STRUCTURE - ANNOTATIONS:
+    if unknown := schema.keys() - LIMITS.keys() - CHOICES - STRUCTURE - ANNOTATIONS:
         raise ValueError(f"Unsupported schema keywords: {', '.join(sorted(unknown))}")
     nested = [schema.get("items", True), schema.get("additionalProperties", True)]
     for part in [*nested, *schema.get("anyOf", []), *schema.get("properties", {}).values()]:
@@ -93,7 +94,8 @@ def _obeys(value: Any, keyword: str, schema: Mapping[str, Any]) -> bool:
         return type(value) not in TYPES[kind] or bool(holds(measure(value), rule))
     match keyword:
         case "type":
-            return any(type(value) in TYPES[kind] for kind in ([rule] if isinstance(rule, str) else rule))
+            kinds = [rule] if isinstance(rule, str) else rule
+            return any(type(value) in TYPES[kind] for kind in kinds)
         case "enum":
             return canonical(value) in {canonical(parse(json.dumps(option))) for option in rule}
         case "const":

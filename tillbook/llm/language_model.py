@@ -89,8 +89,8 @@ class TrigramModel:
         columns are ignored, and no rows give no rows.
         """
         corpus = Corpus(docs)
-        counts = _word_counts(self.spark, self.folder)
-        base = store_step(unigram_scores(corpus.texts(), self.layout.lexicon, counts), "base-scores")
+        lexicon, counts = self.layout.lexicon, _word_counts(self.spark, self.folder)
+        base = store_step(unigram_scores(corpus.texts(), lexicon, counts), "base-scores")
         gains = store_step(_context_gains(corpus, self.layout), "context-gains")
         score = F.col("base_score") + F.col("gain") / LOG_UNITS
         return (

@@ -81,8 +81,7 @@ class PhraseIndex:
             windows = _Windows([text for _, text in block.value], width)
             for batch in batches:
                 for row in range(len(batch)):
-                    segment = _Segment({name: batch[name][row].values for name in batch.schema.names})
-                    found, texts = segment.covered_spans(windows, slop)
+                    found, texts = _Segment(batch, row).covered_spans(windows, slop)
                     yield {**found, "item_id": item_ids.take(texts)}
 
         return map_batches(self._segments(), search_segments, MATCHES)
@@ -135,8 +134,8 @@ class _Windows:
 class _Segment:
     """Postings as one ascending array: the term in the high bits, the position in the low ones."""
 
-    def __init__(self, stored: dict[str, pa.Array]):
-        self._stored = stored
+    def __init__(self, batch: pa.RecordBatch, row: int):
+        self._stored = stored = {name: batch[name][row].values for name in batch.column_names}
         self._documents = bounds_of(stored["n_words"].to_numpy())
         self._frequencies = stored["frequencies"].to_numpy()
         self._lists = bounds_of(self._frequencies)
@@ -166,7 +165,8 @@ class _Segment:
         own_term[known[known >= 0]] = np.flatnonzero(known >= 0)
         sequence = own_term[windows.codes]
         absent = bounds_of(sequence < 0)
-        possible = np.flatnonzero(absent[windows.firsts] == absent[windows.firsts + windows.lengths])
+        lacking = absent[windows.firsts + windows.lengths] - absent[windows.firsts]
+        possible = np.flatnonzero(lacking == 0)
 
         lengths = windows.lengths[possible]
         offsets = np.minimum(np.arange(lengths.max(initial=1)), lengths[:, None] - 1)
@@ -190,7 +190,12 @@ class _Segment:
             yield possible[rows], begins, ends
 
     def _in_order(
-        self, terms: np.ndarray, lengths: np.ndarray, rows: np.ndarray, begins: np.ndarray, slop: int
+        self,
+        terms: np.ndarray,
+        lengths: np.ndarray,
+        rows: np.ndarray,
+        begins: np.ndarray,
+        slop: int,
     ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Keep the candidates whose terms follow each other, each as early as it can."""
         ends = begins

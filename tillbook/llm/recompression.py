@@ -68,7 +68,9 @@ class ParsedWindows:
         inner = parents[low + may_join_before], parents[high - may_join_after]
         self._rise(paired[heads[:-1]], heads, *inner)
 
-    def _peel(self, windows: np.ndarray, names: np.ndarray, low: np.ndarray, high: np.ndarray) -> None:
+    def _peel(
+        self, windows: np.ndarray, names: np.ndarray, low: np.ndarray, high: np.ndarray
+    ) -> None:
         """Take the symbols from ``low`` to ``high``, called ``names``, off the given windows."""
         begins = self._bounds[low]
         lengths = self._bounds[high] - begins
@@ -79,7 +81,9 @@ class ParsedWindows:
         self.anchor_at[changed] = begins[longest]
         self.anchor_words[changed] = lengths[longest]
 
-    def _rise(self, names: np.ndarray, heads: np.ndarray, low: np.ndarray, high: np.ndarray) -> None:
+    def _rise(
+        self, names: np.ndarray, heads: np.ndarray, low: np.ndarray, high: np.ndarray
+    ) -> None:
         """Go on to the level whose symbols begin at the current symbols ``heads``."""
         self._names, self._bounds = names, self._bounds[heads]
         still = np.flatnonzero(low < high)

@@ -35,14 +35,14 @@ LAST = 2**63 - 1
 def link_tool_calls(messages: DataFrame, tools: Mapping[str, Schema]) -> DataFrame:
     """Turn messages into events, each call followed by its result and after those that it needs.
 
-    ``messages`` has ``conv_id``, ``turn``, ``role`` and ``text``, and may have ``tool_calls``, a
-    list of ``id``, ``name`` and JSON ``arguments``, and ``tool_call_id`` where the role is ``tool``.
+    ``messages`` has ``conv_id``, ``turn``, ``role`` and ``text``. It may have ``tool_calls``, a
+    list of ``id``, ``name`` and JSON ``arguments``, and ``tool_call_id`` for the role ``tool``.
     An argument ``{"$result": id}`` stands for the result of another call. ``tools`` has the JSON
     schema of each tool's arguments.
 
     The result has ``conv_id``, ``position`` from 0, the logged ``turn``, the ``kind`` (``message``,
-    ``call`` or ``result``), ``call_id``, ``tool``, the schema ``violations``, the event as canonical
-    ``json``, and its ``status``, the first that applies of:
+    ``call`` or ``result``), ``call_id``, ``tool``, the schema ``violations``, the event as
+    canonical ``json``, and its ``status``, the first that applies of:
 
     - for a call: ``missing_id``, ``repeated_id``, ``malformed_arguments``, ``unknown_tool``,
       ``invalid_arguments``, ``cyclic``, ``unknown_reference``, ``unanswered``;
@@ -135,10 +135,11 @@ def _checked_call(call: dict, role: str | None, tools: dict[str, Schema]) -> dic
     head = {"type": "tool_call", "role": role, "id": call_id, "name": name}
     try:
         arguments = json_values.parse(text or "{}")
-        broken = [_printable(rule) for rule in json_values.violations(arguments, tools.get(name, True))]
+        broken = list(map(_printable, json_values.violations(arguments, tools.get(name, True))))
+        fault = "invalid_arguments" if broken else None
         return event | {
             "needs": sorted({_printable(other) for other in json_values.references(arguments)}),
-            "fault": "unknown_tool" if name not in tools else "invalid_arguments" if broken else None,
+            "fault": fault if name in tools else "unknown_tool",
             "violations": broken,
             "json": canonical({**head, "arguments": arguments}),
         }
@@ -171,7 +172,8 @@ def _dependencies(links: DataFrame) -> DataFrame:
     wanted = links.select("call", "link", F.explode("needs").alias("other")).select(
         "call", F.col("link").withField("call_id", F.col("other")).alias("link")
     )
-    return wanted.join(links.select("link", F.col("call").alias("needed")), "link", "left").drop("link")
+    offered = links.select("link", F.col("call").alias("needed"))
+    return wanted.join(offered, "link", "left").drop("link")
 
 
 def _delays(needs: DataFrame) -> DataFrame:

@@ -100,7 +100,7 @@ def log_probabilities(location: str, trigrams: np.ndarray, lexicon: Lexicon) ->
 def _interpolate(
     counts: np.ndarray, bounds: np.ndarray, lower_order: np.ndarray, discount: float
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The probability of each n-gram, and the weight that each context leaves to the order below."""
+    """The probability of each n-gram, and the weight that each context leaves to shorter ones."""
     totals, contexts = row_sums(counts, bounds), rows_of(np.diff(bounds))
     backoffs = discount * np.diff(bounds) / totals
     return (counts - discount) / totals[contexts] + backoffs[contexts] * lower_order, backoffs

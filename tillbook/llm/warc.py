@@ -38,7 +38,9 @@ RECORDS = (
     "archive string, offset long, record_type string, record_id string, page_id long, url string, "
     "payload_digest string, refers_to_record string, payload binary"
 )
-HTTP_HEADERS = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+HTTP_HEADERS = (
+    b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+)
 # The standard's name for revisits that are recognised by their digest.
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 # The standard asks for a target even where a page has no address.
@@ -144,7 +146,9 @@ def resolve_revisits(records: DataFrame, *inherited: str) -> DataFrame:
     is_revisit = F.col("record_type").eqNullSafe("revisit")
     revisits = records.where(is_revisit).drop(*inherited)
     originals = records.where(~is_revisit).select(
-        F.col("record_id").alias("refers_to_record"), F.col("page_id").alias("refers_to"), *inherited
+        F.col("record_id").alias("refers_to_record"),
+        F.col("page_id").alias("refers_to"),
+        *inherited,
     )
     wanted = originals.join(revisits.select("refers_to_record").distinct(), "refers_to_record")
     lookup = store_step(wanted.dropDuplicates(["refers_to_record"]), "revisited-records")

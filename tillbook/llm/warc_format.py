@@ -23,7 +23,7 @@ class DamagedArchive(ValueError):
 
 @dataclass(frozen=True)
 class Record:
-    """A record whose gzip member begins at ``offset``. The names of ``fields`` are in lower case."""
+    """A record whose gzip member begins at ``offset``. Field names are in lower case."""
 
     offset: int
     fields: dict[str, str]
@@ -51,12 +51,13 @@ def parse_digest(field: str) -> tuple[str, bytes]:
 
 
 def encode_record(fields: Mapping[str, object], block: bytes) -> bytes:
-    """A gzip member with the fields that are not None, the block's digest and length, and itself."""
+    """A gzip member with the block, its digest and length, and the fields that are not None."""
     framing = {
         "WARC-Block-Digest": labelled_sha1(hashlib.sha1(block).digest()),
         "Content-Length": len(block),
     }
-    lines = [f"\r\n{name}: {value}" for name, value in {**fields, **framing}.items() if value is not None]
+    header = {**fields, **framing}
+    lines = [f"\r\n{name}: {value}" for name, value in header.items() if value is not None]
     record = b"".join([VERSION, "".join(lines).encode(), BLANK_LINE, block, BLANK_LINE])
     return gzip.compress(record, COMPRESSION_LEVEL, mtime=0)
 
