@@ -8,13 +8,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.llm.arrays import mix
-from tillbook.llm.tasks import utf8
+from tillbook.llm.tasks import store_step, utf8
+from tillbook.operators.joins import join_null_safe
 from tillbook.runtime import use_all_slots
 
 KEY = ["key", "version"]
 KEY_SCHEMA = "key long, version long"
 NO_ID = 2**63 - 1
 BYTES_PER_WORD = 6
+FILTER_BITS = 1 << 26
 
 
 class Corpus:
@@ -44,9 +46,9 @@ class Corpus:
             *columns,
         )
 
-    def rows(self) -> DataFrame:
-        """The key of every row, and all its columns in the struct ``row``."""
-        return self.select(F.struct("*").alias("row"))
+    def rows(self, *derived: Column) -> DataFrame:
+        """The key of every row, all its columns in the struct ``row``, and any ``derived`` ones."""
+        return self.select(F.struct("*").alias("row"), *derived)
 
     def texts(self) -> DataFrame:
         """The key and the binary ``text`` of every document, once."""
@@ -54,6 +56,30 @@ class Corpus:
         return use_all_slots(texts) if self.has_unique_ids else texts.distinct()
 
 
+def join_findings(rows: DataFrame, findings: DataFrame) -> DataFrame:
+    """Left-join bulky rows, by the columns in common, to stored findings on a minority of them.
+
+    A bitmap of the findings' keys, at most ``FILTER_BITS`` large, is broadcast. The rows that it
+    rules out pass without a shuffle, and only the others take the exact join.
+    """
+    slot = F.pmod(F.col("key").bitwiseXOR(F.col("version")), F.lit(FILTER_BITS))
+    word, bit = F.shiftright(slot, 6), (slot % 64).cast("int")
+    bits = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit))
+    bitmap = findings.groupBy(word.alias("word")).agg(bits.alias("bits"))
+    marked = rows.join(F.broadcast(bitmap), word == F.col("word"), "left")
+    may_match = F.getbit(F.zeroifnull("bits"), bit) == 1
+    suspects, others = [marked.where(test).select(rows.columns) for test in (may_match, ~may_match)]
+    on = [name for name in findings.columns if name in rows.columns]
+    joined = join_null_safe(suspects, findings.hint("shuffle_hash"), on, "left")
+    return joined.unionByName(others, allowMissingColumns=True)
+
+
+def without(rows: DataFrame, dropped: DataFrame) -> DataFrame:
+    """The columns in ``row`` of the rows that match none of the ``dropped`` keys."""
+    marked = store_step(dropped.distinct().withColumn("is_dropped", F.lit(True)), "dropped")
+    return join_findings(rows, marked).where(F.isnull("is_dropped")).select("row.*")
+
+
 def key_arrays(rows: pa.RecordBatch | pa.Table) -> np.ndarray:
     """The two key columns of a batch, as the rows of a matrix."""
     return np.stack([rows[name].to_numpy() for name in KEY])

@@ -6,9 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.frames import record
-from tillbook.llm.corpus import KEY, Corpus
+from tillbook.llm.corpus import KEY, Corpus, without
 from tillbook.llm.phrase_index import PhraseIndex
-from tillbook.llm.tasks import store_step
 from tillbook.runtime import scratch_folder
 
 
@@ -47,8 +46,7 @@ def drop_contaminated(
 ) -> DataFrame:
     """The rows, with all their columns, that ``contamination`` finds clean."""
     corpus = Corpus(docs)
-    tainted = _verdicts(corpus, items, rule).where("contaminated").select(KEY)
-    return corpus.rows().join(store_step(tainted, "contaminated"), KEY, "left_anti").select("row.*")
+    return without(corpus.rows(), _verdicts(corpus, items, rule).where("contaminated").select(KEY))
 
 
 def _verdicts(corpus: Corpus, items: DataFrame, rule: ContaminationRule) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.llm.arrays import bounds_of, list_column, row_sums, rows_of
-from tillbook.llm.corpus import KEY, NO_ID, Corpus, key_hash
+from tillbook.llm.corpus import KEY, NO_ID, Corpus, key_hash, without
 from tillbook.llm.shingles import SharedShingles, shared_shingles, shingle_sets
 from tillbook.llm.tasks import arrow_schema, store_step
 from tillbook.operators.graphs import connected_components
@@ -76,9 +76,8 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Keep one row, with all its columns, of each group of ``near_duplicate_groups``: the first."""
     corpus = Corpus(docs)
-    later = store_step(_groups(corpus, similarity).where(~_is_first()).select(KEY), "later-copies")
-    kept = corpus.rows().join(later, KEY, "left_anti")
-    return (kept if corpus.has_unique_ids else kept.dropDuplicates(KEY)).select("row.*")
+    rows = corpus.rows() if corpus.has_unique_ids else corpus.rows().dropDuplicates(KEY)
+    return without(rows, _groups(corpus, similarity).where(~_is_first()).select(KEY))
 
 
 def choose_matches(
