@@ -14,12 +14,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.llm.arrays import GOLDEN, row_sums, rows_of, run_bounds
-from tillbook.llm.corpus import KEY, KEY_SCHEMA, Corpus
+from tillbook.llm.corpus import KEY, KEY_SCHEMA, Corpus, without
 from tillbook.llm.letters import main_script
 from tillbook.llm.tasks import Columns, map_texts, store_step, utf8
 from tillbook.llm.vocabulary import Vocabulary
 from tillbook.llm.words import WHITE_SPACE, Words
-from tillbook.operators.joins import broadcast_if_small, join_null_safe
+from tillbook.operators.joins import broadcast_if_small
 from tillbook.runtime import use_all_slots
 
 SYMBOLS = b"#*$%&|<>"
@@ -48,7 +48,7 @@ class Tolerance:
 
     chars_factor: float = 1.6
     fallback_margin: float = 0.15
-    entropy_factor: float = 1.4
+    entropy_factor: float = 1.15
 
 
 def judge_quality(
@@ -63,8 +63,8 @@ def judge_quality(
     to fit one on these documents. A value on the edge of a band is inside.
 
     Texts are measured whole, word by word, so white space costs no tokens. A null text has no
-    words, fails the base rules and has ratios of 0. Every row is judged, whatever its id and however
-    often it repeats. Other columns are ignored, and no rows give no rows.
+    words, fails the base rules and has ratios of 0. Every row is judged, whatever its id and
+    however often it repeats. Other columns are ignored, and no rows give no rows.
     """
     carried = docs.select(F.col("doc_id").cast("long"), _language(), utf8("text").alias("text"))
     return _judge(carried, "doc_id long", vocabulary, bands)
@@ -74,12 +74,10 @@ def drop_low_quality(
     docs: DataFrame, vocabulary: Vocabulary, bands: DataFrame | Tolerance = Tolerance()
 ) -> DataFrame:
     """The rows, with all their columns, that ``judge_quality`` keeps."""
-    corpus, same_row = Corpus(docs), [*KEY, "lang"]
+    corpus = Corpus(docs)
     carried = corpus.select(_language(), utf8("text").alias("text"))
-    verdicts = _judge(carried, KEY_SCHEMA, vocabulary, bands)
-    rejected = store_step(verdicts.where(~F.col("kept")).select(same_row), "rejected")
-    rows = corpus.select(_language(), F.struct("*").alias("row"))
-    return join_null_safe(rows, rejected, same_row, "left_anti").select("row.*")
+    rejected = _judge(carried, KEY_SCHEMA, vocabulary, bands).where(~F.col("kept"))
+    return without(corpus.rows(_language()), rejected.select(*KEY, "lang"))
 
 
 def fit_bands(measured: DataFrame, tolerance: Tolerance = Tolerance()) -> DataFrame:
@@ -159,6 +157,7 @@ def _base_measures(texts: list[bytes], words: Words) -> Columns:
     for place in range(REPEAT_WIDTH):
         is_covered[repeated + place] = True
     covered = row_sums(is_covered, words.bounds)
+    is_repetitive = 100 * covered > MAX_REPEAT_PERCENT * words.sizes
     uncounted = WHITE_SPACE + UTF8_CONTINUATIONS
     return {
         "n_words": words.sizes,
@@ -166,7 +165,7 @@ def _base_measures(texts: list[bytes], words: Words) -> Columns:
         "n_symbols": [len(text) - len(text.translate(None, SYMBOLS)) for text in texts],
         "n_dup_lines": [_repeated_lines(text) for text in texts],
         "n_repeat_words": covered,
-        "base_failed": (words.sizes < MIN_WORDS) | (100 * covered > MAX_REPEAT_PERCENT * words.sizes),
+        "base_failed": (words.sizes < MIN_WORDS) | is_repetitive,
     }
 
 
