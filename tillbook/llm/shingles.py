@@ -94,6 +94,6 @@ def _distinct_shingles(texts: list[bytes], width: int) -> tuple[np.ndarray, np.n
 def _crowded_shingles(sets: DataFrame) -> pd.Series:
     """The estimated number of holders, by shingle, of at most ``MAX_CROWDED`` common shingles."""
     probed = sets.select(F.explode("probes").alias("shingle")).groupBy("shingle").count()
-    common = probed.where(F.col("count") >= CROWDED_PROBES).orderBy(F.desc("count"), "shingle")
-    found = common.limit(MAX_CROWDED).toArrow()
+    fair_share = sets.agg(F.sum(F.size("probes"))).scalar() / MAX_CROWDED
+    found = probed.where(F.col("count") >= F.greatest(fair_share, F.lit(CROWDED_PROBES))).toArrow()
     return pd.Series(found["count"].to_numpy() * PROBE_STEP, found["shingle"].to_numpy())
