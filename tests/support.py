@@ -83,6 +83,18 @@ def plan_of(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+def final_plan_of(result: DataFrame) -> str:
+    """Run a query and give its plan without the initial versions of itself and its subqueries."""
+    result.collect()
+    lines, skipped_depth = [], None
+    for line in plan_of(result).splitlines():
+        depth = len(line) - len(line.lstrip(" :+-"))
+        if skipped_depth is None or depth < skipped_depth:
+            skipped_depth = depth if "== Initial Plan ==" in line else None
+            lines.append(line)
+    return "\n".join(lines)
+
+
 def shuffled_columns(result: DataFrame) -> list[str]:
     """The input of each shuffle in the plan, as ``explain`` lists it."""
     plan = result._sc._jvm.PythonSQLUtils.explainString(result._jdf.queryExecution(), "formatted")

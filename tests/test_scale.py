@@ -15,6 +15,7 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from tests.support import (
+    final_plan_of,
     frame,
     moment,
     plan_of,
@@ -70,8 +71,7 @@ def test_enrichment_with_many_customers_is_lazy_filtered_and_adaptive(
     enriched = PLANS["enrich_sales"](spark, small_dir).where("sales_date >= DATE '2024-06-01'")
     assert spark.sparkContext.statusTracker().getJobIdsForGroup("planning") == []
     with session_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
-        enriched.collect()
-        plan = plan_of(enriched).partition("== Initial Plan ==")[0]
+        plan = final_plan_of(enriched)
     assert "GreaterThanOrEqual(sales_date,2024-06-01)" in plan
     assert "REPARTITION_BY_NUM" not in plan
     assert plan.count("sales_history.parquet]") == 2

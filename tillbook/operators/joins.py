@@ -87,19 +87,13 @@ def _join(
 
 
 def _hot_keys(facts: DataFrame, on: Sequence[str], salt_by: Sequence[str]) -> DataFrame:
-    """The hashes of a bounded number of hot keys, each with as many salts as suit its share.
+    """The hashes of the keys that fill more than one of the pieces, and how many each fills.
 
-    The sample is drawn by value, so both sides of the join see the same keys however often it is
-    computed. It decides where rows meet, never which rows match.
+    There are fewer of them than pieces. The sample is drawn by value, so both sides of the join see
+    the same keys. It decides where rows meet, never which rows match.
     """
     pieces = PIECES_PER_PARTITION * int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     is_sampled = F.pmod(F.hash(*on, *salt_by), F.lit(SAMPLE_STEP)) == 0
-    counts = facts.where(is_sampled).select(F.xxhash64(*on).alias("key")).rollup("key").count()
-    largest = counts.where(F.col("count") > 1).orderBy(F.desc("count"), "key").limit(pieces + 1)
-    return (
-        largest.agg(F.max("count").alias("all"), F.collect_list(F.struct("*")).alias("keys"))
-        .select("all", F.inline("keys"))
-        .select("key", F.ceil(F.col("count") * pieces / F.col("all")))
-        .toDF("_hot_key", "_salts")
-        .where(F.col("_hot_key").isNotNull() & (F.col("_salts") > 1))
-    )
+    counts = facts.where(is_sampled).groupBy(F.xxhash64(*on).alias("_hot_key")).count()
+    salts = F.ceil(F.col("count") * pieces / counts.agg(F.sum("count")).scalar())
+    return counts.where(F.least("count", salts) > 1).select("_hot_key", salts.alias("_salts"))
