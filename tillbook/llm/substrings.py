@@ -104,7 +104,7 @@ def _windows_with_shared_anchors(corpus: Corpus, width: int) -> DataFrame:
     def shared(records: np.ndarray) -> np.ndarray:
         return np.flatnonzero(pd.Index(records[-1]).duplicated(keep=False))
 
-    return _chosen_spans(parcels, map_texts(corpus.texts(), send, PARCEL), shared)
+    return _chosen_spans(parcels, _send_in_order(corpus.texts(), send), shared)
 
 
 def _repeated_windows(corpus: Corpus, suspects: DataFrame, width: int) -> DataFrame:
@@ -124,10 +124,15 @@ def _repeated_windows(corpus: Corpus, suspects: DataFrame, width: int) -> DataFr
         records[-1, later], addresses[later] = SETTLED, key_hash(keys[:, later])
         return parcels.pack(addresses, *records)
 
-    sent = map_texts(corpus.texts().join(suspects, KEY), send, PARCEL)
+    sent = _send_in_order(corpus.texts().join(suspects, KEY), send)
     return _chosen_spans(parcels, sent, _all_but_earliest)
 
 
+def _send_in_order(texts: DataFrame, send: Callable) -> DataFrame:
+    """Which spans a task settles depends on its portions, so a repeated task must cut the same."""
+    return map_texts(texts.sortWithinPartitions(KEY), send, PARCEL)
+
+
 def _all_but_earliest(records: np.ndarray) -> np.ndarray:
     key, version, begins, _, names = records
     shared = np.flatnonzero(pd.Index(names).duplicated(keep=False))
