@@ -64,9 +64,10 @@ def judge_quality(
 
     Texts are measured whole, word by word, so white space costs no tokens. A null text has no
     words, fails the base rules and has ratios of 0. Every row is judged, whatever its id and
-    however often it repeats. Other columns are ignored, and no rows give no rows.
+    however often it repeats. ``lang`` is optional, other columns are ignored, and no rows give no
+    rows.
     """
-    carried = docs.select(F.col("doc_id").cast("long"), _language(), utf8("text").alias("text"))
+    carried = docs.select(F.col("doc_id").cast("long"), _language(docs), utf8("text").alias("text"))
     return _judge(carried, "doc_id long", vocabulary, bands)
 
 
@@ -75,9 +76,9 @@ def drop_low_quality(
 ) -> DataFrame:
     """The rows, with all their columns, that ``judge_quality`` keeps."""
     corpus = Corpus(docs)
-    carried = corpus.select(_language(), utf8("text").alias("text"))
+    carried = corpus.select(_language(docs), utf8("text").alias("text"))
     rejected = _judge(carried, KEY_SCHEMA, vocabulary, bands).where(~F.col("kept"))
-    return without(corpus.rows(_language()), rejected.select(*KEY, "lang"))
+    return without(corpus.rows(_language(docs)), rejected.select(*KEY, "lang"))
 
 
 def fit_bands(measured: DataFrame, tolerance: Tolerance = Tolerance()) -> DataFrame:
@@ -145,8 +146,8 @@ def _entropy_share() -> Column:
     return F.try_divide("token_entropy", F.log2(F.least("n_tokens", F.lit(SATURATED_TOKENS))))
 
 
-def _language() -> Column:
-    return F.col("lang").cast("string").alias("lang")
+def _language(docs: DataFrame) -> Column:
+    return (F.col("lang") if "lang" in docs.columns else F.lit(None)).cast("string").alias("lang")
 
 
 def _base_measures(texts: list[bytes], words: Words) -> Columns:

@@ -1,5 +1,6 @@
 """Files that tasks write and read themselves, in any store that PyArrow can open."""
 
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -29,4 +30,4 @@ def create_file(location: str) -> Iterator[NativeFile]:
 def _resolve(location: str) -> tuple[fs.FileSystem, str]:
     if urlsplit(location).scheme in ("", "file"):
         return fs.LocalFileSystem(use_mmap=True), "/" + location.removeprefix("file:").lstrip("/")
-    return fs.FileSystem.from_uri(location)
+    return fs.FileSystem.from_uri(re.sub(r"^s3[an]://", "s3://", location))
