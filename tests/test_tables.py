@@ -91,6 +91,15 @@ def test_many_commits_leave_one_pointer_that_is_read_without_listing(
     assert sorted(tmp_path.rglob("*")) == files
 
 
+def test_a_pointer_is_replaced_on_a_file_system_that_only_spark_knows(spark, tmp_path):
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.own.link./tables", tmp_path.as_uri())
+    folder = Folder(spark, "viewfs://own/tables")
+    for text in ("first", "second"):
+        folder.replace("pointer", text)
+        assert folder.read("pointer") == text
+    assert folder.matches("*") == ["pointer"]
+
+
 def test_a_commit_on_an_outdated_version_raises_and_loses_nothing(spark, monthly):
     outdated = monthly.current()
     monthly.current().update(notes(spark, (4, "2024-01-09")))

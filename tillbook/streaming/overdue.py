@@ -34,19 +34,21 @@ class OverdueFileStream(StreamingJob):
 
     def store(self, batch: DataFrame, step: Step) -> None:
         is_finish = has_status(FINISHED) & (F.col("updated_date") >= F.col("created_date"))
-        events = filled(batch, *ATTEMPT.names).withColumns(
-            {
-                "finished_at": F.when(is_finish, F.col("updated_date")),
-                "alert": F.lit(None),
-                "is_registered": has_status(REGISTERED),
-            }
+        arrived = (
+            filled(batch, *ATTEMPT.names)
+            .groupBy(*ATTEMPT.names)
+            .agg(
+                F.min(F.when(is_finish, F.col("updated_date"))).alias("finished_at"),
+                F.lit(None).alias("alert"),
+                F.bool_or(has_status(REGISTERED)).alias("is_registered"),
+            )
         )
         finished_at, is_registered = F.min("finished_at"), F.bool_or("is_registered")
         alert = F.when(finished_at.isNull(), "never_finished").when(
             self._is_too_late(finished_at), "slow"
         )
         self.attempts.current().merge(
-            events,
+            arrived,
             ATTEMPT.names,
             finished_at.alias("finished_at"),
             F.when(is_registered, alert).alias("alert"),
