@@ -88,6 +88,9 @@ def store_step(frame: DataFrame, purpose: str) -> DataFrame:
 def ship_library(context: SparkContext) -> None:
     """Make the library importable in tasks, so that executors need not have it installed."""
     package = Path(__file__).resolve().parents[1]
+    if not package.is_dir():
+        # It runs from an archive, which Spark has been given already.
+        return
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w") as archive:
         for source in sorted(package.rglob("*.py")):
