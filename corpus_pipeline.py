@@ -12,8 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.llm import decontamination, fertility, jaccard, packing, substrings
+from tillbook.llm.cli import command_line
 from tillbook.llm.plans import quality_vocabulary, table, training_vocabulary
 from tillbook.llm.tasks import store_step
+from tillbook.session import open_session
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,3 +59,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = store_step(stage(spark, docs, sf_dir), name)
     return docs
+
+
+if __name__ == "__main__":
+    options = command_line(__doc__).parse_args()
+    run(open_session(), options.data).write.parquet(options.output)
