@@ -19,13 +19,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.frames import record
 from tillbook.llm.arrays import bounds_of, list_column, row_sums, rows_of
 from tillbook.llm.corpus import KEY, NO_ID, Corpus, key_hash, without
 from tillbook.llm.shingles import SharedShingles, shared_shingles, shingle_sets
 from tillbook.llm.tasks import arrow_schema, store_step
 from tillbook.operators.graphs import connected_components
 
-PREFIXED = "node long, size long, matches int, centrality double, shingles array<long>"
+PREFIXED = "node long, size long, centrality double, shingles array<long>"
 # Verifying a pair costs about as much, for each shingle, as reading this many postings.
 VERIFICATION_COST = 0.1
 POSTINGS_PER_BLOCK = 256
@@ -80,21 +81,26 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     return without(rows, _groups(corpus, similarity).where(~_is_first()).select(KEY))
 
 
-def choose_matches(
-    holders: np.ndarray, bounds: np.ndarray, sizes: np.ndarray, similarity: Similarity
-) -> np.ndarray:
-    """For each set, the number of prefix matches with the lowest estimated cost.
+def choose_matches(postings: DataFrame, similarity: Similarity) -> DataFrame:
+    """For each ``node``, the number of prefix ``matches`` with the lowest estimated cost.
 
-    ``holders`` has a row per set with the list length of each shared shingle, in the global order.
-    Probing reads the lists of the prefix. A candidate takes up ``m`` of their postings, so at most
-    one in ``m`` leads to a verification.
+    The estimate assumes partners of the node's own size. Asking for ``m`` matches reads, for each
+    shingle of its ``m``-prefix, the other sets that have it in theirs. A candidate takes up ``m``
+    of these postings, which bounds the number of verifications.
     """
-    needed = _least_overlap(sizes, similarity)[:, None]
-    matches = np.minimum(np.arange(1, similarity.max_matches + 1), needed)
-    running = bounds_of(holders - 1)
-    postings = running[bounds[1:, None] - needed + matches] - running[bounds[:-1, None]]
-    costs = postings + postings // matches * sizes[:, None] * VERIFICATION_COST
-    return costs.argmin(axis=1) + 1
+    choices, size = range(1, similarity.max_matches + 1), F.col("size")
+    in_prefix = {m: _is_enough(F.col("remaining") + m - 1, size, size, similarity) for m in choices}
+    lists = postings.groupBy("shingle").agg(
+        *[F.count_if(in_prefix[m]).alias(f"list_{m}") for m in choices]
+    )
+    read = {m: F.sum(F.when(in_prefix[m], F.col(f"list_{m}") - 1).otherwise(0)) for m in choices}
+    costs, candidates = [], read[1]
+    for m in choices:
+        candidates = F.least(candidates, F.floor(read[m] / m))
+        costs.append(record(cost=read[m] + candidates * size * VERIFICATION_COST, m=F.lit(m)))
+    cheapest = F.least(F.array_min(F.array(*costs))["m"], _needed(similarity))
+    listed = postings.join(store_step(lists, "list-lengths"), "shingle")
+    return listed.groupBy("node", size).agg(cheapest.alias("matches")).drop("size")
 
 
 def _groups(corpus: Corpus, similarity: Similarity) -> DataFrame:
@@ -104,11 +110,12 @@ def _groups(corpus: Corpus, similarity: Similarity) -> DataFrame:
     distinct = store_step(
         sets.where(F.col("size") > 0)
         .groupBy("digest", "size")
-        .agg(F.min("node").alias("node"), F.min(own_key).alias("first"), F.count("*").alias("copies")),
+        .agg(F.min("node"), F.min(own_key), F.count("*"))
+        .toDF("digest", "size", "node", "first", "copies"),
         "distinct-sets",
     )
     shared = shared_shingles(corpus, sets, similarity.width)
-    prefixed = store_step(_prefixed_sets(shared, distinct, similarity), "prefixed-sets")
+    prefixed = store_step(_prefixed_sets(shared, distinct, similarity.percent), "prefixed-sets")
     rooted = store_step(_with_root(distinct, _components(prefixed, similarity)), "rooted-sets")
     components = store_step(
         rooted.groupBy("root").agg(F.min("first").alias("first"), F.sum("copies").alias("members")),
@@ -123,7 +130,7 @@ def _groups(corpus: Corpus, similarity: Similarity) -> DataFrame:
     )
 
 
-def _prefixed_sets(shared: SharedShingles, distinct: DataFrame, similarity: Similarity) -> DataFrame:
+def _prefixed_sets(shared: SharedShingles, distinct: DataFrame, percent: int) -> DataFrame:
     """The sets that share enough to have a partner, with their shared ``shingles`` in order.
 
     Shingles that only a set's own copies have would come first in the order and match nothing.
@@ -137,16 +144,16 @@ def _prefixed_sets(shared: SharedShingles, distinct: DataFrame, similarity: Simi
         kept = np.flatnonzero(owners >= 0)
         kept = kept[(holders[kept] > copies[owners[kept]]) | (is_estimate[kept] > 0)]
         counts = np.bincount(owners[kept], minlength=len(nodes))
-        can_link = counts >= _least_overlap(sizes, similarity)
+        needed = -(-sizes * percent // 100)
+        can_link = counts >= needed
         kept = kept[can_link[owners[kept]]]
         kept = kept[np.lexsort((shingles[kept], holders[kept], owners[kept]))]
-        ordered = holders[kept], bounds_of(counts[can_link]), sizes[can_link], similarity
+        bounds = bounds_of(counts[can_link])
         columns = {
             "node": nodes[can_link],
             "size": sizes[can_link],
-            "matches": choose_matches(*ordered),
-            "centrality": _centrality(*ordered),
-            "shingles": list_column(shingles[kept], bounds_of(counts[can_link])),
+            "centrality": _centrality(holders[kept], bounds, sizes[can_link], needed[can_link]),
+            "shingles": list_column(shingles[kept], bounds),
         }
         return pa.table(columns, schema=types)
 
@@ -158,21 +165,17 @@ def _prefixed_sets(shared: SharedShingles, distinct: DataFrame, similarity: Simi
 
 
 def _centrality(
-    holders: np.ndarray, bounds: np.ndarray, sizes: np.ndarray, similarity: Similarity
+    holders: np.ndarray, bounds: np.ndarray, sizes: np.ndarray, needed: np.ndarray
 ) -> np.ndarray:
     """How common the rarest shingles of a set are. An original scores above its edited copies."""
-    needed = _least_overlap(sizes, similarity)
     in_prefix = np.arange(len(holders)) <= (bounds[1:] - needed)[rows_of(np.diff(bounds))]
     return row_sums(np.log(holders) * in_prefix, bounds) / (sizes - needed + 1)
 
 
-def _least_overlap(sizes: np.ndarray, similarity: Similarity) -> np.ndarray:
-    return -(-sizes * similarity.percent // 100)
-
-
 def _components(prefixed: DataFrame, similarity: Similarity) -> DataFrame:
     """A common ``root`` for the ``node``s that links connect."""
-    postings = _postings(prefixed, similarity)
+    plain = _postings(prefixed, similarity)
+    postings = store_step(plain.join(choose_matches(plain, similarity), "node"), "postings")
     leader = F.max(F.struct("centrality", "node", "size", "remaining")).alias("leader")
     leaders = store_step(
         postings.groupBy("shingle")
@@ -185,7 +188,7 @@ def _components(prefixed: DataFrame, similarity: Similarity) -> DataFrame:
     to_leaders = _candidates(postings, leaders, ["shingle"], differs, similarity)
     stars = connected_components(_verified(to_leaders, prefixed, similarity))
 
-    across = _candidates_across(_postings(_with_root(prefixed, stars), similarity), similarity)
+    across = _candidates_across(_with_root(postings, stars), similarity)
     bridges = _verified(across, prefixed, similarity)
     if bridges.isEmpty():
         return stars
@@ -193,10 +196,9 @@ def _components(prefixed: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _postings(prefixed: DataFrame, similarity: Similarity) -> DataFrame:
-    """A row for each ``shingle`` of the longest prefix, with the number ``remaining`` from it on."""
+    """Each ``shingle`` of a set's longest prefix, with the number ``remaining`` from it on."""
     shared = F.size("shingles")
-    needed = F.ceil(F.col("size") * similarity.percent / 100).cast("int")
-    prefix = F.slice("shingles", 1, shared - needed + similarity.max_matches)
+    prefix = F.slice("shingles", 1, shared - _needed(similarity) + similarity.max_matches)
     return (
         prefixed.withColumns({"shared": shared, "shingles": prefix})
         .select("*", F.posexplode("shingles").alias("place", "shingle"))
@@ -227,7 +229,8 @@ def _candidates_across(postings: DataFrame, similarity: Similarity) -> DataFrame
         "block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     )
     held = listed.withColumn("block", F.pmod("node", "blocks"))
-    once = (F.col("held.root") == F.col("held.largest")) | (F.col("probe.root") < F.col("held.root"))
+    held_root = F.col("held.root")
+    once = (held_root == F.col("held.largest")) | (F.col("probe.root") < held_root)
     return _candidates(probes, held, ["shingle", "block"], once, similarity)
 
 
@@ -238,7 +241,7 @@ def _candidates(
     sizes, matches = [F.col("probe.size"), F.col("held.size")], F.col("probe.matches")
     reachable = F.least("probe.remaining", "held.remaining") + matches - 1
     return (
-        probes.where(100 * (F.col("remaining") + F.col("matches") - 1) >= similarity.percent * F.col("size"))
+        probes.where(F.col("remaining") + F.col("matches") > _needed(similarity))
         .alias("probe")
         .join(held.alias("held"), on)
         .where(is_wanted & _is_enough(F.least(reachable, *sizes), *sizes, similarity))
@@ -262,6 +265,11 @@ def _is_enough(overlap: Column, size: Column, other_size: Column, similarity: Si
     return 100 * overlap >= similarity.percent * (size + other_size - overlap)
 
 
+def _needed(similarity: Similarity) -> Column:
+    """The overlap that a set needs even with its smallest possible partner."""
+    return F.ceil(F.col("size") * similarity.percent / 100).cast("int")
+
+
 def _with_root(nodes: DataFrame, roots: DataFrame) -> DataFrame:
     return nodes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
 
