@@ -23,7 +23,7 @@ from tillbook.llm.arrays import (
     rows_of,
     run_bounds,
 )
-from tillbook.llm.corpus import KEY, KEY_SCHEMA, Corpus, key_arrays, key_hash
+from tillbook.llm.corpus import KEY, KEY_SCHEMA, Corpus, join_findings, key_arrays, key_hash
 from tillbook.llm.parcels import PARCEL, Parcels
 from tillbook.llm.recompression import ParsedWindows
 from tillbook.llm.tasks import Columns, map_texts, store_step, utf8
@@ -72,8 +72,7 @@ def _cut_rows(docs: DataFrame, width: int) -> DataFrame:
     # Marked so that the optimizer does not run it once for a filter and again for the result.
     cut = F.arrow_udf(_cut, CUT).asNondeterministic()(utf8("row.text"), "begins", "ends")
     return (
-        corpus.rows()
-        .join(repeats, KEY, "left")
+        join_findings(corpus.rows(), repeats)
         .select("row", "begins", "ends", cut.alias("cut"))
         .select("row", "begins", "ends", "cut.*")
         .withColumn("text", F.coalesce(F.col("text").cast("string"), "row.text"))
@@ -181,7 +180,8 @@ def _cut(texts: pa.Array, begins: pa.Array, ends: pa.Array) -> pa.Array:
         kept_from = [0, *[starts[word] for word in last]]
         kept_to = [*[starts[word] for word in first], len(text)]
         rest = b"".join(text[begin:end] for begin, end in zip(kept_from, kept_to))
-        is_cut_short = kept_from[-1] == len(text)
-        made.append((len(starts) - 1, sum(last) - sum(first), rest.rstrip() if is_cut_short else rest))
+        if kept_from[-1] == len(text):
+            rest = rest.rstrip()
+        made.append((len(starts) - 1, sum(last) - sum(first), rest))
     fields = {"n_words": pa.int64(), "n_removed": pa.int64(), "text": pa.binary()}
     return pa.array(made, pa.struct(fields))
