@@ -52,7 +52,7 @@ def test_merged_spans_cover_the_same_places_and_do_not_touch(spans):
 def test_encoding_word_by_word_gives_the_ids_of_whole_texts(texts):
     by_word, encoded = training_vocabulary(), [text.encode() for text in texts]
     with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(vocabulary, "REMEMBERED_TOKENS", 500)
+        patch.setattr(vocabulary, "REMEMBERED_BYTES", 2_000)
         found = by_word.encode(encoded)
     expected = vocabulary.Vocabulary(by_word.path).encode(encoded)
     assert [part.tolist() for part in found] == [part.tolist() for part in expected]

@@ -3,13 +3,13 @@
 import io
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping
-from functools import cache
+from functools import cache, lru_cache
 from pathlib import Path
 from typing import Any
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import SparkContext
+from pyspark import SparkContext, TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -45,10 +45,13 @@ def map_batches(
     """Let ``work`` turn the batches of each partition into batches of named columns."""
     ship_library(frame.sparkSession.sparkContext)
     types = arrow_schema(schema)
-    return frame.mapInArrow(
-        lambda batches: (pa.record_batch(dict(made), schema=types) for made in work(batches)),
-        schema,
-    )
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Asking for this stage's memory frees that of the stage before.
+        stage_memory()
+        return (pa.record_batch(dict(made), schema=types) for made in work(batches))
+
+    return frame.mapInArrow(run, schema)
 
 
 def map_texts(
@@ -78,6 +81,12 @@ def text_portions(
             yield batch[portion], batch["text"][portion].to_pylist()
 
 
+def stage_memory() -> dict:
+    """What a worker keeps from one task to the next, for as long as they belong to one stage."""
+    task = TaskContext.get()
+    return _memory_of_stage(task and task.stageId())
+
+
 def store_step(frame: DataFrame, purpose: str) -> DataFrame:
     """Write a step's result to the shared scratch space and free its shuffle files."""
     with setting_defaults(frame.sparkSession, STEP_SETTINGS):
@@ -99,3 +108,8 @@ def ship_library(context: SparkContext) -> None:
     folder = Folder(spark, scratch_folder(spark, "library"))
     folder.write(f"{package.name}.zip", content.getvalue())
     context.addPyFile(f"{folder.location}/{package.name}.zip")
+
+
+@lru_cache(maxsize=1)
+def _memory_of_stage(stage: int | None) -> dict:
+    return {}

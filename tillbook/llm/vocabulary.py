@@ -13,11 +13,12 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from tillbook.llm.arrays import bounds_of, ranges
+from tillbook.llm.tasks import stage_memory
 from tillbook.llm.words import Words
 
-# What a worker remembers of earlier words: 4 bytes per token and 16 per word.
-REMEMBERED_TOKENS = 6_000_000
-TEXTS_PER_CALL = 1024
+# A worker starts afresh when the words that it remembers take up this much.
+REMEMBERED_BYTES = 64 << 20
+TEXTS_PER_CALL = 64
 
 
 @dataclass(frozen=True)
@@ -43,7 +44,7 @@ class Vocabulary:
 
     def encode_words(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
         """Like ``encode``, word by word, for texts that are already split."""
-        ids, word_bounds = _memory(self.path).encode(words)
+        ids, word_bounds = stage_memory().setdefault(self, _WordMemory(self.path)).encode(words)
         return ids, word_bounds[words.bounds]
 
     def is_byte_fallback(self, ids: np.ndarray) -> np.ndarray:
@@ -65,7 +66,7 @@ class _WordMemory:
         self._forget()
 
     def encode(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
-        if len(self._ids) + len(self._hashes) > REMEMBERED_TOKENS:
+        if self._ids.nbytes + 2 * self._hashes.nbytes > REMEMBERED_BYTES:
             self._forget()
         codes, distinct = pd.factorize(words.hashes, sort=True)
         example = np.empty(len(distinct), np.int64)
@@ -76,7 +77,8 @@ class _WordMemory:
 
         places += bounds_of(is_new)[:-1]
         sizes = self._sizes[places][codes]
-        return self._ids[ranges(self._begins[places][codes], sizes)], bounds_of(sizes)
+        ids = self._ids[ranges(self._begins[places][codes], sizes)]
+        return ids.astype(np.int32), bounds_of(sizes)
 
     def _learn(self, words: Words, new: np.ndarray, places: np.ndarray) -> None:
         spans = zip(words.begins[new].tolist(), words.ends[new].tolist())
@@ -84,14 +86,12 @@ class _WordMemory:
         self._hashes = np.insert(self._hashes, places, words.hashes[new])
         self._begins = np.insert(self._begins, places, len(self._ids) + bounds[:-1])
         self._sizes = np.insert(self._sizes, places, np.diff(bounds))
-        self._ids = np.concatenate([self._ids, ids])
+        self._ids = np.concatenate([self._ids, ids.astype(np.min_scalar_type(ids.max(initial=0)))])
 
     def _forget(self) -> None:
         self._hashes = np.empty(0, np.int64)
-        self._begins = self._sizes = self._ids = np.empty(0, np.int32)
-
-
-_memory = cache(_WordMemory)
+        self._begins = self._sizes = np.empty(0, np.int32)
+        self._ids = np.empty(0, np.uint16)
 
 
 def _encode(path: str, texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
