@@ -146,6 +146,9 @@ def tables(seed: int = 1) -> dict[str, list[dict]]:
     for sale in sales:
         sale.update(source_file=chance.choice(paths[1:9]), loaded_at=chance.choice(LOAD_TIMES))
     sales += sales[:40]
+    faulty = {"source_file": "sales_data/faulty.csv", "loaded_at": "2024-11-30 23:59:59.5"}
+    sales += [{**sale, **faulty} for sale in sales[:30]]
+    sales.append({**USUAL_SALE, **faulty, "sales_date": "2022-05-01", "loaded_at": "2024-10-31"})
 
     ledger = keyed(
         "id",

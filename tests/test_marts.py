@@ -115,7 +115,7 @@ def test_a_failed_snapshot_is_unreadable_and_can_be_repeated(spark, tmp_path, di
 
 def test_oversized_seller_rows_are_quarantined_once_and_months_are_replaced(spark, tmp_path):
     table = DatabaseTable(spark, embedded_database(spark), "mart")
-    quarantine = FolderTable(spark, str(tmp_path / "report"), schemas.SALES_TEAM_MART)
+    quarantine = publish.SALES_TEAM_LAYOUT.quarantine(spark, str(tmp_path / "report"))
 
     def publish_months(months, *rows):
         named = [dict(zip(("store_id", "sales_month", "total_sales"), row)) for row in rows]

@@ -17,6 +17,7 @@ from tillbook.plans import (
     reports_sql,
     streams_sql,
     transfers_sql,
+    upkeep_sql,
 )
 from tillbook.plans.catalogue import PLANS
 
@@ -29,6 +30,7 @@ SQL_MODULES = (
     reports_sql,
     customers_sql,
     streams_sql,
+    upkeep_sql,
 )
 STATEMENTS = {
     name: getattr(module, name.upper())

@@ -155,13 +155,13 @@ def test_tasks_repeated_after_their_commit_double_nothing(spark, relational, mon
     assert rows_of(relational.read(), "id") == [(1,), (1,), (2,)]
 
 
-def test_a_group_that_cannot_be_replaced_keeps_its_rows(spark, relational):
+def test_a_failed_replacement_leaves_all_groups_as_they_were(spark, relational):
     relational.create(notes(spark), {"text": 2})
     relational.append(notes(spark, (1, "2024-01-01", "a"), (2, None, "b"), (3, "2024-03-01", "c")))
     rows = notes(spark, (4, None, "d"), (5, "2024-01-01", "far too long"))
     with pytest.raises(Py4JJavaError):
         relational.replace_groups(rows, "day", [None, date(2024, 3, 1), date(2024, 1, 1)])
-    assert rows_of(relational.read(), "id") == [(1,), (4,)]
+    assert rows_of(relational.read(), "id") == [(1,), (2,), (3,)]
 
 
 def test_connection_settings_are_not_printed():

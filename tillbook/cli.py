@@ -112,7 +112,7 @@ def _publish(options: argparse.Namespace) -> None:
     ):
         months = options.months or mart.table.months()
         table = DatabaseTable(spark, database, name)
-        quarantine = FolderTable(spark, f"{options.report}/{name}", layout.schema)
+        quarantine = layout.quarantine(spark, f"{options.report}/{name}")
         publish.replace_months_in_database(mart.read(months), months, table, quarantine, layout)
 
 

@@ -40,6 +40,7 @@ class IncentiveScheme:
 
 
 STANDARD_SCHEME = IncentiveScheme()
+STACKED_KEY = ("mart", "store_id", "person_id", "sales_month")
 
 
 def customer_mart(sales: DataFrame, dimensions: Dimensions) -> DataFrame:
@@ -88,6 +89,16 @@ def sales_team_mart(
     return seller_totals(sales, dimensions).withColumn("incentive", scheme.payout("total_sales"))
 
 
+def stack_marts(customers: DataFrame, sellers: DataFrame) -> DataFrame:
+    """Rows of both marts in one table, keyed by ``STACKED_KEY``. What a mart lacks is null."""
+    renamed = {"customer_id": "person_id", "sales_date_month": "sales_month"}
+    customers = customers.withColumnsRenamed(renamed).withColumn("mart", F.lit("customer"))
+    sellers = sellers.withColumnRenamed("sales_person_id", "person_id")
+    return sellers.select(F.lit("sales_team").alias("mart"), "*").unionByName(
+        customers.drop("address", "phone_number"), allowMissingColumns=True
+    )
+
+
 def incentive_restatement(
     sales: DataFrame,
     dimensions: Dimensions,

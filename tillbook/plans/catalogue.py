@@ -15,9 +15,21 @@ from tillbook.plans import (
     reports,
     streams,
     transfers,
+    upkeep,
 )
 
-MODULES = (loads, deliveries, marts, transfers, quality, reports, customers, estimates, streams)
+MODULES = (
+    loads,
+    deliveries,
+    marts,
+    transfers,
+    quality,
+    reports,
+    customers,
+    estimates,
+    streams,
+    upkeep,
+)
 
 PLANS: dict[str, Callable[..., DataFrame]] = {
     name: function

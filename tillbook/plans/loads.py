@@ -14,6 +14,7 @@ from tillbook.jobs.load import Load
 from tillbook.jobs.warehouse import Warehouse
 from tillbook.operators.headers import check_headers, is_accepted, manifest
 from tillbook.operators.ledger import file_states, highest_id
+from tillbook.operators.marts import stack_marts
 from tillbook.runtime import run_together, scratch_folder
 from tillbook.sources.bucket import Bucket, snapshot_inbox
 from tillbook.sources.dataset import Dataset
@@ -98,15 +99,7 @@ def landing_to_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole load into an empty warehouse, and return both stored marts."""
     data, warehouse = Dataset(spark, data_dir), new_warehouse(spark)
     Load(copy_inbox(data), warehouse, data.dimensions()).run()
-
-    customers = warehouse.customer_mart.read().withColumnsRenamed(
-        {"customer_id": "person_id", "sales_date_month": "sales_month"}
-    )
-    sellers = warehouse.sales_team_mart.read().withColumnRenamed("sales_person_id", "person_id")
-    return sellers.select(F.lit("sales_team").alias("mart"), "*").unionByName(
-        customers.drop("address", "phone_number").withColumn("mart", F.lit("customer")),
-        allowMissingColumns=True,
-    )
+    return stack_marts(warehouse.customer_mart.read(), warehouse.sales_team_mart.read())
 
 
 def resume_failed_run(spark: SparkSession, data_dir: str) -> DataFrame:
