@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 from tests.llm import brute_force
 from tests.llm.support import ODD_ROWS, PASSAGE, assert_rows, documents, edited, prose
 from tests.support import in_order
-from tillbook.llm import substrings
+from tillbook.llm import recompression, substrings
 from tillbook.llm.arrays import mix
 from tillbook.llm.recompression import ParsedWindows
 
@@ -22,7 +22,9 @@ def test_windows_get_the_same_symbols_exactly_if_they_are_equal(snippets, width)
     words = [word for snippet, repeats in snippets for word in snippet * repeats]
     windows = brute_force.windows(words, width)
     firsts = np.arange(len(windows))
-    parsed = ParsedWindows(mix(np.array(words, np.int64)), firsts, width)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(recompression, "STRETCH_WORDS", 50)
+        parsed = ParsedWindows(mix(np.array(words, np.int64)), firsts, width)
     described = set(zip(windows, parsed.signature, parsed.anchor, parsed.anchor_at - firsts))
     assert len(described) == len(set(windows)) == len(set(parsed.signature))
 

@@ -8,16 +8,19 @@ Only the symbols at the edges of a window can merge with its surroundings. Peeli
 by round, writes the window as a few symbols that depend on its words alone, wherever it stands.
 """
 
-from itertools import count
+from itertools import count, pairwise
 
 import numpy as np
 
 from tillbook.llm.arrays import GOLDEN, mix, rows_of, run_bounds
 from tillbook.llm.words import place_weights
 
+# Windows are parsed a stretch of words at a time, so that all levels stay in the processor's cache.
+STRETCH_WORDS = 1 << 15
+
 
 class ParsedWindows:
-    """The symbols of the windows of ``width`` words that begin at ``firsts`` in ``words``.
+    """The symbols of the windows of ``width`` words at the ascending ``firsts`` in ``words``.
 
     Equal windows have the same ``anchor``, their longest symbol, which begins at the word
     ``anchor_at``. They also have the same ``signature``, a hash of all their symbols.
@@ -28,10 +31,16 @@ class ParsedWindows:
             (4, len(firsts)), np.int64
         )
         self._firsts, self._weights = firsts, place_weights(width)
+        for begin, end in pairwise(run_bounds(firsts // STRETCH_WORDS)):
+            self._parse(words, np.arange(begin, end), width)
+
+    def _parse(self, words: np.ndarray, windows: np.ndarray, width: int) -> None:
+        firsts = self._firsts[windows]
+        begin, end = firsts[0], firsts[-1] + width
         # The current level: each symbol's name, and the word at which it begins.
-        self._names, self._bounds = words, np.arange(len(words) + 1)
+        self._names, self._bounds = words[begin:end], np.arange(begin, end + 1)
         # The windows that are not used up, and the range of symbols that is left of each.
-        self._open, self._low, self._high = np.arange(len(firsts)), firsts, firsts + width
+        self._open, self._low, self._high = windows, firsts - begin, firsts - begin + width
         for level in count(1):
             if not len(self._open):
                 break
