@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.runtime import checkpoint
+from tillbook.runtime import materialize
 
 
 def running_totals(rows: DataFrame, order: Sequence[Column | str], **amounts: Column) -> DataFrame:
@@ -13,13 +13,15 @@ def running_totals(rows: DataFrame, order: Sequence[Column | str], **amounts: Co
 
     ``order`` must tell all rows apart. The rows are cut into ranges of that order; each range is
     summed by itself and raised by the sums of the ranges before it. The range bounds come from a
-    sample, so a checkpoint pins them for both uses.
+    sample, so a scratch table pins them for both uses. It is a fraction of a checkpoint's size,
+    and the sums of the ranges read only the amounts from it.
     """
     addends = {name: f"_own_{name}" for name in amounts}
-    ranged = checkpoint(
+    ranged = materialize(
         rows.withColumns({addends[name]: amount for name, amount in amounts.items()})
         .repartitionByRange(*order)
-        .withColumn("_range", F.spark_partition_id())
+        .withColumn("_range", F.spark_partition_id()),
+        "ranges",
     )
 
     # One row per shuffle partition, which bounds both these windows and the broadcast.
