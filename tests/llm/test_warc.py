@@ -13,7 +13,7 @@ from tests.llm.support import assert_rows, with_clashing_columns
 from tests.support import moment
 from tillbook.llm import warc, warc_format
 from tillbook.llm.warc import WebArchive, resolve_revisits
-from tillbook.llm.warc_format import DamagedArchive
+from tillbook.llm.warc_format import Damage, DamagedArchive, Record
 
 NOW = moment("2024-01-01")
 LARGE, SMALL = "é" * 500, "x" * 999
@@ -106,6 +106,26 @@ def test_damage_is_reported_with_its_offset(damaged, complaint):
         next(records)
 
 
+@pytest.mark.parametrize("chunk_bytes", [1, 2, 64, 1 << 14])
+def test_salvage_resumes_wherever_a_record_is_cut_or_garbled(monkeypatch, chunk_bytes):
+    monkeypatch.setattr(warc_format, "CHUNK_BYTES", chunk_bytes)
+    cut = [MEMBER[:end] for end in range(1, len(MEMBER))]
+    for damaged in (*cut, b"plain text", altered(b"hello", b"jello") * 3):
+        archive = io.BytesIO(damaged + MEMBER * 2 + damaged)
+        found = [(type(one), one.offset) for one in warc_format.salvage_records(archive)]
+        offsets = [0, *[len(damaged) + n * len(MEMBER) for n in range(3)]]
+        assert found == list(zip([Damage, Record, Record, Damage], offsets, strict=True))
+
+
+def test_a_salvaged_file_has_a_row_for_its_damage(spark, tmp_path):
+    (tmp_path / "torn.warc.gz").write_bytes(MEMBER + altered(b"hello", b"jello") + MEMBER)
+    files = spark.createDataFrame([(str(tmp_path / "torn.warc.gz"),)], ["archive"])
+    damage = ("damaged", None, "its content does not match its warc-block-digest")
+    expected = [damage, *[("resource", b"hello", None)] * 2]
+    salvaged = warc.read_archives(files, salvage=True)
+    assert_rows(salvaged, expected, "record_type", "payload", "fault")
+
+
 @pytest.mark.parametrize("chunk_bytes", [1, 7, len(MEMBER)])
 def test_members_may_end_anywhere_in_a_chunk(monkeypatch, chunk_bytes):
     monkeypatch.setattr(warc_format, "CHUNK_BYTES", chunk_bytes)

@@ -24,19 +24,21 @@ from tillbook.llm.tasks import (
     utf8,
 )
 from tillbook.llm.warc_format import (
+    Damage,
     DamagedArchive,
     Record,
     encode_record,
     labelled_sha1,
     parse_digest,
     read_records,
+    salvage_records,
 )
 from tillbook.runtime import setting_defaults, shared_location
 
 MANIFEST = "archive string, bytes long"
 RECORDS = (
     "archive string, offset long, record_type string, record_id string, page_id long, url string, "
-    "payload_digest string, refers_to_record string, payload binary"
+    "payload_digest string, refers_to_record string, payload binary, fault string"
 )
 HTTP_HEADERS = (
     b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
@@ -117,18 +119,21 @@ class WebArchive:
         return joined.select("page_id", "url", "text", "original")
 
 
-def read_archives(files: DataFrame) -> DataFrame:
+def read_archives(files: DataFrame, salvage: bool = False) -> DataFrame:
     """All ``RECORDS`` of the files named in the column ``archive``, each file read by one task.
 
     ``payload_digest`` is in hexadecimal, and the ``payload`` of a revisit is null. A record that is
     cut off, wrongly framed or at odds with its digests fails the job and is named in the error.
+    With ``salvage``, each damaged stretch is instead a row of the ``record_type`` ``damaged`` with
+    its ``offset`` and ``fault``, and the sound records behind it are read too.
     """
+    records_of = salvage_records if salvage else read_records
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for archive in chain.from_iterable(batch["archive"].to_pylist() for batch in batches):
             with open_file(archive) as file:
                 try:
-                    yield from _in_portions(_row(archive, record) for record in read_records(file))
+                    yield from _in_portions(_row(archive, record) for record in records_of(file))
                 except DamagedArchive as error:
                     raise DamagedArchive(f"{archive}: {error}") from error
 
@@ -200,7 +205,10 @@ def _target(url: str | None) -> str:
     return NO_URL if url is None else UNFIT_FOR_HEADERS.sub(lambda found: quote(found[0]), url)
 
 
-def _row(archive: str, record: Record) -> dict:
+def _row(archive: str, record: Record | Damage) -> dict:
+    if isinstance(record, Damage):
+        blank = _row(archive, Record(record.offset, {}, b""))
+        return blank | {"record_type": "damaged", "payload": None, "fault": record.fault}
     field = record.fields.get
     digest, url = field("warc-payload-digest"), field("warc-target-uri")
     return {
@@ -213,6 +221,7 @@ def _row(archive: str, record: Record) -> dict:
         "payload_digest": parse_digest(digest)[1].hex() if digest else None,
         "refers_to_record": field("warc-refers-to"),
         "payload": None if field("warc-type") == "revisit" else record.payload,
+        "fault": None,
     }
 
 

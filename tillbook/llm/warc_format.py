@@ -11,6 +11,8 @@ from typing import BinaryIO
 
 VERSION = b"WARC/1.1"
 BLANK_LINE = b"\r\n\r\n"
+# The first bytes of a gzip member that is compressed with deflate.
+GZIP_MAGIC = b"\x1f\x8b\x08"
 GZIP_WINDOW = 16 + zlib.MAX_WBITS
 CHUNK_BYTES = 16 << 10
 MAX_HEADER_BYTES = 1 << 26
@@ -36,6 +38,14 @@ class Record:
         return self.block.partition(BLANK_LINE)[2] if is_http else self.block
 
 
+@dataclass(frozen=True)
+class Damage:
+    """A stretch of an archive from ``offset`` on without a sound record, and its first fault."""
+
+    offset: int
+    fault: str
+
+
 def labelled_sha1(digest: bytes) -> str:
     """A SHA-1 digest as the value of a digest field."""
     return "sha1:" + base64.b32encode(digest).decode()
@@ -64,7 +74,15 @@ def encode_record(fields: Mapping[str, object], block: bytes) -> bytes:
 
 def read_records(file: BinaryIO) -> Iterator[Record]:
     """Read an archive from front to back, one record in memory at a time, and verify each."""
-    pending = file.read(CHUNK_BYTES)
+    for found in salvage_records(file):
+        if isinstance(found, Damage):
+            raise DamagedArchive(f"Record at byte {found.offset}: {found.fault}")
+        yield found
+
+
+def salvage_records(file: BinaryIO) -> Iterator[Record | Damage]:
+    """Like ``read_records``, but report each damaged stretch and go on at the next sound record."""
+    pending, is_in_damage = file.read(CHUNK_BYTES), False
     while pending:
         offset = file.tell() - len(pending)
         member = _Member(file, pending)
@@ -72,9 +90,23 @@ def read_records(file: BinaryIO) -> Iterator[Record]:
             record = Record(offset, *_parse(io.BufferedReader(member)))
             _verify(record)
         except (ValueError, zlib.error) as error:
-            raise DamagedArchive(f"Record at byte {offset}: {error}") from error
-        yield record
-        pending = member.inflater.unused_data or file.read(CHUNK_BYTES)
+            if not is_in_damage:
+                yield Damage(offset, str(error))
+            pending, is_in_damage = _next_member(file, offset + 1), True
+        else:
+            yield record
+            pending, is_in_damage = member.inflater.unused_data or file.read(CHUNK_BYTES), False
+
+
+def _next_member(file: BinaryIO, offset: int) -> bytes:
+    """The first bytes of what looks like the next member from ``offset`` on; empty at the end."""
+    file.seek(offset)
+    seen = b""
+    while chunk := file.read(CHUNK_BYTES):
+        seen = seen[1 - len(GZIP_MAGIC) :] + chunk
+        if GZIP_MAGIC in seen:
+            return seen[seen.index(GZIP_MAGIC) :]
+    return b""
 
 
 class _Member(io.RawIOBase):
