@@ -13,6 +13,11 @@ TOOLS = {
     "any": True,
     "add": {"type": "object", "properties": {"n": {"type": "integer"}}, "required": ["n"]},
 }
+ONE_KIND_OF_NUMBER = {"oneOf": [{"type": "integer"}, {"type": "number"}]}
+WITH_DEFINITION = {
+    "$defs": {"count": {"type": "integer"}},
+    "additionalProperties": {"anyOf": [{"$ref": "#/$defs/count"}, {"type": "null"}]},
+}
 TURN = "conv_id long, turn long, role string, text string"
 MESSAGE = f"{TURN}, tool_calls {TOOL_CALLS}, tool_call_id string"
 
@@ -148,9 +153,17 @@ def test_a_log_without_tool_columns_or_rows(spark):
         ),
         (5, {"anyOf": [{"type": "string"}, {"maximum": 4}]}, ["$: anyOf"]),
         ({"$result": "a"}, {"type": "integer"}, []),
+        ([0.3, 0.35], {"items": {"multipleOf": 0.1}}, ["$[1]: multipleOf"]),
+        ([[1, True], [2, 2]], {"items": {"uniqueItems": True}}, ["$[1]: uniqueItems"]),
+        ([1, 1.5, "x"], {"items": ONE_KIND_OF_NUMBER}, ["$[0]: oneOf", "$[2]: oneOf"]),
+        (3, {"allOf": [{"minimum": 4}, {"not": {"const": 3}}]}, ["$: minimum", "$: not"]),
+        ([{"$result": "a"}], {"not": {"items": {"const": 1}}, "oneOf": [True, True]}, []),
+        ([[[]], [1]], {"type": "array", "items": {"$ref": "#"}}, ["$[1][0]: type"]),
+        ({"a": 1, "b": "x"}, WITH_DEFINITION, ["$.b: anyOf"]),
     ],
 )
 def test_schema_keywords(value, schema, broken):
+    json_values.check_schema(schema)
     assert list(json_values.violations(value, schema)) == broken
 
 
@@ -167,5 +180,10 @@ def test_canonical_json_is_stable_and_valid_utf8():
 
 
 def test_a_schema_keyword_that_would_be_ignored_is_refused():
-    with pytest.raises(ValueError, match="oneOf"):
-        json_values.check_schema({"properties": {"a": {"oneOf": []}}})
+    with pytest.raises(ValueError, match="contains"):
+        json_values.check_schema({"properties": {"a": {"oneOf": [{"contains": True}]}}})
+
+
+def test_a_schema_that_points_elsewhere_is_refused():
+    with pytest.raises(ValueError, match="other.json"):
+        json_values.check_schema({"$defs": {"a": {"$ref": "other.json"}}})

@@ -5,6 +5,7 @@ import math
 import operator
 import re
 from collections.abc import Iterator, Mapping
+from fractions import Fraction
 from typing import Any
 
 REFERENCE = "$result"
@@ -23,15 +24,16 @@ LIMITS = {
     "maximum": ("number", operator.pos, operator.le),
     "exclusiveMinimum": ("number", operator.pos, operator.gt),
     "exclusiveMaximum": ("number", operator.pos, operator.lt),
+    "multipleOf": ("number", str, lambda digits, step: Fraction(digits) % Fraction(str(step)) == 0),
     "minLength": ("string", len, operator.ge),
     "maxLength": ("string", len, operator.le),
     "pattern": ("string", str, lambda text, pattern: re.search(pattern, text)),
     "minItems": ("array", len, operator.ge),
     "maxItems": ("array", len, operator.le),
 }
-CHOICES = {"type", "enum", "const", "anyOf"}
-STRUCTURE = {"items", "properties", "required", "additionalProperties"}
-ANNOTATIONS = {"$schema", "title", "description", "default", "examples", "format"}
+CHOICES = {"type", "enum", "const", "uniqueItems", "anyOf", "oneOf", "not"}
+STRUCTURE = {"items", "properties", "required", "additionalProperties", "allOf", "$ref", "$defs"}
+ANNOTATIONS = {"$schema", "$comment", "title", "description", "default", "examples", "format"}
 LARGEST_EXACT_FLOAT = 2**53
 
 type Schema = Mapping[str, Any] | bool
@@ -58,36 +60,62 @@ def references(value: Any) -> Iterator[str]:
             yield from references(member)
 
 
-def check_schema(schema: Schema) -> None:
-    """Refuse a schema with keywords that ``violations`` would pass over."""
+def check_schema(schema: Schema, root: Schema | None = None) -> None:
+    """Refuse a schema with keywords that ``violations`` would pass over or could not follow."""
     if isinstance(schema, bool):
         return
+    root = root or schema
     if unknown := schema.keys() - LIMITS.keys() - CHOICES - STRUCTURE - ANNOTATIONS:
         raise ValueError(f"Unsupported schema keywords: {', '.join(sorted(unknown))}")
-    nested = [schema.get("items", True), schema.get("additionalProperties", True)]
-    for part in [*nested, *schema.get("anyOf", []), *schema.get("properties", {}).values()]:
-        check_schema(part)
-
-
-def violations(value: Any, schema: Schema, path: str = "$") -> Iterator[str]:
-    """The path and keyword of each rule that the value breaks. A reference fits any type."""
+    if "$ref" in schema:
+        _definition(schema["$ref"], root)
+    parts = [schema.get(keyword, True) for keyword in ("items", "additionalProperties", "not")]
+    parts += [part for keyword in ("allOf", "anyOf", "oneOf") for part in schema.get(keyword, [])]
+    parts += [*schema.get("properties", {}).values(), *schema.get("$defs", {}).values()]
+    for part in parts:
+        check_schema(part, root)
+
+
+def violations(
+    value: Any, schema: Schema, path: str = "$", root: Schema | None = None
+) -> Iterator[str]:
+    """The path and keyword of each rule that the value breaks.
+
+    A call's result is not known yet, so it fits any type, and never makes a value fit too much for
+    ``oneOf`` or ``not``. ``$ref`` may name the whole ``root`` schema or one of its ``$defs``.
+    """
     if schema is False:
         yield f"{path}: not allowed"
     if isinstance(schema, bool) or _is_reference(value):
         return
-    yield from (f"{path}: {keyword}" for keyword in schema if not _obeys(value, keyword, schema))
+    root = root or schema
+    yield from (f"{path}: {word}" for word in schema if not _obeys(value, word, schema, root))
+    if "$ref" in schema:
+        yield from violations(value, _definition(schema["$ref"], root), path, root)
+    for part in schema.get("allOf", []):
+        yield from violations(value, part, path, root)
     if isinstance(value, list):
         for index, item in enumerate(value):
-            yield from violations(item, schema.get("items", True), f"{path}[{index}]")
+            yield from violations(item, schema.get("items", True), f"{path}[{index}]", root)
     elif isinstance(value, dict):
         missing = [name for name in schema.get("required", []) if name not in value]
         yield from (f"{path}.{name}: required" for name in missing)
         for name in sorted(value):
             rule = schema.get("properties", {}).get(name, schema.get("additionalProperties", True))
-            yield from violations(value[name], rule, f"{path}.{name}")
+            yield from violations(value[name], rule, f"{path}.{name}", root)
+
+
+def _definition(pointer: str, root: Mapping[str, Any]) -> Schema:
+    named = {"#": root} | {f"#/$defs/{name}": part for name, part in root.get("$defs", {}).items()}
+    if pointer not in named:
+        raise ValueError(f"The schema does not define {pointer}")
+    return named[pointer]
+
 
+def _obeys(value: Any, keyword: str, schema: Mapping[str, Any], root: Schema) -> bool:
+    def fits(option: Schema) -> bool:
+        return not any(violations(value, option, root=root))
 
-def _obeys(value: Any, keyword: str, schema: Mapping[str, Any]) -> bool:
     rule = schema[keyword]
     if keyword in LIMITS:
         kind, measure, holds = LIMITS[keyword]
@@ -99,9 +127,16 @@ def _obeys(value: Any, keyword: str, schema: Mapping[str, Any]) -> bool:
         case "enum":
             return canonical(value) in {canonical(parse(json.dumps(option))) for option in rule}
         case "const":
-            return _obeys(value, "enum", {"enum": [rule]})
+            return _obeys(value, "enum", {"enum": [rule]}, root)
+        case "uniqueItems" if rule and isinstance(value, list):
+            return len(set(map(canonical, value))) == len(value)
         case "anyOf":
-            return any(not any(violations(value, option)) for option in rule)
+            return any(map(fits, rule))
+        case "oneOf":
+            fitting = sum(map(fits, rule))
+            return fitting == 1 or (fitting > 1 and any(references(value)))
+        case "not":
+            return not fits(rule) or any(references(value))
     return True
 
 
