@@ -7,6 +7,7 @@ import pytest
 
 from tests.support import csv_file, csv_line, moment, read_files, rows_of, sales_frame, write_files
 from tillbook.cli import main
+from tillbook.jobs.release import Releases
 from tillbook.jobs.warehouse import CUSTOMER_MART_TABLE, SALES_TEAM_MART_TABLE, Warehouse
 from tillbook.plans.catalogue import PLANS
 from tillbook.sources.database import DatabaseTable, embedded_database
@@ -82,6 +83,24 @@ def test_load_an_inventory_and_publish_it_as_folders(spark, places, awkward_dir,
         assert rows_of(spark.read.parquet(f"{tmp_path}/out/{folder}"), "total_sales") == [(10,)]
 
 
+def test_a_release_outlives_the_rollback_of_its_load(spark, places, awkward_dir, tmp_path, capsys):
+    stored, releases = {"warehouse": places["warehouse"]}, str(tmp_path / "releases")
+    assert run("load", **places, data=awkward_dir, run_time="2024-03-01T06:00Z") == 0
+    assert run("release", **stored, output=releases, run_time="1970-01-01T00:00:01Z") == 0
+    assert capsys.readouterr().out == "1000\n"
+
+    settings = {**stored, "data": awkward_dir, "output": tmp_path / "corrections"}
+    settings |= {"until": "2024-03-02T00:00Z", "run_time": "2024-03-03T00:00Z"}
+    with pytest.raises(SystemExit):
+        run("roll-back", **settings, since="2024-03-01")
+    assert run("roll-back", **settings, since="2024-03-01T07:00+01:00") == 0
+    warehouse = Warehouse(spark, places["warehouse"])
+    assert warehouse.sales.table.read().count() == warehouse.customer_mart.read().count() == 0
+    assert rows_of(warehouse.ledger.read(), "status") == [("A",), ("A",), ("I",)]
+    released = Releases(spark, releases).read(1000, "customer_data_mart")
+    assert rows_of(released, "total_sales") == [(10,)]
+
+
 def test_compact_lists_the_folders_that_it_has_merged(spark, places, capsys):
     stored = Warehouse(spark, places["warehouse"]).sales
     for _ in range(2):

@@ -15,8 +15,9 @@ from pyspark.sql import DataFrame
 from tillbook import schemas
 from tillbook.dimensions import Dimensions
 from tillbook.functions.paths import is_inbox_file
-from tillbook.jobs import ingest, protection, publish
+from tillbook.jobs import corrections, ingest, protection, publish
 from tillbook.jobs.load import Load, rebuild_marts, utc_now
+from tillbook.jobs.release import Releases
 from tillbook.jobs.warehouse import CUSTOMER_MART_TABLE, SALES_TEAM_MART_TABLE, Warehouse
 from tillbook.operators.protect import Cipher
 from tillbook.plans.catalogue import PLANS
@@ -45,6 +46,11 @@ LOCATIONS = {
     "output": "the folder to write to",
     "report": "a folder for the list of rows that could not be handled",
 }
+ROLLBACK_TIMES = {
+    "since": "the start of the faulty period, with zone",
+    "until": "its end, which is excluded",
+    "run-time": "stamped on the ledger; give the same to finish a stopped rollback",
+}
 IN_DATABASE = "in the database that TILLBOOK_JDBC_URL names"
 
 
@@ -96,6 +102,12 @@ def _rebuild(options: argparse.Namespace) -> None:
     rebuild_marts(warehouse, _dimensions(options), options.months or warehouse.sales.table.months())
 
 
+def _roll_back(options: argparse.Namespace) -> None:
+    """Withdraw the files loaded in a period, reopen them and list the corrections to the marts."""
+    warehouse, period = _warehouse(options), (options.since, options.until)
+    corrections.roll_back(warehouse, _dimensions(options), period, options.run_time, options.output)
+
+
 def _compact(options: argparse.Namespace) -> None:
     """Merge the small folders of the stored sales, and list those that are now out of use."""
     for folder in Warehouse(open_session(), options.warehouse).sales.compact(options.max_folders):
@@ -127,6 +139,12 @@ def _snapshot(options: argparse.Namespace) -> None:
         publish.Snapshots(spark, f"{options.output}/{name}", mart.schema).publish(mart, now)
 
 
+def _release(options: argparse.Namespace) -> None:
+    """Publish both marts as one release that appears whole or not at all, and print its number."""
+    spark, now = open_session(), options.run_time or utc_now()
+    print(Releases(spark, options.output).publish(Warehouse(spark, options.warehouse), now))
+
+
 def _export(options: argparse.Namespace) -> None:
     """Publish the sellers' totals in one folder per month and store, replacing those folders."""
     spark = open_session()
@@ -173,6 +191,13 @@ def _setting(plan: Callable, assignment: str) -> tuple[str, object]:
     raise ValueError(f"{plan.__name__} has no setting {name} that can be given as text.")
 
 
+def _zoned_time(text: str) -> datetime:
+    moment = datetime.fromisoformat(text)
+    if moment.tzinfo is None:
+        raise argparse.ArgumentTypeError(f"{text} needs a time zone, such as Z or +01:00")
+    return moment
+
+
 def _load_job(options: argparse.Namespace, clock: Callable[[], datetime]) -> Load:
     bucket = Bucket(open_session(), options.bucket)
     return Load(bucket, _warehouse(options), _dimensions(options), clock=clock)
@@ -227,9 +252,11 @@ def _parser() -> argparse.ArgumentParser:
     watching = add("watch", _watch, "bucket", "warehouse")
     add("archive", _archive, "bucket")
     rebuilding = add("rebuild", _rebuild, "warehouse")
+    rolling_back = add("roll-back", _roll_back, "warehouse", "output")
     compacting = add("compact", _compact, "warehouse")
     publishing = add("publish", _publish, "warehouse", "report")
     snapshotting = add("snapshot", _snapshot, "warehouse", "output")
+    releasing = add("release", _release, "warehouse", "output")
     exporting = add("export", _export, "warehouse", "output")
     protecting = add("protect", _protect, "data", "output")
     restoring = add("restore", _restore, "table", "report")
@@ -242,15 +269,17 @@ def _parser() -> argparse.ArgumentParser:
     watching.add_argument("--every", type=float, help="seconds between looks; default: look once")
     loading.add_argument("--inventory", help="a table of the inbox's paths; default: list them")
     exporting.add_argument("--publication", type=int, default=1, help="stamped on the rows")
-    for sub in (loading, watching, rebuilding):
+    for name, meaning in ROLLBACK_TIMES.items():
+        rolling_back.add_argument(f"--{name}", type=_zoned_time, required=True, help=meaning)
+    for sub in (loading, watching, rebuilding, rolling_back):
         source = sub.add_mutually_exclusive_group(required=True)
         source.add_argument("--data", help=LOCATIONS["data"])
         source.add_argument("--database-dimensions", action="store_true", help=IN_DATABASE)
-    for sub in (ingesting, loading, watching):
+    for sub in (ingesting, loading, watching, rolling_back):
         sub.add_argument("--ledger-table", help=f"{IN_DATABASE}; default: in the warehouse")
     for sub in (rebuilding, publishing, exporting):
         sub.add_argument("--months", type=int, nargs="+", metavar="YYYYMM", help="default: all")
-    for sub in (ingesting, loading, snapshotting):
+    for sub in (ingesting, loading, snapshotting, releasing):
         sub.add_argument("--run-time", type=datetime.fromisoformat, help="with zone; default: now")
     for sub in (protecting, restoring, running):
         sub.add_argument("--cipher-mode", choices=("CBC", "GCM"), default="CBC")
