@@ -1,9 +1,10 @@
 """Chat logs with tool use as ordered, validated events in canonical JSON.
 
-A conversation is never gathered in one row or task, so it may be of any length.
+A conversation is never gathered in one row or task, so it may be of any length. Linking and
+ordering work on an outline of the events; their texts join it only at the end.
 """
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Mapping
 from itertools import count
 
 import pyarrow as pa
@@ -14,21 +15,14 @@ from tillbook.frames import record
 from tillbook.llm import json_values
 from tillbook.llm.json_values import Schema, canonical
 from tillbook.llm.tasks import Columns, map_texts, store_step, utf8
+from tillbook.operators.joins import join_null_safe
 from tillbook.operators.ranking import number_within
 
 TOOL_CALLS = "array<struct<id: string, name: string, arguments: string>>"
-EVENT_FIELDS = {
-    "conv_id": "long",
-    "turn": "long",
-    "slot": "long",
-    "kind": "string",
-    "call_id": "string",
-    "tool": "string",
-    "needs": "array<string>",
-    "fault": "string",
-    "violations": "array<string>",
-    "json": "string",
-}
+EVENT = "conv_id long, digest long, turn long, kind string, call_id string, json string"
+CALL = (
+    f"{EVENT}, slot long, tool string, needs array<string>, fault string, violations array<string>"
+)
 LAST = 2**63 - 1
 
 
@@ -57,7 +51,10 @@ def link_tool_calls(messages: DataFrame, tools: Mapping[str, Schema]) -> DataFra
     """
     for schema in tools.values():
         json_values.check_schema(schema)
-    events = store_step(_events(messages, dict(tools)), "chat-events")
+    messages = _with_tool_columns(messages)
+    said = _utterances(messages)
+    asked = store_step(_checked_calls(messages, dict(tools)), "checked-calls")
+    events = store_step(_outline(said, asked), "chat-events")
     links = store_step(_links(events), "call-links")
     needs = store_step(_dependencies(links), "call-dependencies")
     unresolved = needs.where(F.isnull("needed")).groupBy("call").agg(F.lit(True).alias("is_loose"))
@@ -70,7 +67,7 @@ def link_tool_calls(messages: DataFrame, tools: Mapping[str, Schema]) -> DataFra
     undelayed = record(after=own_place, steps=F.lit(0))
     placed = events.join(calls, "link", "left").select(
         "conv_id",
-        F.col("logged.event"),
+        F.col("logged.digest"),
         F.coalesce(F.when(is_linked, F.col("delay")), undelayed).alias("place"),
         own_place.alias("own_place"),
         is_answer.alias("is_answer"),
@@ -79,19 +76,19 @@ def link_tool_calls(messages: DataFrame, tools: Mapping[str, Schema]) -> DataFra
     )
     order = ["place", "own_place", "is_answer"]
     numbered = number_within(store_step(placed, "placed-events"), ["conv_id"], order, "number")
-    contents = events.select("logged.event", "turn", "kind", "call_id", "violations", "json")
-    return numbered.join(contents, "event").select(
+    contents = _contents(said, asked, events)
+    return join_null_safe(numbered, contents, ["conv_id", "digest"]).select(
         "conv_id",
         (F.col("number") - 1).alias("position"),
         *["turn", "kind", "call_id", "tool", "status", "violations", "json"],
     )
 
 
-def _events(messages: DataFrame, tools: dict[str, Schema]) -> DataFrame:
-    """The checked events, each with its place ``logged`` and the key ``link`` of its call."""
+def _with_tool_columns(messages: DataFrame) -> DataFrame:
     optional = {"tool_calls": F.lit(None).cast(TOOL_CALLS), "tool_call_id": F.lit(None)}
-    optional |= {name: F.col(name) for name in optional if name in messages.columns}
-    selected = messages.select(
+    given = {name for name, kind in messages.dtypes if kind != "void"}
+    optional |= {name: F.col(name) for name in optional if name in given}
+    return messages.select(
         F.col("conv_id").cast("long"),
         F.col("turn").cast("long"),
         F.col("role").cast("string"),
@@ -100,59 +97,103 @@ def _events(messages: DataFrame, tools: dict[str, Schema]) -> DataFrame:
         optional["tool_call_id"].cast("string").alias("tool_call_id"),
     )
 
-    def split(rows: pa.RecordBatch, _: list[bytes]) -> Columns:
-        made = [
-            {"conv_id": message["conv_id"], "turn": message["turn"], "slot": slot, **event}
-            for message in rows.to_pylist()
-            for slot, event in enumerate(_events_of(message, tools))
-        ]
-        return {name: [event.get(name) for event in made] for name in EVENT_FIELDS}
-
-    events = map_texts(selected, split, ", ".join(map(" ".join, EVENT_FIELDS.items())))
-    event = F.col("event")
-    logged = _place(F.coalesce("turn", F.lit(LAST)), F.col("slot"), F.xxhash64("json"), event)
+
+def _utterances(messages: DataFrame) -> DataFrame:
+    """The events of the kinds ``message`` and ``result``. A turn of nothing but calls has none."""
+    is_result = F.col("role").eqNullSafe("tool")
+    has_calls = F.coalesce(F.size("tool_calls") > 0, F.lit(False))
+    return _as_events(
+        messages.where(is_result | (F.octet_length("text") > 0) | ~has_calls),
+        text=F.col("text"),
+        slot=F.lit(0).cast("long"),
+        kind=F.when(is_result, "result").otherwise("message"),
+        call_id=F.when(is_result, F.col("tool_call_id")),
+    )
+
+
+def _checked_calls(messages: DataFrame, tools: dict[str, Schema]) -> DataFrame:
+    """The events of the kind ``call``, with their arguments parsed, validated and written anew."""
+
+    def check(rows: pa.RecordBatch, _: list[bytes]) -> Columns:
+        checked = [_checked_call(call, tools) for call in rows.to_pylist()]
+        findings = ("needs", "fault", "violations", "json")
+        return {name: [call.get(name) for call in checked] for name in findings}
+
+    calls = _as_events(
+        messages.select("*", F.posexplode("tool_calls").alias("at", "call")),
+        text=utf8("call.arguments"),
+        slot=F.col("at").cast("long") + 1,
+        kind=F.lit("call"),
+        call_id=F.col("call.id").cast("string"),
+        tool=F.col("call.name").cast("string"),
+    )
+    return map_texts(calls, check, CALL)
+
+
+def _as_events(messages: DataFrame, text: Column, **fields: Column) -> DataFrame:
+    """Select an event's fields, with a ``digest`` of them all that finds its content again."""
+    named = ["conv_id", "turn", "role", *[value.alias(name) for name, value in fields.items()]]
+    # Hashes skip nulls, so the fields that may be null go in with their names.
+    digest = F.xxhash64(F.to_json(F.struct(*named)), text)
+    return messages.select(*named, digest.alias("digest"), text.alias("text"))
+
+
+def _outline(said: DataFrame, asked: DataFrame) -> DataFrame:
+    """All events without texts, each with its place ``logged`` and the key ``link`` of its call."""
+    events, event = said.unionByName(asked, allowMissingColumns=True), F.col("event")
+    logged = _place(F.coalesce("turn", F.lit(LAST)), F.col("slot"), F.col("digest"), event)
     # Events without an id get keys that match nothing and do not meet in one task.
     link = F.struct("conv_id", "call_id", F.when(F.isnull("call_id"), event).alias("alone"))
-    numbered = events.withColumn("event", F.monotonically_increasing_id())
-    return numbered.withColumns({"logged": logged, "link": link}).drop("slot", "event")
-
-
-def _events_of(message: dict, tools: dict[str, Schema]) -> Iterator[dict]:
-    said = {"role": message["role"], "content": message["text"].decode(errors="replace")}
-    if message["role"] == "tool":
-        call_id = message["tool_call_id"]
-        written = canonical({"type": "tool_result", "id": call_id, **said})
-        yield {"kind": "result", "call_id": call_id, "json": written}
-    elif said["content"] or not message["tool_calls"]:
-        yield {"kind": "message", "json": canonical({"type": "message", **said})}
-    for call in message["tool_calls"] or []:
-        yield _checked_call(call or {}, message["role"], tools)
-
-
-def _checked_call(call: dict, role: str | None, tools: dict[str, Schema]) -> dict:
-    call_id, name, text = call.get("id"), call.get("name"), call.get("arguments")
-    event = {"kind": "call", "call_id": call_id, "tool": name}
-    head = {"type": "tool_call", "role": role, "id": call_id, "name": name}
+    return events.withColumn("event", F.monotonically_increasing_id()).select(
+        *["conv_id", "kind", "call_id", "tool", "needs", "fault"],
+        logged.alias("logged"),
+        link.alias("link"),
+    )
+
+
+def _contents(said: DataFrame, asked: DataFrame, outline: DataFrame) -> DataFrame:
+    """The canonical ``json`` and the logged fields of each distinct event."""
+
+    def write(rows: pa.RecordBatch, _: list[bytes]) -> Columns:
+        return {"json": [_written_utterance(event) for event in rows.to_pylist()]}
+
+    written = map_texts(said, write, EVENT)
+    calls = asked.select(*written.columns, "violations")
+    contents = calls.unionByName(written, allowMissingColumns=True)
+    repeats = outline.groupBy("conv_id", "logged.digest").count().where(F.col("count") > 1)
+    return contents if repeats.isEmpty() else contents.distinct()
+
+
+def _written_utterance(event: dict) -> str:
+    said = {"role": event["role"], "content": event["text"].decode(errors="replace")}
+    if event["kind"] == "result":
+        return canonical({"type": "tool_result", "id": event["call_id"], **said})
+    return canonical({"type": "message", **said})
+
+
+def _checked_call(call: dict, tools: dict[str, Schema]) -> dict:
+    name, text = call["tool"], call["text"].decode(errors="replace")
+    head = {"type": "tool_call", "role": call["role"], "id": call["call_id"], "name": name}
     try:
         arguments = json_values.parse(text or "{}")
         broken = list(map(_printable, json_values.violations(arguments, tools.get(name, True))))
         fault = "invalid_arguments" if broken else None
-        return event | {
+        return {
             "needs": sorted({_printable(other) for other in json_values.references(arguments)}),
             "fault": fault if name in tools else "unknown_tool",
             "violations": broken,
             "json": canonical({**head, "arguments": arguments}),
         }
     except (ValueError, RecursionError):
-        return event | {"fault": "malformed_arguments", "json": canonical({**head, "raw": text})}
+        return {"fault": "malformed_arguments", "json": canonical({**head, "raw": text})}
 
 
 def _printable(text: str) -> str:
     return text.encode(errors="backslashreplace").decode()
 
 
-def _place(turn: Column, slot: Column, content: Column, event: Column) -> Column:
-    return record(turn=turn, slot=slot, content=content, event=event)
+def _place(turn: Column, slot: Column, digest: Column, event: Column) -> Column:
+    return record(turn=turn, slot=slot, digest=digest, event=event)
 
 
 def _links(events: DataFrame) -> DataFrame:
