@@ -1,6 +1,7 @@
 """A table of documents, with a key that also tells apart rows whose id is null or repeated."""
 
 from collections.abc import Sequence
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -52,23 +53,27 @@ class Corpus:
 
     def texts(self) -> DataFrame:
         """The key and the binary ``text`` of every document, once."""
-        texts = self.select(utf8("text").alias("text"))
-        return use_all_slots(texts) if self.has_unique_ids else texts.distinct()
+        return self.once(use_all_slots(self.select(utf8("text").alias("text"))))
+
+    def once(self, rows: DataFrame) -> DataFrame:
+        """One of the keyed ``rows`` of each document. Only those that may repeat are shuffled."""
+        if self.has_unique_ids:
+            return rows
+        suspects, others = _split_by_keys(rows, self._repeated_keys)
+        return suspects.dropDuplicates(KEY).unionByName(others)
+
+    @cached_property
+    def _repeated_keys(self) -> DataFrame:
+        counted = self.select().groupBy(KEY).count()
+        return store_step(counted.where(F.col("count") > 1).select(KEY), "repeated-keys")
 
 
 def join_findings(rows: DataFrame, findings: DataFrame) -> DataFrame:
     """Left-join bulky rows, by the columns in common, to stored findings on a minority of them.
 
-    A bitmap of the findings' keys, at most ``FILTER_BITS`` large, is broadcast. The rows that it
-    rules out pass without a shuffle, and only the others take the exact join.
+    The rows that cannot have a finding pass without a shuffle; only the others take the exact join.
     """
-    slot = F.pmod(F.col("key").bitwiseXOR(F.col("version")), F.lit(FILTER_BITS))
-    word, bit = F.shiftright(slot, 6), (slot % 64).cast("int")
-    bits = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit))
-    bitmap = findings.groupBy(word.alias("word")).agg(bits.alias("bits"))
-    marked = rows.join(F.broadcast(bitmap), word == F.col("word"), "left")
-    may_match = F.getbit(F.zeroifnull("bits"), bit) == 1
-    suspects, others = [marked.where(test).select(rows.columns) for test in (may_match, ~may_match)]
+    suspects, others = _split_by_keys(rows, findings)
     on = [name for name in findings.columns if name in rows.columns]
     joined = join_null_safe(suspects, findings.hint("shuffle_hash"), on, "left")
     return joined.unionByName(others, allowMissingColumns=True)
@@ -88,3 +93,17 @@ def key_arrays(rows: pa.RecordBatch | pa.Table) -> np.ndarray:
 def key_hash(keys: Sequence[np.ndarray]) -> np.ndarray:
     """One well-spread number per document. Unique ids never collide."""
     return mix(keys[0]) ^ keys[1]
+
+
+def _split_by_keys(rows: DataFrame, keys: DataFrame) -> list[DataFrame]:
+    """The rows that may have one of the ``keys``, and those that do not, without a shuffle.
+
+    A bitmap of the keys, at most ``FILTER_BITS`` large, is broadcast.
+    """
+    slot = F.pmod(F.col("key").bitwiseXOR(F.col("version")), F.lit(FILTER_BITS))
+    word, bit = F.shiftright(slot, 6), (slot % 64).cast("int")
+    bits = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit))
+    bitmap = keys.groupBy(word.alias("word")).agg(bits.alias("bits"))
+    marked = rows.join(F.broadcast(bitmap), word == F.col("word"), "left")
+    may_match = F.getbit(F.zeroifnull("bits"), bit) == 1
+    return [marked.where(test).select(rows.columns) for test in (may_match, ~may_match)]

@@ -77,8 +77,8 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Keep one row, with all its columns, of each group of ``near_duplicate_groups``: the first."""
     corpus = Corpus(docs)
-    rows = corpus.rows() if corpus.has_unique_ids else corpus.rows().dropDuplicates(KEY)
-    return without(rows, _groups(corpus, similarity).where(~_is_first()).select(KEY))
+    later_copies = _groups(corpus, similarity).where(~_is_first())
+    return without(corpus.once(corpus.rows()), later_copies.select(KEY))
 
 
 def choose_matches(postings: DataFrame, similarity: Similarity) -> DataFrame:
