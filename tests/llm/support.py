@@ -49,7 +49,8 @@ ODD_ROWS: list[Row] = [
 
 
 def with_clashing_columns(rows: DataFrame) -> DataFrame:
-    return rows.select("*", *[F.lit("extra").alias(name) for name in CLASHING_COLUMNS])
+    added = [name for name in CLASHING_COLUMNS if name not in rows.columns]
+    return rows.select("*", *[F.lit("extra").alias(name) for name in added])
 
 
 def documents(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:

@@ -1,7 +1,7 @@
 """Bucket boundaries against all possible ones, and the batches made from them."""
 
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 from itertools import combinations
 
 import numpy as np
@@ -9,10 +9,11 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tests.llm.support import assert_rows, documents, with_clashing_columns
+from tests.llm.support import ODD_ROWS, assert_rows, documents, with_clashing_columns
 from tillbook.llm import packing
 from tillbook.llm.packing import Batching
 from tillbook.llm.plans import training_vocabulary
+from tillbook.llm.token_files import TokenFiles
 
 BATCHING = Batching(max_length=64, buckets=4, token_budget=256)
 
@@ -78,3 +79,29 @@ def test_no_rows_give_no_rows(spark):
 def test_a_budget_below_the_longest_sequence_is_refused():
     with pytest.raises(ValueError):
         Batching(max_length=64, token_budget=63)
+
+
+def test_padded_batches_hold_each_stored_token_once(spark, tmp_path):
+    files, longest = TokenFiles(spark, str(tmp_path)), BATCHING.max_length
+    files.write(documents(spark, ODD_ROWS), training_vocabulary(), end_id=2)
+    expected = Counter(
+        (row.doc_id, start, tuple(row.ids[start : start + longest]))
+        for row in files.read().collect()
+        for start in range(0, row.n_tokens, longest)
+    )
+    batches = packing.padded_batches(with_clashing_columns(files.read()), -1, BATCHING).collect()
+    found = Counter()
+    for batch in batches:
+        assert len(batch.input_ids) * batch.padded_length <= BATCHING.token_budget
+        slots = zip(batch.doc_ids, batch.starts, batch.lengths, batch.input_ids, strict=True)
+        for doc_id, start, length, ids in slots:
+            assert ids[length:] == [-1] * (batch.padded_length - length)
+            found[doc_id, start, tuple(ids[:length])] += 1
+    assert found == expected
+    assert sorted(batch.batch_id for batch in batches) == list(range(len(batches)))
+
+
+def test_rows_without_a_start_or_tokens_give_no_padded_batch(spark):
+    rows = [(1, None, 1, [7]), (2, 0, 0, []), (3, 0, None, None)]
+    tokens = spark.createDataFrame(rows, "doc_id long, start long, n_tokens long, ids array<int>")
+    assert_rows(packing.padded_batches(tokens, 0), [])

@@ -7,12 +7,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.frames import filled, record
 from tillbook.llm.arrays import bounds_of
 from tillbook.llm.tasks import Columns, map_texts, store_step, utf8
 from tillbook.llm.vocabulary import Vocabulary
 from tillbook.operators.ranking import number_rows
 from tillbook.runtime import use_all_slots
 
+BATCH = ["batch_id", "bucket", "padded_length"]
+
 
 @dataclass(frozen=True)
 class Batching:
@@ -76,6 +79,39 @@ def pack_batches(lengths: DataFrame, batching: Batching = Batching()) -> DataFra
     )
 
 
+def padded_batches(tokens: DataFrame, pad_id: int, batching: Batching = Batching()) -> DataFrame:
+    """The batches themselves, one per row, from documents as ``TokenFiles.read`` gives them.
+
+    A batch has ``batch_id``, ``bucket``, ``padded_length`` and, slot by slot, the ``doc_ids``, the
+    ``starts`` within them, the ``lengths`` before padding and the ``input_ids`` filled up with
+    ``pad_id``. The token budget bounds a row. The places are found from the lengths alone.
+
+    Documents are told apart by their ``start``, so ids may be null or repeated. Rows without a
+    start or without tokens give no sequence. Other columns are ignored, and no rows give no rows.
+    """
+    tokens = filled(tokens, "start")
+    places = pack_batches(tokens.select(F.col("start").alias("doc_id"), "n_tokens"), batching)
+    firsts = F.sequence(F.lit(1), F.size("ids"), F.lit(batching.max_length))
+    cut = F.transform(firsts, lambda first: F.slice("ids", first, batching.max_length))
+    pieces = tokens.where(F.size("ids") > 0).select(
+        F.col("start").alias("document"), "doc_id", F.posexplode(cut).alias("piece", "ids")
+    )
+    padding = F.array_repeat(F.lit(pad_id), F.col("padded_length").cast("int") - F.size("ids"))
+    listed = {
+        "doc_ids": F.col("doc_id"),
+        "starts": F.col("start"),
+        "lengths": F.col("n_tokens"),
+        "input_ids": F.concat("ids", padding),
+    }
+    return (
+        places.withColumnRenamed("doc_id", "document")
+        .join(pieces, ["document", "piece"])
+        .groupBy(BATCH)
+        .agg(F.sort_array(F.collect_list(record(slot=F.col("slot"), **listed))).alias("slots"))
+        .select(*BATCH, *[f"slots.{name}" for name in listed])
+    )
+
+
 def optimal_boundaries(lengths: np.ndarray, counts: np.ndarray, buckets: int) -> np.ndarray:
     """The upper bounds of at most ``buckets`` buckets that need the fewest padded tokens.
 
