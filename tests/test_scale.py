@@ -15,6 +15,8 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from tests.support import (
+    csv_file,
+    csv_line,
     final_plan_of,
     frame,
     moment,
@@ -26,10 +28,22 @@ from tests.support import (
 )
 from tillbook import runtime, schemas
 from tillbook.models import recommend
-from tillbook.operators import baskets, cooccurrence, graphs, ledger, marts, sampling, sketches
+from tillbook.operators import (
+    baskets,
+    cooccurrence,
+    csv_lines,
+    deliveries,
+    graphs,
+    headers,
+    ledger,
+    marts,
+    sampling,
+    sketches,
+)
 from tillbook.operators.joins import join_lookup, join_null_safe
 from tillbook.operators.ranking import number_within, running_totals
 from tillbook.plans.catalogue import PLANS
+from tillbook.sources.bucket import snapshot_inbox
 from tillbook.sources.dataset import Dataset
 from tillbook.sources.monthly import MonthlyTable
 from tillbook.storage import Folder
@@ -231,3 +245,18 @@ def test_overlapping_steps_do_not_share_job_properties(spark):
         return spark.sparkContext.getLocalProperty("step")
 
     assert runtime.run_together(spark, lambda: describe("a"), lambda: describe("b")) == ["a", "b"]
+
+
+def test_tasks_share_a_huge_file_even_in_a_scan_of_many_partitions(spark, as_if_large):
+    sizes = {"sales_data/huge.csv": 150_000} | {f"sales_data/{n}.csv": n for n in range(8)}
+    files = [{"path": key, "content": csv_file(*[csv_line()] * n)} for key, n in sizes.items()]
+    objects = runtime.checkpoint(frame(spark, schemas.BUCKET_OBJECT, files).repartition(8))
+    checked = headers.check_headers(snapshot_inbox(objects))
+    assert not runtime.leaves_slots_idle(checked)
+
+    lines = csv_lines.text_lines(deliveries.accepted_text(checked))
+    per_task = [n for (n,) in rows_of(lines.groupBy(F.spark_partition_id()).count(), "count")]
+    assert sum(per_task) == sum(sizes.values())
+    assert max(per_task) < sum(per_task) / 2
+    counted = rows_of(deliveries.header_layouts(checked), "files", "valid_files", "data_lines")
+    assert counted == [(len(sizes), len(sizes), sum(sizes.values()))]

@@ -17,15 +17,29 @@ from tillbook.functions.paths import is_file
 from tillbook.operators.csv_lines import is_valid, parse_text, split_text
 from tillbook.operators.headers import delivery_outcome, file_counts, is_accepted
 from tillbook.operators.joins import join_lookup
-from tillbook.runtime import materialize, use_all_slots
+from tillbook.runtime import leaves_slots_idle, materialize, task_slots
 
 BLOCK_CHARACTERS = 128 * 1024
+HUGE_FILE_BYTES = 4 * 1024 * 1024
+
+
+def text_blocks(files: DataFrame, *carried: str) -> DataFrame:
+    """Each file's ``text`` in blocks numbered by ``block``, so that tasks can share a huge file.
+
+    A scan of few partitions is dealt out whole. Any other is read twice rather than shuffled: the
+    ordinary files stay in their tasks, and only the blocks of the huge ones travel.
+    """
+    blocks = F.posexplode(split_blocks(F.col("text"), BLOCK_CHARACTERS)).alias("block", "text")
+    if leaves_slots_idle(files):
+        return files.select(*carried, blocks).repartition(task_slots(files.sparkSession))
+    is_huge = F.zeroifnull("size_bytes") > HUGE_FILE_BYTES
+    ordinary = files.where(~is_huge).select(*carried, F.lit(0).alias("block"), "text")
+    return ordinary.unionByName(files.where(is_huge).select(*carried, blocks).hint("rebalance"))
 
 
 def accepted_text(checked: DataFrame) -> DataFrame:
-    """The text of the accepted files in blocks, so that several tasks can parse a huge file."""
-    blocks = F.explode(split_blocks(F.col("text"), BLOCK_CHARACTERS)).alias("text")
-    return use_all_slots(checked.where(is_accepted()).select("path", "columns", blocks))
+    """The text of the accepted files in blocks, each with its file's path and columns."""
+    return text_blocks(checked.where(is_accepted()), "path", "columns").drop("block")
 
 
 def delivery_summary(checked: DataFrame) -> DataFrame:
@@ -46,12 +60,13 @@ def delivery_summary(checked: DataFrame) -> DataFrame:
 def header_layouts(checked: DataFrame) -> DataFrame:
     """The header layouts in use among CSV files, since when, and how much comes in each."""
     data_lines = F.size(F.filter(split_lines(F.col("text")), lambda line: ~is_blank(line)))
+    csv_files, is_first = checked.where(F.col("verdict") != "not_csv"), F.col("block") == 0
     return (
-        checked.where(F.col("verdict") != "not_csv")
+        text_blocks(csv_files, "columns", "verdict", "modified_at")
         .groupBy(F.array_join("columns", "|").alias("layout"))
         .agg(
-            F.count("*").alias("files"),
-            F.count_if(is_accepted()).alias("valid_files"),
+            F.count_if(is_first).alias("files"),
+            F.count_if(is_first & is_accepted()).alias("valid_files"),
             F.sum(data_lines).alias("data_lines"),
             F.min("modified_at").alias("first_seen"),
             F.max("modified_at").alias("last_seen"),

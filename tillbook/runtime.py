@@ -70,13 +70,17 @@ def materialize(frame: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(folder)
 
 
+def leaves_slots_idle(frame: DataFrame) -> bool:
+    """Tell whether a scan has too few partitions to keep more than half of the cluster busy."""
+    return frame.rdd.getNumPartitions() * 2 <= task_slots(frame.sparkSession)
+
+
 def use_all_slots(frame: DataFrame) -> DataFrame:
     """Spread a scan ahead of costly work on each row, if it has too few partitions to be fast.
 
     A large input already has enough of them and is not shuffled.
     """
-    slots = task_slots(frame.sparkSession)
-    return frame.repartition(slots) if frame.rdd.getNumPartitions() * 2 <= slots else frame
+    return frame.repartition(task_slots(frame.sparkSession)) if leaves_slots_idle(frame) else frame
 
 
 @contextmanager
