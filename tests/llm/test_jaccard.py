@@ -1,5 +1,7 @@
 """The Jaccard join against the comparison of all pairs."""
 
+import random
+
 import pytest
 
 from tests.llm import brute_force
@@ -33,6 +35,20 @@ def test_no_link_is_lost_among_sets_that_all_overlap(spark, as_if_large, similar
     assert_rows(found, expected, *RESULT)
 
 
+def test_no_link_is_lost_in_chains_of_successive_edits(spark):
+    rows, expected = [], []
+    for first in range(0, 9_000, 30):
+        chance = random.Random(first)
+        family = [(first, prose(first, chance.randrange(60, 200)))]
+        for doc_id in range(first + 1, first + 30):
+            _, parent = chance.choice(family[-3:])
+            family.append((doc_id, edited(parent, doc_id, chance.randint(1, 3))))
+        rows += family
+        expected += brute_force.near_duplicate_groups(family)
+    found = jaccard.near_duplicate_groups(documents(spark, rows), Similarity())
+    assert_rows(found, expected, *RESULT)
+
+
 def test_a_large_group_takes_a_few_verifications_per_member(spark, monkeypatch):
     verify, counts = jaccard._verified, []
 

@@ -185,7 +185,8 @@ def _components(prefixed: DataFrame, similarity: Similarity) -> DataFrame:
         "leaders",
     )
     differs = F.col("probe.node") != F.col("held.node")
-    to_leaders = _candidates(postings, leaders, ["shingle"], differs, similarity)
+    asked = F.col("probe.matches")
+    to_leaders = _candidates(_matches(postings, leaders, ["shingle"], differs, asked, similarity))
     stars = connected_components(_verified(to_leaders, prefixed, similarity))
 
     across = _candidates_across(_with_root(postings, stars), similarity)
@@ -210,6 +211,9 @@ def _postings(prefixed: DataFrame, similarity: Similarity) -> DataFrame:
 def _candidates_across(postings: DataFrame, similarity: Similarity) -> DataFrame:
     """All candidates with different roots. The largest component of a list does not probe it.
 
+    So either set of a pair may probe, depending on the shingle. The matches of both directions
+    count together, against the lesser of the two sets' demands, which both prefixes cover.
+
     A long list is cut into blocks, each of which meets the probes in a task of its own.
     """
     contested = store_step(
@@ -231,27 +235,38 @@ def _candidates_across(postings: DataFrame, similarity: Similarity) -> DataFrame
     held = listed.withColumn("block", F.pmod("node", "blocks"))
     held_root = F.col("held.root")
     once = (held_root == F.col("held.largest")) | (F.col("probe.root") < held_root)
-    return _candidates(probes, held, ["shingle", "block"], once, similarity)
-
-
-def _candidates(
-    probes: DataFrame, held: DataFrame, on: list[str], is_wanted: Column, similarity: Similarity
+    asked = F.least("probe.matches", "held.matches")
+    found = _matches(probes, held, ["shingle", "block"], once, asked, similarity)
+    return _candidates(found.withColumns({"a": F.least("a", "b"), "b": F.greatest("a", "b")}))
+
+
+def _matches(
+    probes: DataFrame,
+    held: DataFrame,
+    on: list[str],
+    is_wanted: Column,
+    asked: Column,
+    similarity: Similarity,
 ) -> DataFrame:
-    """The pairs ``a``, ``b`` whose prefixes match as often as the probing set ``a`` asks."""
-    sizes, matches = [F.col("probe.size"), F.col("held.size")], F.col("probe.matches")
-    reachable = F.least("probe.remaining", "held.remaining") + matches - 1
+    """A row for each shingle that can be among the first ``asked`` of a link of ``a`` and ``b``."""
+    sizes = [F.col("probe.size"), F.col("held.size")]
+    reachable = F.least("probe.remaining", "held.remaining") + asked - 1
     return (
         probes.where(F.col("remaining") + F.col("matches") > _needed(similarity))
         .alias("probe")
         .join(held.alias("held"), on)
         .where(is_wanted & _is_enough(F.least(reachable, *sizes), *sizes, similarity))
-        .groupBy(F.col("probe.node").alias("a"), F.col("held.node").alias("b"), matches)
-        .count()
-        .where(F.col("count") >= F.col("matches"))
-        .select("a", "b")
+        .select("probe.node", "held.node", asked)
+        .toDF("a", "b", "asked")
     )
 
 
+def _candidates(matches: DataFrame) -> DataFrame:
+    """The pairs ``a``, ``b`` whose prefixes match as often as ``asked``."""
+    counted = matches.groupBy("a", "b", "asked").count()
+    return counted.where(F.col("count") >= F.col("asked")).select("a", "b")
+
+
 def _verified(candidates: DataFrame, prefixed: DataFrame, similarity: Similarity) -> DataFrame:
     sets = prefixed.select("node", "size", "shingles")
     for side in ("a", "b"):
