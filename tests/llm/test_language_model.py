@@ -11,7 +11,8 @@ from tests.support import in_order, rows_of
 from tillbook.llm import elias_fano
 from tillbook.llm.arrays import bounds_of
 from tillbook.llm.language_model import TrigramModel
-from tillbook.llm.lexicon import OWN_IDS
+from tillbook.llm.lexicon import FREQUENT_IDS, tokens_of
+from tillbook.llm.trigram_trie import distinct_grams
 
 examples = settings(deadline=None, database=None)
 NUMBERS = st.integers(0, 40) | st.integers(0, 2**45)
@@ -57,24 +58,56 @@ def test_scores_equal_kneser_ney_with_a_common_word_spread_over_shards(spark, tm
     rows = [*enumerate(texts[60:]), *ODD_ROWS]
     TrigramModel.fit(documents(spark, training), str(tmp_path), discount=0.75)
     model = TrigramModel.load(spark, str(tmp_path))
-    assert model.layout.spread(model.layout.trigrams([b"the end"])[0]).max() > 1
+    ids = model.layout.lexicon.value.frequent_ids(tokens_of([b"the"])[0])
+    assert model.layout.spread(ids)[0] > 1
     assert model.train_tokens == sum(len(brute_force.trigrams(text)) for _, text in training)
     expected = brute_force.model_scores(training, rows, 0.75)
     assert_scores(model, documents(spark, rows), expected, error_per_token=0.01)
 
 
-def test_words_beyond_the_own_ids_keep_their_exact_counts(spark, tmp_path):
-    rare = " ".join(f"r{number}" for number in range(OWN_IDS))
+def test_words_beyond_the_frequent_ids_keep_their_exact_counts(spark, tmp_path):
+    rare = " ".join(f"r{number}" for number in range(FREQUENT_IDS))
     training = [(0, rare), (1, prose(0, 2_000, vocabulary=50))]
     rows = [(2, "r5 r6 r7 r8 r9 w1 w2"), (3, "r9 unheard r77 of w3")]
     model = TrigramModel.fit(documents(spark, training), str(tmp_path), discount=0.75)
     assert len(model.layout.lexicon.value.frequent) == 51
     expected = brute_force.model_scores(training, rows, 0.75)
-    assert_scores(model, documents(spark, rows), expected, error_per_token=0.2)
+    assert_scores(model, documents(spark, rows), expected, error_per_token=0.01)
     shards = spark.read.parquet(str(tmp_path / "shards")).groupBy().sum().first()
     assert shards["sum(bytes)"] < 8 * (shards["sum(bigrams)"] + 2 * shards["sum(trigrams)"])
 
 
+def test_rare_and_unseen_words_take_no_contexts_from_other_words(spark, tmp_path):
+    rare = " ".join(f"r{number} {'odd' if number % 2 else 'even'}" for number in range(300_000))
+    training = [(0, rare), *[(1, "twice told")] * 2]
+    rows = [(number, f"odd r{2 * number} even") for number in range(100)]
+    rows += [(100 + number, f"odd unseen{number} even twice told") for number in range(100)]
+    model = TrigramModel.fit(documents(spark, training), str(tmp_path), discount=0.75)
+    assert model.layout.lexicon.value.distinct > FREQUENT_IDS
+    expected = brute_force.model_scores(training, rows, 0.75)
+    assert_scores(model, documents(spark, rows), expected, error_per_token=0.01)
+
+
+def test_scores_do_not_depend_on_how_many_words_the_tasks_know(spark, tmp_path, monkeypatch):
+    texts = [prose(seed % 25, 40, vocabulary=400) for seed in range(40)]
+    training = documents(spark, enumerate(texts)).select("text")
+    docs = documents(spark, [(seed, prose(seed, 40, vocabulary=400)) for seed in range(20, 30)])
+    expected = rows_of(TrigramModel.fit(training, str(tmp_path / "all")).score(docs))
+    monkeypatch.setattr("tillbook.llm.lexicon.FREQUENT_IDS", 0)
+    model = TrigramModel.fit(training, str(tmp_path / "none"))
+    assert model.layout.lexicon.value.frequent.empty
+    assert np.array(rows_of(model.score(docs))) == pytest.approx(np.array(expected), rel=1e-9)
+
+
+@examples
+@given(st.lists(st.tuples(*[NUMBERS | st.just(2**63 - 1)] * 3)))
+def test_grams_are_told_apart_however_large_their_ids(listed):
+    grams = np.array(listed, np.int64).reshape(-1, 3).T
+    distinct, places = distinct_grams(grams)
+    assert list(zip(*distinct)) == sorted(set(listed), key=lambda gram: (gram[1], *gram))
+    assert distinct[:, places].tolist() == grams.tolist()
+
+
 def test_empty_tables(spark, tmp_path):
     model = TrigramModel.fit(documents(spark, []), str(tmp_path))
     assert_rows(model.score(documents(spark, [(1, "a b")])), [(1, 3, 0, 0.0, 0.0)])

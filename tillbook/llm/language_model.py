@@ -16,16 +16,24 @@ from pyspark.sql import functions as F
 from tillbook.llm.arrays import mix, ranges, rows_of, sum_by
 from tillbook.llm.corpus import KEY, KEY_SCHEMA, Corpus, key_arrays, key_hash
 from tillbook.llm.lexicon import (
-    START_ID,
-    WORD_COUNTS,
+    NUMBERED_WORDS,
+    UNKNOWN_ID,
     Lexicon,
     count_words,
-    tokens_of,
+    map_ids,
+    number_words,
+    rare_ids,
     unigram_scores,
 )
 from tillbook.llm.parcels import PARCEL, Parcels
-from tillbook.llm.tasks import STEP_SETTINGS, Columns, map_texts, store_step, utf8
-from tillbook.llm.trigram_trie import bigrams_of, join_ids, log_probabilities, split_ids, write_trie
+from tillbook.llm.tasks import STEP_SETTINGS, Columns, store_step, utf8
+from tillbook.llm.trigram_trie import (
+    bigrams_of,
+    distinct_grams,
+    log_probabilities,
+    trigrams_of,
+    write_trie,
+)
 from tillbook.runtime import setting_defaults, shared_location, use_all_slots
 
 SHARDS = "shard long, bigrams long, trigrams long, bytes long"
@@ -36,11 +44,11 @@ LOG_UNITS = 1 << 14
 
 @dataclass(frozen=True)
 class TrigramModel:
-    """The model in ``folder``: its word counts, its tries, and a table that lists the tries.
+    """The model in ``folder``: its numbered words, its tries, and a table that lists the tries.
 
     Tokens are the words between ASCII white space, with A to Z in lower case, and an end token.
-    The trigrams are over word ids. A word that shares its id with other rare words has the
-    probability of the id, times its exact share of the id's count.
+    The trigrams are over word ids, and every training word has its own. An unseen word is in no
+    n-gram, so it has no contexts.
     """
 
     spark: SparkSession
@@ -60,9 +68,9 @@ class TrigramModel:
         folder = shared_location(spark, folder)
         texts = use_all_slots(docs.select(utf8("text").alias("text")))
         with setting_defaults(spark, STEP_SETTINGS):
-            count_words(texts).write.parquet(f"{folder}/words")
-            lexicon = Lexicon.of(_word_counts(spark, folder))
-            shards = Parcels.sized(spark, 2, 2 * lexicon.tokens).buckets
+            number_words(count_words(texts)).write.parquet(f"{folder}/words")
+            lexicon = Lexicon.of(_words(spark, folder))
+            shards = Parcels.sized(spark, 4, 2 * lexicon.tokens).buckets
             layout = _Layout(folder, shards, spark.sparkContext.broadcast(lexicon))
             _build_tries(texts, layout, discount).write.parquet(f"{folder}/shards")
         return cls(spark, folder, layout)
@@ -72,7 +80,7 @@ class TrigramModel:
         """Open a model that ``fit`` has stored."""
         folder = shared_location(spark, folder)
         shards = spark.read.parquet(f"{folder}/shards").count()
-        lexicon = spark.sparkContext.broadcast(Lexicon.of(_word_counts(spark, folder)))
+        lexicon = spark.sparkContext.broadcast(Lexicon.of(_words(spark, folder)))
         return cls(spark, folder, _Layout(folder, shards, lexicon))
 
     @property
@@ -89,9 +97,9 @@ class TrigramModel:
         columns are ignored, and no rows give no rows.
         """
         corpus = Corpus(docs)
-        lexicon, counts = self.layout.lexicon, _word_counts(self.spark, self.folder)
-        base = store_step(unigram_scores(corpus.texts(), lexicon, counts), "base-scores")
-        gains = store_step(_context_gains(corpus, self.layout), "context-gains")
+        lexicon, words = self.layout.lexicon, _words(self.spark, self.folder)
+        base = store_step(unigram_scores(corpus.texts(), lexicon, words), "base-scores")
+        gains = store_step(_context_gains(corpus, base, self.layout), "context-gains")
         score = F.col("base_score") + F.col("gain") / LOG_UNITS
         return (
             corpus.select("doc_id")
@@ -111,62 +119,63 @@ class _Layout:
     def location(self, shard: int) -> str:
         return f"{self.folder}/tries/{shard // 1000:05d}/{shard:08d}.arrow"
 
-    def spread(self, trigrams: np.ndarray) -> np.ndarray:
+    def spread(self, middles: np.ndarray) -> np.ndarray:
         """Over how many consecutive shards the contexts of each middle word are spread."""
-        shares = self.lexicon.value.probabilities(split_ids(trigrams)[1])
-        return np.ceil(shares * self.shards).astype(np.int64)
+        return np.ceil(self.lexicon.value.probabilities(middles) * self.shards).astype(np.int64)
 
-    def first_shard(self, trigrams: np.ndarray) -> np.ndarray:
-        return mix(split_ids(trigrams)[1]) % self.shards
+    def first_shard(self, middles: np.ndarray) -> np.ndarray:
+        return mix(middles) % self.shards
 
     def shard(self, trigrams: np.ndarray) -> np.ndarray:
-        return self.first_shard(trigrams) + split_ids(trigrams)[0] % self.spread(trigrams)
-
-    def trigrams(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """Each token of the texts with the two before it, and the bounds of each text."""
-        tokens, bounds = tokens_of(texts)
-        ids = [self.lexicon.value.ids(tokens)]
-        for _ in range(2):
-            ids.insert(0, np.roll(ids[0], 1))
-            ids[0][bounds[:-1]] = START_ID
-        return join_ids(*ids), bounds
+        firsts, middles, _ = trigrams
+        return self.first_shard(middles) + firsts % self.spread(middles)
 
 
-def _word_counts(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.schema(WORD_COUNTS).parquet(f"{folder}/words")
+def _words(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.schema(NUMBERED_WORDS).parquet(f"{folder}/words")
 
 
 def _build_tries(texts: DataFrame, layout: _Layout, discount: float) -> DataFrame:
     """Count the trigrams, evenly spread by their hash, and then send each to its shard once."""
-    parcels = Parcels(2, layout.shards)
+    parcels = Parcels(4, layout.shards)
 
     def totals(records: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        examples, counts = sum_by(*records)
-        return records[0, examples], counts
+        grams, places = distinct_grams(records[:3])
+        counts = np.zeros(grams.shape[1], np.int64)
+        np.add.at(counts, places, records[3])
+        return grams, counts
 
     def counted(grams: np.ndarray) -> Columns:
-        distinct, counts = np.unique(grams, return_counts=True)
-        return parcels.pack(mix(distinct), distinct, counts)
+        (firsts, middles, lasts), places = distinct_grams(grams)
+        addresses = mix(mix(mix(firsts) + middles) + lasts)
+        return parcels.pack(addresses, firsts, middles, lasts, np.bincount(places))
+
+    def send(_: pa.RecordBatch, ids: np.ndarray, bounds: np.ndarray) -> Columns:
+        return counted(trigrams_of(ids, bounds))
 
     def to_shard(_: int, records: np.ndarray) -> Columns:
         trigrams, counts = totals(records)
-        return parcels.pack(layout.shard(trigrams), trigrams, counts)
+        return parcels.pack(layout.shard(trigrams), *trigrams, counts)
 
     def spread_bigrams(_: int, records: np.ndarray) -> Columns:
-        spread = records.compress(layout.spread(records[0]) > 1, axis=1)
+        spread = records.compress(layout.spread(records[1]) > 1, axis=1)
         return counted(bigrams_of(totals(spread)[0]))
 
     def to_each_shard(_: int, records: np.ndarray) -> Columns:
         bigrams, counts = totals(records)
-        copies = layout.spread(bigrams)
-        shards = ranges(layout.first_shard(bigrams), copies)
-        return parcels.pack(shards, np.repeat(bigrams, copies), np.repeat(counts, copies))
+        copies = layout.spread(bigrams[1])
+        shards = ranges(layout.first_shard(bigrams[1]), copies)
+        return parcels.pack(shards, *np.repeat(bigrams, copies, axis=1), np.repeat(counts, copies))
 
     def build(shard: int, records: np.ndarray) -> Columns:
         sizes = write_trie(layout.location(shard), *totals(records), layout.lexicon.value, discount)
         return {name: [value] for name, value in {"shard": shard, **sizes}.items()}
 
-    sent = map_texts(texts, lambda _, portion: counted(layout.trigrams(portion)[0]), PARCEL)
+    # Training rows need no id: equal texts have the same rare words, so the content is their key.
+    keyed = texts.select(F.xxhash64("text"), F.crc32("text"), "text").toDF(*KEY, "text")
+    words = _words(texts.sparkSession, layout.folder)
+    rare = store_step(rare_ids(keyed, layout.lexicon, words), "rare-ids")
+    sent = map_ids(keyed, layout.lexicon, rare, send, PARCEL)
     trigrams = parcels.reduce(sent, to_shard, PARCEL)
     bigrams = parcels.reduce(parcels.reduce(sent, spread_bigrams, PARCEL), to_each_shard, PARCEL)
     # An empty parcel for each shard has it written even if no context falls into it.
@@ -174,21 +183,24 @@ def _build_tries(texts: DataFrame, layout: _Layout, discount: float) -> DataFram
     return parcels.reduce(trigrams.union(bigrams).union(empty), build, SHARDS)
 
 
-def _context_gains(corpus: Corpus, layout: _Layout) -> DataFrame:
+def _context_gains(corpus: Corpus, rare: DataFrame, layout: _Layout) -> DataFrame:
     """For each document, by how many ``LOG_UNITS`` its contexts raise its unigram score."""
-    outward = Parcels(3, layout.shards)
+    outward = Parcels(5, layout.shards)
     homeward = Parcels.sized(corpus.spark, 3, corpus.estimated_words)
 
-    def send(rows: pa.RecordBatch, texts: list[bytes]) -> Columns:
-        trigrams, bounds = layout.trigrams(texts)
-        keys = key_arrays(rows).take(rows_of(np.diff(bounds)), axis=1)
-        return outward.pack(layout.shard(trigrams), *keys, trigrams)
+    def send(rows: pa.RecordBatch, ids: np.ndarray, bounds: np.ndarray) -> Columns:
+        trigrams = trigrams_of(ids, bounds)
+        # After an unseen word a token has just its unigram probability, which is a gain of 0.
+        has_context = trigrams[1] != UNKNOWN_ID
+        trigrams = trigrams.compress(has_context, axis=1)
+        keys = key_arrays(rows).take(rows_of(np.diff(bounds))[has_context], axis=1)
+        return outward.pack(layout.shard(trigrams), *keys, *trigrams)
 
     def look_up(shard: int, records: np.ndarray) -> Columns:
         lexicon = layout.lexicon.value
-        trigrams, asked = np.unique(records[2], return_inverse=True)
+        trigrams, asked = distinct_grams(records[2:])
         logs = log_probabilities(layout.location(shard), trigrams, lexicon)
-        gains = logs - np.log10(lexicon.probabilities(split_ids(trigrams)[2]))
+        gains = logs - np.log10(lexicon.probabilities(trigrams[2]))
         owners = key_hash(records)
         examples, sums = sum_by(owners, np.rint(gains * LOG_UNITS).astype(np.int64)[asked])
         return homeward.pack(owners[examples], *records[:2].take(examples, axis=1), sums)
@@ -197,5 +209,6 @@ def _context_gains(corpus: Corpus, layout: _Layout) -> DataFrame:
         examples, sums = sum_by(key_hash(records), records[2])
         return {**dict(zip(KEY, records.take(examples, axis=1))), "gain": sums}
 
-    answers = outward.map(map_texts(corpus.texts(), send, PARCEL), look_up, PARCEL)
+    sent = map_ids(corpus.texts(), layout.lexicon, rare, send, PARCEL)
+    answers = outward.map(sent, look_up, PARCEL)
     return homeward.reduce(answers, add_up, f"{KEY_SCHEMA}, gain long")

@@ -1,5 +1,6 @@
 """Exact word counts of a corpus, the unigram model on them, and the word ids of the n-grams."""
 
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from typing import Self
 
@@ -10,20 +11,21 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.llm.arrays import bounds_of, list_column, row_sums
+from tillbook.llm.arrays import bounds_of, list_column, list_values, portions, row_sums
 from tillbook.llm.corpus import KEY, KEY_SCHEMA
-from tillbook.llm.tasks import Columns, map_texts, store_step
+from tillbook.llm.tasks import Columns, map_batches, map_texts, store_step
 from tillbook.llm.words import Words
+from tillbook.operators.ranking import number_rows
 
-ID_BITS = 20
-# Ids below ``OWN_IDS`` belong to one word each; the rarer words share the others by their hash.
-OWN_IDS = 1 << 18
-SHARED_IDS = (1 << ID_BITS) - OWN_IDS
-START_ID, ANY_ID, FIRST_WORD_ID = 0, 1, 2
+# Every word has an id of its own. Tasks know at most this many; the others are found by a join.
+FREQUENT_IDS = 1 << 18
+START_ID, ANY_ID, UNKNOWN_ID, FIRST_WORD_ID = 0, 1, 2, 3
 # The hash that stands for the token at the end of each text.
 END = 0
 PRIOR_COUNT = 0.5
 WORD_COUNTS = "word long, count long"
+NUMBERED_WORDS = f"{WORD_COUNTS}, id long"
+PORTION_TOKENS = 1 << 19
 
 
 def tokens_of(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -42,85 +44,133 @@ def count_words(texts: DataFrame) -> DataFrame:
     return counts.groupBy("word").agg(F.sum("count").alias("count"))
 
 
+def number_words(word_counts: DataFrame) -> DataFrame:
+    """Give each word an ``id``, from the most frequent to the rarest."""
+    ranked = number_rows(word_counts, [-F.col("count"), "word"], "rank")
+    return ranked.select("word", "count", (F.col("rank") + FIRST_WORD_ID - 1).alias("id"))
+
+
 @dataclass(frozen=True)
 class Lexicon:
-    """What every task knows of the words. Its size is bounded by the number of ids."""
+    """What every task knows of the words: the ids of the frequent ones, and the count of any id.
+
+    The ids from ``first_ids[i]`` up to the next of them all have the smoothed count ``masses[i]``.
+    """
 
     tokens: int
     distinct: int
     frequent: pd.Index
+    first_ids: np.ndarray
     masses: np.ndarray
 
     @classmethod
-    def of(cls, word_counts: DataFrame) -> Self:
-        """Give the most frequent words their own ids, and add up the counts behind each id."""
+    def of(cls, numbered: DataFrame) -> Self:
+        """Summarise the result of ``number_words``."""
         # Distinct counts that add up to at most n number fewer than the root of 2n.
-        spectrum = word_counts.groupBy("count").agg(F.count("*").alias("words")).toArrow()
+        spectrum = numbered.groupBy("count").agg(F.count("*").alias("words")).toArrow()
         counts, words = [c.to_numpy() for c in spectrum.sort_by([("count", "descending")]).columns]
-        too_many = np.cumsum(words) > OWN_IDS - FIRST_WORD_ID
+        too_many = np.cumsum(words) > FREQUENT_IDS - FIRST_WORD_ID
         is_frequent = F.col("count") > int(counts[too_many].max(initial=0))
-
-        own = word_counts.where(is_frequent).toArrow()
-        own = own.sort_by([("count", "descending"), ("word", "ascending")])
-        shared = (
-            word_counts.where(~is_frequent)
-            .groupBy((OWN_IDS + F.pmod("word", F.lit(SHARED_IDS))).alias("id"))
-            .agg(F.sum(F.col("count") + PRIOR_COUNT).alias("mass"))
-            .toArrow()
-        )
-        masses = np.full(1 << ID_BITS, PRIOR_COUNT / SHARED_IDS)
-        masses[FIRST_WORD_ID : FIRST_WORD_ID + len(own)] = own["count"].to_numpy() + PRIOR_COUNT
-        masses[shared["id"].to_numpy()] += shared["mass"].to_numpy()
-        return cls(int(counts @ words), int(words.sum()), pd.Index(own["word"].to_numpy()), masses)
+        frequent = pd.Index(numbered.where(is_frequent).toArrow().sort_by("id")["word"].to_numpy())
+        first_ids = np.append(0, FIRST_WORD_ID + bounds_of(words)[:-1])
+        masses = np.append(0, counts) + PRIOR_COUNT
+        return cls(int(counts @ words), int(words.sum()), frequent, first_ids, masses)
 
     @property
     def total_mass(self) -> float:
         """The smoothed counts of all known words and of one unknown word."""
         return self.tokens + PRIOR_COUNT * (self.distinct + 1)
 
-    def ids(self, tokens: np.ndarray) -> np.ndarray:
-        """The id of each token."""
+    def frequent_ids(self, tokens: np.ndarray) -> np.ndarray:
+        """The id of each frequent token, and ``UNKNOWN_ID`` for any other."""
         ranks = self.frequent.get_indexer(tokens)
-        return np.where(ranks >= 0, FIRST_WORD_ID + ranks, OWN_IDS + tokens % SHARED_IDS)
+        return np.where(ranks >= 0, FIRST_WORD_ID + ranks, UNKNOWN_ID)
 
     def probabilities(self, ids: np.ndarray) -> np.ndarray:
         """The unigram probability of each id."""
-        return self.masses[ids] / self.total_mass
+        return self.masses[np.searchsorted(self.first_ids, ids, side="right") - 1] / self.total_mass
 
 
-def unigram_scores(
-    texts: DataFrame, lexicon: Broadcast[Lexicon], word_counts: DataFrame
-) -> DataFrame:
-    """The key, ``n_tokens``, ``n_known`` and ``base_score`` of each text, from exact counts.
+def unigram_scores(texts: DataFrame, lexicon: Broadcast[Lexicon], numbered: DataFrame) -> DataFrame:
+    """The key, ``n_tokens``, ``n_known``, ``base_score`` and ``rare_ids`` of each text.
 
     Frequent words are looked up in the lexicon, so the join with all counts has no hot words.
     """
+    partial = store_step(_frequent_scores(texts, lexicon), "frequent-word-scores")
+    divisors = F.col("n_rare") * float(np.log10(lexicon.value.total_mass))
+    return partial.join(_rare_words(partial, numbered), KEY, "left").select(
+        *KEY,
+        "n_tokens",
+        (F.col("n_tokens") - F.zeroifnull("unknown")).alias("n_known"),
+        (F.col("logs") + F.zeroifnull(F.col("rare_logs") - divisors)).alias("base_score"),
+        "rare_ids",
+    )
+
+
+def rare_ids(texts: DataFrame, lexicon: Broadcast[Lexicon], numbered: DataFrame) -> DataFrame:
+    """For each key, the ``rare_ids`` of the words that the lexicon lacks, in the text's order."""
+    listed = _frequent_scores(texts, lexicon).select(*KEY, "rare").distinct()
+    return _rare_words(listed, numbered).select(*KEY, "rare_ids")
+
+
+def map_ids(
+    texts: DataFrame,
+    lexicon: Broadcast[Lexicon],
+    rare: DataFrame,
+    work: Callable[[pa.RecordBatch, np.ndarray, np.ndarray], Columns],
+    schema: str,
+) -> DataFrame:
+    """Apply ``work`` to bounded portions of keys, the ids of all their tokens, and their bounds.
+
+    ``rare`` has the ``rare_ids`` of the texts. Only a word that was never counted is unknown.
+    """
+
+    def encode(_: pa.RecordBatch, portion: list[bytes]) -> Columns:
+        tokens, bounds = tokens_of(portion)
+        return {"ids": list_column(lexicon.value.frequent_ids(tokens).astype(np.int32), bounds)}
+
+    def complete(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch in batches:
+            for portion in portions(batch["ids"].value_lengths().to_numpy(), PORTION_TOKENS):
+                rows = batch[portion]
+                ids, bounds = list_values(rows["ids"])
+                ids = ids.astype(np.int64)
+                ids[ids == UNKNOWN_ID] = list_values(rows["rare_ids"])[0]
+                yield work(rows, ids, bounds)
+
+    encoded = map_texts(texts, encode, f"{KEY_SCHEMA}, ids array<int>")
+    joined = encoded.join(rare.select(*KEY, "rare_ids").hint("shuffle_hash"), KEY, "left")
+    return map_batches(joined, complete, schema)
+
+
+def _frequent_scores(texts: DataFrame, lexicon: Broadcast[Lexicon]) -> DataFrame:
+    """The unigram score of each text's frequent words, and the hashes of its ``rare`` ones."""
 
     def score_frequent(_: pa.RecordBatch, portion: list[bytes]) -> Columns:
         tokens, bounds = tokens_of(portion)
-        ids = lexicon.value.ids(tokens)
-        is_rare = ids >= OWN_IDS
+        ids = lexicon.value.frequent_ids(tokens)
+        is_rare = ids == UNKNOWN_ID
+        logs = np.log10(lexicon.value.probabilities(np.arange(ids.max() + 1)))
         return {
             "n_tokens": np.diff(bounds),
-            "logs": row_sums(np.log10(np.where(is_rare, 1, lexicon.value.masses[ids])), bounds),
+            "logs": row_sums(np.where(is_rare, 0, logs[ids]), bounds),
             "rare": list_column(tokens[is_rare], bounds_of(is_rare)[bounds]),
         }
 
     schema = f"{KEY_SCHEMA}, n_tokens long, logs double, rare array<long>"
-    partial = store_step(map_texts(texts, score_frequent, schema), "frequent-word-scores")
-    rare = (
-        partial.select(*KEY, F.explode("rare").alias("word"))
-        .join(word_counts, "word", "left")
+    return map_texts(texts, score_frequent, schema)
+
+
+def _rare_words(listed: DataFrame, numbered: DataFrame) -> DataFrame:
+    placed = F.struct("place", F.coalesce("id", F.lit(UNKNOWN_ID)).alias("id"))
+    return (
+        listed.select(*KEY, F.posexplode("rare").alias("place", "word"))
+        .join(numbered, "word", "left")
         .groupBy(KEY)
         .agg(
+            F.count("*").alias("n_rare"),
             F.count_if(F.isnull("count")).alias("unknown"),
             F.sum(F.log10(F.coalesce("count", F.lit(0)) + PRIOR_COUNT)).alias("rare_logs"),
+            F.sort_array(F.collect_list(placed))["id"].alias("rare_ids"),
         )
     )
-    divisors = F.col("n_tokens") * float(np.log10(lexicon.value.total_mass))
-    return partial.join(rare, KEY, "left").select(
-        *KEY,
-        "n_tokens",
-        (F.col("n_tokens") - F.zeroifnull("unknown")).alias("n_known"),
-        (F.col("logs") + F.zeroifnull("rare_logs") - divisors).alias("base_score"),
-    )

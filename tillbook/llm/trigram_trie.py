@@ -5,7 +5,8 @@ The trie starts from the middle word of a trigram, the last one of its context::
     middles (back-off weight) -> bigrams (probability)
                               -> contexts, by first word (back-off weight) -> trigrams (probability)
 
-So one shard can answer for a token at every order. A trigram is one integer, middle word first.
+So one shard can answer for a token at every order. Trigrams are the columns of a matrix whose rows
+are the first, middle and last word ids.
 """
 
 import numpy as np
@@ -14,24 +15,37 @@ import pyarrow as pa
 from tillbook.llm.arrays import row_sums, rows_of, run_bounds
 from tillbook.llm.elias_fano import TrieLevel, encode_level
 from tillbook.llm.files import create_file, open_file
-from tillbook.llm.lexicon import ANY_ID, ID_BITS, Lexicon
+from tillbook.llm.lexicon import ANY_ID, START_ID, Lexicon
 
-ID_MASK = (1 << ID_BITS) - 1
 
-
-def join_ids(first: np.ndarray | int, middle: np.ndarray, last: np.ndarray) -> np.ndarray:
-    """The trigrams of three word ids."""
-    return (middle << ID_BITS | first) << ID_BITS | last
-
-
-def split_ids(trigrams: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The first, middle and last word ids."""
-    return trigrams >> ID_BITS & ID_MASK, trigrams >> 2 * ID_BITS, trigrams & ID_MASK
+def trigrams_of(ids: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Each token of some texts with the two before it."""
+    rows = [ids]
+    for _ in range(2):
+        rows.insert(0, np.roll(rows[0], 1))
+        rows[0][bounds[:-1]] = START_ID
+    return np.stack(rows)
 
 
 def bigrams_of(trigrams: np.ndarray) -> np.ndarray:
     """The last two words of each trigram, written as a trigram that begins with ``ANY_ID``."""
-    return join_ids(ANY_ID, *split_ids(trigrams)[1:])
+    return np.stack([np.full_like(trigrams[0], ANY_ID), *trigrams[1:]])
+
+
+def distinct_grams(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct grams, ascending by middle, first and last id, and each gram's place in them."""
+    first, keys, last = grams
+    for ids in (first, last):
+        # Ranks keep the order, and fit into one sort key where the ids themselves do not.
+        if _bits(keys) + _bits(ids) > 63:
+            keys = np.unique(keys, return_inverse=True)[1]
+        if _bits(keys) + _bits(ids) > 63:
+            ids = np.unique(ids, return_inverse=True)[1]
+        keys = keys << _bits(ids) | ids
+    distinct, places = np.unique(keys, return_inverse=True)
+    examples = np.empty(len(distinct), np.int64)
+    examples[places] = np.arange(len(places))
+    return grams.take(examples, axis=1), places
 
 
 def write_trie(
@@ -42,18 +56,16 @@ def write_trie(
     A bigram counts the words that precede it. If the contexts of its middle word are spread over
     several shards, it comes among the ``grams`` with that number; otherwise it is counted here.
     """
-    is_given = split_ids(grams)[0] == ANY_ID
-    bigrams, of_gram, predecessors = np.unique(
-        bigrams_of(grams), return_inverse=True, return_counts=True
-    )
+    is_given = grams[0] == ANY_ID
+    (_, middles, successors), of_gram = distinct_grams(bigrams_of(grams))
+    predecessors = np.bincount(of_gram)
     predecessors[of_gram[is_given]] = counts[is_given]
-    _, middles, successors = split_ids(bigrams)
     by_middle = run_bounds(middles)
     bigram_odds, middle_backoffs = _interpolate(
         predecessors, by_middle, lexicon.probabilities(successors), discount
     )
 
-    firsts, context_middles, lasts = split_ids(grams[~is_given])
+    firsts, context_middles, lasts = grams.compress(~is_given, axis=1)
     by_context = run_bounds(context_middles, firsts)
     trigram_odds, context_backoffs = _interpolate(
         counts[~is_given], by_context, bigram_odds[of_gram[~is_given]], discount
@@ -71,7 +83,7 @@ def write_trie(
     )
     with create_file(location) as file, pa.ipc.new_file(file, levels.schema) as writer:
         writer.write_table(levels)
-    return {"bigrams": len(bigrams), "trigrams": len(lasts), "bytes": levels.nbytes}
+    return {"bigrams": len(successors), "trigrams": len(lasts), "bytes": levels.nbytes}
 
 
 def log_probabilities(location: str, trigrams: np.ndarray, lexicon: Lexicon) -> np.ndarray:
@@ -82,7 +94,7 @@ def log_probabilities(location: str, trigrams: np.ndarray, lexicon: Lexicon) ->
             TrieLevel(*[memoryview(column[row].as_buffer()) for column in stored.columns])
             for row in range(len(stored))
         ]
-        first, middle, last = split_ids(trigrams)
+        first, middle, last = trigrams
         middle_nodes = middles.children(np.zeros_like(middle), middle)
         context_nodes = contexts.children(middle_nodes, first)
         leaf_nodes = leaves.children(context_nodes, last)
@@ -104,3 +116,7 @@ def _interpolate(
     totals, contexts = row_sums(counts, bounds), rows_of(np.diff(bounds))
     backoffs = discount * np.diff(bounds) / totals
     return (counts - discount) / totals[contexts] + backoffs[contexts] * lower_order, backoffs
+
+
+def _bits(values: np.ndarray) -> int:
+    return int(values.max(initial=0)).bit_length()
