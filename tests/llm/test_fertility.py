@@ -63,6 +63,24 @@ def test_each_language_and_script_has_its_band_which_copies_do_not_move(spark):
     assert_rows(kept, rows[:11], "doc_id", "text", "lang")
 
 
+def test_junk_is_held_against_prose_of_its_own_length(spark):
+    pieces = SentencePieceProcessor(quality_vocabulary().path)
+    known = [piece[1:] for piece in pieces.id_to_piece(list(range(9_000))) if piece[0] == "▁"]
+    known = [word for word in known if word.isascii() and word.isalpha()][:2_000]
+
+    def text(seed, size, separator=" "):
+        words = random.Random(seed).choices(known, k=size)
+        return separator.join(" ".join(words[at : at + 3]) for at in range(0, size, 3))
+
+    sizes = [*[60, 80, 300, 400, 1_500, 2_000] * 12, 15, 9_000]
+    rows = [(0, text(seed, size), "en") for seed, size in enumerate(sizes)]
+    # Word lists, made up for the test. No other text is about as long as the last one.
+    rows += [(size, text(size, size, " | "), "en") for size in (60, 300, 1_500, 20_000)]
+    judged = fertility.judge_quality(documents(spark, rows), quality_vocabulary())
+    expected = [(doc_id, "low_entropy" if doc_id else None) for doc_id, *_ in rows]
+    assert_rows(judged, expected, "doc_id", "reason")
+
+
 def test_given_bands_apply_by_language_and_then_by_script(spark):
     limits = [("en", "Latin", 1.0, 9.0, 0.0, 0.5), ("xx", "Latin", 1.0, 2.0, 0.0, 0.5)]
     limits += [(None, "Latin", 1.0, 9.0, 0.0, 1.5)]

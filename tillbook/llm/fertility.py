@@ -2,7 +2,8 @@
 
 Prose takes few tokens, hardly needs raw bytes and uses many different tokens. Tables of numbers,
 encoded blobs, broken encodings and keyword lists do not. What is usual depends on the language and
-the script, so each has its own band of accepted values.
+the script, so each has its own band of accepted values. Entropy also grows with the length of a
+text, so its band is fitted for each bucket of lengths.
 """
 
 from dataclasses import dataclass
@@ -10,7 +11,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.llm.arrays import GOLDEN, row_sums, rows_of, run_bounds
@@ -34,8 +35,9 @@ MEASURES = (
     "chars_per_token double, fallback_share double, token_entropy double"
 )
 LIMITS = ["min_chars_per_token", "max_chars_per_token", "max_fallback_share", "min_entropy_share"]
-# Entropy grows with the length of a text until it has about this many tokens.
-SATURATED_TOKENS = 256
+BUCKETS_PER_DOUBLING = 4
+# In a bucket of fewer texts, junk could easily be the median.
+MIN_BUCKET_TEXTS = 10
 
 
 @dataclass(frozen=True)
@@ -43,12 +45,13 @@ class Tolerance:
     """How far a band reaches from the median of its language or script.
 
     Characters per token may differ by ``chars_factor`` either way, the byte-fallback share may be
-    ``fallback_margin`` higher, and the entropy may be lower by ``entropy_factor``.
+    ``fallback_margin`` higher, and the entropy may be lower by ``entropy_factor`` than that of
+    texts of about the same length.
     """
 
     chars_factor: float = 1.6
     fallback_margin: float = 0.15
-    entropy_factor: float = 1.15
+    entropy_factor: float = 1.05
 
 
 def judge_quality(
@@ -86,23 +89,38 @@ def fit_bands(measured: DataFrame, tolerance: Tolerance = Tolerance()) -> DataFr
 
     They lie around the exact medians, to two decimals, of all texts that pass the base rules.
     Copies count once, so a large group of them cannot move a band.
+
+    There is a row for each logarithmic ``length_bucket`` with ``MIN_BUCKET_TEXTS`` texts, or else
+    for the fullest ones. Only the entropy differs between them, and a text takes the nearest. In a
+    table without that column, a row applies to all lengths.
     """
-    values = measured.where(~F.col("base_failed") & F.col("script").isNotNull()).select(
-        F.explode(F.array("lang", F.lit(None))).alias("lang"),
-        "script",
-        "n_tokens",
-        "chars_per_token",
-        "fallback_share",
-        _entropy_share().alias("entropy_share"),
+    ratios = ["chars_per_token", "fallback_share", "token_entropy"]
+    values = (
+        measured.where(~F.col("base_failed") & F.col("script").isNotNull())
+        .withColumn("lang", F.explode(F.array("lang", F.lit(None))))
+        .select("lang", "script", "n_tokens", *ratios)
+        .distinct()
+        .withColumn("length_bucket", F.explode(F.array(_length_bucket(), F.lit(None))))
+    )
+    medians = values.groupBy("lang", "script", "length_bucket").agg(
+        F.count("length_bucket").alias("texts"),
+        *[F.median(F.round(name, 2)).alias(name) for name in ratios],
     )
-    chars, fallback, entropy = [F.median(F.round(name, 2)) for name in values.columns[-3:]]
+    band, bucket = Window.partitionBy("lang", "script"), F.col("length_bucket")
+    of_all_lengths = [F.when(bucket.isNull(), F.col(name)) for name in ratios[:2]]
+    chars, fallback = [F.max(median).over(band) for median in of_all_lengths]
     limits = (
         chars / tolerance.chars_factor,
         chars * tolerance.chars_factor,
         fallback + tolerance.fallback_margin,
-        entropy / tolerance.entropy_factor,
+        F.try_divide("token_entropy", bucket / BUCKETS_PER_DOUBLING) / tolerance.entropy_factor,
+    )
+    enough = F.least(F.max("texts").over(band), F.lit(MIN_BUCKET_TEXTS))
+    return (
+        medians.withColumns({**dict(zip(LIMITS, limits)), "enough": enough})
+        .where(F.col("texts") >= F.col("enough"))
+        .select("lang", "script", "length_bucket", *LIMITS)
     )
-    return values.distinct().groupBy("lang", "script").agg(*limits).toDF("lang", "script", *LIMITS)
 
 
 def _judge(
@@ -118,12 +136,16 @@ def _judge(
     measured = store_step(map_texts(use_all_slots(rows), measure, schema), "quality-measures")
     if isinstance(bands, Tolerance):
         bands = store_step(fit_bands(measured, bands), "quality-bands")
-    own = bands.select("lang", "script", F.struct(*LIMITS).alias("own_band"))
+    if "length_bucket" not in bands.columns:
+        bands = bands.withColumn("length_bucket", F.lit(None).cast("long"))
+    by_length = F.collect_list(F.struct("length_bucket", *LIMITS))
+    own = bands.groupBy("lang", "script").agg(by_length.alias("own_band"))
     general = own.where(F.isnull("lang")).select("script", F.col("own_band").alias("script_band"))
-    reason = _reason(F.coalesce("own_band", "script_band"))
+    reason = _reason(F.col("band"))
     return (
         measured.join(broadcast_if_small(own), ["lang", "script"], "left")
         .join(broadcast_if_small(general), "script", "left")
+        .withColumn("band", _nearest(F.coalesce("own_band", "script_band")))
         .select(*measured.columns, reason.isNull().alias("kept"), reason.alias("reason"))
     )
 
@@ -137,13 +159,28 @@ def _reason(band: Column) -> Column:
         .when(F.col("fallback_share") > band["max_fallback_share"], "byte_fallback")
         .when(chars < band["min_chars_per_token"], "short_tokens")
         .when(chars > band["max_chars_per_token"], "long_tokens")
-        .when(_entropy_share() < band["min_entropy_share"], "low_entropy")
+        .when(_entropy_share(band) < band["min_entropy_share"], "low_entropy")
     )
 
 
-def _entropy_share() -> Column:
-    """The entropy as a share of what a text of this length can be expected to reach."""
-    return F.try_divide("token_entropy", F.log2(F.least("n_tokens", F.lit(SATURATED_TOKENS))))
+def _length_bucket() -> Column:
+    return F.floor(F.log2("n_tokens") * BUCKETS_PER_DOUBLING)
+
+
+def _nearest(bands: Column) -> Column:
+    """The band whose length bucket is nearest to the text's; of two, the shorter."""
+
+    def with_distance(band: Column) -> Column:
+        distance = F.abs(band["length_bucket"] - _length_bucket())
+        return F.struct(distance.alias("distance"), band.alias("band"))
+
+    return F.array_min(F.transform(bands, with_distance))["band"]
+
+
+def _entropy_share(band: Column) -> Column:
+    """The entropy as a share of the most that both this text and all of the bucket can have."""
+    most = F.least(F.log2("n_tokens"), band["length_bucket"] / BUCKETS_PER_DOUBLING)
+    return F.try_divide("token_entropy", most)
 
 
 def _language(docs: DataFrame) -> Column:
