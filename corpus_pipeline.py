@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tillbook.llm import decontamination, fertility, jaccard, packing, substrings
 from tillbook.llm.cli import command_line
-from tillbook.llm.plans import quality_vocabulary, table, training_vocabulary
+from tillbook.llm.plans import END_ID, quality_vocabulary, table, training_vocabulary
 from tillbook.llm.tasks import store_step
 from tillbook.session import open_session
 
@@ -40,8 +40,8 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the documents into sequences and give each its place in a batch."""
-    return packing.pack_batches(packing.token_lengths(docs, training_vocabulary()))
+    """Cut the documents into sequences of token ids and give each its place in a batch."""
+    return packing.pack_texts(docs, training_vocabulary(), END_ID)
 
 
 STAGES = [

@@ -11,9 +11,9 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from tests.llm import brute_force
-from tests.llm.support import ODD_ROWS, assert_rows, with_clashing_columns
+from tests.llm.support import ODD_ROWS, assert_rows, documents, with_clashing_columns
 from tests.support import rows_of
-from tillbook.llm import cli, plans
+from tillbook.llm import cli, packing, plans
 from tillbook.llm.language_model import DISCOUNT
 
 
@@ -87,6 +87,21 @@ def test_packed_batches_hold_all_tokens_with_little_padding(spark, small_dir, ro
     assert sums[1] < 1.08 * sums[0]
 
 
+def test_packed_sequences_carry_their_token_ids_to_their_places(spark, tmp_path):
+    docs, longest = documents(spark, ODD_ROWS), packing.Batching().max_length
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    expected = [
+        (doc_id, start, len(ids[start : start + longest]), ids[start : start + longest])
+        for (doc_id, _), ids in zip(ODD_ROWS, token_ids(ODD_ROWS))
+        for start in range(0, len(ids), longest)
+    ]
+    places = packing.pack_batches(packing.token_lengths(docs, plans.training_vocabulary()))
+    data_dir = str(tmp_path)
+    for found in plans.packed_batches(spark, data_dir), corpus_pipeline.pack(spark, docs, data_dir):
+        assert_rows(found, expected, "doc_id", "start", "n_tokens", "ids")
+        assert_rows(found.drop("ids"), rows_of(places))
+
+
 def test_benchmark_contamination(spark, small_dir, rows):
     items = read(small_dir, "benchmark", "item_id", "text")
     expected = [

@@ -8,13 +8,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.frames import filled, record
-from tillbook.llm.arrays import bounds_of
+from tillbook.llm.arrays import bounds_of, list_column, ranges, rows_of
 from tillbook.llm.tasks import Columns, map_texts, store_step, utf8
 from tillbook.llm.vocabulary import Vocabulary
 from tillbook.operators.ranking import number_rows
 from tillbook.runtime import use_all_slots
 
 BATCH = ["batch_id", "bucket", "padded_length"]
+SEQUENCE = "doc_id long, piece int, start long, n_tokens long, ids array<int>"
 
 
 @dataclass(frozen=True)
@@ -55,28 +56,41 @@ def pack_batches(lengths: DataFrame, batching: Batching = Batching()) -> DataFra
     Rows with a null or repeated id are placed like any other. Rows with no or a null number of
     tokens give no sequence. Other columns are ignored, and no rows give no rows.
     """
-    sequences = store_step(_sequences(lengths, batching.max_length), "sequences")
-    # One row for each length up to the longest.
-    histogram = sequences.groupBy("n_tokens").count().toArrow().sort_by("n_tokens")
-    sizes, counts = histogram["n_tokens"].to_numpy(), histogram["count"].to_numpy()
-    limits = optimal_boundaries(sizes, counts, batching.buckets)
-    before = bounds_of(counts)[np.searchsorted(sizes, [0, *limits], side="right")]
-    capacities = batching.token_budget // limits
-    first_batches = bounds_of(-(-np.diff(before) // capacities))
+    return _placed(store_step(_sequences(lengths, batching.max_length), "sequences"), batching)
 
-    bucket = F.size(F.filter(_longs(limits), lambda limit: limit < F.col("n_tokens")))
-    shuffled = F.xxhash64("doc_id", "piece", "n_tokens", F.lit(batching.seed))
-    order = ["bucket", shuffled, "doc_id", "piece", "n_tokens"]
-    numbered = number_rows(sequences.withColumn("bucket", bucket), order, "number")
-    rank = F.col("number") - 1 - _of_bucket(before)
-    batch = F.call_function("div", rank, _of_bucket(capacities))
-    return numbered.select(
-        *sequences.columns,
-        "bucket",
-        _of_bucket(limits).alias("padded_length"),
-        (_of_bucket(first_batches) + batch).alias("batch_id"),
-        (rank % _of_bucket(capacities)).alias("slot"),
-    )
+
+def pack_texts(
+    docs: DataFrame, vocabulary: Vocabulary, end_id: int, batching: Batching = Batching()
+) -> DataFrame:
+    """The sequences of ``pack_batches`` for each whole ``text``, with their unpadded token ``ids``.
+
+    So the batches can be filled without the texts. A text ends in ``end_id``, and a null or empty
+    one is just that. Rows with a null or repeated id keep their own tokens.
+    """
+
+    def cut(rows: pa.RecordBatch, texts: list[bytes]) -> Columns:
+        ids, bounds = vocabulary.encode(texts)
+        totals = np.diff(bounds) + 1
+        counts = -(-totals // batching.max_length)
+        owners, pieces = rows_of(counts), ranges(np.zeros_like(counts), counts)
+        sizes = np.minimum(totals[owners] - pieces * batching.max_length, batching.max_length)
+        ids = np.insert(ids.astype(np.int32), bounds[1:], end_id)
+        return {
+            "doc_id": rows["doc_id"].take(owners),
+            "piece": pieces,
+            "start": pieces * batching.max_length,
+            "n_tokens": sizes,
+            "ids": list_column(ids, bounds_of(sizes)),
+        }
+
+    texts = docs.select(F.col("doc_id").cast("long"), utf8("text").alias("text"))
+    encoded = map_texts(use_all_slots(texts), cut, SEQUENCE)
+    # The digest orders the sequences of a repeated id, and the stored number tells copies apart.
+    marks = {"digest": F.xxhash64("ids"), "sequence": F.monotonically_increasing_id()}
+    sequences = store_step(encoded.withColumns(marks), "token-sequences")
+    places = _placed(sequences.drop("ids"), batching)
+    joined = sequences.select("sequence", "ids").join(places.hint("shuffle_hash"), "sequence")
+    return joined.select(*places.drop(*marks).columns, "ids")
 
 
 def padded_batches(tokens: DataFrame, pad_id: int, batching: Batching = Batching()) -> DataFrame:
@@ -134,6 +148,30 @@ def optimal_boundaries(lengths: np.ndarray, counts: np.ndarray, buckets: int) ->
     return lengths[[end - 1 for end in ends if end]]
 
 
+def _placed(sequences: DataFrame, batching: Batching) -> DataFrame:
+    # One row for each length up to the longest.
+    histogram = sequences.groupBy("n_tokens").count().toArrow().sort_by("n_tokens")
+    sizes, counts = histogram["n_tokens"].to_numpy(), histogram["count"].to_numpy()
+    limits = optimal_boundaries(sizes, counts, batching.buckets)
+    before = bounds_of(counts)[np.searchsorted(sizes, [0, *limits], side="right")]
+    capacities = batching.token_budget // limits
+    first_batches = bounds_of(-(-np.diff(before) // capacities))
+
+    bucket = F.size(F.filter(_longs(limits), lambda limit: limit < F.col("n_tokens")))
+    shuffled = F.xxhash64("doc_id", "piece", "n_tokens", F.lit(batching.seed))
+    order = ["bucket", shuffled, *sequences.columns]
+    numbered = number_rows(sequences.withColumn("bucket", bucket), order, "number")
+    rank = F.col("number") - 1 - _of_bucket(before)
+    batch = F.call_function("div", rank, _of_bucket(capacities))
+    return numbered.select(
+        *sequences.columns,
+        "bucket",
+        _of_bucket(limits).alias("padded_length"),
+        (_of_bucket(first_batches) + batch).alias("batch_id"),
+        (rank % _of_bucket(capacities)).alias("slot"),
+    )
+
+
 def _sequences(lengths: DataFrame, max_length: int) -> DataFrame:
     total, start = F.col("n_tokens").cast("long"), F.col("start")
     starts = F.posexplode(F.sequence(F.lit(0), total - 1, F.lit(max_length)))

@@ -84,8 +84,7 @@ def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place the tokens of all documents in batches with the least padding."""
-    lengths = packing.token_lengths(table(spark, data_dir, "documents"), training_vocabulary())
-    return packing.pack_batches(lengths)
+    return packing.pack_texts(table(spark, data_dir, "documents"), training_vocabulary(), END_ID)
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
