@@ -53,6 +53,20 @@ def test_proximity_matches_among_few_terms_with_items_in_blocks(spark, monkeypat
     assert_rows(found, brute_force.contamination(rows, items, 4, slop))
 
 
+def test_items_are_neither_fetched_nor_broadcast(spark, monkeypatch):
+    def refuse(*_):
+        raise AssertionError("The items must stay distributed.")
+
+    items = [(seed, prose(seed, 20)) for seed in range(6)]
+    rows = [(seed, prose(seed, 40)) for seed in range(8)]
+    listed = benchmark(spark, items)
+    monkeypatch.setattr(phrase_index, "ITEM_BLOCK_BYTES", 300)
+    monkeypatch.setattr(type(listed), "toLocalIterator", refuse)
+    monkeypatch.setattr(spark.sparkContext, "broadcast", refuse)
+    found = contamination(documents(spark, rows), listed)
+    assert_rows(found, brute_force.contamination(rows, items))
+
+
 def test_a_stored_index_answers_without_the_documents(spark, tmp_path):
     docs = documents(spark, [(1, "to be or not to be"), (2, "to really be")])
     PhraseIndex.build(Corpus(docs), str(tmp_path / "index"))

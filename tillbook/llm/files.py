@@ -6,7 +6,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from urllib.parse import urlsplit
 
-from pyarrow import NativeFile, fs
+from pyarrow import NativeFile, Table, fs, parquet
 
 
 def open_file(location: str) -> NativeFile:
@@ -15,6 +15,12 @@ def open_file(location: str) -> NativeFile:
     return store.open_input_file(path)
 
 
+def read_table(location: str) -> Table:
+    """Read a small Parquet folder whole."""
+    store, path = _resolve(location)
+    return parquet.read_table(path, filesystem=store, partitioning=None, use_threads=False)
+
+
 @contextmanager
 def create_file(location: str) -> Iterator[NativeFile]:
     """Write a file that gets its name only when it is whole, so a lost task leaves no torso."""

@@ -18,8 +18,11 @@ from pyspark.sql import functions as F
 from tillbook.frames import union_all
 from tillbook.llm.arrays import bounds_of, list_column, merge_spans, portions, ranges, rows_of
 from tillbook.llm.corpus import KEY, KEY_SCHEMA, Corpus
+from tillbook.llm.files import read_table
 from tillbook.llm.tasks import Columns, map_batches, map_texts, utf8
 from tillbook.llm.words import ASCII_NON_ALPHANUMERIC, Words
+from tillbook.operators.ranking import running_totals
+from tillbook.runtime import scratch_folder
 
 SEGMENT = (
     "key array<long>, version array<long>, n_words array<long>, "
@@ -66,19 +69,19 @@ class PhraseIndex:
 
         A window matches where its terms stand in order with at most ``slop`` other words among
         them. The result has a document's key, the ``item_id`` as a string, and each longest span
-        of words that the item's matches cover, from ``begin`` up to ``end``. The items travel to
-        the segments in blocks of bounded size, one pass over the index for each.
+        of words that the item's matches cover, from ``begin`` up to ``end``. The items are
+        stored in blocks of bounded size, which the tasks read, one pass over the index for each.
         """
         if width < 1 or slop < 0:
             raise ValueError("A window needs at least one term, and slop cannot be negative.")
-        return union_all([self._search(block, width, slop) for block in _item_blocks(items)])
-
-    def _search(self, items: list[tuple[str | None, bytes]], width: int, slop: int) -> DataFrame:
-        block = self.spark.sparkContext.broadcast(items)
+        found = [self._search(block, width, slop) for block in _item_blocks(items)]
+        return union_all(found) if found else self.spark.createDataFrame([], MATCHES)
 
+    def _search(self, block: str, width: int, slop: int) -> DataFrame:
         def search_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-            item_ids = pa.array([item_id for item_id, _ in block.value], pa.string())
-            windows = _Windows([text for _, text in block.value], width)
+            items = read_table(block)
+            item_ids = items["item_id"].combine_chunks()
+            windows = _Windows(items["text"].to_pylist(), width)
             for batch in batches:
                 for row in range(len(batch)):
                     found, texts = _Segment(batch, row).covered_spans(windows, slop)
@@ -110,16 +113,17 @@ def _invert(rows: pa.RecordBatch, texts: list[bytes]) -> Columns:
     return {name: list_column(values, [0, len(values)]) for name, values in segment.items()}
 
 
-def _item_blocks(items: DataFrame) -> Iterator[list[tuple[str | None, bytes]]]:
-    block, size = [], 0
-    distinct = items.select(F.col("item_id").cast("string"), utf8("text")).distinct()
-    for item_id, text in distinct.toLocalIterator():
-        if size >= ITEM_BLOCK_BYTES:
-            yield block
-            block, size = [], 0
-        block.append((item_id, bytes(text)))
-        size += len(text) + len(item_id or "")
-    yield block
+def _item_blocks(items: DataFrame) -> list[str]:
+    """Write the distinct items to the shared scratch space; return the folder of each block."""
+    spark, folder = items.sparkSession, scratch_folder(items.sparkSession, "item-blocks")
+    distinct = items.select(F.col("item_id").cast("string"), utf8("text").alias("text")).distinct()
+    size = F.octet_length("text") + F.octet_length(utf8("item_id"))
+    ordered = running_totals(distinct, [F.xxhash64("item_id", "text")], reach=size)
+    block = F.floor((F.col("reach") - size) / ITEM_BLOCK_BYTES)
+    blocks = ordered.select("item_id", "text", block.alias("block"))
+    blocks.write.partitionBy("block").parquet(folder)
+    numbers = spark.read.schema(blocks.schema).parquet(folder).select("block").distinct()
+    return [f"{folder}/block={number}" for (number,) in sorted(numbers.collect())]
 
 
 class _Windows:
