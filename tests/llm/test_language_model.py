@@ -8,11 +8,13 @@ from hypothesis import strategies as st
 from tests.llm import brute_force
 from tests.llm.support import ODD_ROWS, assert_rows, documents, prose
 from tests.support import in_order, rows_of
-from tillbook.llm import elias_fano
+from tillbook.llm import elias_fano, language_model
 from tillbook.llm.arrays import bounds_of
 from tillbook.llm.language_model import TrigramModel
 from tillbook.llm.lexicon import FREQUENT_IDS, tokens_of
+from tillbook.llm.tasks import store_step
 from tillbook.llm.trigram_trie import distinct_grams
+from tillbook.storage import Folder
 
 examples = settings(deadline=None, database=None)
 NUMBERS = st.integers(0, 40) | st.integers(0, 2**45)
@@ -99,6 +101,25 @@ def test_scores_do_not_depend_on_how_many_words_the_tasks_know(spark, tmp_path,
     assert np.array(rows_of(model.score(docs))) == pytest.approx(np.array(expected), rel=1e-9)
 
 
+def test_fitting_and_scoring_free_their_disk_step_by_step(spark, tmp_path, monkeypatch):
+    steps = {}
+
+    def remember(rows, purpose):
+        steps.setdefault(purpose, []).append(store_step(rows, purpose))
+        return steps[purpose][-1]
+
+    monkeypatch.setattr(language_model, "store_step", remember)
+    rows = [(seed, prose(seed, 20, vocabulary=30)) for seed in range(60)]
+    model = TrigramModel.fit(documents(spark, rows), str(tmp_path), discount=0.75)
+    files = [*steps["rare-ids"][0].inputFiles(), *steps["counted-grams"][0].inputFiles()]
+    assert files and not any(Folder(spark, name).exists() for name in files)
+
+    expected = brute_force.model_scores(rows, rows, 0.75)
+    assert_scores(model, documents(spark, rows), expected, error_per_token=0.01)
+    shares = [gains.count() for gains in steps["context-gains"]]
+    assert sum(shares) == 60 and max(shares) < 40
+
+
 @examples
 @given(st.lists(st.tuples(*[NUMBERS | st.just(2**63 - 1)] * 3)))
 def test_grams_are_told_apart_however_large_their_ids(listed):

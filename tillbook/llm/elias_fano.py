@@ -3,16 +3,13 @@
 See Pibiri and Venturini, "Handling Massive N-Gram Datasets Efficiently" (2019).
 """
 
+from functools import cached_property
+
 import numpy as np
 
 from tillbook.llm.arrays import bounds_of, run_bounds
 
 HEADER_BYTES = 16
-# For each byte value, the places of its set bits in ascending order.
-SET_BITS = np.argsort(
-    1 - np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little"),
-    kind="stable",
-)
 # Decimal logarithms from 0 to -16 in one byte, with finer steps near 0.
 LOG_RANGE = 16
 CODEBOOK = -LOG_RANGE * (np.arange(256) / 255) ** 2
@@ -41,36 +38,33 @@ class MonotoneSequence:
         self.size, self._low_bits = np.frombuffer(stored, "<i8", 2).tolist()
         low_bytes = -(-self.size * self._low_bits // 8)
         self._lows = np.ndarray(low_bytes + 1, "<i8", stored, HEADER_BYTES, strides=1)
-        self._highs = np.frombuffer(stored, np.uint8, offset=HEADER_BYTES + low_bytes + 8)
-        self._ones_before = bounds_of(np.bitwise_count(self._highs))
-        self._zeros_before = 8 * np.arange(len(self._ones_before)) - self._ones_before
+        highs = np.frombuffer(stored, np.uint8, offset=HEADER_BYTES + low_bytes + 8)
+        self._highs = np.unpackbits(highs, bitorder="little").view(bool)
+        self._ones = np.flatnonzero(self._highs)
 
     def __getitem__(self, indexes: np.ndarray) -> np.ndarray:
-        highs = self._select(indexes, self._ones_before, 0) - indexes
+        highs = self._ones[indexes] - indexes
         return highs << self._low_bits | self._low(indexes)
 
     def successor(self, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The index of the first value that is not below each target, and whether it is equal."""
         highs, lows = targets >> self._low_bits, targets & (1 << self._low_bits) - 1
-        begins, limits = self._count_up_to(highs - 1), self._count_up_to(highs)
-        ends = limits.copy()
-        searching = np.flatnonzero(begins < ends)
+        begins, limits = [self._counts_below.take(high, mode="clip") for high in (highs, highs + 1)]
+        searching = np.flatnonzero(begins < limits)
+        sizes = (limits - begins)[searching]
         while len(searching):
-            middles = (begins[searching] + ends[searching]) >> 1
-            is_below = self._low(middles) < lows[searching]
-            begins[searching[is_below]] = middles[is_below] + 1
-            ends[searching[~is_below]] = middles[~is_below]
-            searching = searching[begins[searching] < ends[searching]]
+            starts, halves = begins[searching], sizes >> 1
+            is_below = self._low(starts + halves) < lows[searching]
+            begins[searching] = starts + is_below * (sizes - halves)
+            unsettled = np.flatnonzero(halves > 0)
+            searching, sizes = searching[unsettled], halves[unsettled]
         return begins, (begins < limits) & (self._low(begins) == lows)
 
-    def _count_up_to(self, highs: np.ndarray) -> np.ndarray:
-        """How many values have at most these high parts. A zero bit ends each high part."""
-        ranks = np.clip(highs, 0, self._zeros_before[-1] - 1)
-        return np.where(highs < 0, 0, self._select(ranks, self._zeros_before, 255) - ranks)
-
-    def _select(self, ranks: np.ndarray, before: np.ndarray, flip: int) -> np.ndarray:
-        holders = np.searchsorted(before, ranks, side="right") - 1
-        return 8 * holders + SET_BITS[self._highs[holders] ^ flip, ranks - before[holders]]
+    @cached_property
+    def _counts_below(self) -> np.ndarray:
+        """For each high part, how many values have a lower one. A zero bit ends each high part."""
+        zeros = np.flatnonzero(~self._highs)
+        return np.append(0, zeros - np.arange(len(zeros)))
 
     def _low(self, indexes: np.ndarray) -> np.ndarray:
         bits = indexes * self._low_bits

@@ -13,6 +13,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillbook.frames import union_all
 from tillbook.llm.arrays import mix, ranges, rows_of, sum_by
 from tillbook.llm.corpus import KEY, KEY_SCHEMA, Corpus, key_arrays, key_hash
 from tillbook.llm.lexicon import (
@@ -34,12 +35,15 @@ from tillbook.llm.trigram_trie import (
     trigrams_of,
     write_trie,
 )
-from tillbook.runtime import setting_defaults, shared_location, use_all_slots
+from tillbook.runtime import setting_defaults, shared_location, temporary_scratch, use_all_slots
 
 SHARDS = "shard long, bigrams long, trigrams long, bytes long"
 DISCOUNT = 0.9
 # Logarithms are added up as integers, so that the sum does not depend on the order of arrival.
 LOG_UNITS = 1 << 14
+# Tokens on their way to the shards take over twice the disk of a model of the same texts. So the
+# documents are scored in shares, each of which frees its shuffle files for the next.
+SCORING_SHARES = 2
 
 
 @dataclass(frozen=True)
@@ -72,7 +76,8 @@ class TrigramModel:
             lexicon = Lexicon.of(_words(spark, folder))
             shards = Parcels.sized(spark, 4, 2 * lexicon.tokens).buckets
             layout = _Layout(folder, shards, spark.sparkContext.broadcast(lexicon))
-            _build_tries(texts, layout, discount).write.parquet(f"{folder}/shards")
+            with temporary_scratch(spark):
+                _build_tries(texts, layout, discount).write.parquet(f"{folder}/shards")
         return cls(spark, folder, layout)
 
     @classmethod
@@ -99,7 +104,7 @@ class TrigramModel:
         corpus = Corpus(docs)
         lexicon, words = self.layout.lexicon, _words(self.spark, self.folder)
         base = store_step(unigram_scores(corpus.texts(), lexicon, words), "base-scores")
-        gains = store_step(_context_gains(corpus, base, self.layout), "context-gains")
+        gains = _context_gains(corpus, base, self.layout)
         score = F.col("base_score") + F.col("gain") / LOG_UNITS
         return (
             corpus.select("doc_id")
@@ -178,15 +183,17 @@ def _build_tries(texts: DataFrame, layout: _Layout, discount: float) -> DataFram
     sent = map_ids(keyed, layout.lexicon, rare, send, PARCEL)
     trigrams = parcels.reduce(sent, to_shard, PARCEL)
     bigrams = parcels.reduce(parcels.reduce(sent, spread_bigrams, PARCEL), to_each_shard, PARCEL)
+    # Storing the counts frees the shuffle files of counting before the tries take their space.
+    grams = store_step(trigrams.union(bigrams), "counted-grams")
     # An empty parcel for each shard has it written even if no context falls into it.
     empty = texts.sparkSession.range(layout.shards).select("id", F.lit(0), F.lit(b""))
-    return parcels.reduce(trigrams.union(bigrams).union(empty), build, SHARDS)
+    return parcels.reduce(grams.union(empty), build, SHARDS)
 
 
 def _context_gains(corpus: Corpus, rare: DataFrame, layout: _Layout) -> DataFrame:
     """For each document, by how many ``LOG_UNITS`` its contexts raise its unigram score."""
     outward = Parcels(5, layout.shards)
-    homeward = Parcels.sized(corpus.spark, 3, corpus.estimated_words)
+    homeward = Parcels.sized(corpus.spark, 3, corpus.estimated_words // SCORING_SHARES)
 
     def send(rows: pa.RecordBatch, ids: np.ndarray, bounds: np.ndarray) -> Columns:
         trigrams = trigrams_of(ids, bounds)
@@ -209,6 +216,12 @@ def _context_gains(corpus: Corpus, rare: DataFrame, layout: _Layout) -> DataFram
         examples, sums = sum_by(key_hash(records), records[2])
         return {**dict(zip(KEY, records.take(examples, axis=1))), "gain": sums}
 
-    sent = map_ids(corpus.texts(), layout.lexicon, rare, send, PARCEL)
-    answers = outward.map(sent, look_up, PARCEL)
-    return homeward.reduce(answers, add_up, f"{KEY_SCHEMA}, gain long")
+    def gains_of(share: int) -> DataFrame:
+        is_due = F.pmod(F.xxhash64(*KEY), F.lit(SCORING_SHARES)) == share
+        texts = corpus.texts().where(is_due)
+        sent = map_ids(texts, layout.lexicon, rare.where(is_due), send, PARCEL)
+        answers = outward.map(sent, look_up, PARCEL)
+        gains = homeward.reduce(answers, add_up, f"{KEY_SCHEMA}, gain long")
+        return store_step(gains, "context-gains")
+
+    return union_all(map(gains_of, range(SCORING_SHARES)))

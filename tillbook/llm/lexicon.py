@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import cached_property
 from typing import Self
 
 import numpy as np
@@ -88,6 +89,16 @@ class Lexicon:
 
     def probabilities(self, ids: np.ndarray) -> np.ndarray:
         """The unigram probability of each id."""
+        found = self._frequent_probabilities.take(ids, mode="clip")
+        rare = np.flatnonzero(ids >= len(self._frequent_probabilities))
+        found[rare] = self._search_probabilities(ids[rare])
+        return found
+
+    @cached_property
+    def _frequent_probabilities(self) -> np.ndarray:
+        return self._search_probabilities(np.arange(FIRST_WORD_ID + len(self.frequent)))
+
+    def _search_probabilities(self, ids: np.ndarray) -> np.ndarray:
         return self.masses[np.searchsorted(self.first_ids, ids, side="right") - 1] / self.total_mass
 
 
@@ -165,7 +176,9 @@ def _rare_words(listed: DataFrame, numbered: DataFrame) -> DataFrame:
     placed = F.struct("place", F.coalesce("id", F.lit(UNKNOWN_ID)).alias("id"))
     return (
         listed.select(*KEY, F.posexplode("rare").alias("place", "word"))
-        .join(numbered, "word", "left")
+        .join(numbered.hint("shuffle_hash"), "word", "left")
+        # A text's words are now so scattered that collecting them before the shuffle saves nothing.
+        .repartition(*KEY)
         .groupBy(KEY)
         .agg(
             F.count("*").alias("n_rare"),

@@ -92,14 +92,18 @@ class Parcels:
         bounds = run_bounds(narrow[order])
         carried = [*fields, buckets] if width > 1 else fields
         # Bytes of equal rank stand together, so that small and similar numbers compress well.
-        planes = np.empty((len(carried), 8, len(order)), np.uint8)
+        planes = np.zeros((len(carried), 8, len(order)), np.uint8)
         for plane, field in zip(planes, carried):
-            plane[:] = field[order].astype("<i8", copy=False).view(np.uint8).reshape(-1, 8).T
+            values = field[order].astype("<i8", copy=False)
+            used = ceil(int(values.view("<u8").max(initial=0)).bit_length() / 8)
+            plane[:used] = values.view(np.uint8).reshape(-1, 8).T[:used]
         compress = zstandard.ZstdCompressor(level=1).compress
+        # NumPy would gather the bytes of a slice one by one, but copies its rows whole.
+        parcels = (planes[..., a:b].copy().tobytes() for a, b in zip(bounds, bounds[1:]))
         return {
             "bucket": targets[order[bounds[:-1]]],
             "records": np.diff(bounds),
-            "content": [compress(planes[..., a:b].tobytes()) for a, b in zip(bounds, bounds[1:])],
+            "content": [compress(parcel) for parcel in parcels],
         }
 
 

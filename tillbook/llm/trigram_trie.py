@@ -34,18 +34,17 @@ def bigrams_of(trigrams: np.ndarray) -> np.ndarray:
 
 def distinct_grams(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct grams, ascending by middle, first and last id, and each gram's place in them."""
-    first, keys, last = grams
-    for ids in (first, last):
-        # Ranks keep the order, and fit into one sort key where the ids themselves do not.
-        if _bits(keys) + _bits(ids) > 63:
-            keys = np.unique(keys, return_inverse=True)[1]
-        if _bits(keys) + _bits(ids) > 63:
-            ids = np.unique(ids, return_inverse=True)[1]
-        keys = keys << _bits(ids) | ids
-    distinct, places = np.unique(keys, return_inverse=True)
-    examples = np.empty(len(distinct), np.int64)
-    examples[places] = np.arange(len(places))
-    return grams.take(examples, axis=1), places
+    first, middle, last = grams
+    order = indexes = np.arange(len(first))
+    index_bits = _bits(indexes)
+    keys = _sort_keys((last, first, middle), 63 - index_bits)
+    # Sorting keys that end in their index is stable, and much faster than an argsort.
+    for key in keys:
+        order = order[np.sort(key[order] << index_bits | indexes) & (1 << index_bits) - 1]
+    bounds = run_bounds(*[key[order] for key in keys])
+    places = np.empty_like(order)
+    places[order] = rows_of(np.diff(bounds))
+    return grams.take(order[bounds[:-1]], axis=1), places
 
 
 def write_trie(
@@ -118,5 +117,19 @@ def _interpolate(
     return (counts - discount) / totals[contexts] + backoffs[contexts] * lower_order, backoffs
 
 
+def _sort_keys(fields: tuple[np.ndarray, ...], key_bits: int) -> list[np.ndarray]:
+    """Lay the fields' bits end to end and cut them into keys, both least significant first."""
+    keys, used = [np.zeros(len(fields[0]), np.int64)], 0
+    for field in fields:
+        rest, left = field.astype(np.int64, copy=False), _bits(field)
+        while left > (room := key_bits - used):
+            keys[-1] |= (rest & (1 << room) - 1) << used
+            keys.append(np.zeros_like(rest))
+            rest, left, used = rest >> room, left - room, 0
+        keys[-1] |= rest << used
+        used += left
+    return keys
+
+
 def _bits(values: np.ndarray) -> int:
     return int(values.max(initial=0)).bit_length()
