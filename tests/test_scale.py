@@ -40,7 +40,8 @@ from tillbook.operators import (
     sampling,
     sketches,
 )
-from tillbook.operators.joins import join_lookup, join_null_safe
+from tillbook.operators.enrich import join_customer
+from tillbook.operators.joins import estimated_bytes, join_lookup, join_null_safe
 from tillbook.operators.ranking import number_within, running_totals
 from tillbook.plans.catalogue import PLANS
 from tillbook.sources.bucket import snapshot_inbox
@@ -207,6 +208,24 @@ def test_the_customer_mart_prunes_columns_and_sums_before_its_only_shuffle(spark
     assert "product_name" not in plan
 
 
+def test_enriched_sales_are_summed_before_anything_is_sorted(spark, dimensions):
+    sales = sales_frame(spark, {}, {}, {"total_cost": 5}, {"customer_id": 2, "total_cost": None})
+    too_small = str(estimated_bytes(dimensions.customers) // 3)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": too_small}):
+        mart = marts.customer_mart_of_enriched(join_customer(sales, dimensions.customers))
+        unsorted = plan_of(mart).rpartition("Sort [")[2]
+        assert "ShuffledHashJoin" in unsorted and "partial_sum(total_cost" in unsorted
+        found = rows_of(mart, "customer_id", "full_name", "total_sales")
+    assert found == [(1, "Ada Vale", 25), (2, None, None)]
+
+
+def test_a_customer_with_changing_details_has_one_mart_row_a_month(spark, dimensions):
+    enriched = join_customer(sales_frame(spark, {}), dimensions.customers)
+    moved = enriched.withColumn("address", F.lit("New Lane"))
+    mart = marts.customer_mart_of_enriched(enriched.union(moved))
+    assert rows_of(mart, "customer_id", "total_sales") == [(1, 20)]
+
+
 def test_date_limits_reach_the_scan(spark, small_dir, capsys):
     PLANS["customer_segments"](spark, small_dir).explain("formatted")
     assert "LessThanOrEqual(sales_date,2024-12-31)" in capsys.readouterr().out

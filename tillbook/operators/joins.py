@@ -15,10 +15,10 @@ def estimated_bytes(frame: DataFrame) -> int:
     return frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
-def fits_broadcast(frame: DataFrame) -> bool:
-    """Check Spark's size estimate against ``spark.sql.autoBroadcastJoinThreshold``."""
+def fits_broadcast(frame: DataFrame, shares: int = 1) -> bool:
+    """Check Spark's size estimate, per share, against ``spark.sql.autoBroadcastJoinThreshold``."""
     settings = frame.sparkSession._jsparkSession.sessionState().conf()
-    return estimated_bytes(frame) <= settings.autoBroadcastJoinThreshold()
+    return estimated_bytes(frame) <= shares * settings.autoBroadcastJoinThreshold()
 
 
 def broadcast_if_small(frame: DataFrame) -> DataFrame:
@@ -44,7 +44,8 @@ def join_lookup(
 ) -> DataFrame:
     """Join unaggregated ``facts`` to a ``lookup`` with one row per key.
 
-    A small lookup is broadcast, so the facts are not shuffled. A large one takes an ordinary join.
+    A small lookup is broadcast, so the facts are not shuffled. A large one takes an ordinary join,
+    by hashing if each partition's share of it is small, so that the facts need not be sorted.
     Where a key may be hot, ``salt_by`` names a few narrow columns that vary among its facts. Their
     hash then spreads each hot key, and only those keys' lookup rows are repeated.
 
@@ -55,8 +56,13 @@ def join_lookup(
     nullable = on if null_safe else ()
     if fits_broadcast(lookup):
         return _join(facts, F.broadcast(lookup), on, how, nullable)
+    is_hashed = fits_broadcast(lookup, shares=_shuffle_partitions(lookup))
+
+    def shuffle_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+        return _join(left, right.hint("shuffle_hash") if is_hashed else right, keys, how, nullable)
+
     if not salt_by:
-        return _join(facts, lookup, on, how, nullable)
+        return shuffle_join(facts, lookup, on)
 
     hot = F.broadcast(_hot_keys(facts, on, salt_by))
     is_hot, salts = F.xxhash64(*on) == F.col("_hot_key"), F.coalesce("_salts", F.lit(1))
@@ -67,7 +73,11 @@ def join_lookup(
             (lookup, F.explode(F.sequence(F.lit(0), salts - 1))),
         )
     ]
-    return _join(*salted, [*on, "_salt"], how, nullable).drop("_salt")
+    return shuffle_join(*salted, [*on, "_salt"]).drop("_salt")
+
+
+def _shuffle_partitions(frame: DataFrame) -> int:
+    return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def _join(
@@ -92,7 +102,7 @@ def _hot_keys(facts: DataFrame, on: Sequence[str], salt_by: Sequence[str]) -> Da
     There are fewer of them than pieces. The sample is drawn by value, so both sides of the join see
     the same keys. It decides where rows meet, never which rows match.
     """
-    pieces = PIECES_PER_PARTITION * int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    pieces = PIECES_PER_PARTITION * _shuffle_partitions(facts)
     is_sampled = F.pmod(F.hash(*on, *salt_by), F.lit(SAMPLE_STEP)) == 0
     counts = facts.where(is_sampled).groupBy(F.xxhash64(*on).alias("_hot_key")).count()
     salts = F.ceil(F.col("count") * pieces / counts.agg(F.sum("count")).scalar())

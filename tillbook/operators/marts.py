@@ -61,10 +61,16 @@ def customer_mart(sales: DataFrame, dimensions: Dimensions) -> DataFrame:
 
 
 def customer_mart_of_enriched(enriched: DataFrame) -> DataFrame:
-    """The same mart for a caller who already holds enriched sales: one row per customer-month."""
+    """The same mart for a caller who already holds enriched sales: one row per customer-month.
+
+    To pick a text from a group, Spark sorts all its input. So the sales are first summed with the
+    details as keys, and only those sums are sorted.
+    """
     details = ("first_name", "last_name", "address", "phone_number")
     return (
-        enriched.groupBy("customer_id", month_start("sales_date").alias("month"))
+        enriched.groupBy("customer_id", month_start("sales_date").alias("month"), *details)
+        .agg(F.sum("total_cost").alias("total_cost"))
+        .groupBy("customer_id", "month")
         .agg(total().alias("total_sales"), *[F.any_value(name).alias(name) for name in details])
         .withColumn("full_name", full_name())
         .withColumn("sales_date_month", month_label("month"))
