@@ -1,12 +1,13 @@
 """Count how often products share a basket, without ever forming a row per pair and basket.
 
 The counts are the product of the sparse basket-by-product matrix with its transpose. Each task
-computes that product for its own baskets and hands Spark the non-zero cells to add up, so a
-basket of any size costs memory only in proportion to its length.
+computes that product for one small chunk of its baskets at a time and hands Spark the non-zero
+cells to add up, so a basket of any size costs memory only in proportion to its length.
 """
 
 import sys
 from collections.abc import Callable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +18,10 @@ from pyspark.sql import functions as F
 # Tasks carry this module with them, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# A chunk is measured by the arrays that counting it takes, which are many times its own size.
 CHUNK_BYTES = 32 * 1024 * 1024
+BYTES_PER_PRODUCT = 40
+BYTES_PER_KEY = 24
 CELLS_PER_BATCH = 65_536
 
 
@@ -31,8 +35,8 @@ def count_pairs(baskets: DataFrame, first: str, second: str) -> DataFrame:
     names = [*group, first, second, "baskets"]
 
     def partial_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in _gather(batches, lambda batch: batch.nbytes, CHUNK_BYTES):
-            rows = _matrix_rows(pa.concat_batches(chunk), group)
+        for chunk in _chunks(batches):
+            rows = _matrix_rows(chunk, group)
             for cells in _gather(rows, lambda row: row.shape[1], CELLS_PER_BATCH):
                 yield pa.record_batch(list(np.hstack(cells)), names=names)
 
@@ -43,6 +47,23 @@ def count_pairs(baskets: DataFrame, first: str, second: str) -> DataFrame:
     )
 
 
+def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut and join batches into chunks that exceed ``CHUNK_BYTES`` by less than one basket."""
+    waiting, held = [], 0
+    for batch in batches:
+        sizes = batch["products"].value_lengths().to_numpy().astype(np.int64)
+        costs = np.maximum(sizes, 1) * (BYTES_PER_PRODUCT + BYTES_PER_KEY * batch.num_columns)
+        totals = held + np.append(0, np.cumsum(costs))
+        cuts = [0, *np.flatnonzero(np.diff(totals // CHUNK_BYTES)) + 1]
+        for begin, end in pairwise(cuts):
+            yield pa.concat_batches([*waiting, batch[begin:end]])
+            waiting = []
+        waiting.append(batch[cuts[-1] :])
+        held = totals[-1] % CHUNK_BYTES
+    if waiting:
+        yield pa.concat_batches(waiting)
+
+
 def _matrix_rows(baskets: pa.RecordBatch, group: list[str]) -> Iterator[np.ndarray]:
     """For each group and product, the later products of its baskets and how often they occur."""
     products = baskets["products"].flatten().to_numpy()
