@@ -13,7 +13,7 @@ from tillbook import schemas
 from tillbook.jobs.warehouse import StoredSales
 from tillbook.sources.database import Database, DatabaseTable, embedded_database
 from tillbook.sources.files import FolderTable
-from tillbook.sources.monthly import MonthlyTable, TableChanged
+from tillbook.sources.monthly import MonthlyTable, TableChanged, Version
 from tillbook.storage import Folder
 
 TEXTS = [None, "", " x ", '"', '""', "\\", '\\"', "a,b", "a\rb", "a\r\nb", "\n", "\\N", "\0", "茶"]
@@ -117,6 +117,27 @@ def test_a_draft_is_invisible_until_it_is_committed(spark, monthly):
     assert rows_of(draft.set_aside, "id") == [(5,)]
 
 
+@pytest.mark.parametrize("months", [30, 110])
+def test_stored_sales_are_copied_with_a_file_open_per_month(spark, tmp_path, monkeypatch, months):
+    days = [date(2010 + n // 12, n % 12 + 1, 1) for n in range(months)]
+    history = [{"sales_date": day, "source_file": name} for name in "aab" for day in days]
+    sales = StoredSales(spark, str(tmp_path))
+    reloaded = sales.table.current().draft(sales_frame(spark, history[-1]))
+    write, open_files = Version._write, []
+
+    def watched_write(version, rows):
+        setting = "spark.sql.maxConcurrentOutputFileWriters"
+        open_files.append((rows.sparkSession.conf.get(setting), spark.conf.get(setting)))
+        return write(version, rows.coalesce(1))
+
+    monkeypatch.setattr(Version, "_write", watched_write)
+    assert len(sales.add(sales_frame(spark, *history))) == months
+    sales.replace_files(spark.sql("SELECT 'b' AS path"), reloaded)
+    assert open_files == [("100", "0")] * 2
+    stored = rows_of(sales.table.read(), "source_file", "sales_date")
+    assert stored == sorted([*(("a", day) for day in days * 2), ("b", days[-1])])
+
+
 def test_compaction_keeps_the_rows_and_frees_their_old_folders(spark, tmp_path):
     sales = StoredSales(spark, str(tmp_path))
     sales.add(sales_frame(spark, {}, {"sales_date": None}))

@@ -91,7 +91,7 @@ def roll_back(
     files = materialize(described.where("is_faulty"), "withdrawn-files")
     months = {month for (month,) in files.select(F.explode("months")).distinct().collect()}
     others = join_lookup(stored.read(months), files, ["source_file"], "left_anti")
-    remaining = stored.draft(others)
+    remaining = stored.draft_copy(others)
 
     corrections = MonthlyTable(warehouse.spark, report, CORRECTION, F.col("sales_month"))
     both = (warehouse.customer_mart, warehouse.sales_team_mart)

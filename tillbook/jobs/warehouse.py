@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillbook import schemas
-from tillbook.frames import conform
 from tillbook.jobs.refresh import IncrementalCustomerMart, IncrementalSalesTeamMart
 from tillbook.operators import ledger
 from tillbook.operators.joins import join_lookup
@@ -57,7 +56,7 @@ class StoredSales:
 
     def add(self, sales: DataFrame) -> set[int]:
         """Store sales as they are, such as the history of another system. Returns their months."""
-        draft = self.table.current().draft(conform(sales, schemas.STORED_SALE))
+        draft = self.table.current().draft_copy(sales)
         self._add_to_index(draft)
         return set(self.table.current().commit([draft]).changed)
 
@@ -74,7 +73,7 @@ class StoredSales:
         stored, drafts = self.table.current(), [draft]
         if stale:
             others = join_lookup(stored.read(stale), paths, ["source_file"], "left_anti")
-            drafts.append(stored.draft(conform(others, schemas.STORED_SALE)))
+            drafts.append(stored.draft_copy(others))
         stored.commit(drafts, replacing=stale)
         return stale
 

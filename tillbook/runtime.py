@@ -96,6 +96,22 @@ def setting_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterat
             spark.conf.unset(key)
 
 
+def with_own_defaults(frame: DataFrame, defaults: Mapping[str, str]) -> DataFrame:
+    """``frame`` in a copy of its session, with those of the settings that the session leaves unset.
+
+    Unlike with :func:`setting_defaults`, jobs that run alongside never see them.
+    """
+    spark, view = frame.sparkSession, f"frame_{uuid.uuid4().hex}"
+    frame.createTempView(view)
+    try:
+        own = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+        for key, value in defaults.items():
+            own.conf.set(key, spark.conf.get(key, value))
+        return own.table(view)
+    finally:
+        spark.catalog.dropTempView(view)
+
+
 def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side and return their results in order.
 

@@ -14,13 +14,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillbook.frames import conform, empty_frame
-from tillbook.runtime import checkpoint
+from tillbook.runtime import checkpoint, with_own_defaults
 from tillbook.storage import Folder
 
 POINTER = "current.json"
 UNDATED = 0
 SET_ASIDE = -1
 BUCKET_STEP = 10**10
+# A task that meets more parts than this sorts its remaining rows, on disk if need be.
+OPEN_FILE_PER_PART = {"spark.sql.maxConcurrentOutputFileWriters": "100"}
 
 type Step = tuple[str, int]
 
@@ -160,6 +162,14 @@ class Version:
         others = [folder for folder in written if part_of(folder) == SET_ASIDE]
         return Draft(kept, self._scan(kept, self.table.schema), self._scan(others, rows.schema))
 
+    def draft_copy(self, rows: DataFrame) -> Draft:
+        """Draft rows that are read from a table, with neither a shuffle nor a sort.
+
+        A task's share of a compressed table takes some thirty times its size when sorted by part.
+        So each row goes straight to the open file of its part.
+        """
+        return self.draft(with_own_defaults(conform(rows, self.table.schema), OPEN_FILE_PER_PART))
+
     def commit(self, drafts: Iterable[Draft], replacing: Collection[int] = ()) -> "Version":
         """Drop the parts in ``replacing`` and add the drafts."""
         return self._switch([f for draft in drafts for f in draft.folders], replacing, None)
