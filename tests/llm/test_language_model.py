@@ -1,5 +1,7 @@
 """Elias-Fano sequences and tries, and the model's scores against unquantised Kneser-Ney."""
 
+from types import SimpleNamespace
+
 import numpy as np
 import pytest
 from hypothesis import given, settings
@@ -7,7 +9,7 @@ from hypothesis import strategies as st
 
 from tests.llm import brute_force
 from tests.llm.support import ODD_ROWS, assert_rows, documents, prose
-from tests.support import in_order, rows_of
+from tests.support import in_order, rows_of, shuffled_columns
 from tillbook.llm import elias_fano, language_model
 from tillbook.llm.arrays import bounds_of
 from tillbook.llm.language_model import TrigramModel
@@ -26,6 +28,20 @@ def assert_scores(model, docs, expected, error_per_token):
         assert found[4] == pytest.approx(wanted[4], abs=error_per_token * wanted[1] + 0.05)
 
 
+@pytest.fixture
+def stored_steps(monkeypatch):
+    """The shuffles and the rows of each step that the model stores, by purpose."""
+    steps = {}
+
+    def remember(rows, purpose):
+        stored = store_step(rows, purpose)
+        steps[purpose] = SimpleNamespace(shuffles=shuffled_columns(rows), rows=stored.toArrow())
+        return stored
+
+    monkeypatch.setattr(language_model, "store_step", remember)
+    return steps
+
+
 @examples
 @given(st.lists(NUMBERS, min_size=1), st.lists(NUMBERS))
 def test_access_and_successor_search_equal_those_in_a_plain_array(values, others):
@@ -101,6 +117,38 @@ def test_scores_do_not_depend_on_how_many_words_the_tasks_know(spark, tmp_path,
     assert np.array(rows_of(model.score(docs))) == pytest.approx(np.array(expected), rel=1e-9)
 
 
+def test_odd_rows_score_the_same_wherever_their_rare_words_stand(spark, tmp_path, monkeypatch):
+    # Every placing of rare words among six, so also at either end of a text and side by side.
+    placings = [
+        " ".join(f"r{mask}-{place}" if mask >> place & 1 else f"w{place}" for place in range(6))
+        for mask in range(64)
+    ]
+    odd_rows = [*ODD_ROWS[:8], *ODD_ROWS[9:]]
+    training = [*enumerate(placings[:48] + placings[:16]), *odd_rows]
+    rows = [*enumerate(placings), *odd_rows]
+    docs = documents(spark, rows)
+    whole = TrigramModel.fit(documents(spark, training), str(tmp_path / "all"), discount=0.75)
+    monkeypatch.setattr("tillbook.llm.lexicon.FREQUENT_IDS", 10)
+    model = TrigramModel.fit(documents(spark, training), str(tmp_path / "few"), discount=0.75)
+    assert len(model.layout.lexicon.value.frequent) == 7
+    assert_scores(model, docs, brute_force.model_scores(training, rows, 0.75), error_per_token=0.01)
+    for found, wanted in zip(rows_of(model.score(docs)), rows_of(whole.score(docs)), strict=True):
+        assert found[:3] == wanted[:3] and found[3:] == pytest.approx(wanted[3:], rel=1e-12)
+
+
+def test_only_the_tokens_around_rare_words_wait_for_their_ids(
+    spark, tmp_path, monkeypatch, stored_steps
+):
+    monkeypatch.setattr("tillbook.llm.lexicon.FREQUENT_IDS", 10)
+    usual = prose(0, 100, vocabulary=5)
+    docs = documents(spark, [(number, f"{usual} r{number} {usual}") for number in range(20)])
+    TrigramModel.fit(docs, str(tmp_path)).score(docs)
+    shuffles = [columns for step in stored_steps.values() for columns in step.shuffles]
+    assert shuffles and not any(" ids#" in columns for columns in shuffles)
+    for purpose in ("rare-ids", "base-scores"):
+        assert [len(excerpt) for excerpt in stored_steps[purpose].rows["excerpt"]] == [5] * 20
+
+
 def test_fitting_and_scoring_free_their_disk_step_by_step(spark, tmp_path, monkeypatch):
     steps = {}
 

@@ -155,8 +155,8 @@ def _build_tries(texts: DataFrame, layout: _Layout, discount: float) -> DataFram
         addresses = mix(mix(mix(firsts) + middles) + lasts)
         return parcels.pack(addresses, firsts, middles, lasts, np.bincount(places))
 
-    def send(_: pa.RecordBatch, ids: np.ndarray, bounds: np.ndarray) -> Columns:
-        return counted(trigrams_of(ids, bounds))
+    def send(_: pa.RecordBatch, ids: np.ndarray, bounds: np.ndarray, due: np.ndarray) -> Columns:
+        return counted(trigrams_of(ids, bounds).compress(due, axis=1))
 
     def to_shard(_: int, records: np.ndarray) -> Columns:
         trigrams, counts = totals(records)
@@ -176,8 +176,9 @@ def _build_tries(texts: DataFrame, layout: _Layout, discount: float) -> DataFram
         sizes = write_trie(layout.location(shard), *totals(records), layout.lexicon.value, discount)
         return {name: [value] for name, value in {"shard": shard, **sizes}.items()}
 
-    # Training rows need no id: equal texts have the same rare words, so the content is their key.
-    keyed = texts.select(F.xxhash64("text"), F.crc32("text"), "text").toDF(*KEY, "text")
+    # Training rows need no id: their key only ties a stored excerpt to its rare words.
+    key = F.monotonically_increasing_id(), F.lit(0).cast("long")
+    keyed = texts.select(*key, "text").toDF(*KEY, "text")
     words = _words(texts.sparkSession, layout.folder)
     rare = store_step(rare_ids(keyed, layout.lexicon, words), "rare-ids")
     sent = map_ids(keyed, layout.lexicon, rare, send, PARCEL)
@@ -195,10 +196,10 @@ def _context_gains(corpus: Corpus, rare: DataFrame, layout: _Layout) -> DataFram
     outward = Parcels(5, layout.shards)
     homeward = Parcels.sized(corpus.spark, 3, corpus.estimated_words // SCORING_SHARES)
 
-    def send(rows: pa.RecordBatch, ids: np.ndarray, bounds: np.ndarray) -> Columns:
+    def send(rows: pa.RecordBatch, ids: np.ndarray, bounds: np.ndarray, due: np.ndarray) -> Columns:
         trigrams = trigrams_of(ids, bounds)
         # After an unseen word a token has just its unigram probability, which is a gain of 0.
-        has_context = trigrams[1] != UNKNOWN_ID
+        has_context = due & (trigrams[1] != UNKNOWN_ID)
         trigrams = trigrams.compress(has_context, axis=1)
         keys = key_arrays(rows).take(rows_of(np.diff(bounds))[has_context], axis=1)
         return outward.pack(layout.shard(trigrams), *keys, *trigrams)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.llm.arrays import bounds_of, list_column, list_values, portions, row_sums
-from tillbook.llm.corpus import KEY, KEY_SCHEMA
+from tillbook.llm.corpus import BYTES_PER_WORD, KEY, KEY_SCHEMA
 from tillbook.llm.tasks import Columns, map_batches, map_texts, store_step
 from tillbook.llm.words import Words
 from tillbook.operators.ranking import number_rows
@@ -27,6 +27,8 @@ PRIOR_COUNT = 0.5
 WORD_COUNTS = "word long, count long"
 NUMBERED_WORDS = f"{WORD_COUNTS}, id long"
 PORTION_TOKENS = 1 << 19
+# How many tokens before a token belong to its n-gram.
+CONTEXT_TOKENS = 2
 
 
 def tokens_of(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -103,72 +105,99 @@ class Lexicon:
 
 
 def unigram_scores(texts: DataFrame, lexicon: Broadcast[Lexicon], numbered: DataFrame) -> DataFrame:
-    """The key, ``n_tokens``, ``n_known``, ``base_score`` and ``rare_ids`` of each text.
+    """The key, ``n_tokens``, ``n_known``, ``base_score``, ``excerpt`` and ``rare_ids`` per text.
 
     Frequent words are looked up in the lexicon, so the join with all counts has no hot words.
     """
     partial = store_step(_frequent_scores(texts, lexicon), "frequent-word-scores")
     divisors = F.col("n_rare") * float(np.log10(lexicon.value.total_mass))
-    return partial.join(_rare_words(partial, numbered), KEY, "left").select(
+    return partial.join(_rare_words(partial, numbered).hint("shuffle_hash"), KEY, "left").select(
         *KEY,
         "n_tokens",
         (F.col("n_tokens") - F.zeroifnull("unknown")).alias("n_known"),
         (F.col("logs") + F.zeroifnull(F.col("rare_logs") - divisors)).alias("base_score"),
+        "excerpt",
         "rare_ids",
     )
 
 
 def rare_ids(texts: DataFrame, lexicon: Broadcast[Lexicon], numbered: DataFrame) -> DataFrame:
-    """For each key, the ``rare_ids`` of the words that the lexicon lacks, in the text's order."""
-    listed = _frequent_scores(texts, lexicon).select(*KEY, "rare").distinct()
-    return _rare_words(listed, numbered).select(*KEY, "rare_ids")
+    """The ``rare_ids`` of the words that the lexicon lacks, and the ``excerpt`` around them.
+
+    Each text needs a key of its own. Texts without such words are left out.
+    """
+    listed = _frequent_scores(texts, lexicon).select(*KEY, "rare", "excerpt")
+    listed = store_step(listed.where(F.size("rare") > 0), "rare-words")
+    found = _rare_words(listed, numbered).hint("shuffle_hash")
+    return listed.join(found, KEY).select(*KEY, "excerpt", "rare_ids")
 
 
 def map_ids(
     texts: DataFrame,
     lexicon: Broadcast[Lexicon],
     rare: DataFrame,
-    work: Callable[[pa.RecordBatch, np.ndarray, np.ndarray], Columns],
+    work: Callable[[pa.RecordBatch, np.ndarray, np.ndarray, np.ndarray], Columns],
     schema: str,
 ) -> DataFrame:
-    """Apply ``work`` to bounded portions of keys, the ids of all their tokens, and their bounds.
+    """Apply ``work`` to bounded portions of keys, token ids, their bounds, and which ones are due.
 
-    ``rare`` has the ``rare_ids`` of the texts. Only a word that was never counted is unknown.
+    Every token is due once, when its id and those of its context are known. Most are due in the
+    task that reads their text; the others come from the ``excerpt`` and ``rare_ids`` in ``rare``.
+    So nothing is shuffled. Only a word that was never counted is unknown.
     """
 
-    def encode(_: pa.RecordBatch, portion: list[bytes]) -> Columns:
+    def encode(rows: pa.RecordBatch, portion: list[bytes]) -> Columns:
         tokens, bounds = tokens_of(portion)
-        return {"ids": list_column(lexicon.value.frequent_ids(tokens).astype(np.int32), bounds)}
+        ids = lexicon.value.frequent_ids(tokens)
+        return work(rows, ids, bounds, ~_awaits_rare_id(ids, bounds))
 
     def complete(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:
-            for portion in portions(batch["ids"].value_lengths().to_numpy(), PORTION_TOKENS):
+            for portion in portions(batch["excerpt"].value_lengths().to_numpy(), PORTION_TOKENS):
                 rows = batch[portion]
-                ids, bounds = list_values(rows["ids"])
+                ids, bounds = list_values(rows["excerpt"])
+                is_due = _awaits_rare_id(ids, bounds)
                 ids = ids.astype(np.int64)
                 ids[ids == UNKNOWN_ID] = list_values(rows["rare_ids"])[0]
-                yield work(rows, ids, bounds)
+                yield work(rows, ids, bounds, is_due)
+
+    at_once = map_texts(texts, encode, schema, PORTION_TOKENS * BYTES_PER_WORD)
+    excerpts = rare.where(F.isnotnull("rare_ids")).select(*KEY, "excerpt", "rare_ids")
+    return at_once.union(map_batches(excerpts, complete, schema))
 
-    encoded = map_texts(texts, encode, f"{KEY_SCHEMA}, ids array<int>")
-    joined = encoded.join(rare.select(*KEY, "rare_ids").hint("shuffle_hash"), KEY, "left")
-    return map_batches(joined, complete, schema)
+
+def _awaits_rare_id(ids: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Whether the lexicon lacks each token, or a token of its context."""
+    awaits = ids == UNKNOWN_ID
+    for _ in range(CONTEXT_TOKENS):
+        follows = np.roll(awaits, 1)
+        follows[bounds[:-1]] = False
+        awaits |= follows
+    return awaits
 
 
 def _frequent_scores(texts: DataFrame, lexicon: Broadcast[Lexicon]) -> DataFrame:
-    """The unigram score of each text's frequent words, and the hashes of its ``rare`` ones."""
+    """The unigram score of each text's frequent words, and the hashes of its ``rare`` ones.
+
+    The ``excerpt`` is the text as frequent ids, less the tokens too far from any rare word to share
+    an n-gram with it.
+    """
+    reach = range(-CONTEXT_TOKENS, CONTEXT_TOKENS + 1)
 
     def score_frequent(_: pa.RecordBatch, portion: list[bytes]) -> Columns:
         tokens, bounds = tokens_of(portion)
         ids = lexicon.value.frequent_ids(tokens)
         is_rare = ids == UNKNOWN_ID
+        is_near = np.any([np.roll(is_rare, shift) for shift in reach], axis=0)
         logs = np.log10(lexicon.value.probabilities(np.arange(ids.max() + 1)))
         return {
             "n_tokens": np.diff(bounds),
             "logs": row_sums(np.where(is_rare, 0, logs[ids]), bounds),
             "rare": list_column(tokens[is_rare], bounds_of(is_rare)[bounds]),
+            "excerpt": list_column(ids[is_near].astype(np.int32), bounds_of(is_near)[bounds]),
         }
 
-    schema = f"{KEY_SCHEMA}, n_tokens long, logs double, rare array<long>"
+    schema = f"{KEY_SCHEMA}, n_tokens long, logs double, rare array<long>, excerpt array<int>"
     return map_texts(texts, score_frequent, schema)
 
 
