@@ -13,7 +13,8 @@ from tests.support import in_order, rows_of, shuffled_columns
 from tillbook.llm import elias_fano, language_model
 from tillbook.llm.arrays import bounds_of
 from tillbook.llm.language_model import TrigramModel
-from tillbook.llm.lexicon import FREQUENT_IDS, tokens_of
+from tillbook.llm.lexicon import FREQUENT_IDS, START_ID, tokens_of
+from tillbook.llm.parcels import Parcels
 from tillbook.llm.tasks import store_step
 from tillbook.llm.trigram_trie import distinct_grams
 from tillbook.storage import Folder
@@ -149,6 +150,18 @@ def test_only_the_tokens_around_rare_words_wait_for_their_ids(
         assert [len(excerpt) for excerpt in stored_steps[purpose].rows["excerpt"]] == [5] * 20
 
 
+def test_only_common_words_and_starts_of_texts_are_counted_ahead_of_their_shards(
+    spark, tmp_path, stored_steps
+):
+    rows = [(seed, prose(seed % 20, 30).replace(" ", " the ")) for seed in range(60)]
+    model = TrigramModel.fit(documents(spark, rows), str(tmp_path), discount=0.75)
+    counted = Parcels(4, model.layout.shards).unpack(stored_steps["counted-grams"].rows)
+    common = model.layout.lexicon.value.frequent_ids(tokens_of([b"the"])[0])[0]
+    assert set(counted[1]) == {START_ID, common}
+    expected = brute_force.model_scores(rows, rows, 0.75)
+    assert_scores(model, documents(spark, rows), expected, error_per_token=0.01)
+
+
 def test_fitting_and_scoring_free_their_disk_step_by_step(spark, tmp_path, monkeypatch):
     steps = {}
 

@@ -18,6 +18,7 @@ from tillbook.llm.arrays import mix, ranges, rows_of, sum_by
 from tillbook.llm.corpus import KEY, KEY_SCHEMA, Corpus, key_arrays, key_hash
 from tillbook.llm.lexicon import (
     NUMBERED_WORDS,
+    START_ID,
     UNKNOWN_ID,
     Lexicon,
     count_words,
@@ -35,9 +36,16 @@ from tillbook.llm.trigram_trie import (
     trigrams_of,
     write_trie,
 )
-from tillbook.runtime import setting_defaults, shared_location, temporary_scratch, use_all_slots
+from tillbook.runtime import (
+    scratch_folder,
+    setting_defaults,
+    shared_location,
+    temporary_scratch,
+    use_all_slots,
+)
 
 SHARDS = "shard long, bigrams long, trigrams long, bytes long"
+SENT_GRAMS = f"{PARCEL}, is_common boolean"
 DISCOUNT = 0.9
 # Logarithms are added up as integers, so that the sum does not depend on the order of arrival.
 LOG_UNITS = 1 << 14
@@ -128,6 +136,13 @@ class _Layout:
         """Over how many consecutive shards the contexts of each middle word are spread."""
         return np.ceil(self.lexicon.value.probabilities(middles) * self.shards).astype(np.int64)
 
+    def is_common(self, middles: np.ndarray) -> np.ndarray:
+        """Whether a middle word may have more tokens than one shard's share of the corpus.
+
+        The start of a text may too: the lexicon has no count of it.
+        """
+        return (self.spread(middles) > 1) | (middles == START_ID)
+
     def first_shard(self, middles: np.ndarray) -> np.ndarray:
         return mix(middles) % self.shards
 
@@ -141,8 +156,12 @@ def _words(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _build_tries(texts: DataFrame, layout: _Layout, discount: float) -> DataFrame:
-    """Count the trigrams, evenly spread by their hash, and then send each to its shard once."""
-    parcels = Parcels(4, layout.shards)
+    """Send the trigrams to their shards, which count them and store their tries.
+
+    Repeats would crowd the shards of a common middle word. So its trigrams are counted on the way,
+    evenly spread by their hash, and reach their shard once.
+    """
+    spark, parcels = texts.sparkSession, Parcels(4, layout.shards)
 
     def totals(records: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         grams, places = distinct_grams(records[:3])
@@ -156,7 +175,13 @@ def _build_tries(texts: DataFrame, layout: _Layout, discount: float) -> DataFram
         return parcels.pack(addresses, firsts, middles, lasts, np.bincount(places))
 
     def send(_: pa.RecordBatch, ids: np.ndarray, bounds: np.ndarray, due: np.ndarray) -> Columns:
-        return counted(trigrams_of(ids, bounds).compress(due, axis=1))
+        trigrams = trigrams_of(ids, bounds)
+        is_common = layout.is_common(trigrams[1])
+        common = counted(trigrams.compress(due & is_common, axis=1))
+        others, places = distinct_grams(trigrams.compress(due & ~is_common, axis=1))
+        direct = parcels.pack(layout.shard(others), *others, np.bincount(places))
+        marks = [True] * len(common["bucket"]) + [False] * len(direct["bucket"])
+        return {"is_common": marks, **{name: [*common[name], *direct[name]] for name in common}}
 
     def to_shard(_: int, records: np.ndarray) -> Columns:
         trigrams, counts = totals(records)
@@ -179,16 +204,20 @@ def _build_tries(texts: DataFrame, layout: _Layout, discount: float) -> DataFram
     # Training rows need no id: their key only ties a stored excerpt to its rare words.
     key = F.monotonically_increasing_id(), F.lit(0).cast("long")
     keyed = texts.select(*key, "text").toDF(*KEY, "text")
-    words = _words(texts.sparkSession, layout.folder)
-    rare = store_step(rare_ids(keyed, layout.lexicon, words), "rare-ids")
-    sent = map_ids(keyed, layout.lexicon, rare, send, PARCEL)
-    trigrams = parcels.reduce(sent, to_shard, PARCEL)
-    bigrams = parcels.reduce(parcels.reduce(sent, spread_bigrams, PARCEL), to_each_shard, PARCEL)
+    words, sent_folder = _words(spark, layout.folder), scratch_folder(spark, "sent-grams")
+    with temporary_scratch(spark):
+        rare = store_step(rare_ids(keyed, layout.lexicon, words), "rare-ids")
+        map_ids(keyed, layout.lexicon, rare, send, SENT_GRAMS).write.parquet(sent_folder)
+    sent = spark.read.schema(SENT_GRAMS).parquet(sent_folder)
+    common = sent.where(F.col("is_common")).drop("is_common")
+    direct = sent.where(~F.col("is_common")).drop("is_common")
+    trigrams = parcels.reduce(common, to_shard, PARCEL)
+    bigrams = parcels.reduce(parcels.reduce(common, spread_bigrams, PARCEL), to_each_shard, PARCEL)
     # Storing the counts frees the shuffle files of counting before the tries take their space.
     grams = store_step(trigrams.union(bigrams), "counted-grams")
     # An empty parcel for each shard has it written even if no context falls into it.
-    empty = texts.sparkSession.range(layout.shards).select("id", F.lit(0), F.lit(b""))
-    return parcels.reduce(grams.union(empty), build, SHARDS)
+    empty = spark.range(layout.shards).select("id", F.lit(0), F.lit(b""))
+    return parcels.reduce(direct.union(grams).union(empty), build, SHARDS)
 
 
 def _context_gains(corpus: Corpus, rare: DataFrame, layout: _Layout) -> DataFrame:
