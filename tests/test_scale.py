@@ -6,7 +6,7 @@ from collections import Counter
 from datetime import date
 from decimal import Decimal
 from fractions import Fraction
-from itertools import accumulate, combinations
+from itertools import accumulate, combinations, product
 from threading import Barrier
 from types import SimpleNamespace
 
@@ -15,6 +15,8 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from tests.support import (
+    USUAL_SALE,
+    assert_matches_sql,
     csv_file,
     csv_line,
     final_plan_of,
@@ -25,6 +27,7 @@ from tests.support import (
     sales_frame,
     session_settings,
     shuffled_columns,
+    write_dataset,
 )
 from tillbook import runtime, schemas
 from tillbook.models import recommend
@@ -43,6 +46,7 @@ from tillbook.operators import (
 from tillbook.operators.enrich import join_customer
 from tillbook.operators.joins import estimated_bytes, join_lookup, join_null_safe
 from tillbook.operators.ranking import number_within, running_totals
+from tillbook.plans import reports_sql
 from tillbook.plans.catalogue import PLANS
 from tillbook.sources.bucket import snapshot_inbox
 from tillbook.sources.dataset import Dataset
@@ -226,6 +230,28 @@ def test_a_customer_with_changing_details_has_one_mart_row_a_month(spark, dimens
     assert rows_of(mart, "customer_id", "total_sales") == [(1, 20)]
 
 
+def test_the_cube_sorts_once_per_product_and_once_across_products(spark, small_dir):
+    assert plan_of(PLANS["sales_cube"](spark, small_dir)).count("Sort [") == 2
+
+
+def test_the_cube_counts_a_customer_once_per_level_among_nulls_and_repeats(
+    spark, tmp_path, as_if_large
+):
+    values = {
+        "customer_id": [None, 0, 1, 2],
+        "store_id": [None, 10, 20],
+        "product_name": [None, "", "tea", "tea "],
+        "sales_date": [None, "2024-01-01", "2024-01-31", "2024-02-01", "9999-12-31"],
+        "quantity": [None, -1],
+        "total_cost": [None, 10],
+    }
+    possible = [USUAL_SALE | dict(zip(values, sale)) for sale in product(*values.values())]
+    sales = random.Random(0).sample(possible, 150)
+    data_dir = write_dataset(tmp_path, sales_history=sales + sales[:30])
+    cube = PLANS["sales_cube"](spark, data_dir).toArrow()
+    assert_matches_sql(cube, reports_sql.SALES_CUBE, data_dir)
+
+
 def test_date_limits_reach_the_scan(spark, small_dir, capsys):
     PLANS["customer_segments"](spark, small_dir).explain("formatted")
     assert "LessThanOrEqual(sales_date,2024-12-31)" in capsys.readouterr().out

sales_cube: sort each customer's rows once

Symptom: The tasks that count distinct customers hold the most memory, so they are the first to spill as sales grow.
Evidence: On 7.1 million sales they held 243 MB, because the same rows were sorted by store and then again by month.
Fix: A customer's first row of a month is now told from the months seen so far in the sort by store. The calendar bounds that set.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 978 -> 839 s, shuffle 6.51 -> 3.88 GB, spill 2.11 -> 0.00 GB, read 0.69 -> 0.64 GB, longest task 32 -> 12 s, peak JVM execution memory of a task 738 -> 671 MB; at 6 GB of input CPU 4326 -> 3485 s, shuffle 38.15 -> 23.12 GB, spill 13.54 -> 0.00 GB, read 4.10 -> 3.82 GB, longest task 26 -> 21 s, peak JVM execution memory of a task 738 -> 671 MB; with hot keys, at 1 GB of input CPU 867 -> 819 s, shuffle 5.77 -> 3.48 GB, spill 0.93 -> 0.00 GB, read 0.70 -> 0.65 GB, longest task 25 -> 13 s, peak JVM execution memory of a task 738 -> 503 MB.

@@ -4,6 +4,8 @@ Every window here runs over rows that are already aggregated by day or month. Th
 and the number of stores bound its size, however many sales a store, product or customer has.
 """
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -121,13 +123,16 @@ def _store_month_subtotals(sales: DataFrame, fixed: list[str]) -> DataFrame:
         F.sum("quantity").alias("units"),
         total().alias("total_sales"),
     )
-    own_cells = Window.partitionBy("customer_id", *fixed)
-    by_store, by_month = own_cells.orderBy("store_id"), own_cells.orderBy("month")
+    by_store = Window.partitionBy("customer_id", *fixed).orderBy("store_id")
+    # Keeping a customer's few months saves sorting all rows again by month. A set skips null, so
+    # a day that starts no month stands in for it.
+    month = F.coalesce("month", F.lit(date.max))
+    months_seen = F.collect_set(month).over(by_store.rowsBetween(Window.unboundedPreceding, -1))
     marked = bought.withColumns(
         {
             "level_0": F.lit(True),
             "level_1": F.row_number().over(by_store) == F.rank().over(by_store),
-            "level_4": F.row_number().over(by_month) == F.rank().over(by_month),
+            "level_4": ~F.array_contains(months_seen, month),
             "level_5": F.row_number().over(by_store) == 1,
         }
     )
