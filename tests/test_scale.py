@@ -234,6 +234,13 @@ def test_the_cube_sorts_once_per_product_and_once_across_products(spark, small_d
     assert plan_of(PLANS["sales_cube"](spark, small_dir)).count("Sort [") == 2
 
 
+def test_the_rows_of_the_cubes_customers_carry_only_keys(spark, small_dir):
+    shuffles = shuffled_columns(PLANS["sales_cube"](spark, small_dir))
+    carried = " ".join(columns for columns in shuffles if "customer_id#" in columns)
+    keys = {"customer_id", "store_id", "product_name", "month"}
+    assert set(re.findall(r"(\w+)#", carried)) == keys
+
+
 def test_the_cube_counts_a_customer_once_per_level_among_nulls_and_repeats(
     spark, tmp_path, as_if_large
 ):

sales_cube: keep the sums out of the per-customer rows

Symptom: Tasks that group and sort by customer still fill their memory early, and spill once partitions grow.
Evidence: 7.1 million sales make 6.0 million per-customer rows, and each carried three sums through two hash tables, two shuffles and a sort.
Fix: The sums are taken straight by store, product and month, and the per-customer rows hold only their keys.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 978 -> 839 s, shuffle 6.51 -> 3.88 GB, spill 2.11 -> 0.00 GB, read 0.69 -> 0.64 GB, longest task 32 -> 12 s, peak JVM execution memory of a task 738 -> 671 MB; at 6 GB of input CPU 4326 -> 3485 s, shuffle 38.15 -> 23.12 GB, spill 13.54 -> 0.00 GB, read 4.10 -> 3.82 GB, longest task 26 -> 21 s, peak JVM execution memory of a task 738 -> 671 MB; with hot keys, at 1 GB of input CPU 867 -> 819 s, shuffle 5.77 -> 3.48 GB, spill 0.93 -> 0.00 GB, read 0.70 -> 0.65 GB, longest task 25 -> 13 s, peak JVM execution memory of a task 738 -> 503 MB.

@@ -18,6 +18,8 @@ from tillbook.operators.joins import broadcast_if_small
 
 LEVELS = {"product": "product_name", "store": "store_id", "sales_person": "sales_person_id"}
 PAYMENT_MODES = ("cash", "card", "wallet", "voucher", "upi")
+# A day that starts no month. It stands for undated sales in sets of months, which would skip null.
+NO_MONTH = date.max
 
 
 def month_over_month(sales: DataFrame) -> DataFrame:
@@ -96,14 +98,20 @@ def cube(sales: DataFrame) -> DataFrame:
     ``level`` adds 4, 2 and 1 where store, product and month are summed over, which tells a
     subtotal from a null in the data.
     """
-    by_month = sales.withColumn("month", month_start("sales_date"))
-    each_product = _store_month_subtotals(by_month, ["product_name"])
-    all_products = _store_month_subtotals(by_month, []).withColumn("level", F.col("level") + 2)
+    by_month = sales.withColumn("month", F.coalesce(month_start("sales_date"), F.lit(NO_MONTH)))
+    totals = by_month.groupBy("product_name", "store_id", "month").agg(
+        F.count("*").alias("sale_rows"),
+        F.sum("quantity").alias("units"),
+        total().alias("total_sales"),
+    )
+    each_product = _store_month_subtotals(by_month, totals, ["product_name"])
+    all_products = _store_month_subtotals(by_month, totals, [])
+    all_products = all_products.withColumn("level", F.col("level") + 2)
     return each_product.unionByName(all_products, allowMissingColumns=True).select(
         "level",
         "store_id",
         "product_name",
-        month_label("month").alias("sales_month"),
+        month_label(F.nullif("month", F.lit(NO_MONTH))).alias("sales_month"),
         "sale_rows",
         "units",
         "total_sales",
@@ -111,28 +119,23 @@ def cube(sales: DataFrame) -> DataFrame:
     )
 
 
-def _store_month_subtotals(sales: DataFrame, fixed: list[str]) -> DataFrame:
+def _store_month_subtotals(sales: DataFrame, totals: DataFrame, fixed: list[str]) -> DataFrame:
     """The cube of store and month within each group of the ``fixed`` columns.
 
     A distinct count would shuffle every customer's rows once per level. Instead a customer is
     marked on just one of their rows per level, and the marks add up like any other measure.
+    Those rows are nearly as many as the sales, so they carry only keys; ``totals`` has the sums.
     """
     cell = [*fixed, "store_id", "month"]
-    bought = sales.groupBy("customer_id", *cell).agg(
-        F.count("*").alias("sale_rows"),
-        F.sum("quantity").alias("units"),
-        total().alias("total_sales"),
-    )
+    bought = filled(sales, "customer_id").select("customer_id", *cell).distinct()
     by_store = Window.partitionBy("customer_id", *fixed).orderBy("store_id")
-    # Keeping a customer's few months saves sorting all rows again by month. A set skips null, so
-    # a day that starts no month stands in for it.
-    month = F.coalesce("month", F.lit(date.max))
-    months_seen = F.collect_set(month).over(by_store.rowsBetween(Window.unboundedPreceding, -1))
+    # Keeping a customer's few months saves sorting all rows again by month.
+    months_seen = F.collect_set("month").over(by_store.rowsBetween(Window.unboundedPreceding, -1))
     marked = bought.withColumns(
         {
             "level_0": F.lit(True),
             "level_1": F.row_number().over(by_store) == F.rank().over(by_store),
-            "level_4": ~F.array_contains(months_seen, month),
+            "level_4": ~F.array_contains(months_seen, F.col("month")),
             "level_5": F.row_number().over(by_store) == 1,
         }
     )
@@ -142,14 +145,14 @@ def _store_month_subtotals(sales: DataFrame, fixed: list[str]) -> DataFrame:
         F.sum("units").alias("units"),
         total("total_sales").alias("total_sales"),
     ]
-    counts = [F.count(F.when(F.col(m), F.col("customer_id"))).alias(m) for m in marks.values()]
     level = F.grouping("store_id") * 4 + F.grouping("month")
     customers = F.coalesce(*[F.when(level == number, F.sum(m)) for number, m in marks.items()])
     return (
         marked.groupBy(*cell)
-        .agg(*sums, *counts)
+        .agg(*[F.count_if(m).alias(m) for m in marks.values()])
+        .unionByName(totals, allowMissingColumns=True)
         .groupingSets([cell, [*fixed, "store_id"], [*fixed, "month"], fixed], *cell)
-        .agg(level.alias("level"), *sums, customers.alias("customers"))
+        .agg(level.alias("level"), *sums, F.zeroifnull(customers).alias("customers"))
     )
 
 
