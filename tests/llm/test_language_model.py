@@ -13,7 +13,7 @@ from tests.support import in_order, rows_of, shuffled_columns
 from tillbook.llm import elias_fano, language_model
 from tillbook.llm.arrays import bounds_of
 from tillbook.llm.language_model import TrigramModel
-from tillbook.llm.lexicon import FREQUENT_IDS, START_ID, tokens_of
+from tillbook.llm.lexicon import FREQUENT_IDS, START_ID, number_words, tokens_of
 from tillbook.llm.parcels import Parcels
 from tillbook.llm.tasks import store_step
 from tillbook.llm.trigram_trie import distinct_grams
@@ -162,6 +162,18 @@ def test_only_common_words_and_starts_of_texts_are_counted_ahead_of_their_shards
     assert_scores(model, documents(spark, rows), expected, error_per_token=0.01)
 
 
+def test_ranking_the_words_does_not_add_up_their_counts_again(spark, tmp_path, monkeypatch):
+    shuffles = []
+
+    def remember(counts):
+        shuffles.append(shuffled_columns(counts))
+        return number_words(counts)
+
+    monkeypatch.setattr(language_model, "number_words", remember)
+    model = TrigramModel.fit(documents(spark, [(1, "a b a"), (1, ""), (None, None)]), str(tmp_path))
+    assert shuffles == [[]] and model.train_tokens == 6
+
+
 def test_fitting_and_scoring_free_their_disk_step_by_step(spark, tmp_path, monkeypatch):
     steps = {}
 

@@ -79,8 +79,11 @@ class TrigramModel:
         spark = docs.sparkSession
         folder = shared_location(spark, folder)
         texts = use_all_slots(docs.select(utf8("text").alias("text")))
+        counts = count_words(texts)
         with setting_defaults(spark, STEP_SETTINGS):
-            number_words(count_words(texts)).write.parquet(f"{folder}/words")
+            with temporary_scratch(spark):
+                # Ranking reads the counts twice, to sample and to sort them, so they are stored.
+                number_words(store_step(counts, "word-counts")).write.parquet(f"{folder}/words")
             lexicon = Lexicon.of(_words(spark, folder))
             shards = Parcels.sized(spark, 4, 2 * lexicon.tokens).buckets
             layout = _Layout(folder, shards, spark.sparkContext.broadcast(lexicon))
